@@ -18,8 +18,8 @@ from strongroom.functions.hashing import hashdiff
 from strongroom.functions.instants import OPEN_END, first_after, instant, instants
 from strongroom.model import KeyTable, Satellite, Source
 from strongroom.operators.frames import UP_TO_CURRENT, first_per, over
-from strongroom.operators.records import all_present, keyed
-from strongroom.operators.staging import key_hash, key_payload
+from strongroom.operators.records import all_present, deciding_rows, keyed, sightings, sightings_with_previous, thinned
+from strongroom.operators.staging import key_hash, key_rows
 from strongroom.operators.timelines import state_changes
 
 
@@ -53,8 +53,7 @@ def earliest_per_key(rows: DataFrame, source: Source, table: KeyTable, time: Col
     """
     columns = source.key_of(table)
     distinct = keyed(rows, source).where(all_present(columns)).groupBy(*columns).agg(F.min(time).alias("first_seen"))
-    hashed = {table.key: key_hash(source, table), **key_payload(source, table)}
-    return distinct.select(*(column.alias(name) for name, column in hashed.items()), "first_seen")
+    return key_rows(distinct, source, table, "first_seen")
 
 
 def delivered_keys(delivery: Delivery, table: KeyTable) -> DataFrame:
@@ -68,29 +67,60 @@ def unseen_keys(keys: DataFrame, table: KeyTable, stored: DataFrame | None) -> D
     return keys if stored is None else keys.join(stored.select(table.key), table.key, "left_anti")
 
 
-def observations(delivery: Delivery, satellite: Satellite) -> DataFrame:
-    """A delivery as candidate versions of a satellite, one per key and load time."""
+def observations(delivery: Delivery, satellite: Satellite, buckets: int | None = None) -> DataFrame:
+    """A delivery as candidate versions of a satellite, one per key and load time.
+
+    Extracts are shuffled once, by hash key and into the satellite's ``buckets`` if it has any.
+    Comparing them with what is stored and appending them then need no further shuffle.
+    """
     source = delivery.source
-    rows = keyed(delivery.rows, source).withColumns(
-        {satellite.key: key_hash(source, satellite), "valid_from": delivery.load_time}
+    if source.envelope.delete_flag:
+        rows = versioned(sightings(delivery.rows, source), source, satellite, delivery.load_time)
+    else:
+        rows = versioned(thinned(delivery.rows, source), source, satellite, delivery.load_time)
+        rows = rows.repartition(buckets, satellite.key) if buckets else rows
+        rows = deciding_rows(rows, source, [satellite.key], "valid_from")
+    return as_versions(rows, source, satellite, delivery.record_source)
+
+
+def first_versions(delivery: Delivery, satellite: Satellite) -> DataFrame:
+    """The versions that a series of extracts gives an empty satellite.
+
+    Nothing stored has to be matched by hash key, so unchanged sightings, which are most, are dropped
+    by their plain values before anything is hashed.
+    """
+    source = delivery.source
+    changed = (
+        sightings_with_previous(delivery.rows, source, satellite.attributes)
+        .where("now IS DISTINCT FROM before")
+        .select(*source.key, "extract_ts", "now.*")
+        .withColumn("hashdiff", hashdiff(source.types_of(satellite.attributes)))
+        .withColumn("previous", over("lag(hashdiff)", source.key, ["extract_ts"]))
+        .where("hashdiff IS DISTINCT FROM previous")
     )
-    deciding = first_per(rows, [satellite.key, "valid_from"], source.precedence)
-    return as_versions(deciding, source, satellite, delivery.record_source)
+    return as_versions(versioned(changed, source, satellite, delivery.load_time), source, satellite, delivery.record_source)
+
+
+def versioned(rows: DataFrame, source: Source, satellite: Satellite, time: Column) -> DataFrame:
+    """Source rows with a satellite's hash key, and a time as their ``valid_from``."""
+    return rows.withColumns({satellite.key: key_hash(source, satellite), "valid_from": time})
 
 
 def as_versions(
     rows: DataFrame, source: Source, satellite: Satellite, record_source: str, load_dts: str = "valid_from"
 ) -> DataFrame:
-    """Source rows that have their hash key and ``valid_from``, in the columns of a satellite."""
-    return rows.select(
+    """``versioned`` rows in the columns of a satellite. They get a ``hashdiff`` unless they have one."""
+    if "hashdiff" not in rows.columns:
+        rows = rows.withColumn("hashdiff", hashdiff(source.types_of(satellite.attributes)))
+    return rows.withColumns({"record_source": F.lit(record_source), "valid_to": instant(OPEN_END)}).selectExpr(
         satellite.key,
-        F.expr(f"{load_dts} AS load_dts"),
-        hashdiff(source.types_of(satellite.attributes)).alias("hashdiff"),
+        f"{load_dts} AS load_dts",
+        "hashdiff",
         *satellite.attributes,
-        F.lit(record_source).alias("record_source"),
+        "record_source",
         "valid_from",
-        instant(OPEN_END).alias("valid_to"),
-        F.expr(f"coalesce({source.envelope.delete_flag or 'NULL'}, false) AS is_deleted"),
+        "valid_to",
+        f"coalesce({source.envelope.delete_flag or 'NULL'}, false) AS is_deleted",
     )
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.instants import entries_within
 from strongroom.model import Source
-from strongroom.operators.frames import first_per, over
+from strongroom.operators.frames import first_per, fits_broadcast, over
+from strongroom.operators.joins import hot_key_hashes
 
 
 def all_present(columns: Sequence[str]) -> Column:
@@ -32,12 +33,34 @@ def keyless(rows: DataFrame, source: Source) -> DataFrame:
 
 
 def sightings(rows: DataFrame, source: Source) -> DataFrame:
-    """The deciding row for each key and time.
+    """The deciding row for each key and time."""
+    return first_per(keyed(rows, source), [*source.key, source.envelope.time], source.precedence)
+
 
-    Afterwards a key of an extract table has at most one row per extract, however many copies and
-    corrections it had, so windows over a key's sightings are small.
+def thinned(rows: DataFrame, source: Source) -> DataFrame:
+    """The keyed rows of an extract table, with every hot key already cut down to its sightings.
+
+    A key has at most one sighting per extract, so the result can be shuffled by key without
+    overloading a task. Finding the hot keys costs a scan of the key columns. Cutting down all keys
+    instead would cost one more shuffle of whole rows.
     """
-    return first_per(keyed(rows, source), [*source.key, source.envelope.time], source.precedence)
+    rows = keyed(rows, source)
+    hot = [] if fits_broadcast(rows) else hot_key_hashes(rows.select(*source.key))
+    if not hot:
+        return rows
+    is_hot = F.xxhash64(*source.key).isin(hot)
+    return rows.where(~is_hot).unionByName(sightings(rows.where(is_hot), source))
+
+
+def deciding_rows(rows: DataFrame, source: Source, key: Sequence[str], time: str) -> DataFrame:
+    """The sightings among ``thinned`` rows, left in the order that further windows over the key need."""
+    earlier = over(f"lag({time})", key, [time, *source.precedence])
+    return rows.withColumn("_earlier", earlier).where(f"{time} IS DISTINCT FROM _earlier").drop("_earlier")
+
+
+def key_histories(rows: DataFrame, source: Source) -> DataFrame:
+    """The sightings in an extract table, grouped by key and in order of time, after one shuffle."""
+    return deciding_rows(thinned(rows, source), source, source.key, "extract_ts")
 
 
 def last_rows(rows: DataFrame, source: Source, *columns: str) -> DataFrame:
@@ -52,7 +75,7 @@ def sightings_with_previous(rows: DataFrame, source: Source, columns: Sequence[s
     ``now`` and ``before`` are structs of the columns; ``before`` and ``before_ts`` are null at a
     key's first sighting. The structs compare exactly, with null equal to null.
     """
-    seen = sightings(rows, source).select(*source.key, "extract_ts", F.struct(*columns).alias("now"))
+    seen = key_histories(rows, source).select(*source.key, "extract_ts", F.struct(*columns).alias("now"))
     return seen.withColumns(
         {
             "before": over("lag(now)", source.key, ["extract_ts"]),
@@ -63,6 +86,6 @@ def sightings_with_previous(rows: DataFrame, source: Source, columns: Sequence[s
 
 def rows_known_at(rows: DataFrame, source: Source, calendar: Column, *columns: str) -> DataFrame:
     """For each ``as_of_ts`` in a calendar, the columns of every key's last sighting up to then."""
-    seen = sightings(rows, source).withColumn("next_ts", over("lead(extract_ts)", source.key, ["extract_ts"]))
+    seen = key_histories(rows, source).withColumn("next_ts", over("lead(extract_ts)", source.key, ["extract_ts"]))
     covered = entries_within(calendar, F.col("extract_ts"), F.col("next_ts"))
     return seen.select(F.explode(covered).alias("as_of_ts"), *columns)

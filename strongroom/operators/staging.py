@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import as_text, hash_key, hashdiff, link_key
-from strongroom.model import Hub, KeyTable, Link, Source, Table
+from strongroom.model import Hub, KeyMap, KeyTable, Link, Source, Table
 
 
 def key_hash(source: Source, table: Table) -> Column:
@@ -30,6 +32,21 @@ def key_payload(source: Source, table: KeyTable) -> dict[str, Column]:
     return {column: F.col(column) for column in source.key_of(table)}
 
 
+def own_hash(table: Hub | Link, types: Mapping[str, str]) -> Column:
+    """The hash key of a hub or link, computed from the other columns that it stores."""
+    if isinstance(table, Hub):
+        return hash_key(as_text(table.business_key, types[table.business_key]))
+    parents = [F.col(parent.key) for parent in table.parents]
+    return link_key(parents, [as_text(column, types[column]) for column in table.dependents])
+
+
+def key_rows(rows: DataFrame, source: Source, table: KeyTable, *others: Column | str) -> DataFrame:
+    """Source rows as the key columns of a hub, link or key map, followed by ``others``."""
+    payload = rows.select(*(column.alias(name) for name, column in key_payload(source, table).items()), *others)
+    key = key_hash(source, table) if isinstance(table, KeyMap) else own_hash(table, source.layout_of(table))
+    return payload.select(key.alias(table.key), "*")
+
+
 def stage(rows: DataFrame, source: Source) -> DataFrame:
     """One staged row per source row, unfiltered: envelope, keys, attributes and fingerprints."""
     entity = source.entity

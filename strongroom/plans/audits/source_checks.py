@@ -12,7 +12,7 @@ from strongroom.functions.hashing import SEPARATOR, as_text, fingerprint_text
 from strongroom.functions.instants import first_after, instants, last_instant_of
 from strongroom.model import Satellite, Source
 from strongroom.operators.frames import UP_TO_CURRENT, literal_rows, over, union_all
-from strongroom.operators.records import all_present, sightings, sightings_with_previous
+from strongroom.operators.records import all_present, key_histories, sightings, sightings_with_previous
 from strongroom.plans.loads.quarantine import quarantine_keyless
 from strongroom.session import side_by_side, together
 from strongroom.sources.landing import Extracts
@@ -183,7 +183,7 @@ def stale_dates(rows: DataFrame, source: Source, date_column: str, extract_times
     """
     calendar = instants(extract_times)
     compared = (
-        sightings(rows, source)
+        key_histories(rows, source)
         .withColumn("loaded_from", first_after(calendar, last_instant_of(date_column)))
         .where("loaded_from IS NOT NULL")
         .select(

@@ -7,14 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.hashing import as_text, hash_key, hashdiff, link_key
+from strongroom.functions.hashing import hashdiff
 from strongroom.functions.instants import instants
 from strongroom.functions.money import exact
 from strongroom.model import Hub, Link, Satellite, Source
 from strongroom.operators.frames import literal_rows, union_all
 from strongroom.operators.joins import lookup
 from strongroom.operators.records import keyed, sightings
-from strongroom.operators.staging import key_hash
+from strongroom.operators.staging import key_hash, own_hash
 from strongroom.operators.versions import at_snapshots, merged_history
 from strongroom.plans.audits.source_checks import PER_EXTRACT, extract_list, source_table
 from strongroom.session import side_by_side
@@ -122,10 +122,7 @@ def check_invariants(vault: Vault) -> DataFrame:
 def _has_own_hash(table: Hub | Link | Satellite, types: Mapping[str, str]) -> Column:
     if isinstance(table, Satellite):
         return F.col("hashdiff").eqNullSafe(hashdiff({name: types[name] for name in table.attributes}))
-    if isinstance(table, Hub):
-        return F.col(table.key).eqNullSafe(hash_key(as_text(table.business_key, types[table.business_key])))
-    parents = [F.col(parent.key) for parent in table.parents]
-    return F.col(table.key).eqNullSafe(link_key(parents, [as_text(name, types[name]) for name in table.dependents]))
+    return F.col(table.key).eqNullSafe(own_hash(table, types))
 
 
 def reconcile(vault: Vault, extracts: Extracts, control_totals: Mapping[Source, str]) -> DataFrame:

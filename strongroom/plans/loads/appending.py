@@ -59,16 +59,18 @@ def replay_delivery(vault: Vault, delivery: Delivery, since: datetime) -> None:
 def _delta(vault: Vault, delivery: Delivery, table: Table, stored: DataFrame | None) -> DataFrame:
     if not isinstance(table, Satellite):
         return deltas.unseen_keys(vault.arrange(table, deltas.delivered_keys(delivery, table)), table, stored)
-    observed = deltas.observations(delivery, table)
     if delivery.source.envelope.delete_flag:
-        return deltas.message_versions(observed, table, stored)
+        return deltas.message_versions(deltas.observations(delivery, table), table, stored)
+    if stored is None and delivery.load_ts is None and not delivery.snapshots:
+        return deltas.first_versions(delivery, table)
+    observed = deltas.observations(delivery, table, vault.bucket_count(table))
     if delivery.snapshots:
-        return deltas.snapshot_versions(vault.arrange(table, observed), table, stored, delivery.snapshots)
-    return deltas.changed_versions(vault.arrange(table, observed), table, stored)
+        return deltas.snapshot_versions(observed, table, stored, delivery.snapshots)
+    return deltas.changed_versions(observed, table, stored)
 
 
 def _of_delivered_keys(vault: Vault, stored: DataFrame, delivery: Delivery, table: Table) -> DataFrame:
     keys = deltas.delivered_keys(delivery, table.parent if isinstance(table, Satellite) else table).select(table.key)
-    if vault.is_bucketed(table):
+    if vault.bucket_count(table):
         return stored.join(keys, table.key, "left_semi")
     return lookup(stored, keys, [table.key], "left_semi")

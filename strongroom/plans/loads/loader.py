@@ -130,7 +130,6 @@ def append_extracts(vault: Vault, extracts: Extracts, options: LoadOptions = DEF
         moments = extracts.times[source] if options.detect_deletes else extracts.known_times(source)
         if options.load_ts is not None and moments != []:
             moments = [as_utc(options.load_ts)]
-        # With one constant load time, dropping repeats and finding changes share a shuffle.
         load_ts = moments[0] if moments and len(moments) == 1 else None
         snapshots = moments if options.detect_deletes else ()
         return Delivery(source, extracts[source], options.src_name, load_ts, snapshots=snapshots)

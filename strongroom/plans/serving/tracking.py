@@ -13,7 +13,7 @@ from strongroom.functions.instants import OPEN_END, instant, instants
 from strongroom.model import Link, Source
 from strongroom.operators.frames import over
 from strongroom.operators.records import all_present, keyed, sightings_with_previous
-from strongroom.operators.staging import key_hash, key_payload
+from strongroom.operators.staging import key_rows
 
 
 def link_effectivity(rows: DataFrame, source: Source, link: Link) -> DataFrame:
@@ -26,9 +26,10 @@ def link_effectivity(rows: DataFrame, source: Source, link: Link) -> DataFrame:
     stays = moves.select(
         *source.key, "now.*", "extract_ts", over("lead(extract_ts)", source.key, ["extract_ts"]).alias("ended_ts")
     ).where(all_present(references))
-    keys = {link.key: key_hash(source, link), **key_payload(source, link)}
-    return stays.select(
-        *(column.alias(name) for name, column in keys.items()),
+    return key_rows(
+        stays,
+        source,
+        link,
         F.col("extract_ts").alias("valid_from"),
         F.coalesce("ended_ts", instant(OPEN_END)).alias("valid_to"),
         F.expr("ended_ts IS NULL AS is_current"),

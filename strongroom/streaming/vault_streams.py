@@ -8,10 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.functions.instants import from_micros, instant
 from strongroom.model import Satellite, Source
-from strongroom.operators.deltas import Delivery, as_versions, message_versions
+from strongroom.operators.deltas import Delivery, as_versions, message_versions, versioned
 from strongroom.operators.joins import lookup
 from strongroom.operators.records import keyed
-from strongroom.operators.staging import key_hash
 from strongroom.operators.timelines import with_earlier_max
 from strongroom.plans.loads.appending import append_deliveries, replay_delivery
 from strongroom.plans.loads.quarantine import keyless_rejections, quarantine, quarantine_keyless, rejections
@@ -105,11 +104,7 @@ class ArrivalOrderSatellite:
     def _judge(self, landed: DataFrame, batch_id: int) -> DataFrame:
         """The batch's messages that no earlier batch had, each once, with ``is_stale``."""
         key, store = self._satellite.key, self._vault.store
-        messages = (
-            keyed(landed, self._feed)
-            .distinct()
-            .withColumns({key: key_hash(self._feed, self._satellite), "valid_from": F.col("change_ts")})
-        )
+        messages = versioned(keyed(landed, self._feed).distinct(), self._feed, self._satellite, F.col("change_ts"))
         if store.file_count(self._noted):
             earlier = store.read(self._noted).where(F.col("batch_id") < batch_id)
             earlier = lookup(earlier, messages.select(key).distinct(), [key], "left_semi")

@@ -15,21 +15,22 @@ from strongroom.session import shuffle_partitions, side_by_side
 from strongroom.sources.scratch import Scratch
 from strongroom.sources.tables import Buckets, MissingTableError, TableStore
 
-MIN_BUCKET_BYTES = 512 << 10
+SMALL_SOURCE_BYTES = 32 << 20
+MIN_BUCKET_BYTES = 2 << 20
 MAX_BUCKET_BYTES = 1 << 30
 
 
 def buckets_for(frames: Mapping[Source, DataFrame]) -> dict[Source, int]:
-    """A bucket count for the tables of each source, from the size of its files.
+    """A bucket count for the tables of each source that is large enough to gain from buckets.
 
-    The session's number of shuffle partitions is preferred, because then the shuffle that removes a
-    load's repeated rows also puts them into their buckets.
+    It is the session's number of shuffle partitions, unless that makes buckets tiny or huge.
     """
     counts = {}
     for source, rows in frames.items():
         size = estimated_bytes(rows)
-        preferred = min(shuffle_partitions(rows.sparkSession), math.ceil(size / MIN_BUCKET_BYTES))
-        counts[source] = max(1, preferred, math.ceil(size / MAX_BUCKET_BYTES))
+        if size > SMALL_SOURCE_BYTES:
+            preferred = min(shuffle_partitions(rows.sparkSession), size // MIN_BUCKET_BYTES)
+            counts[source] = max(preferred, math.ceil(size / MAX_BUCKET_BYTES))
     return counts
 
 
@@ -92,13 +93,14 @@ class Vault:
         """False only for a table that exists and was never written to."""
         return self.store.file_count(table.name) > 0
 
-    def is_bucketed(self, table: Table) -> bool:
-        return self.store.version(table.name).buckets is not None
+    def bucket_count(self, table: Table) -> int | None:
+        buckets = self.store.version(table.name).buckets
+        return buckets and buckets.count
 
     def arrange(self, table: Table, rows: DataFrame) -> DataFrame:
         """Shuffle rows into a table's buckets, so that comparing and appending them need no other shuffle."""
-        buckets = self.store.version(table.name).buckets
-        return rows if buckets is None else rows.repartition(buckets.count, buckets.column)
+        count = self.bucket_count(table)
+        return rows.repartition(count, table.key) if count else rows
 
     def append(self, table: Table, rows: DataFrame) -> None:
         self.store.append(table.name, rows)
