@@ -53,6 +53,12 @@ def fingerprint_text(attributes: Mapping[str, str]) -> Column:
     return F.expr(f"concat_ws('{SEPARATOR}', {parts})")
 
 
+def row_checksum(columns: Sequence[str]) -> Column:
+    """A quick 64-bit hash that, unlike a hashdiff, tells apart every difference of values."""
+    # The hash function skips nulls, so their places are hashed as well.
+    return F.expr(f"xxhash64({', '.join(f'{column}, {column} IS NULL' for column in columns)})")
+
+
 def hashdiff(attributes: Mapping[str, str]) -> Column:
     """The fingerprint that decides whether attributes changed. It is never null."""
     return hash_key(fingerprint_text(attributes))

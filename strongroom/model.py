@@ -186,6 +186,11 @@ class Source:
     def satellites(self) -> tuple[Satellite, ...]:
         return tuple(table for table in self.tables if isinstance(table, Satellite))
 
+    @property
+    def is_feed(self) -> bool:
+        """Whether rows are change messages, each with a time of its own, rather than parts of extracts."""
+        return self.envelope == FEED
+
     @property
     def precedence(self) -> tuple[str, ...]:
         return self.tie_break or (f"{self.envelope.record_id} DESC",)

@@ -8,7 +8,7 @@ one pass. Wherever ``stored`` is None, the table is known to be empty.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,7 @@ from strongroom.functions.hashing import hashdiff
 from strongroom.functions.instants import OPEN_END, first_after, instant, instants
 from strongroom.model import KeyTable, Satellite, Source
 from strongroom.operators.frames import UP_TO_CURRENT, first_per, over
-from strongroom.operators.records import all_present, deciding_rows, keyed, sightings, sightings_with_previous, thinned
+from strongroom.operators.records import all_present, deciding_rows, keyed, sightings, thinned, with_previous
 from strongroom.operators.staging import key_hash, key_rows
 from strongroom.operators.timelines import state_changes
 
@@ -40,11 +40,16 @@ class Delivery:
     load_ts: datetime | None = None
     is_slice: bool = False
     snapshots: Sequence[datetime] = ()
+    is_thinned: bool = False
 
     @property
     def load_time(self) -> Column:
         return F.col(self.source.envelope.time) if self.load_ts is None else instant(self.load_ts)
 
+    def thinned(self) -> Delivery:
+        """The delivery with its hot keys cut down to their sightings, so that it can be shuffled by key."""
+        return self if self.is_thinned else replace(self, rows=thinned(self.rows, self.source), is_thinned=True)
+
 
 def earliest_per_key(rows: DataFrame, source: Source, table: KeyTable, time: Column) -> DataFrame:
     """The distinct keys that rows give a hub or link, each with its least ``time`` as ``first_seen``.
@@ -74,10 +79,10 @@ def observations(delivery: Delivery, satellite: Satellite, buckets: int | None =
     Comparing them with what is stored and appending them then need no further shuffle.
     """
     source = delivery.source
-    if source.envelope.delete_flag:
+    if source.is_feed:
         rows = versioned(sightings(delivery.rows, source), source, satellite, delivery.load_time)
     else:
-        rows = versioned(thinned(delivery.rows, source), source, satellite, delivery.load_time)
+        rows = versioned(delivery.thinned().rows, source, satellite, delivery.load_time)
         rows = rows.repartition(buckets, satellite.key) if buckets else rows
         rows = deciding_rows(rows, source, [satellite.key], "valid_from")
     return as_versions(rows, source, satellite, delivery.record_source)
@@ -90,15 +95,17 @@ def first_versions(delivery: Delivery, satellite: Satellite) -> DataFrame:
     by their plain values before anything is hashed.
     """
     source = delivery.source
+    seen = deciding_rows(delivery.thinned().rows, source, source.key, "extract_ts")
     changed = (
-        sightings_with_previous(delivery.rows, source, satellite.attributes)
+        with_previous(seen, source, satellite.attributes)
         .where("now IS DISTINCT FROM before")
         .select(*source.key, "extract_ts", "now.*")
         .withColumn("hashdiff", hashdiff(source.types_of(satellite.attributes)))
         .withColumn("previous", over("lag(hashdiff)", source.key, ["extract_ts"]))
         .where("hashdiff IS DISTINCT FROM previous")
     )
-    return as_versions(versioned(changed, source, satellite, delivery.load_time), source, satellite, delivery.record_source)
+    rows = versioned(changed, source, satellite, delivery.load_time)
+    return as_versions(rows, source, satellite, delivery.record_source)
 
 
 def versioned(rows: DataFrame, source: Source, satellite: Satellite, time: Column) -> DataFrame:
@@ -135,7 +142,8 @@ def changed_versions(observed: DataFrame, satellite: Satellite, stored: DataFram
         newest = _newest(stored, satellite).selectExpr(
             satellite.key, "valid_from AS stored_from", "if(is_deleted, NULL, hashdiff) AS stored_hashdiff"
         )
-        candidates = observed.join(newest, satellite.key, "left").where("stored_from IS NULL OR valid_from > stored_from")
+        is_later = "stored_from IS NULL OR valid_from > stored_from"
+        candidates = observed.join(newest, satellite.key, "left").where(is_later)
         previous = F.coalesce(previous, "stored_hashdiff")
     changed = candidates.withColumn("previous", previous).where("hashdiff IS DISTINCT FROM previous")
     return changed.drop("previous", "stored_from", "stored_hashdiff")

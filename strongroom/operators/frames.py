@@ -53,7 +53,7 @@ def readable(rows: DataFrame) -> DataFrame:
     The open end, in the year 9999, is beyond the timestamps of clients such as pandas.
     """
     shown = {name: F.hex(name) for name, data_type in rows.dtypes if data_type == "binary"}
-    if "valid_to" in rows.columns:
+    if ("valid_to", "timestamp") in rows.dtypes:
         shown["valid_to"] = utc_text("valid_to")
     return rows.withColumns(shown)
 

@@ -31,11 +31,11 @@ def lookup(
 ) -> DataFrame:
     """Join facts to a dimension that has only a few rows per key.
 
-    A dimension within the broadcast limit is left to Spark to broadcast. Beyond it, the facts of
-    each hot key are spread over all partitions by a salt, and the dimension rows of those keys alone
-    are repeated for every salt. The salt is a hash of the row, so a retried task sends each row to
-    the same place. Both sides are shuffled right below the join, which also lets adaptive execution
-    split any partition that is still too large.
+    If either side is within the broadcast limit, or no key is hot, this is a plain join. Otherwise the
+    facts of each hot key are spread over all partitions by a salt, and the dimension rows of those keys
+    alone are repeated for every salt. The salt is a hash of the row, so a retried task sends each row to
+    the same place. Both sides are then shuffled right below the join, which also lets adaptive execution
+    split a partition that exact copies of one row have filled.
 
     Args:
         on: key columns, with the same names and types on both sides.
@@ -44,16 +44,16 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    on = list(on)
-    if fits_broadcast(dimension):
+    on, sample = list(on), facts if skew_from is None else skew_from
+    hot = [] if fits_broadcast(dimension) or fits_broadcast(sample) else hot_key_hashes(sample.select(*on))
+    if not hot:
         return facts.join(dimension, on, how)
 
-    keys = (facts if skew_from is None else skew_from).select(*on)
     if facts.select(*on).dtypes != dimension.select(*on).dtypes:
         raise TypeError(f"the two sides of a lookup disagree on the types of {', '.join(on)}")
     salts = 4 * shuffle_partitions(facts.sparkSession)
     key_hash = F.xxhash64(*on)
-    is_hot = key_hash.isin(hot_key_hashes(keys))
+    is_hot = key_hash.isin(hot)
     own_salt = F.pmod(key_hash, salts)
     fact_salt = F.when(is_hot, F.pmod(F.xxhash64(*facts.columns), salts)).otherwise(own_salt)
     dimension_salts = F.when(is_hot, F.expr(f"sequence(0L, {salts - 1}L)")).otherwise(F.array(own_salt))

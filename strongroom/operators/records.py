@@ -70,12 +70,17 @@ def last_rows(rows: DataFrame, source: Source, *columns: str) -> DataFrame:
 
 
 def sightings_with_previous(rows: DataFrame, source: Source, columns: Sequence[str]) -> DataFrame:
-    """Each sighting in an extract table beside the one before it.
+    """Each sighting in an extract table beside the one before it, as ``with_previous`` gives them."""
+    return with_previous(key_histories(rows, source), source, columns)
 
-    ``now`` and ``before`` are structs of the columns; ``before`` and ``before_ts`` are null at a
-    key's first sighting. The structs compare exactly, with null equal to null.
+
+def with_previous(histories: DataFrame, source: Source, columns: Sequence[str]) -> DataFrame:
+    """The key and ``extract_ts`` of each sighting, with the structs ``now`` and ``before`` of some columns.
+
+    ``before`` and ``before_ts`` are null at a key's first sighting. The structs compare exactly, with
+    null equal to null.
     """
-    seen = key_histories(rows, source).select(*source.key, "extract_ts", F.struct(*columns).alias("now"))
+    seen = histories.selectExpr(*source.key, "extract_ts", f"struct({', '.join(columns)}) AS now")
     return seen.withColumns(
         {
             "before": over("lag(now)", source.key, ["extract_ts"]),

@@ -65,7 +65,7 @@ def _spread(
     keep: Keep,
 ) -> dict[Source, DataFrame]:
     """Starting from the transactions, apply ``follow`` to each source and the keys that name it."""
-    root = model.slice_root
+    (root,) = (source for source in model.sources if source == model.slice_root)
     done = {root: keep(root, frames[root])}
 
     def reach(target: Source) -> DataFrame:
@@ -77,9 +77,9 @@ def _spread(
         return keep(target, follow(frames[target], named, on))
 
     for wave in _waves(model):
-        targets = [source for source in wave if source != root]
+        targets = [source for source in model.sources if source in wave and source != root]
         done.update(zip(targets, side_by_side(frames[root].sparkSession, reach, targets), strict=True))
-    return {source: done[source] for source in frames if source in done}
+    return done
 
 
 def _waves(model: Model) -> Iterator[tuple[Source, ...]]:

@@ -50,7 +50,9 @@ def state_changes(
         local.where(on_edge)
         .withColumn("_before", over("lag(_state)", *in_key))
         .where("_place > 1 OR _state IS DISTINCT FROM _before")
-        .withColumn("previous", F.when(F.expr("_place <= 2"), over(earlier_change, *in_key)).otherwise(F.col("previous")))
+        .withColumn("_earlier", over(earlier_change, *in_key))
+        .withColumn("previous", F.expr("if(_place <= 2, _earlier, previous)"))
+        .drop("_earlier")
     )
     return local.where(~on_edge).unionByName(edges).select(*rows.columns, "previous")
 

@@ -73,4 +73,5 @@ def merged_history(satellites: Mapping[str, DataFrame], key: str) -> DataFrame:
 
 def at_snapshots(intervals: DataFrame, calendar: Column) -> DataFrame:
     """Repeat each validity interval for every ``snapshot_ts`` of a calendar that falls into it."""
-    return intervals.withColumn("snapshot_ts", F.explode(entries_within(calendar, F.col("valid_from"), F.col("valid_to"))))
+    covered = entries_within(calendar, F.col("valid_from"), F.col("valid_to"))
+    return intervals.withColumn("snapshot_ts", F.explode(covered))

@@ -6,11 +6,13 @@ its supplier, the days allowed for delivery, and the quantity.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from strongroom.session import side_by_side
 from strongroom.sources.tables import TableStore
 from strongroom.wholesale import LINES, ORDERS
 
+REGRESSION = "late_delivery_regression"
 # Columns whose values are replaced by their share of late lines in training.
 TRACK_RECORDS = ("l_shipmode", "l_suppkey")
 # A share is pulled towards the overall one as if this many average lines had been seen as well.
@@ -38,8 +41,10 @@ def dated_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     latest = last_rows(lines, LINES).selectExpr(
         *LINES.key, "l_shipmode", "l_quantity", "l_commitdate", "l_receiptdate > l_commitdate AS is_late"
     )
-    lead_days = F.expr(f"if(l_commitdate IS NULL, NULL, least(greatest(datediff(l_commitdate, o_orderdate), 0), {MAX_LEAD_DAYS}))")
-    return lookup(latest, dates, ["l_orderkey"], skew_from=lines).withColumn("lead_days", lead_days).drop("l_commitdate")
+    allowed = F.datediff("l_commitdate", "o_orderdate")
+    lead_days = F.when(allowed < 0, 0).when(allowed > MAX_LEAD_DAYS, MAX_LEAD_DAYS).otherwise(allowed)
+    dated = lookup(latest, dates, ["l_orderkey"], skew_from=lines)
+    return dated.withColumn("lead_days", lead_days).drop("l_commitdate")
 
 
 @dataclass(frozen=True)
@@ -84,7 +89,7 @@ class _Encoding:
 
 
 def train(history: DataFrame, store: TableStore) -> None:
-    """Fit the model on the labelled rows of ``dated_lines`` and save it in a store that holds none yet."""
+    """Fit the model on the labelled rows of ``dated_lines`` and save it in the store."""
     labelled = history.where("is_late IS NOT NULL")
 
     def save_record(column: str) -> None:
@@ -102,14 +107,22 @@ def train(history: DataFrame, store: TableStore) -> None:
     blank = [0.0] * (len(TRACK_RECORDS) + 2)
     prior = literal_rows(store.spark, dict(examples.dtypes), [(blank, True), (blank, False)])
     points = examples.union(prior).select(_features(), F.col("is_late").cast("double").alias("label"))
-    LogisticRegression(regParam=REGULARIZATION, tol=1e-4).fit(points).save(_model_location(store))
+    # Leaving a late line out lowers its own records, which a negative weight could exploit in training only.
+    least_weights = [0.0] * len(TRACK_RECORDS) + [-math.inf] * 2
+    regression = LogisticRegression(
+        regParam=REGULARIZATION, tol=1e-4, lowerBoundsOnCoefficients=Matrices.dense(1, len(blank), least_weights)
+    )
+    model = regression.fit(points)
+    store.clear(REGRESSION, {})
+    model.save(_model_location(store))
 
 
 def score(lines: DataFrame, store: TableStore) -> DataFrame:
     """Rows of ``dated_lines`` with the ``late_probability`` that the saved model gives them."""
     model = LogisticRegressionModel.load(_model_location(store))
     points = _Encoding.read(store).apply(lines, in_training=False).select(*LINES.key, "is_late", _features())
-    return model.transform(points).select(*LINES.key, "is_late", vector_to_array(F.col("probability"))[1].alias("late_probability"))
+    late_probability = vector_to_array(F.col("probability"))[1]
+    return model.transform(points).select(*LINES.key, "is_late", late_probability.alias("late_probability"))
 
 
 def quality(scored: DataFrame) -> DataFrame:
@@ -123,7 +136,8 @@ def quality(scored: DataFrame) -> DataFrame:
             F.expr("sum(pow(late_probability - int(is_late), 2)) AS squared_error"),
         )
     )
-    return steps.selectExpr("*", f"coalesce(sum(punctual) OVER (ORDER BY step {BEFORE_CURRENT}), 0) AS outranked").selectExpr(
+    outranked = F.expr(f"coalesce(sum(punctual) OVER (ORDER BY step {BEFORE_CURRENT}), 0)")
+    return steps.withColumn("outranked", outranked).selectExpr(
         "coalesce(sum(late + punctual), 0) AS labelled_lines",
         "coalesce(sum(late), 0) AS late_lines",
         "try_divide(sum(late * (outranked + punctual / 2)), double(sum(late)) * sum(punctual)) AS roc_area",
@@ -136,4 +150,4 @@ def _features() -> Column:
 
 
 def _model_location(store: TableStore) -> str:
-    return f"{store.root}/late_delivery_regression"
+    return f"{store.location(REGRESSION)}/model"

@@ -33,7 +33,8 @@ def same_as_link(customers: DataFrame, scratch: Scratch) -> DataFrame:
             F.translate(F.trim("c_address"), string.ascii_uppercase, string.ascii_lowercase).alias("address"),
         )
     )
-    listed = contacts.selectExpr("cust_key", "posexplode(array(phone, address)) AS (kind, contact)").where("contact != ''")
+    each_contact = "posexplode(array(phone, address)) AS (kind, contact)"
+    listed = contacts.selectExpr("cust_key", each_contact).where("contact != ''")
     shared = (
         listed.groupBy("kind", "contact")
         .agg(F.min("cust_key").alias("least_key"), F.count("*").alias("accounts"))
@@ -43,7 +44,8 @@ def same_as_link(customers: DataFrame, scratch: Scratch) -> DataFrame:
     duplicates = component_roots(edges, scratch).toDF("cust_key", "master_key")
 
     sizes = duplicates.groupBy("master_key").agg((F.count("*") + 1).alias("group_size"))
-    mastered = contacts.join(duplicates, "cust_key", "left").selectExpr("cust_key", "coalesce(master_key, cust_key) AS master_key")
+    master_key = "coalesce(master_key, cust_key) AS master_key"
+    mastered = contacts.join(duplicates, "cust_key", "left").selectExpr("cust_key", master_key)
     return lookup(mastered, sizes, ["master_key"], "left", skew_from=duplicates).select(
         "cust_key",
         "master_key",
@@ -60,9 +62,10 @@ def reach_from_day(orders: DataFrame, lines: DataFrame, offers: DataFrame, day:
     orders, lines, offers = keyed(orders, ORDERS), keyed(lines, LINES), keyed(offers, OFFERS)
 
     def both_ways(rows: DataFrame, **ends: str) -> DataFrame:
-        one, other = (f"struct({NODE_TYPES.index(kind)} AS kind, {column} AS node_key)" for kind, column in ends.items())
+        one, other = (f"struct({NODE_TYPES.index(kind)} AS kind, {key} AS node_key)" for kind, key in ends.items())
         pairs = rows.select(*ends.values()).dropna().distinct()
-        return pairs.selectExpr(f"stack(2, {one}, {other}, {other}, {one}) AS (node, neighbour)").select("node.*", "neighbour")
+        directed = pairs.selectExpr(f"stack(2, {one}, {other}, {other}, {one}) AS (node, neighbour)")
+        return directed.select("node.*", "neighbour")
 
     arcs = union_all(
         [

@@ -11,16 +11,30 @@ from strongroom.functions.instants import MICROSECOND
 from strongroom.operators.frames import readable
 from strongroom.operators.records import last_rows
 from strongroom.plans.analytics import anomalies, late_delivery, networks, segments, sketches
-from strongroom.plans.loads.queries import balance_vault
-from strongroom.plans.workbench import DEFAULT_DAY, stored_as
+from strongroom.plans.workbench import DEFAULT_DAY, balance_vault, stored_as
 from strongroom.sources.landing import read_source, read_sources
 from strongroom.sources.scratch import Scratch
 from strongroom.sources.tables import TableStore
-from strongroom.wholesale import CUSTOMER_FEED, CUSTOMERS, LINES, OFFERS, ORDERS, SAT_CUSTOMER_BALANCE, SUPPLIERS, WHOLESALE
+from strongroom.wholesale import (
+    CUSTOMER_FEED,
+    CUSTOMERS,
+    LINES,
+    OFFERS,
+    ORDERS,
+    SAT_CUSTOMER_BALANCE,
+    SUPPLIERS,
+    WHOLESALE,
+)
 
 DEFAULT_TRAINING_END = date(1998, 3, 1)
 DEFAULT_SCORING_SPAN = timedelta(days=7)
-SKEW_PRONE_KEYS = {"l_orderkey": LINES, "l_partkey": LINES, "l_suppkey": LINES, "o_custkey": ORDERS, "c_custkey": CUSTOMER_FEED}
+SKEW_PRONE_KEYS = {
+    "l_orderkey": LINES,
+    "l_partkey": LINES,
+    "l_suppkey": LINES,
+    "o_custkey": ORDERS,
+    "c_custkey": CUSTOMER_FEED,
+}
 
 
 def customer_same_as_link(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,7 +46,8 @@ def customer_same_as_link(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def link_graph_reach(spark: SparkSession, source_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Impact analysis: everything that links lead to from one day's orders, and in how many hops."""
-    return networks.reach_from_day(*read_sources(spark, source_dir, ORDERS, LINES, OFFERS), day, Scratch(spark, "reach"))
+    tables = read_sources(spark, source_dir, ORDERS, LINES, OFFERS)
+    return networks.reach_from_day(*tables, day, Scratch(spark, "reach"))
 
 
 def approx_key_growth(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,7 +67,8 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 def approx_hot_link_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The few business keys that dominate links and feeds, and so skew loads and marts."""
-    return sketches.hot_values({column: read_source(spark, source_dir, source) for column, source in SKEW_PRONE_KEYS.items()})
+    tables = {column: read_source(spark, source_dir, source) for column, source in SKEW_PRONE_KEYS.items()}
+    return sketches.hot_values(tables)
 
 
 def late_delivery_model(spark: SparkSession, source_dir: str, training_end: date = DEFAULT_TRAINING_END) -> DataFrame:
@@ -69,7 +85,8 @@ def late_delivery_model(spark: SparkSession, source_dir: str, training_end: date
 
 def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five customer segments by how recently, how often and how much they order."""
-    return segments.segment_customers(last_rows(read_source(spark, source_dir, ORDERS), ORDERS), TableStore.fresh(spark))
+    orders = last_rows(read_source(spark, source_dir, ORDERS), ORDERS)
+    return segments.segment_customers(orders, TableStore.fresh(spark))
 
 
 def balance_anomaly_scores(spark: SparkSession, source_dir: str, span: timedelta = DEFAULT_SCORING_SPAN) -> DataFrame:
@@ -79,4 +96,5 @@ def balance_anomaly_scores(spark: SparkSession, source_dir: str, span: timedelta
     (newest,) = movements.agg(F.unix_micros(F.max("valid_from"))).first()
     is_new = F.unix_micros("valid_from") > (newest or 0) - span // MICROSECOND
     profiles = vault.store.replace("balance_profiles", anomalies.learn_profiles(movements.where(~is_new)))
-    return readable(vault.store.replace("balance_anomalies", anomalies.score_movements(movements.where(is_new), profiles)))
+    scores = anomalies.score_movements(movements.where(is_new), profiles)
+    return readable(vault.store.replace("balance_anomalies", scores))

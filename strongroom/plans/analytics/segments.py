@@ -61,7 +61,8 @@ def segment_customers(orders: DataFrame, store: TableStore, clusters: int = 5) -
 
 def _with_features(customers: DataFrame) -> DataFrame:
     logs = [F.log1p(F.greatest(F.col(measure), F.lit(0))) for measure in MEASURES]
-    summaries = customers.agg(*(F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs)).first()
+    spreads = [F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs]
+    summaries = customers.agg(*spreads).first()
     scores = [
         (log - mean) / deviation if varies else F.lit(0.0)
         for log, (mean, deviation, varies) in zip(logs, summaries, strict=True)
@@ -71,6 +72,7 @@ def _with_features(customers: DataFrame) -> DataFrame:
 
 def _best_fit(points: DataFrame, clusters: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster_id").fit(points)
+        k_means = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster_id")
+        return k_means.fit(points)
 
     return min(side_by_side(points.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)

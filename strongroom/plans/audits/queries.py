@@ -39,7 +39,9 @@ CONTROL_TOTALS = {
 }
 
 
-def _for_each_source(spark: SparkSession, source_dir: str, check: Callable[[DataFrame, Source], DataFrame]) -> DataFrame:
+def _for_each_source(
+    spark: SparkSession, source_dir: str, check: Callable[[DataFrame, Source], DataFrame]
+) -> DataFrame:
     return union_all(
         side_by_side(spark, lambda source: check(read_source(spark, source_dir, source), source), WHOLESALE.sources)
     )
@@ -77,7 +79,8 @@ def link_fanout_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys with several parents in a many-to-one link, which the flagship mart counts more than once."""
     sources = {link: WHOLESALE.source_of(link) for link in MANY_TO_ONE_LINKS}
     return union_all(
-        vault_checks.link_fanout(read_source(spark, source_dir, source), source, link) for link, source in sources.items()
+        vault_checks.link_fanout(read_source(spark, source_dir, source), source, link)
+        for link, source in sources.items()
     )
 
 

@@ -83,7 +83,7 @@ def extract_deltas(rows: DataFrame, source: Source, extract_times: Sequence[date
     """
     timeline = (source.key, ["extract_ts"])
     operations = """stack(2,
-        extract_ts, CASE WHEN expected_at IS DISTINCT FROM extract_ts THEN 'insert' WHEN now != before THEN 'update' END,
+        extract_ts, CASE WHEN NOT expected_at <=> extract_ts THEN 'insert' WHEN now != before THEN 'update' END,
         due_again, CASE WHEN due_again IS DISTINCT FROM seen_again THEN 'delete' END
     ) AS (extract_ts, operation)"""
     return (
@@ -102,9 +102,11 @@ def extract_deltas(rows: DataFrame, source: Source, extract_times: Sequence[date
 
 def diff_extracts(extracts: Extracts, store: TableStore) -> DataFrame:
     """Store each table's changes as ``delta_<table>``, and count the keys that each extract affects."""
+    times = extracts.times
 
     def write(source: Source) -> DataFrame:
-        stored = store.replace(f"delta_{source.subject}", extract_deltas(extracts[source], source, extracts.times[source]))
+        changes = extract_deltas(extracts[source], source, times[source])
+        stored = store.replace(f"delta_{source.subject}", changes)
         return stored.select(source_table(source), "extract_ts", "operation")
 
     operations = {"added_keys": "insert", "removed_keys": "delete", "changed_keys": "update"}
@@ -131,7 +133,7 @@ def change_rates(rows: DataFrame, source: Source) -> DataFrame:
     compared = (
         sightings_with_previous(rows, source, columns)
         .where("before_ts IS NOT NULL")
-        .selectExpr(*source.key, *(f"int(now.{column} IS DISTINCT FROM before.{column}) AS {column}" for column in columns))
+        .selectExpr(*source.key, *(f"int(NOT now.{column} <=> before.{column}) AS {column}" for column in columns))
         .withColumn("is_sole", F.expr(f"int({' + '.join(columns)} = 1)"))
     )
     per_key = compared.groupBy(*source.key).agg(
@@ -196,7 +198,12 @@ def stale_dates(rows: DataFrame, source: Source, date_column: str, extract_times
         .groupBy("load_date", *source.key)
         .agg(F.max("loaded").alias("loaded"), F.max("newest").alias("newest"))
     )
-    counts = {"loaded": "loaded IS NOT NULL", "late": "loaded IS NULL", "gone": "newest IS NULL", "changed": "loaded != newest"}
+    counts = {
+        "loaded": "loaded IS NOT NULL",
+        "late": "loaded IS NULL",
+        "gone": "newest IS NULL",
+        "changed": "loaded != newest",
+    }
     return (
         compared.groupBy("load_date")
         .agg(*(F.expr(f"count_if({condition}) AS {kind}") for kind, condition in counts.items()))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.hashing import hashdiff
+from strongroom.functions.hashing import hashdiff, row_checksum
 from strongroom.functions.instants import instants
 from strongroom.functions.money import exact
 from strongroom.model import Hub, Link, Satellite, Source
@@ -130,27 +130,35 @@ def reconcile(vault: Vault, extracts: Extracts, control_totals: Mapping[Source,
 
     ``stale_keys`` had left the source but stay in the vault. ``differing_keys`` changed in a way that
     the fingerprint cannot see. ``control_totals`` names, per source, an amount to sum on both sides.
+    Both sides are condensed to a checksum per satellite and that amount before they are shuffled.
     """
 
     def compared(source: Source) -> DataFrame:
         key, amount = source.entity.key, control_totals.get(source, "NULL")
-        attributes = [name for satellite in source.satellites for name in satellite.attributes]
-        timeline = merged_history(
-            {sat.name: vault.read_by_key(sat).select(key, "valid_from", *sat.attributes) for sat in source.satellites}, key
-        )
-        registered = vault.read_by_key(source.entity).select(key, "load_dts")
+
+        def condensed(satellite: Satellite) -> Column:
+            own_amount = exact(amount if amount in satellite.attributes else "NULL")
+            return F.struct(row_checksum(satellite.attributes).alias("checksum"), own_amount.alias("amount"))
+
+        versions = {
+            sat.name: vault.read_by_key(sat).select(key, "valid_from", condensed(sat).alias("content"))
+            for sat in source.satellites
+        }
+        registered = merged_history(versions, key).join(vault.read_by_key(source.entity).select(key, "load_dts"), key)
         rebuilt = (
-            at_snapshots(timeline.join(registered, key), instants(extracts.times[source]))
+            at_snapshots(registered, instants(extracts.times[source]))
             .where("snapshot_ts >= load_dts")
-            .select(key, "snapshot_ts", *(f"{sat.name}.{name}" for sat in source.satellites for name in sat.attributes))
-            .select(key, "snapshot_ts", F.struct(*attributes), exact(amount))
-            .toDF(key, "extract_ts", "in_vault", "vault_amount")
+            .select(key, "snapshot_ts", F.array(*(f"{name}.content" for name in versions)))
+            .toDF(key, "extract_ts", "in_vault")
         )
-        landed = (
-            sightings(extracts[source], source)
-            .select(key_hash(source, source.entity), "extract_ts", F.struct(*attributes), exact(amount))
-            .toDF(key, "extract_ts", "in_source", "source_amount")
+        in_source = F.array(*map(condensed, source.satellites))
+        landed = sightings(extracts[source].withColumn("in_source", in_source), source).select(
+            key_hash(source, source.entity).alias(key), "extract_ts", "in_source"
         )
+
+        def total(side: str) -> Column:
+            return F.sum(F.coalesce(*(F.col(side)[place]["amount"] for place in range(len(versions))))).cast("double")
+
         return (
             landed.join(rebuilt, [key, "extract_ts"], "full")
             .groupBy(source_table(source), "extract_ts")
@@ -159,8 +167,8 @@ def reconcile(vault: Vault, extracts: Extracts, control_totals: Mapping[Source,
                 F.count("in_vault").alias("vault_keys"),
                 F.expr("count_if(in_source IS NULL) AS stale_keys"),
                 F.expr("count_if(in_source != in_vault) AS differing_keys"),
-                F.expr("double(sum(source_amount)) AS source_amount"),
-                F.expr("double(sum(vault_amount)) AS vault_amount"),
+                total("in_source").alias("source_amount"),
+                total("in_vault").alias("vault_amount"),
             )
         )
 

@@ -6,7 +6,7 @@ scans just its own columns of the source, which is cheaper than caching the sour
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,22 +18,21 @@ from strongroom.operators import deltas
 from strongroom.operators.deltas import Delivery
 from strongroom.operators.frames import fits_broadcast
 from strongroom.operators.joins import lookup
-from strongroom.session import side_by_side
+from strongroom.session import concurrent_jobs, side_by_side
 from strongroom.vault import Vault
 
 
 def append_deliveries(vault: Vault, deliveries: Iterable[Delivery]) -> None:
     """Append what is new or changed. No delivery may be older than the stored rows."""
 
-    def append(target: tuple[Delivery, Table]) -> None:
-        delivery, table = target
+    def append(delivery: Delivery, table: Table) -> None:
         stored = vault.read_by_key(table) if vault.has_files(table) else None
         if stored is not None and delivery.is_slice and isinstance(table, Satellite) and not fits_broadcast(stored):
             # Sort only the versions of the slice's keys, not the whole history.
             stored = _of_delivered_keys(vault, stored, delivery, table)
         vault.append(table, _delta(vault, delivery, table, stored))
 
-    side_by_side(vault.spark, append, [(delivery, table) for delivery in deliveries for table in delivery.source.tables])
+    side_by_side(vault.spark, lambda delivery: _for_each_table(delivery, append), deliveries)
 
 
 def replay_delivery(vault: Vault, delivery: Delivery, since: datetime) -> None:
@@ -43,7 +42,7 @@ def replay_delivery(vault: Vault, delivery: Delivery, since: datetime) -> None:
     every such row of its keys. Stored rows that turn out right are left alone.
     """
 
-    def replay(table: Table) -> None:
+    def replay(delivery: Delivery, table: Table) -> None:
         if not vault.has_files(table):
             vault.append(table, _delta(vault, delivery, table, None))
             return
@@ -53,13 +52,26 @@ def replay_delivery(vault: Vault, delivery: Delivery, since: datetime) -> None:
         is_earlier = F.col(table.time) < instant(since)
         vault.correct(table, stored.where(~is_earlier), _delta(vault, delivery, table, stored.where(is_earlier)))
 
-    side_by_side(vault.spark, replay, delivery.source.tables)
+    _for_each_table(delivery, replay)
+
+
+def _for_each_table(delivery: Delivery, write: Callable[[Delivery, Table], None]) -> None:
+    source = delivery.source
+    with concurrent_jobs(delivery.rows.sparkSession) as submit:
+        for table in source.tables:
+            if not isinstance(table, Satellite):
+                submit(write, delivery, table)
+        # Links need the superseded rows too. Satellites do not, and share one search for hot keys.
+        if source.satellites and not source.is_feed:
+            delivery = delivery.thinned()
+        for satellite in source.satellites:
+            submit(write, delivery, satellite)
 
 
 def _delta(vault: Vault, delivery: Delivery, table: Table, stored: DataFrame | None) -> DataFrame:
     if not isinstance(table, Satellite):
         return deltas.unseen_keys(vault.arrange(table, deltas.delivered_keys(delivery, table)), table, stored)
-    if delivery.source.envelope.delete_flag:
+    if delivery.source.is_feed:
         return deltas.message_versions(deltas.observations(delivery, table), table, stored)
     if stored is None and delivery.load_ts is None and not delivery.snapshots:
         return deltas.first_versions(delivery, table)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.instants import from_micros, instant
-from strongroom.model import FEED, Hub, Satellite, Source
+from strongroom.model import Hub, Satellite, Source
 from strongroom.operators.deltas import Delivery, message_versions, observations, unseen_keys
 from strongroom.operators.frames import first_per, union_all
 from strongroom.operators.staging import key_hash
@@ -28,7 +28,7 @@ def integrate_hub(vault: Vault, hub: Hub, frames: Mapping[Source, DataFrame]) ->
     named = union_all(
         rows.select(
             F.col(source.bindings[hub]).alias(key),
-            F.col("arrived_ts" if source.envelope == FEED else source.envelope.time).alias("seen_ts"),
+            F.col("arrived_ts" if source.is_feed else source.envelope.time).alias("seen_ts"),
             F.lit(source.name).alias("record_source"),
             F.lit(source.entity == hub).alias("describes_key"),
         )
@@ -52,7 +52,8 @@ def integrate_hub(vault: Vault, hub: Hub, frames: Mapping[Source, DataFrame]) ->
 
 def hub_with_inferred(vault: Vault, hub: Hub) -> DataFrame:
     """An integrated hub with ``is_inferred``: the key is referred to, but no source describes it."""
-    inferred = vault.store.read(_tracking_name(hub)).groupBy(hub.key).agg((~F.bool_or("describes_key")).alias("is_inferred"))
+    sighted = vault.store.read(_tracking_name(hub))
+    inferred = sighted.groupBy(hub.key).agg(F.expr("NOT bool_or(describes_key) AS is_inferred"))
     return vault.read_by_key(hub).join(inferred, hub.key, "left").fillna({"is_inferred": False})
 
 

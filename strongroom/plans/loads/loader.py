@@ -10,10 +10,12 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
+from pyspark.sql import DataFrame
+
 from strongroom.functions.instants import as_utc
 from strongroom.model import Source
 from strongroom.operators.deltas import Delivery
-from strongroom.operators.slicing import Frames, slice_sources
+from strongroom.operators.slicing import slice_sources
 from strongroom.operators.staging import publish_stage
 from strongroom.plans.loads.appending import append_deliveries
 from strongroom.plans.loads.quarantine import quarantine_keyless
@@ -27,7 +29,7 @@ from strongroom.plans.loads.runs import (
     next_run_id,
     parse_load_date,
 )
-from strongroom.session import together
+from strongroom.session import concurrent_jobs
 from strongroom.sources.landing import Extracts
 from strongroom.vault import Vault
 
@@ -78,16 +80,22 @@ def load_by_date(
     runs = _single_run(newest, options, load_date=day)
     if not runs:
         return runs
+
+    def load_slice(source: Source, rows: DataFrame) -> None:
+        publish_stage(rows, source)
+        if not rows.isEmpty():
+            load_ts = options.load_ts or newest.times[source][0]
+            append_deliveries(vault, [Delivery(source, rows, options.src_name, load_ts, is_slice=True)])
+
     begin_runs(vault.store, runs)
-    slices = slice_sources(newest, vault.model, day, lambda source, rows: vault.store.replace(source.slice_name, rows))
-    deliveries = [
-        Delivery(source, slices[source], options.src_name, options.load_ts or newest.times[source][0], is_slice=True)
-        for source in vault.model.sources
-        if newest.times[source]
-    ]
-    if slices[vault.model.slice_root].isEmpty():
-        deliveries = []
-    together(vault.spark, lambda: append_deliveries(vault, deliveries), lambda: _publish_stages(vault, slices))
+    with concurrent_jobs(vault.spark) as submit:
+
+        def store_and_load(source: Source, rows: DataFrame) -> DataFrame:
+            stored = vault.store.replace(source.slice_name, rows)
+            submit(load_slice, source, stored)
+            return stored
+
+        slice_sources(newest, vault.model, day, keep=store_and_load)
     finish_runs(vault.store, runs)
     return runs
 
@@ -152,15 +160,9 @@ def _load_whole(vault: Vault, extracts: Extracts, runs: Sequence[Run], options:
     if not runs:
         return
     begin_runs(vault.store, runs)
-    together(
-        vault.spark,
-        lambda: append_extracts(vault, extracts, options),
-        lambda: quarantine_keyless(vault.store, {source: extracts[source] for source in vault.model.sources}),
-        lambda: _publish_stages(vault, extracts),
-    )
+    with concurrent_jobs(vault.spark) as submit:
+        submit(append_extracts, vault, extracts, options)
+        submit(quarantine_keyless, vault.store, {source: extracts[source] for source in vault.model.sources})
+        for source in vault.model.sources:
+            publish_stage(extracts[source], source)
     finish_runs(vault.store, runs)
-
-
-def _publish_stages(vault: Vault, frames: Frames) -> None:
-    for source in vault.model.sources:
-        publish_stage(frames[source], source)

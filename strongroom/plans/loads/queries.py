@@ -4,25 +4,21 @@ from __future__ import annotations
 
 from contextlib import suppress
 from dataclasses import replace
-from datetime import UTC, date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.model import Hub, Link, Satellite, Table
-from strongroom.operators.deltas import Delivery
 from strongroom.operators.frames import literal_rows, readable, union_all
 from strongroom.operators.slicing import slice_sources
 from strongroom.plans.loads.backfill import backfill_keys, growth_per_date, unreached_keys
-from strongroom.plans.loads.integration import continue_with_feed, hub_with_inferred, integrate_hub
+from strongroom.plans.loads.integration import hub_with_inferred, integrate_hub
 from strongroom.plans.loads.inventory import column_catalog, row_counts, stored_rows, table_summary
-from strongroom.plans.loads.loader import LoadOptions, append_extracts, load_by_date, load_full, load_pending
-from strongroom.plans.loads.runs import DEFAULT_SOURCE_NAME
+from strongroom.plans.loads.loader import append_extracts, load_by_date, load_full, load_pending
 from strongroom.plans.loads.schedule import growth_per_run, read_schedule, run_schedule
-from strongroom.plans.workbench import DEFAULT_DAY, empty_vault, loaded_vault, vault_for
-from strongroom.sources.conforming import has_offer_table, plain_model, read_plain
+from strongroom.plans.workbench import DEFAULT_DAY, balance_vault, empty_vault, loaded_vault, plain_vault, vault_for
 from strongroom.sources.landing import Extracts, read_source
-from strongroom.sources.scratch import fresh_location
 from strongroom.sources.tables import TableStore
 from strongroom.vault import Vault
 from strongroom.wholesale import (
@@ -122,17 +118,6 @@ def vault_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def plain_vault(spark: SparkSession, source_dir: str, *tables: Table) -> Vault:
-    """A vault of the given tables, by default all, loaded once from a plain order database."""
-    has_offers = has_offer_table(spark, source_dir)
-    model = plain_model(has_offers=has_offers)
-    model = model.only(*tables) if tables else model
-    extracts = read_plain(spark, source_dir, model.sources, datetime.now(UTC), has_offers=has_offers)
-    vault = vault_for(extracts, model)
-    load_full(vault, extracts, LoadOptions(src_name="order-database"))
-    return vault
-
-
 def vault_load_narrow_source(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load the same 24 tables from a plain order database that lacks columns, and list every stored row."""
     return stored_rows(plain_vault(spark, source_dir)).select("table_name", "hash_key", "hashdiff")
@@ -154,7 +139,9 @@ def slice_sources_by_date(spark: SparkSession, source_dir: str, load_date: date
     store = TableStore.fresh(spark)
     newest = Extracts.read(spark, source_dir, WHOLESALE.sources).newest()
     slices = slice_sources(newest, WHOLESALE, load_date, lambda source, rows: store.replace(source.slice_name, rows))
-    listed = union_all(rows.selectExpr(f"'{source.slice_name}' AS slice_name", "row_id") for source, rows in slices.items())
+    listed = union_all(
+        rows.select(F.lit(source.slice_name).alias("slice_name"), "row_id") for source, rows in slices.items()
+    )
     return listed.groupBy("slice_name", "row_id").agg(F.count("*").alias("copies"))
 
 
@@ -177,18 +164,6 @@ def satellite_tombstones(spark: SparkSession, source_dir: str) -> DataFrame:
     return readable(versions.select("hk_order", "valid_from", "hashdiff", *SAT_ORDER.attributes, "is_deleted"))
 
 
-def balance_vault(spark: SparkSession, source_dir: str) -> Vault:
-    """A vault whose balance satellite holds the customer extracts, continued by the customer feed."""
-    model = WHOLESALE.only(SAT_CUSTOMER_BALANCE)
-    extracts = Extracts.read(spark, source_dir, model.sources)
-    vault = Vault.create(spark, fresh_location(spark, "vault"), model)
-    append_extracts(vault, extracts)
-    dumps = Delivery(CUSTOMERS, extracts[CUSTOMERS], DEFAULT_SOURCE_NAME)
-    feed = Delivery(CUSTOMER_FEED, read_source(spark, source_dir, CUSTOMER_FEED), "feed")
-    continue_with_feed(vault, SAT_CUSTOMER_BALANCE, dumps, feed)
-    return vault
-
-
 def satellite_feed_catchup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer balances from the extracts and then from the change feed, as one history."""
     versions = balance_vault(spark, source_dir).read(SAT_CUSTOMER_BALANCE)

@@ -63,7 +63,8 @@ def begin_runs(store: TableStore, runs: Sequence[Run]) -> None:
     The loads that run control already holds may be started again; older ones are refused.
     """
     if store.exists(RUN_CONTROL):
-        begun = [from_micros(micros) for (micros,) in store.read(RUN_CONTROL).select(F.unix_micros("load_ts")).collect()]
+        stored = store.read(RUN_CONTROL).select(F.unix_micros("load_ts")).collect()
+        begun = [from_micros(micros) for (micros,) in stored]
         newest = max(run.load_ts for run in runs)
         if begun and newest < max(begun):
             raise StaleLoadError(f"load time {newest} is older than {max(begun)} in run control")

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from strongroom.functions.hashing import row_checksum
 from strongroom.model import Table
 from strongroom.session import together
 from strongroom.sources.tables import Buckets
@@ -55,7 +56,5 @@ def compact(vault: Vault, table: Table, bucket_count: int | None = None) -> Comp
 
 def checksum(rows: DataFrame) -> Row:
     """The row count and a sum of row hashes, which no order or partitioning of the rows changes."""
-    # The hash function skips nulls, so their places are hashed as well.
-    parts = ", ".join(f"{column}, {column} IS NULL" for column in rows.columns)
-    hash_sum = F.expr(f"sum(CAST(xxhash64({parts}) AS DECIMAL(28, 0))) AS hash_sum")
+    hash_sum = F.sum(row_checksum(rows.columns).cast("decimal(28, 0)")).alias("hash_sum")
     return rows.agg(F.count("*").alias("row_count"), hash_sum).first()

@@ -56,7 +56,7 @@ def satellite_late_extract_repair(spark: SparkSession, source_dir: str) -> DataF
         repair_late_extract(vault, extracts, late_ts)
 
     version = ["valid_from", *SAT_PART_SUPPLIER.attributes]
-    action = F.expr("CASE WHEN bool_and(is_after) THEN 'inserted' WHEN bool_or(is_after) THEN 'kept' ELSE 'withdrawn' END")
+    action = F.when(F.bool_and("is_after"), "inserted").when(F.bool_or("is_after"), "kept").otherwise("withdrawn")
     return (
         before.withColumn("is_after", F.lit(False))
         .unionByName(vault.read(SAT_PART_SUPPLIER).withColumn("is_after", F.lit(True)))

@@ -15,7 +15,8 @@ from strongroom.wholesale import CUSTOMER_FEED, CUSTOMERS, ORDER_FEED
 
 def order_status_flow(messages: DataFrame) -> DataFrame:
     """How often orders go from one status to another, and how long they had been in the first."""
-    statuses = sightings(messages, ORDER_FEED).where("deleted IS NOT TRUE").select("o_orderkey", "change_ts", "o_orderstatus")
+    statuses = sightings(messages, ORDER_FEED).where("deleted IS NOT TRUE")
+    statuses = statuses.select("o_orderkey", "change_ts", "o_orderstatus")
     spells = state_changes(statuses, "o_orderkey", "change_ts", F.col("o_orderstatus"), ["o_orderstatus", "change_ts"])
     micros = micros_between("previous.change_ts", "change_ts")
     return (
@@ -47,7 +48,8 @@ def daily_balances(opening: DataFrame, messages: DataFrame) -> DataFrame:
     movements = (
         states.withColumn("end_day", over("lead(day)", ["c_custkey"], ["day"]))
         .where("deleted IS NOT TRUE")
-        .select("c_nationkey", exact("c_acctbal").alias("balance"), F.expr("stack(2, day, 1, end_day, -1) AS (day, sign)"))
+        .withColumn("balance", exact("c_acctbal"))
+        .selectExpr("c_nationkey", "balance", "stack(2, day, 1, end_day, -1) AS (day, sign)")
         .where("sign = 1 OR day IS NOT NULL")
     )
     measures = {

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.instants import MICROSECOND, from_micros, instant, to_micros
@@ -60,7 +60,7 @@ def orders_by_geo_customer(vault: Vault, customers: DataFrame | None = None) ->
 
     buyers = vault.read(LNK_ORDER_CUSTOMER).select("hk_order", "hk_customer")
     orders = vault.current(SAT_ORDER).join(vault.read_by_key(HUB_ORDER), "hk_order", "left_semi")
-    sales = buyers.join(orders.select("hk_order", "o_totalprice"), "hk_order")
+    sales = lookup(buyers, orders.select("hk_order", "o_totalprice"), ["hk_order"])
     return (
         lookup(sales, groups.select("hk_customer", *GROUP), ["hk_customer"], skew_from=buyers)
         .groupBy(*GROUP)
@@ -128,7 +128,8 @@ def _affected_names(vault: Vault, since: datetime) -> DataFrame:
         return lookup(pairs, keys.distinct(), keys.columns, "left_semi").select(other_key)
 
     regions = touched("hk_region", SAT_REGION)
-    nations = touched("hk_nation", SAT_NATION, LNK_NATION_REGION).union(through(LNK_NATION_REGION, regions, "hk_nation"))
+    nations_of_regions = through(LNK_NATION_REGION, regions, "hk_nation")
+    nations = touched("hk_nation", SAT_NATION, LNK_NATION_REGION).union(nations_of_regions)
     orders = touched("hk_order", SAT_ORDER, HUB_ORDER)
     customers = union_all(
         [
@@ -145,7 +146,7 @@ def _named(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
     return lookup(rows.select("*", _name_key(column)), names, ["name_key"], "left_semi").drop("name_key")
 
 
-def _name_key(column: str):
+def _name_key(column: str) -> Column:
     """A name as a join key under which null matches null."""
     return F.expr(f"coalesce('=' || {column}, '') AS name_key")
 

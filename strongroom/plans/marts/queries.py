@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from strongroom.model import Source
 from strongroom.operators.records import last_rows
 from strongroom.plans.loads.loader import load_pending
-from strongroom.plans.loads.queries import plain_vault
 from strongroom.plans.marts import activity, sales, supply
 from strongroom.plans.marts.daily_run import daily_run
 from strongroom.plans.marts.orders_by_geo import MART_INPUTS, rebuild_mart, refresh_mart
-from strongroom.plans.workbench import DEFAULT_DAY, empty_vault, loaded_vault, stored_as
+from strongroom.plans.workbench import DEFAULT_DAY, empty_vault, loaded_vault, plain_vault, stored_as
 from strongroom.sources.landing import Extracts, read_source, read_sources
 from strongroom.sources.scratch import fresh_location
 from strongroom.wholesale import (
@@ -54,8 +53,8 @@ def mart_orders_narrow_source(spark: SparkSession, source_dir: str) -> DataFrame
 def mart_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The groups of the stored flagship mart that the newest order extract inserts, updates or deletes."""
     vault, extracts = empty_vault(spark, source_dir, *MART_INPUTS)
-    newest_orders = extracts.times[ORDERS][-1:]
-    load_pending(vault, extracts.when(lambda moment: [moment] < newest_orders))
+    if order_times := extracts.times[ORDERS]:
+        load_pending(vault, extracts.when(lambda moment: moment < order_times[-1]))
     rebuild_mart(vault)
     load_pending(vault, extracts)
     return refresh_mart(vault)
@@ -109,4 +108,5 @@ def mart_order_status_flow(spark: SparkSession, source_dir: str) -> DataFrame:
 def mart_daily_balances(spark: SparkSession, source_dir: str) -> DataFrame:
     """End-of-day customer balances per country, carried forward over days without a change."""
     opening = Extracts.read(spark, source_dir, [CUSTOMERS]).newest()[CUSTOMERS]
-    return stored_as("mart_daily_balances", activity.daily_balances(opening, read_source(spark, source_dir, CUSTOMER_FEED)))
+    messages = read_source(spark, source_dir, CUSTOMER_FEED)
+    return stored_as("mart_daily_balances", activity.daily_balances(opening, messages))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.instants import instants
 from strongroom.functions.money import exact, whole_units
+from strongroom.model import Source
 from strongroom.operators.frames import over
 from strongroom.operators.joins import lookup
 from strongroom.operators.records import rows_known_at
@@ -22,18 +23,21 @@ from strongroom.operators.slicing import Frames
 from strongroom.wholesale import CUSTOMERS, NATIONS, ORDERS, REGIONS
 
 
-def with_place(rows: DataFrame, nation_key: str, nations: DataFrame, regions: DataFrame, country: str) -> DataFrame:
+def with_place(rows: DataFrame, nation_key: str, nations: DataFrame, regions: DataFrame) -> DataFrame:
     """The rows whose nation and its region exist, with their names as ``country`` and ``region``."""
-    countries = nations.selectExpr(f"n_nationkey AS {nation_key}", f"n_name AS {country}", "n_regionkey")
+    countries = nations.selectExpr(f"n_nationkey AS {nation_key}", "n_name AS country", "n_regionkey")
     areas = regions.selectExpr("r_regionkey AS n_regionkey", "r_name AS region")
     return lookup(lookup(rows, countries, [nation_key]), areas, ["n_regionkey"]).drop("n_regionkey")
 
 
-def orders_by_customer_place(orders: DataFrame, customers: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
+def orders_by_customer_place(
+    orders: DataFrame, customers: DataFrame, nations: DataFrame, regions: DataFrame
+) -> DataFrame:
     """Order count and amount per region, country and customer name."""
     accounts = _accounts(orders, customers.selectExpr("c_custkey", "c_nationkey", "c_name AS customer_name"))
     return (
-        with_place(accounts, "c_nationkey", nations, regions, "customer_country")
+        with_place(accounts, "c_nationkey", nations, regions)
+        .withColumnRenamed("country", "customer_country")
         .groupBy("region", "customer_country", "customer_name")
         .agg(*_order_measures())
         .drop("customers_cnt")
@@ -49,7 +53,8 @@ def geo_rollup(orders: DataFrame, customers: DataFrame, nations: DataFrame, regi
     accounts = _accounts(orders, customers.select("c_custkey", "c_nationkey", "c_mktsegment"))
     segments = accounts.groupBy("c_nationkey", "c_mktsegment").agg(*_partial_sums())
     return (
-        with_place(segments, "c_nationkey", nations, regions, "customer_country")
+        with_place(segments, "c_nationkey", nations, regions)
+        .withColumnRenamed("country", "customer_country")
         .rollup(*levels)
         .agg((len(levels) - F.bit_count(F.grouping_id())).alias("grouping_level"), *_order_measures())
         .where("orders_cnt > 0")
@@ -61,10 +66,11 @@ def orders_by_geo_per_load(extracts: Frames, load_times: Sequence[datetime]) ->
     """Orders per region and country as they were known at each load time, from all rows of all extracts."""
     calendar = instants(load_times)
 
-    def known(source, *columns: str) -> DataFrame:
+    def known(source: Source, *columns: str) -> DataFrame:
         return rows_known_at(extracts[source], source, calendar, *map(F.expr, columns))
 
-    accounts = _accounts(known(ORDERS, "o_custkey", "o_totalprice"), known(CUSTOMERS, "c_custkey", "c_nationkey"), "as_of_ts")
+    orders, customers = known(ORDERS, "o_custkey", "o_totalprice"), known(CUSTOMERS, "c_custkey", "c_nationkey")
+    accounts = _accounts(orders, customers, "as_of_ts")
     nations = known(NATIONS, "n_nationkey AS c_nationkey", "n_name AS customer_country", "n_regionkey")
     regions = known(REGIONS, "r_regionkey AS n_regionkey", "r_name AS region")
     return (

@@ -29,9 +29,11 @@ def lines_by_geo_supplier(lines: DataFrame, suppliers: DataFrame, nations: DataF
             F.sum(_net()).cast("double").alias("net_amount"),
         )
     )
-    accounts = last_rows(suppliers, SUPPLIERS).selectExpr("s_suppkey AS supp_key", "s_name AS supplier_name", "s_nationkey")
-    placed = with_place(accounts, "s_nationkey", last_rows(nations, NATIONS), last_rows(regions, REGIONS), "supplier_country")
-    return placed.select("supp_key", "region", "supplier_country", "supplier_name").join(supplied, "supp_key")
+    accounts = last_rows(suppliers, SUPPLIERS).withColumnsRenamed({"s_suppkey": "supp_key", "s_name": "supplier_name"})
+    geography = last_rows(nations, NATIONS), last_rows(regions, REGIONS)
+    placed = with_place(accounts.select("supp_key", "supplier_name", "s_nationkey"), "s_nationkey", *geography)
+    named = placed.selectExpr("supp_key", "region", "country AS supplier_country", "supplier_name")
+    return named.join(supplied, "supp_key")
 
 
 def trade_flows(
@@ -53,7 +55,8 @@ def trade_flows(
     )
 
     buyers = last_rows(customers, CUSTOMERS).selectExpr("c_custkey AS o_custkey", "c_nationkey")
-    placed = last_rows(orders, ORDERS).selectExpr("o_orderkey", "o_custkey", "trunc(o_orderdate, 'month') AS order_month")
+    order_month = "trunc(o_orderdate, 'month') AS order_month"
+    placed = last_rows(orders, ORDERS).selectExpr("o_orderkey", "o_custkey", order_month)
     bought = with_country(lookup(placed, buyers, ["o_custkey"], skew_from=orders), "c_nationkey", "customer_country")
     return (
         shipments.join(bought, "o_orderkey")
@@ -71,7 +74,8 @@ def brand_margin(lines: DataFrame, offers: DataFrame, parts: DataFrame) -> DataF
     shipped = (
         last_rows(lines, LINES)
         .dropna(subset=["l_shipdate", "l_quantity", "l_extendedprice"])
-        .selectExpr(*LINES.key, "trunc(l_shipdate, 'month') AS ship_month", "l_quantity", "l_extendedprice", "l_discount")
+        .withColumn("ship_month", F.trunc("l_shipdate", "month"))
+        .select(*LINES.key, "ship_month", "l_quantity", "l_extendedprice", "l_discount")
     )
     costs = (
         last_rows(offers, OFFERS)

@@ -19,7 +19,10 @@ def order_line_facts(lines: DataFrame, orders: DataFrame, offers: DataFrame) ->
     latest = (
         keyed(lines, LINES)
         .groupBy(*LINES.key)
-        .agg(F.min("extract_ts").alias("first_seen"), F.max(F.struct("extract_ts", "row_id", *LINE_PRICE)).alias("last"))
+        .agg(
+            F.min("extract_ts").alias("first_seen"),
+            F.max(F.struct("extract_ts", "row_id", *LINE_PRICE)).alias("last"),
+        )
         .select(*LINES.key, "first_seen", *(f"last.{column}" for column in LINE_PRICE))
     )
     # At most one entry per extract, so that the as-of match is a plain lookup instead of a range join.

@@ -99,7 +99,8 @@ def satellite_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The statuses of every order line as numbered, adjoining intervals."""
     satellite = SAT_LINEITEM_STATUS
     versions = history(loaded_vault(spark, source_dir, satellite).read_by_key(satellite), satellite.key)
-    return readable(versions.select(satellite.key, "valid_from", "valid_to", "version_no", "l_linestatus", "is_current"))
+    shown = (satellite.key, "valid_from", "valid_to", "version_no", *satellite.attributes, "is_current")
+    return readable(versions.select(*shown))
 
 
 def lineitem_as_of(spark: SparkSession, source_dir: str, moment: datetime = DEFAULT_AS_OF) -> DataFrame:

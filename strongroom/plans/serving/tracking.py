@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import as_text
@@ -15,6 +15,8 @@ from strongroom.operators.frames import over
 from strongroom.operators.records import all_present, keyed, sightings_with_previous
 from strongroom.operators.staging import key_rows
 
+WORD_BITS = 64
+
 
 def link_effectivity(rows: DataFrame, source: Source, link: Link) -> DataFrame:
     """When each row of a many-to-one link was in force: one row per unbroken stay with one parent.
@@ -37,23 +39,29 @@ def link_effectivity(rows: DataFrame, source: Source, link: Link) -> DataFrame:
 
 
 def key_tracking(rows: DataFrame, source: Source, extract_times: Sequence[datetime]) -> DataFrame:
-    """For each natural key, when and how often it was seen, how often it came back, and if it is still there."""
+    """For each natural key, when and how often it was seen, how often it came back, and if it is still there.
+
+    The extracts of a key are gathered as bits, which takes one aggregation and no sort.
+    """
     calendar = instants(extract_times)
-    # A key's set holds at most one small number per extract, however many rows the key has.
-    places = F.collect_set(F.array_position(calendar, F.col("extract_ts")).cast("int")).alias("places")
-    # Each unbroken run of extracts has exactly one member whose predecessor is not in the set.
-    runs = F.expr("size(array_except(transform(places, place -> place - 1), places))")
+    words = range((len(extract_times) + 1) // WORD_BITS + 1)
+
+    def bits(place: str, word: int) -> str:
+        return f"bit_or(if(({place}) DIV {WORD_BITS} = {word}, shiftleft(1L, int({place}) % {WORD_BITS}), 0))"
+
+    times_seen = " + ".join(f"bit_count({bits('place', word)})" for word in words)
+    # An unbroken run of extracts has exactly one member that does not follow another.
+    runs = " + ".join(f"bit_count({bits('place', word)} & ~{bits('place + 1', word)})" for word in words)
     return (
         keyed(rows, source)
+        .withColumn("place", F.array_position(calendar, F.col("extract_ts")))
         .groupBy(*source.key)
-        .agg(places)
-        .select(
-            *source.key,
-            F.element_at(calendar, F.array_min("places")).alias("first_seen"),
-            F.element_at(calendar, F.array_max("places")).alias("last_seen"),
-            F.size("places").cast("bigint").alias("times_seen"),
-            (runs - 1).cast("bigint").alias("times_returned"),
-            F.array_contains("places", len(extract_times)).alias("is_present"),
+        .agg(
+            F.min("extract_ts").alias("first_seen"),
+            F.max("extract_ts").alias("last_seen"),
+            F.expr(f"bigint({times_seen}) AS times_seen"),
+            F.expr(f"bigint({runs} - 1) AS times_returned"),
+            (F.max("extract_ts") == F.array_max(calendar)).alias("is_present"),
         )
     )
 
@@ -61,7 +69,7 @@ def key_tracking(rows: DataFrame, source: Source, extract_times: Sequence[dateti
 def change_log(rows: DataFrame, source: Source) -> DataFrame:
     """An audit trail: a row for each field that differs between two successive sightings of a key."""
 
-    def field(column: str):
+    def field(column: str) -> Column:
         return F.struct(
             F.lit(column).alias("column_name"),
             as_text(f"before.{column}", source.columns[column]).alias("old_value"),

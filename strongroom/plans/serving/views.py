@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -41,7 +40,9 @@ def entity_rows(
         return versions.selectExpr(keys.key, *satellite.attributes, f"valid_from AS {satellite.name}_from")
 
     starts = [f"{satellite.name}_from" for satellite in satellites]
-    joined = reduce(lambda rows, more: rows.join(more, keys.key), map(in_force, satellites), _business_keys(vault, keys))
+    joined = _business_keys(vault, keys)
+    for satellite in satellites:
+        joined = joined.join(in_force(satellite), keys.key)
     return joined.withColumn("valid_from", F.array_max(F.array(*starts))).drop(*starts)
 
 
@@ -52,7 +53,8 @@ def customer_profile(vault: Vault, customer_stays: DataFrame, nation_stays: Data
     """
     regions = vault.current(SAT_REGION).select("hk_region", "r_name")
     region_of_nation = lookup(nation_stays.where("is_current").select("hk_nation", "hk_region"), regions, ["hk_region"])
-    places = vault.current(SAT_NATION).join(region_of_nation, "hk_nation", "left").select("hk_nation", "n_name", "r_name")
+    nations = vault.current(SAT_NATION).select("hk_nation", "n_name")
+    places = nations.join(region_of_nation, "hk_nation", "left").drop("hk_region")
     homes = lookup(customer_stays.where("is_current").select("hk_customer", "hk_nation"), places, ["hk_nation"])
     return (
         entity_rows(vault, HUB_CUSTOMER, (SAT_CUSTOMER, SAT_CUSTOMER_BALANCE))
@@ -85,8 +87,8 @@ def dimension(vault: Vault, hub: Hub, satellites: Sequence[Satellite]) -> DataFr
     """
     timeline = merged_history(
         {
-            satellite.name: vault.read_by_key(satellite).select(hub.key, "valid_from", "is_deleted", *satellite.attributes)
-            for satellite in satellites
+            sat.name: vault.read_by_key(sat).select(hub.key, "valid_from", "is_deleted", *sat.attributes)
+            for sat in satellites
         },
         hub.key,
     )
@@ -111,7 +113,7 @@ def order_line_bridge(vault: Vault) -> DataFrame:
     """
     lines = vault.read(LNK_LINEITEM).selectExpr("hlk_lineitem", "hk_order", "hlk_part_supplier", "load_dts AS line_dts")
     buyers = vault.read(LNK_ORDER_CUSTOMER).selectExpr("hk_order", "hk_customer", "load_dts AS buyer_dts")
-    offers = vault.read(LNK_PART_SUPPLIER).selectExpr("hlk_part_supplier", "hk_part", "hk_supplier", "load_dts AS offer_dts")
+    offers = vault.read(LNK_PART_SUPPLIER).drop("record_source").withColumnRenamed("load_dts", "offer_dts")
     offered = lookup(lines, offers, ["hlk_part_supplier"]).drop("hlk_part_supplier")
     return lookup(offered, buyers, ["hk_order"], skew_from=lines).selectExpr(
         "hlk_lineitem",

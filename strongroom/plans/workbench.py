@@ -7,17 +7,21 @@ outcome. To work on a lasting vault, call the jobs that those functions call.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.model import Model, Table
-from strongroom.plans.loads.loader import LoadOptions, append_extracts
-from strongroom.sources.landing import Extracts
+from strongroom.operators.deltas import Delivery
+from strongroom.plans.loads.integration import continue_with_feed
+from strongroom.plans.loads.loader import LoadOptions, append_extracts, load_full
+from strongroom.plans.loads.runs import DEFAULT_SOURCE_NAME
+from strongroom.sources.conforming import plain_model, read_plain
+from strongroom.sources.landing import Extracts, read_source
 from strongroom.sources.scratch import fresh_location
 from strongroom.sources.tables import TableStore
 from strongroom.vault import Vault, buckets_for
-from strongroom.wholesale import WHOLESALE
+from strongroom.wholesale import CUSTOMER_FEED, CUSTOMERS, SAT_CUSTOMER_BALANCE, WHOLESALE
 
 # The order date that dated queries use unless they are given another.
 DEFAULT_DAY = date(1998, 4, 22)
@@ -42,6 +46,28 @@ def loaded_vault(spark: SparkSession, source_dir: str, *tables: Table, detect_de
     return vault
 
 
+def plain_vault(spark: SparkSession, source_dir: str, *tables: Table) -> Vault:
+    """A vault of the given tables, by default all, loaded once from a plain order database."""
+    model = plain_model(spark, source_dir)
+    model = model.only(*tables) if tables else model
+    extracts = read_plain(spark, source_dir, model.sources, datetime.now(UTC))
+    vault = vault_for(extracts, model)
+    load_full(vault, extracts, LoadOptions(src_name="order-database"))
+    return vault
+
+
+def balance_vault(spark: SparkSession, source_dir: str) -> Vault:
+    """A vault whose balance satellite holds the customer extracts, continued by the customer feed."""
+    model = WHOLESALE.only(SAT_CUSTOMER_BALANCE)
+    extracts = Extracts.read(spark, source_dir, model.sources)
+    vault = Vault.create(spark, fresh_location(spark, "vault"), model)
+    append_extracts(vault, extracts)
+    dumps = Delivery(CUSTOMERS, extracts[CUSTOMERS], DEFAULT_SOURCE_NAME)
+    feed = Delivery(CUSTOMER_FEED, read_source(spark, source_dir, CUSTOMER_FEED), "feed")
+    continue_with_feed(vault, SAT_CUSTOMER_BALANCE, dumps, feed)
+    return vault
+
+
 def stored_as(name: str, rows: DataFrame) -> DataFrame:
     """Rows written as a table of a new store, and read back."""
     return TableStore.fresh(rows.sparkSession).replace(name, rows)

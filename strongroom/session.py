@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has the statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load compiles code for dozens of tables, far more than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -38,17 +41,33 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Call ``work`` on every item concurrently, so that small jobs fill the gaps of large ones.
+@contextmanager
+def concurrent_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """A block in which ``submit(work, *arguments)`` starts work, so that small jobs fill the gaps of large ones.
 
-    The calls inherit the caller's job group and scheduler pool. If one fails, the others still
-    run to their end before the error is raised, so nothing is left writing in the background.
+    The work inherits the caller's job group and scheduler pool. The block ends only when all of it has,
+    even after a failure, so nothing is left writing in the background.
     """
+    futures: list[Future] = []
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+
+        def submit(work: Callable, *arguments) -> Future:
+            future = pool.submit(inheritable_thread_target(spark)(work), *arguments)
+            futures.append(future)
+            return future
+
+        yield submit
+    for future in futures:
+        future.result()
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Call ``work`` on every item concurrently and return the results in order."""
     items = list(items)
     if len(items) <= 1:
         return [work(item) for item in items]
-    with ThreadPoolExecutor(min(len(items), MAX_CONCURRENT_JOBS)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    with concurrent_jobs(spark) as submit:
+        futures = [submit(work, item) for item in items]
     return [future.result() for future in futures]
 
 

@@ -36,7 +36,8 @@ def check_schema(spark: SparkSession, folder: str, source: Source) -> None:
 
     Without this check a missing column would be read as null and loaded as a change.
     """
-    found = {name.lower(): data_type for name, data_type in spark.read.parquet(landing_path(folder, source.name)).dtypes}
+    landed = spark.read.parquet(landing_path(folder, source.name))
+    found = {name.lower(): data_type for name, data_type in landed.dtypes}
     problems = []
     for name, declared in source.landed_columns.items():
         label = f"key column {name}" if name in source.key else f"column {name}"

@@ -62,6 +62,7 @@ class TableStore:
         self.spark = spark
         self._root = Folder(spark, root)
         self._made: dict[str, list[str]] = defaultdict(list)
+        self._described: dict[str, Version] = {}
         self._locks: dict[str, threading.RLock] = {}
 
     @classmethod
@@ -85,8 +86,11 @@ class TableStore:
         if not published:
             raise MissingTableError(f"there is no table {name} in {self.root}")
         folder = max(published, key=_version_number)
-        stored = json.loads(self._root.read_text(f"{folder}/{DESCRIPTION}"))
-        return Version(**{**stored, "folder": folder, "buckets": stored["buckets"] and Buckets(**stored["buckets"])})
+        if folder not in self._described:
+            stored = json.loads(self._root.read_text(f"{folder}/{DESCRIPTION}"))
+            buckets = stored["buckets"] and Buckets(**stored["buckets"])
+            self._described[folder] = Version(**{**stored, "folder": folder, "buckets": buckets})
+        return self._described[folder]
 
     def location(self, name: str) -> str:
         """The folder that holds a table's Parquet files now."""
@@ -198,6 +202,7 @@ class TableStore:
     def _publish(self, name: str, version: Version) -> None:
         """Make a version live, and remove long-replaced ones that this very object wrote."""
         self._root.write_text(f"{version.folder}/{DESCRIPTION}", json.dumps(asdict(version)))
+        self._described[version.folder] = version
         made = self._made[name]
         made.append(version.folder)
         while len(made) > VERSIONS_KEPT:

@@ -75,10 +75,9 @@ class LiveOrdersByGeo:
                 .select("o_orderkey", F.struct(*self.ORDER_COLUMNS).alias("new"))
             )
             known = self._orders.read(lambda rows: rows.join(newest, "o_orderkey", "left_semi"))
-            changes = scratch.keep(
-                placed.join(known.select("o_orderkey", F.struct(*self.ORDER_COLUMNS).alias("old")), "o_orderkey", "left")
-                .where("old IS NULL OR (new.change_ts, new.msg_id) > (old.change_ts, old.msg_id)")
-            )
+            compared = placed.join(known.select("o_orderkey", F.struct("*").alias("old")), "o_orderkey", "left")
+            is_newer = "old IS NULL OR (new.change_ts, new.msg_id) > (old.change_ts, old.msg_id)"
+            changes = scratch.keep(compared.where(is_newer))
             contributions = (
                 changes.selectExpr("stack(2, 1, new, -1, old) AS (sign, state)")
                 .where("state.is_counted")
@@ -195,6 +194,5 @@ class OrdersAwaitingCustomer:
 
     def _earliest(self, name: str, keys: Sequence[str], times: Sequence[str]) -> MergedTable:
         columns = {**dict.fromkeys(keys, "bigint"), **dict.fromkeys(times, "timestamp")}
-        return MergedTable(
-            self._store, name, columns, lambda rows: rows.groupBy(*keys).agg(*(F.min(time).alias(time) for time in times))
-        )
+        earliest = [F.min(time).alias(time) for time in times]
+        return MergedTable(self._store, name, columns, lambda rows: rows.groupBy(*keys).agg(*earliest))

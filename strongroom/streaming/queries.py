@@ -21,7 +21,15 @@ from strongroom.streaming.live_tables import FeedLateness, LiveOrdersByGeo, Orde
 from strongroom.streaming.runner import Landing, wait_for
 from strongroom.streaming.vault_streams import ArrivalOrderSatellite, start_key_stream, start_vault_stream
 from strongroom.vault import Vault
-from strongroom.wholesale import CUSTOMER_FEED, CUSTOMERS, LNK_LINEITEM, NATIONS, ORDER_FEED, REGIONS, SAT_CUSTOMER_BALANCE
+from strongroom.wholesale import (
+    CUSTOMER_FEED,
+    CUSTOMERS,
+    LNK_LINEITEM,
+    NATIONS,
+    ORDER_FEED,
+    REGIONS,
+    SAT_CUSTOMER_BALANCE,
+)
 
 
 def stream_vault_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -52,29 +60,32 @@ def stream_balance_satellite(spark: SparkSession, source_dir: str) -> DataFrame:
     model = Model((replace(CUSTOMER_FEED, tables=(SAT_CUSTOMER_BALANCE,)),))
     vault = Vault.create(spark, fresh_location(spark, "vault"), model)
     wait_for(ArrivalOrderSatellite(vault, CUSTOMER_FEED, SAT_CUSTOMER_BALANCE).start(Landing(spark, source_dir)))
-    return readable(vault.read(SAT_CUSTOMER_BALANCE).select("hk_customer", "valid_from", "load_dts", "c_acctbal", "is_deleted"))
+    versions = vault.read(SAT_CUSTOMER_BALANCE)
+    return readable(versions.select("hk_customer", "valid_from", "load_dts", "c_acctbal", "is_deleted"))
 
 
 def stream_current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     """A table of current orders, upserted from the change feed."""
     orders = CurrentState(TableStore.fresh(spark), "current_orders", ORDER_FEED)
     wait_for(start_upserts(Landing(spark, source_dir), orders))
-    return orders.read().selectExpr(*ORDER_FEED.key, "record_id AS msg_id", "changed_ts AS change_ts", *ORDER_FEED.values)
+    current = orders.read().withColumnsRenamed({"record_id": "msg_id", "changed_ts": "change_ts"})
+    return current.select(*ORDER_FEED.key, "msg_id", "change_ts", *ORDER_FEED.values)
 
 
-def customer_places(spark: SparkSession, source_dir: str) -> DataFrame:
+def _customer_places(spark: SparkSession, source_dir: str) -> DataFrame:
     """The last known region and country of each customer in the extracts."""
     customers, nations, regions = (
         last_rows(read_source(spark, source_dir, source), source) for source in (CUSTOMERS, NATIONS, REGIONS)
     )
     accounts = customers.selectExpr("c_custkey AS o_custkey", "c_nationkey")
-    return with_place(accounts, "c_nationkey", nations, regions, "customer_country").drop("c_nationkey")
+    placed = with_place(accounts, "c_nationkey", nations, regions)
+    return placed.selectExpr("o_custkey", "region", "country AS customer_country")
 
 
 def stream_mart_orders_by_geo(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order counts and amounts per region and country, kept live from the order feed."""
     store = TableStore.fresh(spark)
-    mart = LiveOrdersByGeo(store, store.replace("customer_places", customer_places(spark, source_dir)))
+    mart = LiveOrdersByGeo(store, store.replace("customer_places", _customer_places(spark, source_dir)))
     wait_for(mart.start(Landing(spark, source_dir)))
     return mart.read()
 

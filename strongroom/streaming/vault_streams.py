@@ -57,13 +57,13 @@ def start_key_stream(landing: Landing, vault: Vault, source: Source, record_sour
     """
     if source.satellites:
         raise ValueError("satellites depend on the order of rows; feed them with start_vault_stream")
+    time = source.envelope.time
 
     def load(batch: DataFrame, _batch_id: int) -> None:
         with Scratch(vault.spark, "batch") as scratch:
             first_seen = batch.groupBy(*source.key, *source.references).agg(F.min(time).alias(time))
             append_deliveries(vault, [Delivery(source, scratch.keep(first_seen), record_source)])
 
-    time = source.envelope.time
     keys = keyed(landing.read(source), source).select(*source.key, *source.references, time)
     return landing.start(keys, vault.store, f"keys_{source.name}", load)
 
@@ -76,6 +76,8 @@ class ArrivalOrderSatellite:
     in ``<satellite>_messages``, with their batch, so that a replayed batch does not meet itself there.
     """
 
+    STALE = "stale: the same or a later change arrived first"
+
     def __init__(self, vault: Vault, feed: Source, satellite: Satellite, record_source: str = "feed"):
         self._vault = vault
         self._feed = feed
@@ -93,18 +95,21 @@ class ArrivalOrderSatellite:
         with Scratch(vault.spark, "batch") as scratch:
             landed = scratch.keep(batch)
             messages = scratch.keep(self._judge(landed, batch_id))
-            stale = rejections(messages.where("is_stale"), feed, F.lit("stale: a later change arrived first"))
+            stale = lookup(landed, messages.where("is_stale").select("msg_id"), ["msg_id"], "left_semi")
+            rejected = [rejections(stale, feed, F.lit(self.STALE)), keyless_rejections(landed, feed)]
+            noted = messages.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             together(
                 vault.spark,
                 lambda: vault.append(self._satellite, self._new_versions(messages.where("NOT is_stale"))),
-                lambda: quarantine(vault.store, [stale, keyless_rejections(landed, feed)]),
-                lambda: vault.store.append(self._noted, messages.withColumn("batch_id", F.lit(batch_id).cast("bigint"))),
+                lambda: quarantine(vault.store, rejected),
+                lambda: vault.store.append(self._noted, noted),
             )
 
     def _judge(self, landed: DataFrame, batch_id: int) -> DataFrame:
         """The batch's messages that no earlier batch had, each once, with ``is_stale``."""
-        key, store = self._satellite.key, self._vault.store
-        messages = versioned(keyed(landed, self._feed).distinct(), self._feed, self._satellite, F.col("change_ts"))
+        key, store, feed = self._satellite.key, self._vault.store, self._feed
+        needed = keyed(landed, feed).select(*feed.envelope.columns, *feed.key, *self._satellite.attributes)
+        messages = versioned(needed.distinct(), feed, self._satellite, F.col("change_ts"))
         if store.file_count(self._noted):
             earlier = store.read(self._noted).where(F.col("batch_id") < batch_id)
             earlier = lookup(earlier, messages.select(key).distinct(), [key], "left_semi")

@@ -10,27 +10,26 @@ from pyspark.sql import functions as F
 
 from strongroom.model import Model, Satellite, Source, Table
 from strongroom.operators import versions
-from strongroom.operators.frames import estimated_bytes
+from strongroom.operators.frames import estimated_bytes, fits_broadcast
 from strongroom.session import shuffle_partitions, side_by_side
 from strongroom.sources.scratch import Scratch
 from strongroom.sources.tables import Buckets, MissingTableError, TableStore
 
-SMALL_SOURCE_BYTES = 32 << 20
-MIN_BUCKET_BYTES = 2 << 20
+MIN_BUCKET_BYTES = 512 << 10
 MAX_BUCKET_BYTES = 1 << 30
 
 
 def buckets_for(frames: Mapping[Source, DataFrame]) -> dict[Source, int]:
-    """A bucket count for the tables of each source that is large enough to gain from buckets.
+    """A bucket count for the tables of each source that is too large to be broadcast.
 
     It is the session's number of shuffle partitions, unless that makes buckets tiny or huge.
     """
     counts = {}
     for source, rows in frames.items():
-        size = estimated_bytes(rows)
-        if size > SMALL_SOURCE_BYTES:
+        if not fits_broadcast(rows):
+            size = estimated_bytes(rows)
             preferred = min(shuffle_partitions(rows.sparkSession), size // MIN_BUCKET_BYTES)
-            counts[source] = max(preferred, math.ceil(size / MAX_BUCKET_BYTES))
+            counts[source] = max(2, preferred, math.ceil(size / MAX_BUCKET_BYTES))
     return counts
 
 
@@ -131,11 +130,14 @@ class Vault:
         Only the difference is written. Withdrawals come first, so a stop in between doubles nothing,
         and making the same correction again completes it.
         """
+        if stored.isEmpty():
+            self.append(table, wanted)
+            return
         columns = list(self.store.version(table.name).columns)
         both = stored.withColumn("is_wanted", F.lit(False)).unionByName(
             wanted.select(*columns, F.lit(True).alias("is_wanted")), allowMissingColumns=True
         )
-        compared = both.groupBy(*columns).agg(F.max("stored_in").alias("stored_in"), F.max("is_wanted").alias("is_wanted"))
+        compared = both.groupBy(*columns).agg(*(F.max(side).alias(side) for side in ("stored_in", "is_wanted")))
         with Scratch(self.spark, "correction") as scratch:
             difference = scratch.keep(compared.where("stored_in IS NULL OR NOT is_wanted"))
             wrong, missing = difference.where("NOT is_wanted").drop("is_wanted"), difference.where("is_wanted")
