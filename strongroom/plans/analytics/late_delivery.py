@@ -6,7 +6,6 @@ its supplier, the days allowed for delivery, and the quantity.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -31,6 +30,8 @@ PRIOR_LINES = 20
 # Allowed days beyond this range are taken for typing errors.
 MAX_LEAD_DAYS = 90
 REGULARIZATION = 0.001
+# Stands in for infinity, which the optimizer cannot scale by the zero spread of a constant input.
+UNBOUNDED = 1e6
 # Scores are grouped into this many steps to measure their ranking without sorting all lines.
 SCORE_STEPS = 10_000
 
@@ -108,7 +109,7 @@ def train(history: DataFrame, store: TableStore) -> None:
     prior = literal_rows(store.spark, dict(examples.dtypes), [(blank, True), (blank, False)])
     points = examples.union(prior).select(_features(), F.col("is_late").cast("double").alias("label"))
     # Leaving a late line out lowers its own records, which a negative weight could exploit in training only.
-    least_weights = [0.0] * len(TRACK_RECORDS) + [-math.inf] * 2
+    least_weights = [0.0] * len(TRACK_RECORDS) + [-UNBOUNDED] * 2
     regression = LogisticRegression(
         regParam=REGULARIZATION, tol=1e-4, lowerBoundsOnCoefficients=Matrices.dense(1, len(blank), least_weights)
     )

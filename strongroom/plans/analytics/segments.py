@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.money import exact
@@ -42,15 +42,18 @@ def segment_customers(orders: DataFrame, store: TableStore, clusters: int = 5) -
         (newest_order,) = totals.agg(F.max("last_order")).first()
         recency = F.datediff(F.lit(newest_order).cast("date"), "last_order")
         customers = totals.withColumn("recency_days", recency).select("cust_key", *MEASURES)
-        if newest_order is None:
-            assigned, centres = customers.withColumn("cluster_id", F.lit(0)), []
+        scores = _standard_scores(customers)
+        if scores is None:
+            assigned = customers.withColumn("cluster_id", F.lit(0))
+            centres = [] if newest_order is None else [[0.0] * len(MEASURES)]
         else:
-            points = _with_features(customers)
+            points = customers.withColumn("features", array_to_vector(scores))
             model = _best_fit(points, clusters)
-            assigned, centres = model.transform(points).drop("features"), model.clusterCenters()
+            assigned = model.transform(points).drop("features")
+            centres = [centre.tolist() for centre in model.clusterCenters()]
 
         centre_columns = {"cluster_id": "int", **{f"{measure}_score": "double" for measure in MEASURES}}
-        centre_rows = [(cluster_id, *centre.tolist()) for cluster_id, centre in enumerate(centres)]
+        centre_rows = [(cluster_id, *centre) for cluster_id, centre in enumerate(centres)]
         stored, _ = together(
             store.spark,
             lambda: store.replace(ASSIGNMENTS, assigned),
@@ -59,15 +62,18 @@ def segment_customers(orders: DataFrame, store: TableStore, clusters: int = 5) -
     return stored
 
 
-def _with_features(customers: DataFrame) -> DataFrame:
+def _standard_scores(customers: DataFrame) -> Column | None:
+    """The features as an array, or None if no two customers differ in them."""
     logs = [F.log1p(F.greatest(F.col(measure), F.lit(0))) for measure in MEASURES]
     spreads = [F.struct(F.avg(log), F.stddev_pop(log), F.min(log) < F.max(log)) for log in logs]
     summaries = customers.agg(*spreads).first()
+    if not any(varies for _, _, varies in summaries):
+        return None
     scores = [
         (log - mean) / deviation if varies else F.lit(0.0)
         for log, (mean, deviation, varies) in zip(logs, summaries, strict=True)
     ]
-    return customers.withColumn("features", array_to_vector(F.array(*scores)))
+    return F.array(*scores)
 
 
 def _best_fit(points: DataFrame, clusters: int) -> KMeansModel:

@@ -37,7 +37,7 @@ def compact(vault: Vault, table: Table, bucket_count: int | None = None) -> Comp
     store, name = vault.store, table.name
     files_before = store.file_count(name)
     buckets = Buckets(table.key, bucket_count) if bucket_count else store.version(name).buckets
-    rows = rewritten = vault.read_by_key(table)
+    rows = rewritten = vault.read(table)
     if files_before == 0:
         store.clear(name, store.version(name).columns, buckets)
         return Compaction(name, 0, 0)

@@ -15,12 +15,13 @@ from strongroom.model import Source
 from strongroom.operators.frames import first_per, union_all
 from strongroom.operators.joins import lookup
 from strongroom.operators.merging import MergedTable, RunningTotals
-from strongroom.operators.records import all_present, keyed
+from strongroom.operators.records import all_present, keyed, last_rows
+from strongroom.plans.marts.sales import with_place
 from strongroom.plans.serving.current_state import CurrentState
 from strongroom.sources.scratch import Scratch
 from strongroom.sources.tables import TableStore
 from strongroom.streaming.runner import Landing
-from strongroom.wholesale import CUSTOMER_FEED, ORDER_FEED
+from strongroom.wholesale import CUSTOMER_FEED, CUSTOMERS, NATIONS, ORDER_FEED, REGIONS
 
 
 def start_upserts(landing: Landing, state: CurrentState) -> StreamingQuery:
@@ -28,13 +29,20 @@ def start_upserts(landing: Landing, state: CurrentState) -> StreamingQuery:
     return landing.start(landing.read(state.feed), state.store, state.name, lambda batch, _: state.merge(batch))
 
 
+def customer_places(customers: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
+    """The last known ``region`` and ``customer_country`` of each ``o_custkey``, from all rows of the extracts."""
+    accounts = last_rows(customers, CUSTOMERS).selectExpr("c_custkey AS o_custkey", "c_nationkey")
+    placed = with_place(accounts, "c_nationkey", last_rows(nations, NATIONS), last_rows(regions, REGIONS))
+    return placed.selectExpr("o_custkey", "region", "country AS customer_country")
+
+
 class LiveOrdersByGeo:
     """Order counts and amounts per region and country, kept up to date from the order feed.
 
     A batch takes back what its orders contributed before and adds what they contribute now, so the
-    totals are never recomputed from all orders. ``customer_places`` gives each ``o_custkey`` its
-    ``region`` and ``customer_country``. An order keeps the place that it was counted under, so the
-    right group is relieved even if the places are refreshed between two starts.
+    totals are never recomputed from all orders. ``places`` is a stored ``customer_places``. An order
+    keeps the place that it was counted under, so the right group is relieved even if the places are
+    refreshed between two starts.
     """
 
     NAME = "mart_orders_by_geo_live"
@@ -50,9 +58,9 @@ class LiveOrdersByGeo:
     }
     SUMS = {"orders": "bigint", "priced_orders": "bigint", "amount": "decimal(38,2)"}
 
-    def __init__(self, store: TableStore, customer_places: DataFrame):
+    def __init__(self, store: TableStore, places: DataFrame):
         self._store = store
-        self._places = customer_places
+        self._places = places
         self._orders = MergedTable(
             store,
             f"{self.NAME}_orders",

@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.model import Model
 from strongroom.operators.frames import readable
-from strongroom.operators.records import last_rows
 from strongroom.plans.loads.inventory import key_ranges, stored_rows
 from strongroom.plans.loads.runs import DEFAULT_SOURCE_NAME
-from strongroom.plans.marts.sales import with_place
 from strongroom.plans.serving.current_state import CurrentState
 from strongroom.plans.workbench import empty_vault
-from strongroom.sources.landing import read_source
+from strongroom.sources.landing import read_source, read_sources
 from strongroom.sources.scratch import fresh_location
 from strongroom.sources.tables import TableStore
-from strongroom.streaming.live_tables import FeedLateness, LiveOrdersByGeo, OrdersAwaitingCustomer, start_upserts
+from strongroom.streaming.live_tables import (
+    FeedLateness,
+    LiveOrdersByGeo,
+    OrdersAwaitingCustomer,
+    customer_places,
+    start_upserts,
+)
 from strongroom.streaming.runner import Landing, wait_for
 from strongroom.streaming.vault_streams import ArrivalOrderSatellite, start_key_stream, start_vault_stream
 from strongroom.vault import Vault
@@ -72,20 +76,11 @@ def stream_current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return current.select(*ORDER_FEED.key, "msg_id", "change_ts", *ORDER_FEED.values)
 
 
-def _customer_places(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The last known region and country of each customer in the extracts."""
-    customers, nations, regions = (
-        last_rows(read_source(spark, source_dir, source), source) for source in (CUSTOMERS, NATIONS, REGIONS)
-    )
-    accounts = customers.selectExpr("c_custkey AS o_custkey", "c_nationkey")
-    placed = with_place(accounts, "c_nationkey", nations, regions)
-    return placed.selectExpr("o_custkey", "region", "country AS customer_country")
-
-
 def stream_mart_orders_by_geo(spark: SparkSession, source_dir: str) -> DataFrame:
     """Order counts and amounts per region and country, kept live from the order feed."""
     store = TableStore.fresh(spark)
-    mart = LiveOrdersByGeo(store, store.replace("customer_places", _customer_places(spark, source_dir)))
+    places = customer_places(*read_sources(spark, source_dir, CUSTOMERS, NATIONS, REGIONS))
+    mart = LiveOrdersByGeo(store, store.replace("customer_places", places))
     wait_for(mart.start(Landing(spark, source_dir)))
     return mart.read()
 

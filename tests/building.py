@@ -12,7 +12,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.model import Source
+from strongroom.model import Source, Table
+from strongroom.sources.landing import Extracts
+from strongroom.vault import Vault
+from strongroom.wholesale import WHOLESALE
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -60,8 +63,22 @@ def land(folder: Path, source: Source, rows: Iterable[dict]) -> None:
     """Add one file of rows to a landed table."""
     table_dir = Path(folder) / f"{source.name}.parquet"
     table_dir.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(source.landed_columns, rows), table_dir / f"{next(_numbers):06d}.parquet")
+    # A running stream must not see the file before it is whole.
+    pq.write_table(arrow_table(source.landed_columns, rows), table_dir / ".arriving")
+    (table_dir / ".arriving").rename(table_dir / f"{next(_numbers):06d}.parquet")
 
 
 def landed_rows(folder: str, source: Source) -> list[dict]:
     return pq.read_table(Path(folder) / f"{source.name}.parquet").to_pylist()
+
+
+def extracts_of(spark: SparkSession, rows: Mapping[Source, Iterable[dict]]) -> Extracts:
+    """Extracts of all wholesale sources; those not given are empty."""
+    return Extracts({source: frame(spark, source, rows.get(source, [])) for source in WHOLESALE.sources})
+
+
+def new_vault(spark: SparkSession, folder: Path, *tables: Table, buckets: int | None = None) -> Vault:
+    """An empty vault of some tables, by default all."""
+    model = WHOLESALE.only(*tables) if tables else WHOLESALE
+    root = str(folder / f"vault-{next(_numbers)}")
+    return Vault.create(spark, root, model, buckets=dict.fromkeys(model.sources, buckets))

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.crosscheck import plain_sql, with_shared
+from strongroom.vault import Vault
 
 # The engines may differ in the last bit when they turn a decimal into a double.
 SIGNIFICANT_DIGITS = 15
@@ -67,3 +68,18 @@ def assert_query_matches_sql(spark: SparkSession, query: Callable, folder: str |
 
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition(",")[0]) for field in table.schema]
+
+
+def sorted_rows(rows: DataFrame, *columns: str) -> list[tuple]:
+    """Some columns, by default all, in ascending order."""
+    chosen = rows.select(*columns) if columns else rows
+    return as_tuples(chosen.orderBy(*chosen.columns))
+
+
+def assert_same_vault(actual: Vault, expected: Vault) -> None:
+    for table in expected.model.tables:
+        assert_same_rows(actual.read(table), expected.read(table))
+
+
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
