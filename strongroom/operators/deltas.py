@@ -28,7 +28,8 @@ class Delivery:
     """Rows of one source on their way into the vault.
 
     Attributes:
-        load_ts: the time to stamp on every row. By default each row keeps its source time.
+        load_ts: the time to stamp on the rows of a single extract. By default each row keeps its
+            source time.
         is_slice: the rows are a selection, and probably small beside what is stored.
         snapshots: load times at which the rows are the whole table, so that a missing key has been
             deleted. By default absence means nothing.
@@ -89,22 +90,23 @@ def observations(delivery: Delivery, satellite: Satellite, buckets: int | None =
 
 
 def first_versions(delivery: Delivery, satellite: Satellite) -> DataFrame:
-    """The versions that a series of extracts gives an empty satellite.
+    """The versions that extracts give an empty satellite.
 
-    Nothing stored has to be matched by hash key, so unchanged sightings, which are most, are dropped
-    by their plain values before anything is hashed.
+    Nothing stored has to be matched by hash key, so repeats and unchanged sightings, which are most
+    rows, are dropped by their plain values before anything is hashed.
     """
     source = delivery.source
     seen = deciding_rows(delivery.thinned().rows, source, source.key, "extract_ts")
-    changed = (
-        with_previous(seen, source, satellite.attributes)
-        .where("now IS DISTINCT FROM before")
-        .select(*source.key, "extract_ts", "now.*")
-        .withColumn("hashdiff", hashdiff(source.types_of(satellite.attributes)))
-        .withColumn("previous", over("lag(hashdiff)", source.key, ["extract_ts"]))
-        .where("hashdiff IS DISTINCT FROM previous")
-    )
-    rows = versioned(changed, source, satellite, delivery.load_time)
+    if delivery.load_ts is None:
+        seen = (
+            with_previous(seen, source, satellite.attributes)
+            .where("now IS DISTINCT FROM before")
+            .select(*source.key, "extract_ts", "now.*")
+            .withColumn("hashdiff", hashdiff(source.types_of(satellite.attributes)))
+            .withColumn("previous", over("lag(hashdiff)", source.key, ["extract_ts"]))
+            .where("hashdiff IS DISTINCT FROM previous")
+        )
+    rows = versioned(seen, source, satellite, delivery.load_time)
     return as_versions(rows, source, satellite, delivery.record_source)
 
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.functions.instants import utc_text
+from strongroom.functions.instants import from_micros, utc_text
 from strongroom.model import to_ddl
 
 UP_TO_CURRENT = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -58,11 +59,21 @@ def readable(rows: DataFrame) -> DataFrame:
     return rows.withColumns(shown)
 
 
+def time_range(rows: DataFrame, time: Column | str) -> tuple[datetime, datetime] | None:
+    """The earliest and the latest value of a timestamp, or None if there is none."""
+    first, last = rows.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    return None if first is None else (from_micros(first), from_micros(last))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of a frame's size, from file sizes. No job is run."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The size in bytes up to which the session broadcasts a side of a join; negative if it never does."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether a frame is within the session's size limit for broadcast joins."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)

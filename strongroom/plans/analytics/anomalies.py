@@ -6,12 +6,22 @@ the very errors that are to be found.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.instants import EPOCH, instant
 from strongroom.functions.money import exact
+from strongroom.operators.frames import time_range
 from strongroom.operators.joins import lookup
 from strongroom.operators.timelines import state_changes
+from strongroom.sources.scratch import Scratch
+from strongroom.vault import Vault
+from strongroom.wholesale import SAT_CUSTOMER_BALANCE
+
+PROFILES = "balance_profiles"
+SCORES = "balance_anomaly_scores"
 
 # A customer's own record is blended with everyone's as if that were this many more movements.
 PRIOR_MOVEMENTS = 10
@@ -22,6 +32,16 @@ ANOMALY_SCORE = 6.0
 MEDIAN_ACCURACY = 1_000
 
 
+def score_recent_balances(vault: Vault, span: timedelta) -> DataFrame:
+    """Score the balance versions of the last ``span`` by the history before it; store profiles and scores."""
+    with Scratch(vault.spark, "anomalies") as scratch:
+        movements = scratch.keep(balance_movements(vault.read(SAT_CUSTOMER_BALANCE)))
+        _, newest = time_range(movements, "valid_from") or (EPOCH, EPOCH)
+        is_recent = F.col("valid_from") > instant(newest - span)
+        profiles = vault.store.replace(PROFILES, learn_profiles(movements.where(~is_recent)))
+        return vault.store.replace(SCORES, score_movements(movements.where(is_recent), profiles))
+
+
 def balance_movements(versions: DataFrame) -> DataFrame:
     """Each live version of a balance satellite that changes a known balance, with the ``movement``."""
     known = versions.where("is_deleted IS NOT TRUE AND c_acctbal IS NOT NULL").select(

@@ -6,8 +6,10 @@ its supplier, the days allowed for delivery, and the quantity.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -19,10 +21,16 @@ from strongroom.operators.frames import BEFORE_CURRENT, literal_rows
 from strongroom.operators.joins import lookup
 from strongroom.operators.records import last_rows
 from strongroom.session import side_by_side
+from strongroom.sources.scratch import Scratch
 from strongroom.sources.tables import TableStore
 from strongroom.wholesale import LINES, ORDERS
 
+logger = logging.getLogger(__name__)
+
+SCORES = "late_delivery_scores"
+QUALITY = "late_delivery_quality"
 REGRESSION = "late_delivery_regression"
+
 # Columns whose values are replaced by their share of late lines in training.
 TRACK_RECORDS = ("l_shipmode", "l_suppkey")
 # A share is pulled towards the overall one as if this many average lines had been seen as well.
@@ -36,6 +44,18 @@ UNBOUNDED = 1e6
 SCORE_STEPS = 10_000
 
 
+def train_and_score(lines: DataFrame, orders: DataFrame, store: TableStore, training_end: date) -> DataFrame:
+    """Train on the orders before a date, score the lines of the others, and store scores and quality."""
+    is_history = F.col("o_orderdate") < F.lit(training_end)
+    with Scratch(store.spark, "late-delivery") as scratch:
+        dated = scratch.keep(dated_lines(lines, orders))
+        train(dated.where(is_history), store)
+        scored = store.replace(SCORES, score(dated.where(~is_history), store))
+    report = store.replace(QUALITY, quality(scored)).first()
+    logger.info("late-delivery model saved in %s: %s", store.root, report.asDict())
+    return scored
+
+
 def dated_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The last row of each line whose order has a date, with the model's inputs and the label ``is_late``."""
     dates = last_rows(orders, ORDERS).selectExpr("o_orderkey AS l_orderkey", "o_orderdate").dropna()

@@ -5,9 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from strongroom.functions.instants import MICROSECOND
 from strongroom.operators.frames import readable
 from strongroom.operators.records import last_rows
 from strongroom.plans.analytics import anomalies, late_delivery, networks, segments, sketches
@@ -15,16 +13,7 @@ from strongroom.plans.workbench import DEFAULT_DAY, balance_vault, stored_as
 from strongroom.sources.landing import read_source, read_sources
 from strongroom.sources.scratch import Scratch
 from strongroom.sources.tables import TableStore
-from strongroom.wholesale import (
-    CUSTOMER_FEED,
-    CUSTOMERS,
-    LINES,
-    OFFERS,
-    ORDERS,
-    SAT_CUSTOMER_BALANCE,
-    SUPPLIERS,
-    WHOLESALE,
-)
+from strongroom.wholesale import CUSTOMER_FEED, CUSTOMERS, LINES, OFFERS, ORDERS, SUPPLIERS, WHOLESALE
 
 DEFAULT_TRAINING_END = date(1998, 3, 1)
 DEFAULT_SCORING_SPAN = timedelta(days=7)
@@ -73,14 +62,8 @@ def approx_hot_link_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_delivery_model(spark: SparkSession, source_dir: str, training_end: date = DEFAULT_TRAINING_END) -> DataFrame:
     """Learn late deliveries from orders before a date, and score the lines of later orders with the saved model."""
-    store = TableStore.fresh(spark)
-    is_history = F.col("o_orderdate") < F.lit(training_end)
-    with Scratch(spark, "late-delivery") as scratch:
-        lines = scratch.keep(late_delivery.dated_lines(*read_sources(spark, source_dir, LINES, ORDERS)))
-        late_delivery.train(lines.where(is_history), store)
-        scored = store.replace("late_delivery_scores", late_delivery.score(lines.where(~is_history), store))
-    store.replace("late_delivery_quality", late_delivery.quality(scored))
-    return scored
+    lines, orders = read_sources(spark, source_dir, LINES, ORDERS)
+    return late_delivery.train_and_score(lines, orders, TableStore.fresh(spark), training_end)
 
 
 def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,10 +74,4 @@ def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def balance_anomaly_scores(spark: SparkSession, source_dir: str, span: timedelta = DEFAULT_SCORING_SPAN) -> DataFrame:
     """Score the balance versions of the last ``span`` against what was usual for each customer before it."""
-    vault = balance_vault(spark, source_dir)
-    movements = vault.store.replace("balance_movements", anomalies.balance_movements(vault.read(SAT_CUSTOMER_BALANCE)))
-    (newest,) = movements.agg(F.unix_micros(F.max("valid_from"))).first()
-    is_new = F.unix_micros("valid_from") > (newest or 0) - span // MICROSECOND
-    profiles = vault.store.replace("balance_profiles", anomalies.learn_profiles(movements.where(~is_new)))
-    scores = anomalies.score_movements(movements.where(is_new), profiles)
-    return readable(vault.store.replace("balance_anomalies", scores))
+    return readable(anomalies.score_recent_balances(balance_vault(spark, source_dir), span))

@@ -78,7 +78,8 @@ def _standard_scores(customers: DataFrame) -> Column | None:
 
 def _best_fit(points: DataFrame, clusters: int) -> KMeansModel:
     def fit(seed: int) -> KMeansModel:
-        k_means = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, predictionCol="cluster_id")
-        return k_means.fit(points)
+        # The default block solver fails when there are fewer distinct points than clusters.
+        k_means = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
+        return k_means.setPredictionCol("cluster_id").fit(points)
 
     return min(side_by_side(points.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)

@@ -73,9 +73,11 @@ def _delta(vault: Vault, delivery: Delivery, table: Table, stored: DataFrame | N
         return deltas.unseen_keys(vault.arrange(table, deltas.delivered_keys(delivery, table)), table, stored)
     if delivery.source.is_feed:
         return deltas.message_versions(deltas.observations(delivery, table), table, stored)
-    if stored is None and delivery.load_ts is None and not delivery.snapshots:
+    buckets = vault.bucket_count(table)
+    # Nearly all rows of a single extract are kept, so they are best sent straight to their buckets.
+    if stored is None and not delivery.snapshots and not (buckets and delivery.load_ts):
         return deltas.first_versions(delivery, table)
-    observed = deltas.observations(delivery, table, vault.bucket_count(table))
+    observed = deltas.observations(delivery, table, buckets)
     if delivery.snapshots:
         return deltas.snapshot_versions(observed, table, stored, delivery.snapshots)
     return deltas.changed_versions(observed, table, stored)

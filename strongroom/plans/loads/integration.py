@@ -8,10 +8,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.instants import from_micros, instant
+from strongroom.functions.instants import instant
 from strongroom.model import Hub, Satellite, Source
 from strongroom.operators.deltas import Delivery, message_versions, observations, unseen_keys
-from strongroom.operators.frames import first_per, union_all
+from strongroom.operators.frames import first_per, time_range, union_all
 from strongroom.operators.staging import key_hash
 from strongroom.vault import Vault
 
@@ -63,10 +63,10 @@ def continue_with_feed(vault: Vault, satellite: Satellite, extracts: Delivery, f
     Where a message and an extract have the same time, the message counts. Extracts from the first
     message on are taken into account again, because messages can change which of them start a version.
     """
-    (first_micros,) = feed.rows.agg(F.unix_micros(F.min(feed.load_time))).first()
-    if first_micros is None:
+    changed = time_range(feed.rows, feed.load_time)
+    if changed is None:
         return
-    since = instant(from_micros(first_micros))
+    since = instant(min(changed))
     overlapping = replace(extracts, rows=extracts.rows.where(extracts.load_time >= since))
     observed = observations(feed, satellite)
     if not overlapping.rows.isEmpty():

@@ -133,6 +133,8 @@ def load_pending(
 
 def append_extracts(vault: Vault, extracts: Extracts, options: LoadOptions = DEFAULTS) -> None:
     """Append whole extracts to the vault's tables, without run control or quarantine."""
+    if options.load_ts is not None:
+        extracts = extracts.newest(at=options.load_ts)
 
     def deliver(source: Source) -> Delivery:
         moments = extracts.times[source] if options.detect_deletes else extracts.known_times(source)

@@ -44,9 +44,10 @@ def growth_per_run(vault: Vault, schedule: Sequence[Run]) -> DataFrame:
         [(run.run_id, run.load_ts, table.name) for run in schedule for table in vault.model.tables],
     )
     added = stored_rows(vault).groupBy("load_dts", "table_name").agg(F.count("*").alias("rows_added"))
-    rows_total = over("sum(rows_added)", ["table_name"], ["load_dts"], UP_TO_CURRENT)
     return (
-        grid.join(added, ["load_dts", "table_name"], "left")
+        grid.join(added, ["load_dts", "table_name"], "full")
         .fillna({"rows_added": 0})
-        .select("run_id", "table_name", "rows_added", rows_total.alias("rows_total"))
+        .withColumn("rows_total", over("sum(rows_added)", ["table_name"], ["load_dts"], UP_TO_CURRENT))
+        .where("run_id IS NOT NULL")
+        .select("run_id", "table_name", "rows_added", "rows_total")
     )

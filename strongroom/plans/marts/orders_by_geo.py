@@ -52,11 +52,12 @@ def orders_by_geo_customer(vault: Vault, customers: DataFrame | None = None) ->
     customers = vault.current(SAT_CUSTOMER) if customers is None else customers
     nations = vault.current(SAT_NATION).selectExpr("hk_nation", "n_name AS customer_country")
     regions = vault.current(SAT_REGION).selectExpr("hk_region", "r_name AS region")
-    places = vault.read(LNK_NATION_REGION).join(nations, "hk_nation").join(regions, "hk_region")
+    memberships = vault.read(LNK_NATION_REGION).select("hk_nation", "hk_region")
 
     homes = vault.read(LNK_CUSTOMER_NATION).select("hk_customer", "hk_nation")
-    named = homes.join(customers.selectExpr("hk_customer", "c_name AS customer_name"), "hk_customer")
-    groups = lookup(named, places.select("hk_nation", "region", "customer_country"), ["hk_nation"], skew_from=homes)
+    groups = homes.join(customers.selectExpr("hk_customer", "c_name AS customer_name"), "hk_customer")
+    for place, key in ((nations, "hk_nation"), (memberships, "hk_nation"), (regions, "hk_region")):
+        groups = lookup(groups, place, [key])
 
     buyers = vault.read(LNK_ORDER_CUSTOMER).select("hk_order", "hk_customer")
     orders = vault.current(SAT_ORDER).join(vault.read_by_key(HUB_ORDER), "hk_order", "left_semi")

@@ -7,8 +7,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.instants import MICROSECOND, instant
 from strongroom.model import Source
-from strongroom.operators.frames import first_per
+from strongroom.operators.frames import first_per, time_range
 from strongroom.operators.merging import MergedTable
 from strongroom.operators.records import keyed
 from strongroom.sources.tables import TableStore
@@ -49,12 +50,10 @@ class CurrentState:
 
 def arrival_batches(messages: DataFrame, count: int) -> list[DataFrame]:
     """A stored feed as ``count`` batches that cover equal spans of arrival time, in order."""
-    arrived = F.unix_micros("arrived_ts")
-    first, last = messages.agg(F.min(arrived), F.max(arrived)).first()
-    if first is None:
+    arrivals = time_range(messages, "arrived_ts")
+    if arrivals is None:
         return []
-    span = (last - first) // count + 1
-    starts = [F.timestamp_micros(F.lit(first + place * span)) for place in range(count + 1)]
-    return [
-        messages.where((F.col("arrived_ts") >= start) & (F.col("arrived_ts") < end)) for start, end in pairwise(starts)
-    ]
+    first, last = arrivals
+    span = (last - first) // count + MICROSECOND
+    bounds, arrived = [instant(first + place * span) for place in range(count + 1)], F.col("arrived_ts")
+    return [messages.where((arrived >= start) & (arrived < end)) for start, end in pairwise(bounds)]

@@ -51,16 +51,15 @@ def customer_profile(vault: Vault, customer_stays: DataFrame, nation_stays: Data
 
     Links do not tell which relationship is in force, so that comes from their effectivity tables.
     """
-    regions = vault.current(SAT_REGION).select("hk_region", "r_name")
-    region_of_nation = lookup(nation_stays.where("is_current").select("hk_nation", "hk_region"), regions, ["hk_region"])
-    nations = vault.current(SAT_NATION).select("hk_nation", "n_name")
-    places = nations.join(region_of_nation, "hk_nation", "left").drop("hk_region")
-    homes = lookup(customer_stays.where("is_current").select("hk_customer", "hk_nation"), places, ["hk_nation"])
+    homes = customer_stays.where("is_current").select("hk_customer", "hk_nation")
+    homes = lookup(homes, vault.current(SAT_NATION).select("hk_nation", "n_name"), ["hk_nation"])
+    homes = lookup(homes, nation_stays.where("is_current").select("hk_nation", "hk_region"), ["hk_nation"], "left")
+    homes = lookup(homes, vault.current(SAT_REGION).select("hk_region", "r_name"), ["hk_region"], "left")
     return (
         entity_rows(vault, HUB_CUSTOMER, (SAT_CUSTOMER, SAT_CUSTOMER_BALANCE))
         .withColumnRenamed("valid_from", "changed_ts")
         .join(homes, "hk_customer", "left")
-        .drop("hk_customer", "hk_nation")
+        .drop("hk_customer", "hk_nation", "hk_region")
     )
 
 

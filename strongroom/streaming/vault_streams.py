@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strongroom.functions.instants import from_micros, instant
+from strongroom.functions.instants import instant
 from strongroom.model import Satellite, Source
 from strongroom.operators.deltas import Delivery, as_versions, message_versions, versioned
+from strongroom.operators.frames import time_range
 from strongroom.operators.joins import lookup
 from strongroom.operators.records import keyed
 from strongroom.operators.timelines import with_earlier_max
 from strongroom.plans.loads.appending import append_deliveries, replay_delivery
 from strongroom.plans.loads.quarantine import keyless_rejections, quarantine, quarantine_keyless, rejections
-from strongroom.session import together
+from strongroom.session import concurrent_jobs, together
 from strongroom.sources.scratch import Scratch
 from strongroom.streaming.runner import Landing
 from strongroom.vault import Vault
@@ -25,26 +26,29 @@ def start_vault_stream(landing: Landing, vault: Vault, source: Source, record_so
 
     Every row is also kept in the persistent staging table ``psa_<source>``. A batch replays the rows of
     its own keys from its own earliest time on: for rows that come in order, that is just the batch and
-    only appends; a late row or correction also withdraws the stored rows that it proves wrong.
+    only appends; a late row or correction also withdraws the stored rows that it proves wrong. A
+    batch that is handed over twice is staged twice, which is harmless: copies never count.
     """
     store, archive, time = vault.store, f"psa_{source.name}", source.envelope.time
     store.create(archive, source.landed_columns)
 
+    def replay(rows: DataFrame, scratch: Scratch) -> None:
+        times = time_range(rows, time)
+        if times is None:
+            return
+        since, replayed = min(times), rows
+        if store.file_count(archive):
+            overlap = store.read(archive).where(F.col(time) >= instant(since))
+            related = lookup(overlap, rows.select(*source.key).distinct(), source.key, "left_semi")
+            replayed = rows.unionByName(scratch.keep(related))
+        delivery = Delivery(source, replayed, record_source, is_slice=True)
+        together(vault.spark, lambda: replay_delivery(vault, delivery, since), lambda: store.append(archive, rows))
+
     def load(batch: DataFrame, _batch_id: int) -> None:
-        with Scratch(vault.spark, "batch") as scratch:
+        with Scratch(vault.spark, "batch") as scratch, concurrent_jobs(vault.spark) as submit:
             landed = scratch.keep(batch)
-            rows = keyed(landed, source)
-            (first_micros,) = rows.agg(F.unix_micros(F.min(time))).first()
-            jobs = [lambda: quarantine_keyless(store, {source: landed})]
-            if first_micros is not None:
-                since, replayed = from_micros(first_micros), rows
-                if store.file_count(archive):
-                    overlap = store.read(archive).where(F.col(time) >= instant(since))
-                    related = lookup(overlap, rows.select(*source.key).distinct(), source.key, "left_semi")
-                    replayed = rows.unionByName(scratch.keep(related))
-                delivery = Delivery(source, replayed, record_source, is_slice=True)
-                jobs += [lambda: replay_delivery(vault, delivery, since), lambda: store.append(archive, rows)]
-            together(vault.spark, *jobs)
+            submit(quarantine_keyless, store, {source: landed})
+            replay(keyed(landed, source), scratch)
 
     return landing.start(landing.read(source), store, f"vault_{source.name}", load)
 

@@ -10,24 +10,27 @@ from pyspark.sql import functions as F
 
 from strongroom.model import Model, Satellite, Source, Table
 from strongroom.operators import versions
-from strongroom.operators.frames import estimated_bytes, fits_broadcast
+from strongroom.operators.frames import broadcast_limit, estimated_bytes
 from strongroom.session import shuffle_partitions, side_by_side
 from strongroom.sources.scratch import Scratch
 from strongroom.sources.tables import Buckets, MissingTableError, TableStore
 
+# The keys and hashdiffs that loads compare are a small part of a source. Up to this many times the
+# broadcast limit, they are cheaper to move than buckets are to keep.
+UNBUCKETED_BROADCASTS = 4
 MIN_BUCKET_BYTES = 512 << 10
 MAX_BUCKET_BYTES = 1 << 30
 
 
 def buckets_for(frames: Mapping[Source, DataFrame]) -> dict[Source, int]:
-    """A bucket count for the tables of each source that is too large to be broadcast.
+    """A bucket count for the tables of each source that is large enough to gain from buckets.
 
     It is the session's number of shuffle partitions, unless that makes buckets tiny or huge.
     """
     counts = {}
     for source, rows in frames.items():
-        if not fits_broadcast(rows):
-            size = estimated_bytes(rows)
+        size = estimated_bytes(rows)
+        if size > UNBUCKETED_BROADCASTS * broadcast_limit(rows.sparkSession):
             preferred = min(shuffle_partitions(rows.sparkSession), size // MIN_BUCKET_BYTES)
             counts[source] = max(2, preferred, math.ceil(size / MAX_BUCKET_BYTES))
     return counts
