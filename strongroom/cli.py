@@ -118,7 +118,10 @@ def compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite tables, by default all, as few files, and list the folders that are no longer needed."""
     vault = Vault(spark, args.vault, WHOLESALE)
     tables = [table for table in WHOLESALE.tables if not args.table or table.name in args.table]
-    for done in side_by_side(spark, lambda table: compaction.compact(vault, table, args.buckets), tables):
+    compactions = side_by_side(spark, lambda table: compaction.compact(vault, table, args.buckets), tables)
+    if not args.table:
+        compactions += compaction.compact_side_tables(vault)
+    for done in compactions:
         print(f"{done.table_name}: {done.files_before} files, now {done.files_after}")
     for location in vault.store.retired_locations():
         print(f"retired: {location}")

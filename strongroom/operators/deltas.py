@@ -22,6 +22,8 @@ from strongroom.operators.records import all_present, deciding_rows, keyed, sigh
 from strongroom.operators.staging import key_hash, key_rows
 from strongroom.operators.timelines import state_changes
 
+_IS_LATER = "stored_from IS NULL OR valid_from > stored_from"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -144,8 +146,7 @@ def changed_versions(observed: DataFrame, satellite: Satellite, stored: DataFram
         newest = _newest(stored, satellite).selectExpr(
             satellite.key, "valid_from AS stored_from", "if(is_deleted, NULL, hashdiff) AS stored_hashdiff"
         )
-        is_later = "stored_from IS NULL OR valid_from > stored_from"
-        candidates = observed.join(newest, satellite.key, "left").where(is_later)
+        candidates = observed.join(newest, satellite.key, "left").where(_IS_LATER)
         previous = F.coalesce(previous, "stored_hashdiff")
     changed = candidates.withColumn("previous", previous).where("hashdiff IS DISTINCT FROM previous")
     return changed.drop("previous", "stored_from", "stored_hashdiff")
@@ -165,12 +166,12 @@ def snapshot_versions(
         & (over("lag(hashdiff)", *timeline) == F.col("hashdiff"))
         & (over("lag(due_again)", *timeline) == F.col("valid_from"))
     )
-    stored_from = F.expr(f"max(if(is_stored, valid_from, NULL)) OVER (PARTITION BY {key})")
+    rows = _after_newest(observed, satellite, stored)
+    if stored is not None:
+        stored_from = F.expr(f"max(if(is_stored, valid_from, NULL)) OVER (PARTITION BY {key})")
+        rows = rows.withColumn("stored_from", stored_from).where(f"is_stored OR {_IS_LATER}")
     marked = (
-        _after_newest(observed, satellite, stored)
-        .withColumn("stored_from", stored_from)
-        .where("is_stored OR stored_from IS NULL OR valid_from > stored_from")
-        .withColumn("due_again", first_after(instants(snapshots), F.col("valid_from")))
+        rows.withColumn("due_again", first_after(instants(snapshots), F.col("valid_from")))
         .withColumns({"starts": ~continues.eqNullSafe(True), "seen_again": over("lead(valid_from)", *timeline)})
         .withColumn("version", over(f"last(if(starts, {payload}, NULL), true)", *timeline, UP_TO_CURRENT))
     )
@@ -186,15 +187,21 @@ def snapshot_versions(
     )
 
 
-def message_versions(observed: DataFrame, satellite: Satellite, stored: DataFrame | None) -> DataFrame:
-    """Versions and tombstones from change messages, of which one key may have any number.
+def message_versions(observed: DataFrame, satellite: Satellite, stored: DataFrame | None, feed: Delivery) -> DataFrame:
+    """Versions and tombstones from what a ``feed`` observed; one key may have any number of messages.
 
     A delete ends a live version and repeats its attributes; any other delete adds nothing. All of
     a key's ``stored`` versions must be earlier than its observations.
     """
     payload = ("hashdiff", *satellite.attributes)
-    state = F.expr("struct(is_deleted, if(is_deleted, NULL, hashdiff))")
-    changes = state_changes(_after_newest(observed, satellite, stored), satellite.key, "valid_from", state, payload)
+    changes = state_changes(
+        _after_newest(observed, satellite, stored),
+        satellite.key,
+        "valid_from",
+        state="(is_deleted, if(is_deleted, NULL, hashdiff))",
+        carry=payload,
+        skew_from=versioned(keyed(feed.rows, feed.source), feed.source, satellite, feed.load_time),
+    )
     return (
         changes.where("NOT is_stored AND NOT (is_deleted AND previous IS NULL)")
         .withColumns({column: F.expr(f"if(is_deleted, previous.{column}, {column})") for column in payload})

@@ -8,23 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.operators.frames import fits_broadcast
+from strongroom.operators.skew import hot_key_test
 from strongroom.session import shuffle_partitions
 
-MAX_HOT_KEYS = 1000
-SKETCH_COUNTERS = 20 * MAX_HOT_KEYS
-
-
-def hot_key_hashes(keys: DataFrame) -> list[int]:
-    """The ``xxhash64`` of each key that would fill half a shuffle partition on its own.
-
-    One pass with a frequent-items sketch of fixed size. The answer only steers where rows go, so
-    its error can cost time but never rows.
-    """
-    sketch = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {SKETCH_COUNTERS})")
-    total, frequent = keys.select(F.xxhash64(*keys.columns).alias("key")).agg(F.count("*"), sketch).first()
-    threshold = max(1, total / (2 * shuffle_partitions(keys.sparkSession)))
-    return sorted(entry["item"] for entry in frequent if entry["count"] > threshold)
-
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", *, skew_from: DataFrame | None = None
@@ -44,17 +30,15 @@ def lookup(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be a {how} join")
-    on, sample = list(on), facts if skew_from is None else skew_from
-    hot = [] if fits_broadcast(dimension) or fits_broadcast(sample) else hot_key_hashes(sample.select(*on))
-    if not hot:
+    on = list(on)
+    is_hot = None if fits_broadcast(dimension) else hot_key_test(facts if skew_from is None else skew_from, on)
+    if is_hot is None:
         return facts.join(dimension, on, how)
 
     if facts.select(*on).dtypes != dimension.select(*on).dtypes:
         raise TypeError(f"the two sides of a lookup disagree on the types of {', '.join(on)}")
     salts = 4 * shuffle_partitions(facts.sparkSession)
-    key_hash = F.xxhash64(*on)
-    is_hot = key_hash.isin(hot)
-    own_salt = F.pmod(key_hash, salts)
+    own_salt = F.pmod(F.xxhash64(*on), salts)
     fact_salt = F.when(is_hot, F.pmod(F.xxhash64(*facts.columns), salts)).otherwise(own_salt)
     dimension_salts = F.when(is_hot, F.expr(f"sequence(0L, {salts - 1}L)")).otherwise(F.array(own_salt))
     return (

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.instants import entries_within
 from strongroom.model import Source
-from strongroom.operators.frames import first_per, fits_broadcast, over
-from strongroom.operators.joins import hot_key_hashes
+from strongroom.operators.frames import first_per, over
+from strongroom.operators.skew import hot_key_test
 
 
 def all_present(columns: Sequence[str]) -> Column:
@@ -45,10 +45,9 @@ def thinned(rows: DataFrame, source: Source) -> DataFrame:
     instead would cost one more shuffle of whole rows.
     """
     rows = keyed(rows, source)
-    hot = [] if fits_broadcast(rows) else hot_key_hashes(rows.select(*source.key))
-    if not hot:
+    is_hot = hot_key_test(rows, source.key)
+    if is_hot is None:
         return rows
-    is_hot = F.xxhash64(*source.key).isin(hot)
     return rows.where(~is_hot).unionByName(sightings(rows.where(is_hot), source))
 
 

@@ -1,8 +1,10 @@
 """Ordered work on timelines of any length.
 
 In a change feed one key can own a large share of all messages, so a window over the key would pass
-them through one task. These operators cut each timeline into short periods, work on the periods in
-parallel, and pass only a few rows per period through a window over the whole key.
+them through one task. These operators cut the timeline of each hot key into short periods, work on the
+periods in parallel, and pass only a few rows per period through a window over the whole key.
+
+Hot keys are looked for in ``skew_from``, if given: rows that are cheaper to scan and have the same keys.
 """
 
 from __future__ import annotations
@@ -15,60 +17,81 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.instants import period_number
 from strongroom.operators.frames import BEFORE_CURRENT, over
+from strongroom.operators.skew import hot_key_test
 
 PERIOD = timedelta(minutes=10)
 
 
 def state_changes(
-    rows: DataFrame, key: str, time: str, state: Column, carry: Sequence[str], period: timedelta = PERIOD
+    rows: DataFrame,
+    key: str,
+    time: str,
+    state: str,
+    carry: Sequence[str],
+    *,
+    skew_from: DataFrame | None = None,
+    period: timedelta = PERIOD,
 ) -> DataFrame:
-    """The rows at which a key's ``state`` starts or changes. Null is a state like any other.
+    """The rows at which the SQL expression ``state`` starts or changes for a key. Null is a state too.
 
     Each gets a struct ``previous`` with the columns ``carry`` of the key's change before it, or null
     if it is the first. ``rows`` must hold at most one row per key and time.
     """
-    in_period, in_key = ([key, "_period"], [time]), ([key], [time])
-    earlier_change = f"lag(struct({', '.join(carry)}))"
-
-    local = (
-        rows.withColumns({"_period": period_number(time, period), "_state": F.struct(state.alias("state"))})
-        .withColumn("_before", over("lag(_state)", *in_period))
-        .where("_state IS DISTINCT FROM _before")
-        .withColumns(
-            {
-                "previous": over(earlier_change, *in_period),
-                "_place": over("row_number()", *in_period),
-                "_next": over(f"lead({time})", *in_period),
-            }
-        )
-    )
+    state, earlier_change = f"struct({state})", f"lag(struct({', '.join(carry)}))"
+
+    def without_repeats(timeline: DataFrame, per: Sequence[str], is_settled: str = "false") -> DataFrame:
+        compared = timeline.withColumn("_before", over(f"lag({state})", per, [time]))
+        return compared.where(f"{is_settled} OR {state} IS DISTINCT FROM _before")
 
+    is_hot = hot_key_test(rows if skew_from is None else skew_from, [key])
+    if is_hot is None:
+        return without_repeats(rows, [key]).select(*rows.columns, over(earlier_change, [key], [time]).alias("previous"))
+
+    in_period = [key, "_period"]
+    local = without_repeats(_cut(rows, is_hot, time, period), in_period).withColumns(
+        {
+            "previous": over(earlier_change, in_period, [time]),
+            "_place": over("row_number()", in_period, [time]),
+            "_next": over(f"lead({time})", in_period, [time]),
+        }
+    )
     # A period's first row may only repeat the state that the period before ended in. Dropping it
     # also changes what its second row follows. All later rows are already settled.
-    on_edge = F.expr("_place <= 2 OR _next IS NULL")
-    edges = (
-        local.where(on_edge)
-        .withColumn("_before", over("lag(_state)", *in_key))
-        .where("_place > 1 OR _state IS DISTINCT FROM _before")
-        .withColumn("_earlier", over(earlier_change, *in_key))
-        .withColumn("previous", F.expr("if(_place <= 2, _earlier, previous)"))
-        .drop("_earlier")
-    )
+    on_edge = is_hot & F.expr("_place <= 2 OR _next IS NULL")
+    previous = F.when(F.expr("_place <= 2"), over(earlier_change, [key], [time])).otherwise(F.col("previous"))
+    edges = without_repeats(local.where(on_edge), [key], is_settled="_place > 1").withColumn("previous", previous)
     return local.where(~on_edge).unionByName(edges).select(*rows.columns, "previous")
 
 
 def with_earlier_max(
-    rows: DataFrame, key: str, order: Sequence[str], value: str, name: str, period: timedelta = PERIOD
+    rows: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    name: str,
+    *,
+    skew_from: DataFrame | None = None,
+    period: timedelta = PERIOD,
 ) -> DataFrame:
     """Add as ``name`` the greatest ``value`` among each row's predecessors within its key.
 
     ``order`` starts with a timestamp column and must be unique within a key.
     """
-    cut = rows.withColumn("_period", period_number(order[0], period))
+    is_hot = hot_key_test(rows if skew_from is None else skew_from, [key])
+    if is_hot is None:
+        return rows.withColumn(name, over(f"max({value})", [key], order, BEFORE_CURRENT))
+
+    cut, in_period = _cut(rows, is_hot, order[0], period), [key, "_period"]
     inherited = (
-        cut.groupBy(key, "_period")
+        cut.where(is_hot)
+        .groupBy(*in_period)
         .agg(F.max(value).alias("_max"))
-        .select(key, "_period", over("max(_max)", [key], ["_period"], BEFORE_CURRENT).alias("_inherited"))
+        .select(*in_period, over("max(_max)", [key], ["_period"], BEFORE_CURRENT).alias("_inherited"))
     )
-    in_period = over(f"max({value})", [key, "_period"], order, BEFORE_CURRENT)
-    return cut.join(inherited, [key, "_period"]).select(*rows.columns, F.greatest(in_period, "_inherited").alias(name))
+    greatest = F.greatest(over(f"max({value})", in_period, order, BEFORE_CURRENT), "_inherited")
+    return cut.join(inherited, in_period, "left").select(*rows.columns, greatest.alias(name))
+
+
+def _cut(rows: DataFrame, is_hot: Column, time: str, period: timedelta) -> DataFrame:
+    """Rows with their ``_period``. The timeline of a key that is not hot stays in one piece."""
+    return rows.withColumn("_period", F.when(is_hot, period_number(time, period)).otherwise(0))

@@ -48,7 +48,7 @@ def balance_movements(versions: DataFrame) -> DataFrame:
         "hk_customer", "valid_from", "record_source", "c_acctbal"
     )
     return (
-        state_changes(known, "hk_customer", "valid_from", F.col("c_acctbal"), ["c_acctbal"])
+        state_changes(known, "hk_customer", "valid_from", "c_acctbal", ["c_acctbal"])
         .where("previous IS NOT NULL")
         .select(
             *known.columns,

@@ -17,7 +17,7 @@ ASSIGNMENTS = "customer_clusters"
 CENTRES = "customer_cluster_centres"
 MEASURES = ("recency_days", "orders_cnt", "orders_amount")
 # k-means can settle in a poor optimum, so it starts from each of these seeds and the best fit is kept.
-SEEDS = (1, 2, 3)
+SEEDS = (1, 2, 3, 4, 5)
 MAX_ITERATIONS = 60
 # In standard deviations: the fit ends when no centre moves further.
 TOLERANCE = 0.01

@@ -16,7 +16,7 @@ from strongroom.functions.instants import instant
 from strongroom.model import Satellite, Table
 from strongroom.operators import deltas
 from strongroom.operators.deltas import Delivery
-from strongroom.operators.frames import fits_broadcast
+from strongroom.operators.frames import broadcast_limit, estimated_bytes, fits_broadcast
 from strongroom.operators.joins import lookup
 from strongroom.session import concurrent_jobs, side_by_side
 from strongroom.vault import Vault
@@ -27,8 +27,7 @@ def append_deliveries(vault: Vault, deliveries: Iterable[Delivery]) -> None:
 
     def append(delivery: Delivery, table: Table) -> None:
         stored = vault.read_by_key(table) if vault.has_files(table) else None
-        if stored is not None and delivery.is_slice and isinstance(table, Satellite) and not fits_broadcast(stored):
-            # Sort only the versions of the slice's keys, not the whole history.
+        if stored is not None and delivery.is_slice and not fits_broadcast(stored):
             stored = _of_delivered_keys(vault, stored, delivery, table)
         vault.append(table, _delta(vault, delivery, table, stored))
 
@@ -72,7 +71,7 @@ def _delta(vault: Vault, delivery: Delivery, table: Table, stored: DataFrame | N
     if not isinstance(table, Satellite):
         return deltas.unseen_keys(vault.arrange(table, deltas.delivered_keys(delivery, table)), table, stored)
     if delivery.source.is_feed:
-        return deltas.message_versions(deltas.observations(delivery, table), table, stored)
+        return deltas.message_versions(deltas.observations(delivery, table), table, stored, delivery)
     buckets = vault.bucket_count(table)
     # Nearly all rows of a single extract are kept, so they are best sent straight to their buckets.
     if stored is None and not delivery.snapshots and not (buckets and delivery.load_ts):
@@ -84,7 +83,15 @@ def _delta(vault: Vault, delivery: Delivery, table: Table, stored: DataFrame | N
 
 
 def _of_delivered_keys(vault: Vault, stored: DataFrame, delivery: Delivery, table: Table) -> DataFrame:
+    """The stored rows of the keys in a small delivery.
+
+    The history is scanned and probed, but not sorted, as long as the keys fit into memory: either all
+    of them, and Spark broadcasts them, or at least those of each bucket.
+    """
     keys = deltas.delivered_keys(delivery, table.parent if isinstance(table, Satellite) else table).select(table.key)
-    if vault.bucket_count(table):
-        return stored.join(keys, table.key, "left_semi")
-    return lookup(stored, keys, [table.key], "left_semi")
+    buckets, limit = vault.bucket_count(table), broadcast_limit(vault.spark)
+    if not buckets:
+        return lookup(stored, keys, [table.key], "left_semi")
+    if limit < estimated_bytes(keys) <= limit * buckets:
+        keys = keys.hint("shuffle_hash")
+    return stored.join(keys, table.key, "left_semi")

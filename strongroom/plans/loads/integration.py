@@ -74,7 +74,8 @@ def continue_with_feed(vault: Vault, satellite: Satellite, extracts: Delivery, f
         observed = observed.unionByName(dumped.join(observed, [satellite.key, "valid_from"], "left_anti"))
 
     stored, is_earlier = vault.read_for_correction(satellite), F.col("valid_from") < since
-    vault.correct(satellite, stored.where(~is_earlier), message_versions(observed, satellite, stored.where(is_earlier)))
+    wanted = message_versions(observed, satellite, stored.where(is_earlier), feed)
+    vault.correct(satellite, stored.where(~is_earlier), wanted)
 
 
 def _tracking_name(hub: Hub) -> str:

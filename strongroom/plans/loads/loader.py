@@ -85,7 +85,7 @@ def load_by_date(
         publish_stage(rows, source)
         if not rows.isEmpty():
             load_ts = options.load_ts or newest.times[source][0]
-            append_deliveries(vault, [Delivery(source, rows, options.src_name, load_ts, is_slice=True)])
+            append_deliveries(vault, [Delivery(source, rows, options.src_name, load_ts, is_slice=day is not None)])
 
     begin_runs(vault.store, runs)
     with concurrent_jobs(vault.spark) as submit:

@@ -15,7 +15,7 @@ from strongroom.operators.slicing import slice_sources
 from strongroom.plans.loads.backfill import backfill_keys, growth_per_date, unreached_keys
 from strongroom.plans.loads.integration import hub_with_inferred, integrate_hub
 from strongroom.plans.loads.inventory import column_catalog, row_counts, stored_rows, table_summary
-from strongroom.plans.loads.loader import append_extracts, load_by_date, load_full, load_pending
+from strongroom.plans.loads.loader import LoadOptions, append_extracts, load_by_date, load_full, load_pending
 from strongroom.plans.loads.schedule import growth_per_run, read_schedule, run_schedule
 from strongroom.plans.workbench import DEFAULT_DAY, balance_vault, empty_vault, loaded_vault, plain_vault, vault_for
 from strongroom.sources.landing import Extracts, read_source
@@ -55,6 +55,13 @@ def vault_load_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored_rows(vault).select(*LISTED_COLUMNS)
 
 
+def vault_load_detect_deletes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every extract as a whole snapshot, with tombstones for vanished keys, and list every stored row."""
+    vault, extracts = empty_vault(spark, source_dir)
+    load_pending(vault, extracts, LoadOptions(detect_deletes=True))
+    return stored_rows(vault).select(*LISTED_COLUMNS, "is_deleted")
+
+
 def vault_load_by_date(spark: SparkSession, source_dir: str, load_date: date | str | None = DEFAULT_DAY) -> DataFrame:
     """Load one day's orders with all that they refer to, and list every stored row."""
     vault, extracts = empty_vault(spark, source_dir)

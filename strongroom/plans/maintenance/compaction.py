@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import row_checksum
 from strongroom.model import Table
-from strongroom.session import together
-from strongroom.sources.tables import Buckets
+from strongroom.session import side_by_side, together
+from strongroom.sources.tables import Buckets, TableStore
 from strongroom.vault import Vault
 
 TARGET_FILE_BYTES = 256 << 20
@@ -34,23 +34,44 @@ def compact(vault: Vault, table: Table, bucket_count: int | None = None) -> Comp
     The new files replace the old in one step, and only after their rows have been verified. Withdrawn
     rows are left out. ``bucket_count`` gives a table that has outgrown its buckets a new number of them.
     """
-    store, name = vault.store, table.name
-    files_before = store.file_count(name)
-    buckets = Buckets(table.key, bucket_count) if bucket_count else store.version(name).buckets
-    rows = rewritten = vault.read(table)
+    buckets = Buckets(table.key, bucket_count) if bucket_count else vault.store.version(table.name).buckets
+    return _rewrite(vault.store, table.name, vault.read(table), buckets, [table.key, table.time])
+
+
+def compact_side_tables(vault: Vault) -> list[Compaction]:
+    """Compact the tables beside the modelled ones that have been appended to, such as the quarantine.
+
+    They are sorted on their first columns, which for those of streams keeps old messages apart from new.
+    """
+    store, modelled = vault.store, {table.name for table in vault.model.tables}
+
+    def has_grown(name: str) -> bool:
+        version = store.version(name)
+        return bool(version.columns) and store.file_count(name) > max(1, version.published_files)
+
+    def rewrite(name: str) -> Compaction:
+        rows = store.read(name)
+        return _rewrite(store, name, rows, store.version(name).buckets, rows.columns[:2])
+
+    return side_by_side(vault.spark, rewrite, filter(has_grown, sorted(set(store.names()) - modelled)))
+
+
+def _rewrite(store: TableStore, name: str, rows: DataFrame, buckets: Buckets | None, order: list[str]) -> Compaction:
+    version, files_before = store.version(name), store.file_count(name)
     if files_before == 0:
-        store.clear(name, store.version(name).columns, buckets)
+        store.clear(name, version.columns, buckets)
         return Compaction(name, 0, 0)
+    rewritten = rows
     if buckets is None:
         file_count = min(files_before, math.ceil(store.size(name) / TARGET_FILE_BYTES))
-        rewritten = rows.repartition(file_count, table.key, table.time).sortWithinPartitions(table.key, table.time)
+        rewritten = rows.repartitionByRange(file_count, *order).sortWithinPartitions(*order)
 
     def verify(written: DataFrame) -> None:
-        old, new = together(vault.spark, lambda: checksum(rows), lambda: checksum(written))
+        old, new = together(store.spark, lambda: checksum(rows), lambda: checksum(written))
         if old != new:
             raise CompactionError(f"{name} had {old} but was rewritten with {new}")
 
-    store.replace(name, rewritten, buckets=buckets, verify=verify)
+    store.replace(name, rewritten, buckets=buckets, notes=version.notes, verify=verify)
     return Compaction(name, files_before, store.file_count(name))
 
 

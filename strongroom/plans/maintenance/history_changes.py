@@ -5,13 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import hashdiff
 from strongroom.functions.instants import as_utc
 from strongroom.model import Satellite, satellite_layout
 from strongroom.operators.deltas import Delivery
-from strongroom.operators.frames import over
 from strongroom.operators.timelines import state_changes
 from strongroom.plans.loads.appending import replay_delivery
 from strongroom.plans.loads.loader import DEFAULTS, LoadOptions, run_of_extracts
@@ -65,12 +63,7 @@ def split_satellite(vault: Vault, satellite: Satellite, parts: Sequence[Satellit
         types = {attribute: stored.columns[attribute] for attribute in part.attributes}
         columns = list(satellite_layout(part, types))
         versions = vault.read_by_key(satellite).withColumn("hashdiff", hashdiff(types)).select(*columns)
-        state = "struct(hashdiff, is_deleted IS TRUE)"
-        if stored.buckets is None:
-            changes = state_changes(versions, part.key, "valid_from", F.expr(state), ["valid_from"])
-        else:
-            before = over(f"lag({state})", [part.key], ["valid_from"])
-            changes = versions.withColumn("before", before).where(f"{state} IS DISTINCT FROM before")
+        changes = state_changes(versions, part.key, "valid_from", "(hashdiff, is_deleted IS TRUE)", ["valid_from"])
         vault.store.replace(part.name, changes.select(*columns), buckets=stored.buckets)
 
     side_by_side(vault.spark, write, parts)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from strongroom.operators.frames import literal_rows, readable, union_all
 from strongroom.operators.versions import history
-from strongroom.plans.loads.loader import append_extracts
+from strongroom.plans.loads.inventory import stored_rows
+from strongroom.plans.loads.loader import append_extracts, load_pending
 from strongroom.plans.maintenance.compaction import compact
 from strongroom.plans.maintenance.history_changes import repair_late_extract, split_satellite
 from strongroom.plans.workbench import empty_vault, loaded_vault
@@ -67,6 +68,16 @@ def satellite_late_extract_repair(spark: SparkSession, source_dir: str) -> DataF
     )
 
 
+def vault_late_extract_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the whole vault without the second-newest extracts, fit those in afterwards, and list every row."""
+    vault, extracts = empty_vault(spark, source_dir)
+    late = extracts.all_times[-2:-1]
+    load_pending(vault, extracts.when(lambda moment: moment not in late))
+    for late_ts in late:
+        repair_late_extract(vault, extracts, late_ts)
+    return stored_rows(vault).drop("record_source", "is_deleted")
+
+
 def satellite_split_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split the stored line satellite into a price and a delivery satellite, and list their versions."""
     vault = loaded_vault(spark, source_dir, SAT_LINEITEM)

@@ -15,9 +15,9 @@ from strongroom.wholesale import CUSTOMER_FEED, CUSTOMERS, ORDER_FEED
 
 def order_status_flow(messages: DataFrame) -> DataFrame:
     """How often orders go from one status to another, and how long they had been in the first."""
-    statuses = sightings(messages, ORDER_FEED).where("deleted IS NOT TRUE")
-    statuses = statuses.select("o_orderkey", "change_ts", "o_orderstatus")
-    spells = state_changes(statuses, "o_orderkey", "change_ts", F.col("o_orderstatus"), ["o_orderstatus", "change_ts"])
+    key, status = "o_orderkey", "o_orderstatus"
+    statuses = sightings(messages, ORDER_FEED).where("deleted IS NOT TRUE").select(key, "change_ts", status)
+    spells = state_changes(statuses, key, "change_ts", status, [status, "change_ts"], skew_from=messages)
     micros = micros_between("previous.change_ts", "change_ts")
     return (
         spells.where("previous IS NOT NULL")

@@ -28,6 +28,8 @@ def start_vault_stream(landing: Landing, vault: Vault, source: Source, record_so
     its own keys from its own earliest time on: for rows that come in order, that is just the batch and
     only appends; a late row or correction also withdraws the stored rows that it proves wrong. A
     batch that is handed over twice is staged twice, which is harmless: copies never count.
+
+    Rows that other jobs loaded into these tables must be older than all rows of the stream.
     """
     store, archive, time = vault.store, f"psa_{source.name}", source.envelope.time
     store.create(archive, source.landed_columns)
@@ -66,7 +68,7 @@ def start_key_stream(landing: Landing, vault: Vault, source: Source, record_sour
     def load(batch: DataFrame, _batch_id: int) -> None:
         with Scratch(vault.spark, "batch") as scratch:
             first_seen = batch.groupBy(*source.key, *source.references).agg(F.min(time).alias(time))
-            append_deliveries(vault, [Delivery(source, scratch.keep(first_seen), record_source)])
+            append_deliveries(vault, [Delivery(source, scratch.keep(first_seen), record_source, is_slice=True)])
 
     keys = keyed(landing.read(source), source).select(*source.key, *source.references, time)
     return landing.start(keys, vault.store, f"keys_{source.name}", load)
@@ -113,27 +115,29 @@ class ArrivalOrderSatellite:
         """The batch's messages that no earlier batch had, each once, with ``is_stale``."""
         key, store, feed = self._satellite.key, self._vault.store, self._feed
         needed = keyed(landed, feed).select(*feed.envelope.columns, *feed.key, *self._satellite.attributes)
+        delivered = versioned(needed, feed, self._satellite, F.col("change_ts"))
         messages = versioned(needed.distinct(), feed, self._satellite, F.col("change_ts"))
         if store.file_count(self._noted):
             earlier = store.read(self._noted).where(F.col("batch_id") < batch_id)
-            earlier = lookup(earlier, messages.select(key).distinct(), [key], "left_semi")
+            earlier = lookup(earlier, delivered.select(key).distinct(), [key], "left_semi")
             marks = earlier.groupBy(key).agg(F.max("valid_from").alias("mark"))
-            messages = lookup(messages.join(earlier, "msg_id", "left_anti"), marks, [key], "left", skew_from=messages)
+            messages = lookup(messages.join(earlier, "msg_id", "left_anti"), marks, [key], "left", skew_from=delivered)
         else:
             messages = messages.withColumn("mark", F.lit(None).cast("timestamp"))
         return (
-            with_earlier_max(messages, key, ["arrived_ts", "msg_id"], "valid_from", "batch_mark")
+            with_earlier_max(messages, key, ["arrived_ts", "msg_id"], "valid_from", "batch_mark", skew_from=delivered)
             .withColumn("is_stale", F.expr("(valid_from <= greatest(mark, batch_mark)) IS TRUE"))
             .drop("mark", "batch_mark")
         )
 
     def _new_versions(self, messages: DataFrame) -> DataFrame:
         satellite, key = self._satellite, self._satellite.key
-        observed = as_versions(messages, self._feed, satellite, self._record_source, load_dts="arrived_ts")
+        feed = Delivery(self._feed, messages, self._record_source)
+        observed = as_versions(messages, feed.source, satellite, feed.record_source, load_dts="arrived_ts")
         if not self._vault.has_files(satellite):
-            return message_versions(observed, satellite, None)
+            return message_versions(observed, satellite, None, feed)
         # Stored versions from a key's first fresh message on can only come from a failed try of this batch.
         starts = messages.groupBy(key).agg(F.min("valid_from").alias("batch_start"))
         stored = lookup(self._vault.read(satellite), starts, [key])
-        versions = message_versions(observed, satellite, stored.where("valid_from < batch_start"))
+        versions = message_versions(observed, satellite, stored.where("valid_from < batch_start"), feed)
         return versions.join(stored.where("valid_from >= batch_start"), [key, "valid_from"], "left_anti")

@@ -5,7 +5,9 @@ import pytest
 from strongroom.operators.deltas import Delivery
 from strongroom.plans.loads.integration import continue_with_feed, hub_with_inferred, integrate_hub
 from strongroom.plans.loads.loader import LoadOptions, append_extracts, load_pending
-from strongroom.plans.maintenance.compaction import CompactionError, compact
+from strongroom.plans.loads.quarantine import QUARANTINE
+from strongroom.plans.loads.runs import RUN_LOG, finished_runs
+from strongroom.plans.maintenance.compaction import CompactionError, compact, compact_side_tables
 from strongroom.plans.maintenance.history_changes import repair_late_extract, split_satellite
 from strongroom.plans.maintenance.queries import vault_compaction
 from strongroom.sources.landing import Extracts, read_source
@@ -46,6 +48,15 @@ def test_compaction_keeps_every_row_and_loads_go_on(spark, tmp_path, odd_dir, bu
     assert vault.read(SAT_ORDER).schema == plain.read(SAT_ORDER).schema
 
 
+def test_side_tables_that_have_grown_are_compacted(spark, tmp_path):
+    vault = new_vault(spark, tmp_path, HUB_ORDER)
+    for number in (1, 2):
+        load_pending(vault, extracts_of(spark, {ORDERS: [dumped(number)]}))
+    done = compact_side_tables(vault)
+    assert [(each.table_name, each.files_after) for each in done] == [(QUARANTINE, 1), (RUN_LOG, 1)]
+    assert vault.store.read(QUARANTINE).count() == len(finished_runs(vault.store)) == 2
+
+
 def test_a_rewrite_that_loses_rows_is_not_published(spark, tmp_path, monkeypatch):
     vault = new_vault(spark, tmp_path, HUB_ORDER)
     append_extracts(vault, extracts_of(spark, {ORDERS: [dumped(1, o_orderkey=1), dumped(1, o_orderkey=2)]}))

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from strongroom.operators import deltas
 from strongroom.operators.deltas import Delivery
+from strongroom.operators.frames import estimated_bytes
 from strongroom.operators.graphs import component_roots, hop_counts
 from strongroom.operators.joins import lookup
 from strongroom.operators.records import thinned
 from strongroom.operators.timelines import state_changes, with_earlier_max
+from strongroom.plans.loads.appending import append_deliveries
 from strongroom.plans.loads.loader import append_extracts
 from strongroom.plans.loads.table_queries import slice_orders
 from strongroom.plans.marts.queries import mart_top_customers
@@ -58,7 +60,7 @@ def test_a_hot_key_is_cut_down_before_rows_are_shuffled_by_key(spark_at_scale):
 
 @pytest.fixture(scope="module")
 def events():
-    """Rows with one time per key, from dense bursts to long silences."""
+    """Rows with one time per key, from dense bursts to long silences. Two of the keys are hot."""
     dice = random.Random(3)
     return [
         {"key": key, "at": week(0) + timedelta(seconds=second), "state": dice.choice([None, 1, 1, 2]), "n": second}
@@ -71,26 +73,29 @@ EVENT_COLUMNS = {"key": "int", "at": "timestamp", "state": "int", "n": "int"}
 
 
 @pytest.mark.parametrize("period", [timedelta(seconds=5), timedelta(minutes=10), timedelta(days=9999)])
-def test_state_changes_do_not_depend_on_the_period(spark, events, period):
+def test_state_changes_do_not_depend_on_the_period(spark_at_scale, events, period):
     expected, last = [], {}
     for row in events:
         before = last.get(row["key"])
         if before is None or before["state"] != row["state"]:
             expected.append((row["key"], row["n"], before and before["n"]))
             last[row["key"]] = row
-    rows = spark.createDataFrame(arrow_table(EVENT_COLUMNS, events))
-    changes = state_changes(rows, "key", "at", F.col("state"), ["n"], period)
+    rows = spark_at_scale.createDataFrame(arrow_table(EVENT_COLUMNS, events))
+    changes = state_changes(rows, "key", "at", "state", ["n"], period=period)
+    assert "_period" in physical_plan(changes)
     assert sorted_rows(changes.selectExpr("key", "n", "previous.n AS earlier")) == expected
 
 
 @pytest.mark.parametrize("period", [timedelta(seconds=5), timedelta(minutes=10)])
-def test_the_earlier_maximum_does_not_depend_on_the_period(spark, events, period):
+def test_the_earlier_maximum_does_not_depend_on_the_period(spark_at_scale, events, period):
     expected, greatest = [], {}
     for row in events:
         expected.append((row["key"], row["n"], greatest.get(row["key"])))
         greatest[row["key"]] = max(greatest.get(row["key"], 0), row["n"] * (row["n"] % 7))
-    rows = spark.createDataFrame(arrow_table(EVENT_COLUMNS, events)).selectExpr("*", "n * (n % 7) AS value")
-    assert sorted_rows(with_earlier_max(rows, "key", ["at"], "value", "most", period), "key", "n", "most") == expected
+    rows = spark_at_scale.createDataFrame(arrow_table(EVENT_COLUMNS, events)).selectExpr("*", "n * (n % 7) AS value")
+    found = with_earlier_max(rows, "key", ["at"], "value", "most", period=period)
+    assert "_period" in physical_plan(found)
+    assert sorted_rows(found, "key", "n", "most") == expected
 
 
 def distances(edges, start):
@@ -140,6 +145,20 @@ def test_a_bucketed_vault_never_shuffles_its_history(spark_at_scale, tmp_path, s
     assert "Exchange" not in physical_plan(entity_rows(vault, HUB_ORDER, ORDERS.satellites))
 
 
+def test_a_slice_too_large_to_broadcast_probes_the_history_bucket_by_bucket(spark, tmp_path, sample_dir, monkeypatch):
+    session = spark.newSession()
+    vault = new_vault(session, tmp_path, SAT_ORDER, buckets=4)
+    extracts = Extracts.read(session, sample_dir, [ORDERS])
+    append_extracts(vault, extracts)
+    delivery = Delivery(vault.model.source_of(SAT_ORDER), extracts[ORDERS], "erp", is_slice=True)
+    keys = deltas.delivered_keys(delivery, HUB_ORDER).select(HUB_ORDER.key)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", estimated_bytes(keys) // 2)
+    appended = []
+    monkeypatch.setattr(vault, "append", lambda _, rows: appended.append(rows))
+    append_deliveries(vault, [delivery])
+    assert "ShuffledHashJoin" in physical_plan(appended[0]) and appended[0].isEmpty()
+
+
 def test_a_satellite_scans_only_its_own_columns_and_shuffles_them_once(spark, sample_dir):
     delivery = Delivery(ORDERS, Extracts.read(spark, sample_dir, [ORDERS])[ORDERS], "erp")
     plan = physical_plan(deltas.first_versions(delivery, SAT_ORDER_STATUS))
