@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import ClassVar
 
+# Audit columns, and the working columns of the loaders.
+RESERVED_COLUMNS = frozenset(
+    "load_dts record_source hashdiff valid_from valid_to is_deleted now before previous first_seen version".split()
+)
+
 
 @dataclass(frozen=True)
 class Hub:
@@ -130,7 +136,8 @@ class Source:
     Attributes:
         subject: names the source's slice (``src_<subject>``).
         view: the name of its stage view.
-        columns: the business columns with their types, in table order.
+        columns: the business columns with their types, in table order. A double is an amount, of
+            which two decimals count; declare finer numbers as decimals.
         entity: the hub or link that one row describes.
         bindings: for each hub that a row names, the column with its business key.
         tie_break: sort order among rows with one key and time; the first decides. By default the
@@ -148,6 +155,10 @@ class Source:
     tie_break: tuple[str, ...] = field(default=(), compare=False, repr=False)
 
     def __post_init__(self) -> None:
+        taken = RESERVED_COLUMNS | self.envelope.columns.keys()
+        unusable = [name for name in self.columns if name in taken or not re.fullmatch("[a-z][a-z0-9_]*", name)]
+        if unusable:
+            raise ValueError(f"{self.name} must rename {', '.join(unusable)}: reserved, or no lower-case SQL name")
         for table in (self.entity, *self.tables):
             attributes = table.attributes if isinstance(table, Satellite) else ()
             unknown = [column for column in (*self.key_of(table), *attributes) if column not in self.columns]

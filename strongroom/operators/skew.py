@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from strongroom.operators.frames import fits_broadcast
 from strongroom.session import shuffle_partitions
 
+logger = logging.getLogger(__name__)
+
 MAX_HOT_KEYS = 1000
 SKETCH_COUNTERS = 20 * MAX_HOT_KEYS
 
@@ -28,4 +31,5 @@ def hot_key_test(rows: DataFrame, key: Sequence[str]) -> Column | None:
     total, frequent = rows.select(key_hash.alias("key_hash")).agg(F.count("*"), sketch).first()
     threshold = max(1, total / (2 * shuffle_partitions(rows.sparkSession)))
     hot = sorted(entry["item"] for entry in frequent if entry["count"] > threshold)
+    logger.info("%d hot values of (%s) among %d rows", len(hot), ", ".join(key), total)
     return key_hash.isin(hot) if hot else None

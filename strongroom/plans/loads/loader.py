@@ -123,7 +123,7 @@ def load_pending(
     if finished and pending.all_times and pending.all_times[0] < finished[-1].load_ts:
         raise StaleLoadError(
             f"the extract of {pending.all_times[0]} is older than the load of {finished[-1].load_ts}; "
-            "fit it in with repair_late_extract"
+            "fit it in with repair_late_extract, or start from the newest extracts with load_full"
         )
     numbered = enumerate(pending.all_times, start=max(options.run_id, next_run_id(finished)))
     runs = [run_of_extracts(vault, pending, moment, run_id, options.src_name) for run_id, moment in numbered]

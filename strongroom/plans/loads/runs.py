@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -13,6 +14,8 @@ from strongroom.functions.instants import OPEN_END, from_micros
 from strongroom.operators.frames import literal_rows
 from strongroom.sources.tables import TableStore
 
+logger = logging.getLogger(__name__)
+
 RUN_CONTROL = "dv_run_control"
 RUN_LOG = "dv_run_log"
 DEFAULT_SOURCE_NAME = "erp"
@@ -70,6 +73,7 @@ def begin_runs(store: TableStore, runs: Sequence[Run]) -> None:
             raise StaleLoadError(f"load time {newest} is older than {max(begun)} in run control")
     rows = [(run.run_id, run.load_ts, run.load_date, OPEN_END, run.src_name) for run in runs]
     store.replace(RUN_CONTROL, literal_rows(store.spark, CONTROL_COLUMNS, rows))
+    logger.info("began %s in %s", runs, store.root)
 
 
 def finish_runs(store: TableStore, runs: Sequence[Run]) -> None:
@@ -77,6 +81,7 @@ def finish_runs(store: TableStore, runs: Sequence[Run]) -> None:
     rows = [(run.run_id, run.load_ts, run.src_name, run.load_date, run.extracts) for run in runs]
     store.create(RUN_LOG, LOG_COLUMNS)
     store.append(RUN_LOG, literal_rows(store.spark, LOG_COLUMNS, rows))
+    logger.info("finished runs %s in %s", [run.run_id for run in runs], store.root)
 
 
 def finished_runs(store: TableStore) -> list[Run]:

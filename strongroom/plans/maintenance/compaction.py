@@ -77,5 +77,6 @@ def _rewrite(store: TableStore, name: str, rows: DataFrame, buckets: Buckets | N
 
 def checksum(rows: DataFrame) -> Row:
     """The row count and a sum of row hashes, which no order or partitioning of the rows changes."""
-    hash_sum = F.sum(row_checksum(rows.columns).cast("decimal(28, 0)")).alias("hash_sum")
+    hashable = [f"map_entries({name})" if data_type.startswith("map") else name for name, data_type in rows.dtypes]
+    hash_sum = F.sum(row_checksum(hashable).cast("decimal(28, 0)")).alias("hash_sum")
     return rows.agg(F.count("*").alias("row_count"), hash_sum).first()

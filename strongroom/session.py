@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-MAX_CONCURRENT_JOBS = 12
+JOBS_PER_BLOCK = 12
 
 # No result depends on these settings; they only make jobs cheaper.
 SETTINGS = {
@@ -49,7 +49,7 @@ def concurrent_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     even after a failure, so nothing is left writing in the background.
     """
     futures: list[Future] = []
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(JOBS_PER_BLOCK) as pool:
 
         def submit(work: Callable, *arguments) -> Future:
             future = pool.submit(inheritable_thread_target(spark)(work), *arguments)

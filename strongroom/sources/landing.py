@@ -13,6 +13,9 @@ from strongroom.model import Source, to_ddl
 from strongroom.operators.frames import union_all
 from strongroom.session import side_by_side
 
+# Stored and declared types that Spark's reader converts without loss. A time without a zone is read as UTC.
+WIDENINGS = {("int", "bigint"), ("int", "double"), ("timestamp_ntz", "timestamp")}
+
 
 class SourceSchemaError(ValueError):
     """A landed table does not have the columns that its source declares."""
@@ -43,7 +46,7 @@ def check_schema(spark: SparkSession, folder: str, source: Source) -> None:
         label = f"key column {name}" if name in source.key else f"column {name}"
         if name not in found:
             problems.append(f"{label} is missing")
-        elif found[name] != declared:
+        elif found[name] != declared and (name in source.key or (found[name], declared) not in WIDENINGS):
             problems.append(f"{label} is {found[name]}, not {declared}")
     if problems:
         raise SourceSchemaError(f"{source.name}: {'; '.join(problems)}")

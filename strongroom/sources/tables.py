@@ -13,6 +13,7 @@ process may write to a root at a time.
 from __future__ import annotations
 
 import json
+import logging
 import threading
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
@@ -26,6 +27,8 @@ from strongroom.model import to_ddl
 from strongroom.sources.folders import Folder
 from strongroom.sources.scratch import fresh_location
 
+logger = logging.getLogger(__name__)
+
 DESCRIPTION = "_table.json"
 # The live version and the one before it, which a running query may still be reading.
 VERSIONS_KEPT = 2
@@ -142,6 +145,7 @@ class TableStore:
             if wrong:
                 raise TypeError(f"rows for {name} lack or mistype {', '.join(wrong)}")
             self._write(version, rows.selectExpr(*version.columns))
+            logger.info("appended to %s", self._root.locate(version.folder))
 
     def replace(
         self,
@@ -164,6 +168,7 @@ class TableStore:
                 verify(written)
             size, files = self._root.size(version.folder), self._file_count(version)
             self._publish(name, replace(version, published_bytes=size, published_files=files))
+            logger.info("published %s: %d files, %d bytes", self._root.locate(version.folder), files, size)
             return written
 
     def _file_count(self, version: Version) -> int:

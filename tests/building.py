@@ -68,6 +68,11 @@ def land(folder: Path, source: Source, rows: Iterable[dict]) -> None:
     (table_dir / ".arriving").rename(table_dir / f"{next(_numbers):06d}.parquet")
 
 
+def local(location: str) -> Path:
+    """The path of a location that Spark reports."""
+    return Path(location.removeprefix("file:"))
+
+
 def landed_rows(folder: str, source: Source) -> list[dict]:
     return pq.read_table(Path(folder) / f"{source.name}.parquet").to_pylist()
 

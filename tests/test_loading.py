@@ -1,8 +1,8 @@
 """The rules of loading, on rows small enough to follow by eye."""
 
 import json
+import shutil
 from datetime import date, datetime, timedelta
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -34,7 +34,7 @@ from strongroom.wholesale import (
     SUPPLIERS,
     WHOLESALE,
 )
-from tests.building import arrow_table, dumped, extracts_of, md5, new_vault, week
+from tests.building import arrow_table, dumped, extracts_of, local, md5, new_vault, week
 from tests.comparing import assert_same_vault, sorted_rows
 from tests.failing import stopping_at
 
@@ -138,6 +138,17 @@ def test_a_stopped_pass_over_several_extracts_is_finished_by_starting_it_again(s
     assert_same_vault(vault, uninterrupted)
 
 
+def test_an_append_of_which_only_some_files_were_committed_is_completed(spark, tmp_path, odd_dir):
+    extracts = Extracts.read(spark, odd_dir, [ORDERS])
+    whole, torn = (new_vault(spark, tmp_path, HUB_ORDER, SAT_ORDER, buckets=3) for _ in range(2))
+    append_extracts(whole, extracts)
+    for table in whole.model.tables:
+        one_file = next(local(whole.store.location(table.name)).glob("*.parquet"))
+        shutil.copy(one_file, local(torn.store.location(table.name)))
+    append_extracts(torn, extracts)
+    assert_same_vault(torn, whole)
+
+
 def test_older_loads_are_refused(spark, tmp_path):
     vault = new_vault(spark, tmp_path, HUB_ORDER)
     first, second, third = (dumped(number, o_orderkey=number) for number in (1, 2, 3))
@@ -154,7 +165,7 @@ def test_an_unreadable_table_fails_the_load_even_if_the_session_forgives_it(spar
     lenient = spark.newSession()
     lenient.conf.set("spark.sql.files.ignoreCorruptFiles", "true")
     vault = new_vault(lenient, tmp_path, HUB_ORDER, buckets=buckets)
-    folder = Path(vault.store.location(HUB_ORDER.name).removeprefix("file:"))
+    folder = local(vault.store.location(HUB_ORDER.name))
     # A deliberately corrupt file, made up for the test.
     (folder / "part-00000-broken_00000.c000.parquet").write_text("no parquet")
     with pytest.raises(Exception, match="broken"):
@@ -218,6 +229,14 @@ def test_sources_are_checked_against_their_schemas(spark, tmp_path, changes, com
         Extracts.read(spark, str(tmp_path), [REGIONS])
 
 
+def test_extract_times_without_a_zone_are_read_as_utc(spark, tmp_path):
+    rows = [{"row_id": number, "extract_ts": week(number).replace(tzinfo=None)} for number in (1, 2)]
+    columns = REGIONS.landed_columns | {"extract_ts": "timestamp_ntz"}
+    pq.write_table(arrow_table(columns, rows), tmp_path / "erp_region.parquet")
+    newest = Extracts.read(spark, str(tmp_path), [REGIONS]).newest()[REGIONS]
+    assert sorted_rows(newest, "row_id", "extract_ts") == [(2, week(2))]
+
+
 def test_a_plain_table_may_lack_prefixes_and_attributes_but_not_keys(spark):
     columns = {"orderkey": "int", "custkey": "bigint", "orderdate": "timestamp"}
     plain = spark.createDataFrame(arrow_table(columns, [{"orderkey": 1, "custkey": 2, "orderdate": week(1)}]))

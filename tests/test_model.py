@@ -47,6 +47,7 @@ def test_keys_and_slice_paths_follow_from_the_declarations():
         (lambda: Satellite("empty", HUB_ORDER, ()), "at least one"),
         (lambda: replace(ORDERS, tables=(HUB_PART,)), "binds no column"),
         (lambda: replace(ORDERS, tables=(Satellite("weight", HUB_ORDER, ("o_weight",)),)), "o_weight"),
+        (lambda: replace(ORDERS, columns={**ORDERS.columns, "valid_to": "date", "a b": "int"}), "valid_to, a b"),
         (lambda: Model((ORDERS, ORDER_FEED)), "more than one source"),
     ],
 )

@@ -1,6 +1,5 @@
 """Stored tables, scratch space and the creation of vaults."""
 
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,14 +10,10 @@ from strongroom.sources.scratch import Scratch, shared_folder
 from strongroom.sources.tables import Buckets, MissingTableError, TableStore
 from strongroom.vault import Vault
 from strongroom.wholesale import HUB_ORDER, ORDERS
-from tests.building import dumped, extracts_of, new_vault
+from tests.building import dumped, extracts_of, local, new_vault
 from tests.comparing import physical_plan, sorted_rows
 
 
-def local(location: str) -> Path:
-    return Path(location.removeprefix("file:"))
-
-
 def test_a_missing_table_is_not_an_empty_one(store):
     with pytest.raises(MissingTableError):
         store.read("numbers")
