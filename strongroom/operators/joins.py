@@ -1,4 +1,4 @@
-"""A many-to-one join that stays balanced when a few keys hold much of the data."""
+"""Joins that stay balanced when a few keys hold much of the data, and cheap when few rows match."""
 
 from __future__ import annotations
 
@@ -7,10 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.frames import fits_broadcast
+from strongroom.operators.frames import broadcast_limit, fits_broadcast
 from strongroom.operators.skew import hot_key_test
 from strongroom.session import shuffle_partitions
 
+# A Bloom filter is kept as rows of a word number and 64 bits. Each key sets three bits of one word.
+BYTES_PER_WORD = 16
+# At these loads the filter lets through about one in a hundred, and about half, of the other keys.
+KEYS_PER_WORD = 4
+MAX_KEYS_PER_WORD = 32
+
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", *, skew_from: DataFrame | None = None
@@ -46,3 +52,27 @@ def lookup(
         .join(dimension.withColumn("_salt", F.explode(dimension_salts)), [*on, "_salt"], how)
         .drop("_salt")
     )
+
+
+def few_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of some distinct keys, for when only a small share of them does.
+
+    Keys beyond the broadcast limit would force a shuffle of all rows. So they are first condensed into
+    a Bloom filter within that limit, which drops most rows during the scan. The join after it is exact.
+    """
+    sifted, max_words = rows, broadcast_limit(rows.sparkSession) // BYTES_PER_WORD
+    if max_words > 0 and not fits_broadcast(keys) and not fits_broadcast(rows):
+        key_count = keys.count()
+        if key_count <= MAX_KEYS_PER_WORD * max_words:
+            sifted = _sift(rows, keys, words=min(max_words, key_count // KEYS_PER_WORD + 1))
+    return lookup(sifted, keys, keys.columns, "left_semi", skew_from=rows).select(*rows.columns)
+
+
+def _sift(rows: DataFrame, keys: DataFrame, words: int) -> DataFrame:
+    key_hash = f"xxhash64({', '.join(keys.columns)})"
+    word = F.expr(f"pmod(shiftright({key_hash}, 18), {words})")
+    mask = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key_hash}, {shift}) & 63))" for shift in (0, 6, 12)))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (mask.bitwiseAND(F.col("_bits")) == mask)
+    # The filter has at most ``words`` rows, which the caller keeps within the broadcast limit.
+    return rows.join(F.broadcast(bloom), may_match, "left_semi")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strongroom.model import Model, Source
 from strongroom.operators.frames import union_all
-from strongroom.operators.joins import lookup
+from strongroom.operators.joins import few_matching, lookup
 from strongroom.operators.records import keyed
 from strongroom.session import side_by_side
 
@@ -31,6 +31,8 @@ def slice_sources(frames: Frames, model: Model, day: date | None, keep: Keep) ->
     """
 
     def follow(rows: DataFrame, named: DataFrame, on: list[str]) -> DataFrame:
+        if day is not None:
+            return few_matching(rows, named.distinct())
         return lookup(rows, named.distinct(), on, "left_semi").select(*rows.columns)
 
     candidates = {source: keyed(rows, source) for source, rows in frames.items()}

@@ -17,7 +17,7 @@ from strongroom.model import Satellite, Table
 from strongroom.operators import deltas
 from strongroom.operators.deltas import Delivery
 from strongroom.operators.frames import broadcast_limit, estimated_bytes, fits_broadcast
-from strongroom.operators.joins import lookup
+from strongroom.operators.joins import few_matching
 from strongroom.session import concurrent_jobs, side_by_side
 from strongroom.vault import Vault
 
@@ -91,7 +91,7 @@ def _of_delivered_keys(vault: Vault, stored: DataFrame, delivery: Delivery, tabl
     keys = deltas.delivered_keys(delivery, table.parent if isinstance(table, Satellite) else table).select(table.key)
     buckets, limit = vault.bucket_count(table), broadcast_limit(vault.spark)
     if not buckets:
-        return lookup(stored, keys, [table.key], "left_semi")
+        return few_matching(stored, keys)
     if limit < estimated_bytes(keys) <= limit * buckets:
         keys = keys.hint("shuffle_hash")
     return stored.join(keys, table.key, "left_semi")

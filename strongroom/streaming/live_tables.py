@@ -13,7 +13,7 @@ from strongroom.functions.instants import period_start, seconds_between
 from strongroom.functions.money import exact, whole_units
 from strongroom.model import Source
 from strongroom.operators.frames import first_per, union_all
-from strongroom.operators.joins import lookup
+from strongroom.operators.joins import few_matching, lookup
 from strongroom.operators.merging import MergedTable, RunningTotals
 from strongroom.operators.records import all_present, keyed, last_rows
 from strongroom.plans.marts.sales import with_place
@@ -82,7 +82,7 @@ class LiveOrdersByGeo:
                 .withColumn("is_counted", F.expr("is_placed IS TRUE AND deleted IS NOT TRUE"))
                 .select("o_orderkey", F.struct(*self.ORDER_COLUMNS).alias("new"))
             )
-            known = self._orders.read(lambda rows: rows.join(newest, "o_orderkey", "left_semi"))
+            known = self._orders.read(lambda rows: few_matching(rows, newest.select("o_orderkey")))
             compared = placed.join(known.select("o_orderkey", F.struct("*").alias("old")), "o_orderkey", "left")
             is_newer = "old IS NULL OR (new.change_ts, new.msg_id) > (old.change_ts, old.msg_id)"
             changes = scratch.keep(compared.where(is_newer))

@@ -10,7 +10,7 @@ from strongroom.functions.instants import instant
 from strongroom.model import Satellite, Source
 from strongroom.operators.deltas import Delivery, as_versions, message_versions, versioned
 from strongroom.operators.frames import time_range
-from strongroom.operators.joins import lookup
+from strongroom.operators.joins import few_matching, lookup
 from strongroom.operators.records import keyed
 from strongroom.operators.timelines import with_earlier_max
 from strongroom.plans.loads.appending import append_deliveries, replay_delivery
@@ -41,7 +41,7 @@ def start_vault_stream(landing: Landing, vault: Vault, source: Source, record_so
         since, replayed = min(times), rows
         if store.file_count(archive):
             overlap = store.read(archive).where(F.col(time) >= instant(since))
-            related = lookup(overlap, rows.select(*source.key).distinct(), source.key, "left_semi")
+            related = few_matching(overlap, rows.select(*source.key).distinct())
             replayed = rows.unionByName(scratch.keep(related))
         delivery = Delivery(source, replayed, record_source, is_slice=True)
         together(vault.spark, lambda: replay_delivery(vault, delivery, since), lambda: store.append(archive, rows))
@@ -101,7 +101,7 @@ class ArrivalOrderSatellite:
         with Scratch(vault.spark, "batch") as scratch:
             landed = scratch.keep(batch)
             messages = scratch.keep(self._judge(landed, batch_id))
-            stale = lookup(landed, messages.where("is_stale").select("msg_id"), ["msg_id"], "left_semi")
+            stale = few_matching(landed, messages.where("is_stale").select("msg_id"))
             rejected = [rejections(stale, feed, F.lit(self.STALE)), keyless_rejections(landed, feed)]
             noted = messages.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             together(
@@ -119,7 +119,7 @@ class ArrivalOrderSatellite:
         messages = versioned(needed.distinct(), feed, self._satellite, F.col("change_ts"))
         if store.file_count(self._noted):
             earlier = store.read(self._noted).where(F.col("batch_id") < batch_id)
-            earlier = lookup(earlier, delivered.select(key).distinct(), [key], "left_semi")
+            earlier = few_matching(earlier, delivered.select(key).distinct())
             marks = earlier.groupBy(key).agg(F.max("valid_from").alias("mark"))
             messages = lookup(messages.join(earlier, "msg_id", "left_anti"), marks, [key], "left", skew_from=delivered)
         else:

@@ -12,7 +12,7 @@ from strongroom.operators import deltas
 from strongroom.operators.deltas import Delivery
 from strongroom.operators.frames import estimated_bytes
 from strongroom.operators.graphs import component_roots, hop_counts
-from strongroom.operators.joins import lookup
+from strongroom.operators.joins import few_matching, lookup
 from strongroom.operators.records import thinned
 from strongroom.operators.timelines import state_changes, with_earlier_max
 from strongroom.plans.loads.appending import append_deliveries
@@ -52,6 +52,16 @@ def test_a_salted_lookup_spreads_hot_and_null_keys(spark_at_scale, skewed_facts)
     assert max(sizes) < sum(sizes) / 5
 
 
+def test_keys_beyond_the_broadcast_limit_are_matched_exactly_behind_a_bloom_filter(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 4000)
+    rows = session.range(-20_000, 20_000).selectExpr("id", "nullif(id DIV 2, 7) AS key")
+    keys = session.range(-10_000, 10_000, 20).selectExpr("nullif(id, 0) AS key")
+    matched = few_matching(rows, keys)
+    assert "bit_or" in physical_plan(matched)
+    assert_same_rows(matched, rows.where("key % 20 = 0 AND key != 0"))
+
+
 def test_a_hot_key_is_cut_down_before_rows_are_shuffled_by_key(spark_at_scale):
     rows = [dumped(number % 2, o_orderkey=0) for number in range(300)] + [dumped(1, o_orderkey=1) for _ in range(2)]
     kept = thinned(frame(spark_at_scale, ORDERS, rows), ORDERS)
