@@ -11,36 +11,39 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.functions.instants import as_utc
 from strongroom.operators.frames import readable
-from strongroom.plans.audits.vault_checks import check_invariants, check_link_parents
+from strongroom.plans.audits import vault_checks
 from strongroom.plans.loads import loader
 from strongroom.plans.loads.backfill import backfill_keys
 from strongroom.plans.loads.inventory import table_summary
-from strongroom.plans.loads.runs import DEFAULT_SOURCE_NAME, Run, parse_load_date
+from strongroom.plans.loads.runs import DEFAULT_SOURCE_NAME, Run, finished_runs, parse_load_date
 from strongroom.plans.loads.schedule import read_schedule, run_schedule
 from strongroom.plans.maintenance import compaction
 from strongroom.plans.maintenance.history_changes import repair_late_extract
 from strongroom.plans.marts.daily_run import daily_run
 from strongroom.plans.marts.orders_by_geo import rebuild_mart, refresh_mart
+from strongroom.plans.serving.tables import rebuild_customer_dimension, rebuild_order_line_bridge, rebuild_order_pit
 from strongroom.queries import all_queries
-from strongroom.session import build_session, side_by_side
-from strongroom.sources.conforming import plain_model, read_plain
+from strongroom.session import build_session, concurrent_jobs, side_by_side
+from strongroom.sources.conforming import PlainDatabase
 from strongroom.sources.landing import Extracts
 from strongroom.streaming.runner import Landing, wait_for
 from strongroom.streaming.vault_streams import start_vault_stream
 from strongroom.vault import Vault, buckets_for
-from strongroom.wholesale import WHOLESALE
+from strongroom.wholesale import CONTROL_TOTALS, WHOLESALE
 
 Arguments = argparse.Namespace
+PLAIN_READERS = {"folder": PlainDatabase.in_folder, "catalog": PlainDatabase.in_catalog}
 
 
 def utc_instant(text: str) -> datetime:
+    """Parse an ISO time; without a zone it is UTC."""
     return as_utc(datetime.fromisoformat(text))
 
 
 OPTIONS = {
     "--source": {"required": True, "help": "folder of landed source tables"},
     "--vault": {"required": True, "help": "root folder of the vault"},
-    "--plain": {"action": "store_true", "help": "the source is a plain order database, not dated extracts"},
+    "--plain": {"choices": list(PLAIN_READERS), "help": "the source is a plain order database of this kind"},
     "--reset": {"action": "store_true", "help": "empty every table of the vault"},
     "--src-name": {"default": DEFAULT_SOURCE_NAME, "help": "record source to stamp on rows"},
     "--load-ts": {"type": utc_instant, "help": "load time, in UTC unless it names a zone (default: the extract's)"},
@@ -53,6 +56,7 @@ OPTIONS = {
     "--table": {"action": "append", "choices": [table.name for table in WHOLESALE.tables], "metavar": "NAME"},
     "--buckets": {"type": int, "help": "new number of buckets"},
     "--interval": {"help": "keep running and look for files this often, as in '1 minute'"},
+    "--into": {"help": "root folder in which the query replaces or continues its tables"},
     "--output": {"help": "write the whole result as Parquet to this new folder instead of showing it"},
     "--rows": {"type": int, "default": 40, "help": "how many rows to show"},
     "statement": {"help": "Spark SQL over the vault's tables"},
@@ -114,6 +118,15 @@ def mart(spark: SparkSession, args: Arguments) -> DataFrame:
     return (refresh_mart if args.refresh else rebuild_mart)(Vault(spark, args.vault, WHOLESALE))
 
 
+def serve(spark: SparkSession, args: Arguments) -> None:
+    """Rebuild the point-in-time table, for all finished loads, the customer dimension and the line bridge."""
+    vault = Vault(spark, args.vault, WHOLESALE)
+    with concurrent_jobs(spark) as submit:
+        submit(rebuild_order_pit, vault, sorted({run.load_ts for run in finished_runs(vault.store)}))
+        submit(rebuild_customer_dimension, vault)
+        submit(rebuild_order_line_bridge, vault)
+
+
 def compact(spark: SparkSession, args: Arguments) -> None:
     """Rewrite tables, by default all, as few files, and list the folders that are no longer needed."""
     vault = Vault(spark, args.vault, WHOLESALE)
@@ -134,12 +147,18 @@ def status(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def check(spark: SparkSession, args: Arguments) -> DataFrame:
     """Count repeated keys, wrong hashes and missing stamps in every table."""
-    return check_invariants(Vault(spark, args.vault, WHOLESALE))
+    return vault_checks.check_invariants(Vault(spark, args.vault, WHOLESALE))
 
 
 def orphans(spark: SparkSession, args: Arguments) -> DataFrame:
     """Count link rows whose parent is missing or came later."""
-    return check_link_parents(Vault(spark, args.vault, WHOLESALE))
+    return vault_checks.check_link_parents(Vault(spark, args.vault, WHOLESALE))
+
+
+def reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Rebuild each landed extract from the vault and compare the two."""
+    extracts = Extracts.read(spark, args.source, WHOLESALE.sources)
+    return vault_checks.reconcile(Vault(spark, args.vault, WHOLESALE), extracts, CONTROL_TOTALS)
 
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -150,7 +169,12 @@ def sql(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run one of the ready-made queries on a folder of source tables."""
-    return all_queries()[args.name](spark, args.source)
+    chosen = all_queries()[args.name]
+    if args.into is None:
+        return chosen(spark, args.source)
+    if "root" not in inspect.signature(chosen).parameters:
+        raise SystemExit(f"{args.name} cannot keep its tables in a given folder; use --output for its result")
+    return chosen(spark, args.source, root=args.into)
 
 
 COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], tuple[str, ...]] = {
@@ -164,16 +188,19 @@ COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], tuple[str,
     stream: (*LOADING, "--interval"),
     daily: (*LOADING, "--load-ts", "--date", *SHOWING),
     mart: ("--vault", "--refresh", *SHOWING),
+    serve: ("--vault",),
     compact: ("--vault", "--table", "--buckets"),
     status: ("--vault", *SHOWING),
     check: ("--vault", *SHOWING),
     orphans: ("--vault", *SHOWING),
+    reconcile: ("--source", "--vault", *SHOWING),
     sql: ("statement", "--vault", *SHOWING),
-    query: ("name", "--source", *SHOWING),
+    query: ("name", "--source", "--into", *SHOWING),
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser with a subcommand for each entry of ``COMMANDS``."""
     parser = argparse.ArgumentParser(prog="strongroom", description="Load, maintain and query a Data Vault with Spark.")
     parser.set_defaults(plain=False, reset=False, load_ts=None, detect_deletes=False)
     subparsers = parser.add_subparsers(required=True, metavar="command")
@@ -187,6 +214,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and show or store its result if it has one."""
     args = build_parser().parse_args(argv)
     result = args.command(SparkSession.getActiveSession() or build_session(), args)
     if result is not None and args.output:
@@ -198,8 +226,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _open(spark: SparkSession, args: Arguments) -> tuple[Vault, Extracts]:
     """The vault, created unless it exists, and the extracts that feed it."""
     if args.plain:
-        model = plain_model(spark, args.source)
-        extracts = read_plain(spark, args.source, model.sources, args.load_ts or datetime.now(UTC))
+        database = PLAIN_READERS[args.plain](spark, args.source)
+        model, extracts = database.model, database.extract(database.model.sources, args.load_ts or datetime.now(UTC))
     else:
         model, extracts = WHOLESALE, Extracts.read(spark, args.source, WHOLESALE.sources)
     return Vault.create(spark, args.vault, model, reset=args.reset, buckets=buckets_for(extracts)), extracts

@@ -27,6 +27,7 @@ def from_micros(micros: int) -> datetime:
 
 
 def to_micros(moment: datetime) -> int:
+    """The microseconds since the epoch."""
     return (as_utc(moment) - EPOCH) // MICROSECOND
 
 

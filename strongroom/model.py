@@ -118,7 +118,6 @@ class Envelope:
     record_id: str
     time: str
     extras: Mapping[str, str] = field(default_factory=dict, compare=False)
-    delete_flag: str | None = None
 
     @property
     def columns(self) -> dict[str, str]:
@@ -126,7 +125,7 @@ class Envelope:
 
 
 EXTRACT = Envelope("row_id", "extract_ts")
-FEED = Envelope("msg_id", "change_ts", {"arrived_ts": "timestamp", "deleted": "boolean"}, delete_flag="deleted")
+FEED = Envelope("msg_id", "change_ts", {"arrived_ts": "timestamp", "deleted": "boolean"})
 
 
 @dataclass(frozen=True)
@@ -176,6 +175,7 @@ class Source:
         return self.key_of(table.parent)
 
     def types_of(self, columns: Iterable[str]) -> dict[str, str]:
+        """Some of the business columns with their types."""
         return {column: self.columns[column] for column in columns}
 
     @property
@@ -197,6 +197,11 @@ class Source:
     def satellites(self) -> tuple[Satellite, ...]:
         return tuple(table for table in self.tables if isinstance(table, Satellite))
 
+    @property
+    def attributes(self) -> tuple[str, ...]:
+        """The columns that its satellites store, in their order."""
+        return tuple(dict.fromkeys(name for satellite in self.satellites for name in satellite.attributes))
+
     @property
     def is_feed(self) -> bool:
         """Whether rows are change messages, each with a time of its own, rather than parts of extracts."""
@@ -274,9 +279,11 @@ class Model:
         return tuple(table for source in self.sources for table in source.tables)
 
     def tables_of_kind(self, *kinds: type) -> tuple[Table, ...]:
+        """The tables of some classes, such as ``Hub`` and ``Link``."""
         return tuple(table for table in self.tables if isinstance(table, kinds))
 
     def source_of(self, table: Table) -> Source:
+        """The one source that feeds a table."""
         for source in self.sources:
             if table in source.tables:
                 return source

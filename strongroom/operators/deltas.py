@@ -1,8 +1,8 @@
 """The rows that a load appends: unseen keys, changed versions and tombstones.
 
-Every delta is taken against what is stored, so applying one twice adds nothing. A delivery may span
-any number of load times: the result is that of loading them one by one, oldest first, but it takes
-one pass. Wherever ``stored`` is None, the table is known to be empty.
+Every delta is taken against what is stored, so loading an extract twice adds nothing. A delivery may
+span any number of load times: the result is that of loading them one by one, oldest first, but it
+takes one pass. Wherever ``stored`` is None, the table is known to be empty.
 """
 
 from __future__ import annotations
@@ -131,7 +131,7 @@ def as_versions(
         "record_source",
         "valid_from",
         "valid_to",
-        f"coalesce({source.envelope.delete_flag or 'NULL'}, false) AS is_deleted",
+        "deleted IS TRUE AS is_deleted" if source.is_feed else "false AS is_deleted",
     )
 
 
@@ -170,11 +170,13 @@ def snapshot_versions(
     if stored is not None:
         stored_from = F.expr(f"max(if(is_stored, valid_from, NULL)) OVER (PARTITION BY {key})")
         rows = rows.withColumn("stored_from", stored_from).where(f"is_stored OR {_IS_LATER}")
+    # A live key is due again in the next snapshot. If it is not seen again then, it was deleted.
     marked = (
         rows.withColumn("due_again", first_after(instants(snapshots), F.col("valid_from")))
         .withColumns({"starts": ~continues.eqNullSafe(True), "seen_again": over("lead(valid_from)", *timeline)})
         .withColumn("version", over(f"last(if(starts, {payload}, NULL), true)", *timeline, UP_TO_CURRENT))
     )
+    # Each row can give a version at its own time and a tombstone at the next snapshot.
     events = """stack(2,
         starts AND NOT is_stored, valid_from, false,
         NOT is_deleted AND due_again IS NOT NULL AND due_again IS DISTINCT FROM seen_again, due_again, true

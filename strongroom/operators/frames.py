@@ -76,4 +76,5 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a frame's estimated size is within the session's broadcast limit."""
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)

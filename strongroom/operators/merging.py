@@ -37,6 +37,7 @@ class MergedTable:
         return self.fold(narrow(self._store.read(self._name)))
 
     def merge(self, changes: DataFrame) -> None:
+        """Fold a batch of rows, in the table's columns, into the table."""
         store, name = self._store, self._name
         written = store.version(name)
         has_doubled = store.size(name) >= 2 * written.published_bytes
@@ -72,6 +73,7 @@ class RunningTotals:
         ]
 
     def read(self) -> DataFrame:
+        """The totals after the last batch."""
         return self._store.read(self._name)
 
     def add(self, batch_id: int, rows: DataFrame, keep: str = "true") -> None:

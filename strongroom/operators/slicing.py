@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.model import Model, Source
-from strongroom.operators.frames import union_all
+from strongroom.operators.frames import fits_broadcast, union_all
 from strongroom.operators.joins import few_matching, lookup
 from strongroom.operators.records import keyed
 from strongroom.session import side_by_side
@@ -35,10 +35,15 @@ def slice_sources(frames: Frames, model: Model, day: date | None, keep: Keep) ->
             return few_matching(rows, named.distinct())
         return lookup(rows, named.distinct(), on, "left_semi").select(*rows.columns)
 
+    def keep_gathered(source: Source, rows: DataFrame) -> DataFrame:
+        # Otherwise each of the many tasks that scan a large source would write a tiny file.
+        return keep(source, rows if fits_broadcast(frames[source]) else rows.hint("rebalance"))
+
     candidates = {source: keyed(rows, source) for source, rows in frames.items()}
-    if day is not None:
-        candidates[model.slice_root] = candidates[model.slice_root].where(F.col(model.slice_column) == F.lit(day))
-    return _spread(candidates, model, follow, (), keep)
+    if day is None:
+        return _spread(candidates, model, follow, (), keep)
+    candidates[model.slice_root] = candidates[model.slice_root].where(F.col(model.slice_column) == F.lit(day))
+    return _spread(candidates, model, follow, (), keep_gathered)
 
 
 def earliest_reach(frames: Frames, model: Model, mark: Column, keep: Keep) -> dict[Source, DataFrame]:

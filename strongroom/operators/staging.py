@@ -56,7 +56,7 @@ def stage(rows: DataFrame, source: Source) -> DataFrame:
     return rows.select(
         *source.envelope.columns,
         *(column.alias(name) for name, column in keys.items()),
-        *dict.fromkeys(attribute for satellite in source.satellites for attribute in satellite.attributes),
+        *source.attributes,
         *(hashdiff(source.types_of(sat.attributes)).alias(sat.staged_as) for sat in source.satellites),
     )
 

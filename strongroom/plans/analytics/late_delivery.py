@@ -12,12 +12,13 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.operators.frames import BEFORE_CURRENT, literal_rows
+from strongroom.operators.frames import literal_rows
 from strongroom.operators.joins import lookup
 from strongroom.operators.records import last_rows
 from strongroom.session import side_by_side
@@ -30,6 +31,7 @@ logger = logging.getLogger(__name__)
 SCORES = "late_delivery_scores"
 QUALITY = "late_delivery_quality"
 REGRESSION = "late_delivery_regression"
+QUALITY_COLUMNS = {"labelled_lines": "bigint", "late_lines": "bigint", "brier_score": "double", "roc_area": "double"}
 
 # Columns whose values are replaced by their share of late lines in training.
 TRACK_RECORDS = ("l_shipmode", "l_suppkey")
@@ -40,8 +42,6 @@ MAX_LEAD_DAYS = 90
 REGULARIZATION = 0.001
 # Stands in for infinity, which the optimizer cannot scale by the zero spread of a constant input.
 UNBOUNDED = 1e6
-# Scores are grouped into this many steps to measure their ranking without sorting all lines.
-SCORE_STEPS = 10_000
 
 
 def train_and_score(lines: DataFrame, orders: DataFrame, store: TableStore, training_end: date) -> DataFrame:
@@ -51,8 +51,9 @@ def train_and_score(lines: DataFrame, orders: DataFrame, store: TableStore, trai
         dated = scratch.keep(dated_lines(lines, orders))
         train(dated.where(is_history), store)
         scored = store.replace(SCORES, score(dated.where(~is_history), store))
-    report = store.replace(QUALITY, quality(scored)).first()
-    logger.info("late-delivery model saved in %s: %s", store.root, report.asDict())
+    report = quality(scored)
+    store.replace(QUALITY, literal_rows(store.spark, QUALITY_COLUMNS, [[report[name] for name in QUALITY_COLUMNS]]))
+    logger.info("late-delivery model saved in %s: %s", store.root, report)
     return scored
 
 
@@ -146,24 +147,17 @@ def score(lines: DataFrame, store: TableStore) -> DataFrame:
     return model.transform(points).select(*LINES.key, "is_late", late_probability.alias("late_probability"))
 
 
-def quality(scored: DataFrame) -> DataFrame:
-    """One row on the labelled lines: their number, how many were late, area under the ROC curve, Brier score."""
-    steps = (
-        scored.where("is_late IS NOT NULL")
-        .groupBy(F.floor(F.col("late_probability") * SCORE_STEPS).alias("step"))
-        .agg(
-            F.count_if("is_late").alias("late"),
-            F.expr("count_if(NOT is_late) AS punctual"),
-            F.expr("sum(pow(late_probability - int(is_late), 2)) AS squared_error"),
-        )
-    )
-    outranked = F.expr(f"coalesce(sum(punctual) OVER (ORDER BY step {BEFORE_CURRENT}), 0)")
-    return steps.withColumn("outranked", outranked).selectExpr(
-        "coalesce(sum(late + punctual), 0) AS labelled_lines",
-        "coalesce(sum(late), 0) AS late_lines",
-        "try_divide(sum(late * (outranked + punctual / 2)), double(sum(late)) * sum(punctual)) AS roc_area",
-        "sum(squared_error) / sum(late + punctual) AS brier_score",
-    )
+def quality(scored: DataFrame) -> dict[str, float | None]:
+    """How well the labelled lines were scored. The area under the ROC curve needs lines of both kinds."""
+    labelled = scored.where("is_late IS NOT NULL").selectExpr("late_probability", "double(is_late) AS label")
+    report = labelled.selectExpr(
+        "count(*) AS labelled_lines",
+        "count_if(label = 1) AS late_lines",
+        "avg(pow(late_probability - label, 2)) AS brier_score",
+    ).first()
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="late_probability")
+    roc_area = evaluator.evaluate(labelled) if 0 < report.late_lines < report.labelled_lines else None
+    return {**report.asDict(), "roc_area": roc_area}
 
 
 def _features() -> Column:

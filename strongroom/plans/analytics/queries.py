@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from strongroom.operators.frames import readable
 from strongroom.operators.records import last_rows
 from strongroom.plans.analytics import anomalies, late_delivery, networks, segments, sketches
-from strongroom.plans.workbench import DEFAULT_DAY, balance_vault, stored_as
+from strongroom.plans.workbench import DEFAULT_DAY, balance_vault, open_store
 from strongroom.sources.landing import read_source, read_sources
 from strongroom.sources.scratch import Scratch
-from strongroom.sources.tables import TableStore
 from strongroom.wholesale import CUSTOMER_FEED, CUSTOMERS, LINES, OFFERS, ORDERS, SUPPLIERS, WHOLESALE
 
 DEFAULT_TRAINING_END = date(1998, 3, 1)
@@ -26,11 +25,12 @@ SKEW_PRONE_KEYS = {
 }
 
 
-def customer_same_as_link(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_same_as_link(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Map duplicate customer accounts to one master, through chains of shared phones and addresses."""
     customers = last_rows(read_source(spark, source_dir, CUSTOMERS), CUSTOMERS)
     with Scratch(spark, "same-as") as scratch:
-        return readable(stored_as("lnk_customer_same_as", networks.same_as_link(customers, scratch)))
+        link = networks.same_as_link(customers, scratch)
+        return readable(open_store(spark, root).replace("lnk_customer_same_as", link))
 
 
 def link_graph_reach(spark: SparkSession, source_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
@@ -60,16 +60,18 @@ def approx_hot_link_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.hot_values(tables)
 
 
-def late_delivery_model(spark: SparkSession, source_dir: str, training_end: date = DEFAULT_TRAINING_END) -> DataFrame:
+def late_delivery_model(
+    spark: SparkSession, source_dir: str, training_end: date = DEFAULT_TRAINING_END, root: str | None = None
+) -> DataFrame:
     """Learn late deliveries from orders before a date, and score the lines of later orders with the saved model."""
     lines, orders = read_sources(spark, source_dir, LINES, ORDERS)
-    return late_delivery.train_and_score(lines, orders, TableStore.fresh(spark), training_end)
+    return late_delivery.train_and_score(lines, orders, open_store(spark, root), training_end)
 
 
-def customer_value_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+def customer_value_clusters(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Five customer segments by how recently, how often and how much they order."""
     orders = last_rows(read_source(spark, source_dir, ORDERS), ORDERS)
-    return segments.segment_customers(orders, TableStore.fresh(spark))
+    return segments.segment_customers(orders, open_store(spark, root))
 
 
 def balance_anomaly_scores(spark: SparkSession, source_dir: str, span: timedelta = DEFAULT_SCORING_SPAN) -> DataFrame:

@@ -10,33 +10,10 @@ from strongroom.model import Hub, Link, Source
 from strongroom.operators.frames import union_all
 from strongroom.plans.audits import source_checks, vault_checks
 from strongroom.plans.loads.loader import load_pending
-from strongroom.plans.workbench import empty_vault, loaded_vault
+from strongroom.plans.workbench import empty_vault, loaded_vault, open_store
 from strongroom.session import side_by_side
 from strongroom.sources.landing import Extracts, read_source
-from strongroom.sources.tables import TableStore
-from strongroom.wholesale import (
-    CUSTOMERS,
-    LINES,
-    LNK_CUSTOMER_NATION,
-    LNK_NATION_REGION,
-    LNK_ORDER_CUSTOMER,
-    LNK_SUPPLIER_NATION,
-    OFFERS,
-    ORDERS,
-    PARTS,
-    SUPPLIERS,
-    WHOLESALE,
-)
-
-MANY_TO_ONE_LINKS = (LNK_ORDER_CUSTOMER, LNK_CUSTOMER_NATION, LNK_SUPPLIER_NATION, LNK_NATION_REGION)
-CONTROL_TOTALS = {
-    CUSTOMERS: "c_acctbal",
-    SUPPLIERS: "s_acctbal",
-    PARTS: "p_retailprice",
-    OFFERS: "ps_supplycost",
-    ORDERS: "o_totalprice",
-    LINES: "l_extendedprice",
-}
+from strongroom.wholesale import CONTROL_TOTALS, MANY_TO_ONE_LINKS, ORDERS, WHOLESALE
 
 
 def _for_each_source(
@@ -47,14 +24,14 @@ def _for_each_source(
     )
 
 
-def source_validation(spark: SparkSession, source_dir: str) -> DataFrame:
+def source_validation(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Check every landed extract, set unusable rows aside and account for each row read."""
-    return source_checks.validate(Extracts.read(spark, source_dir, WHOLESALE.sources), TableStore.fresh(spark))
+    return source_checks.validate(Extracts.read(spark, source_dir, WHOLESALE.sources), open_store(spark, root))
 
 
-def extract_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+def extract_diff(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Turn successive whole extracts into inserts, updates and deletes, and report how many each has."""
-    return source_checks.diff_extracts(Extracts.read(spark, source_dir, WHOLESALE.sources), TableStore.fresh(spark))
+    return source_checks.diff_extracts(Extracts.read(spark, source_dir, WHOLESALE.sources), open_store(spark, root))
 
 
 def attribute_change_rates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ PER_EXTRACT = ["source_table", "extract_ts"]
 
 
 def source_table(source: Source) -> Column:
+    """The column that names a source in reports over several."""
     return F.lit(source.name).alias("source_table")
 
 

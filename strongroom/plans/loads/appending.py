@@ -6,7 +6,7 @@ scans just its own columns of the source, which is cheaper than caching the sour
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -22,8 +22,10 @@ from strongroom.session import concurrent_jobs, side_by_side
 from strongroom.vault import Vault
 
 
-def append_deliveries(vault: Vault, deliveries: Iterable[Delivery]) -> None:
+def append_deliveries(vault: Vault, deliveries: Sequence[Delivery]) -> None:
     """Append what is new or changed. No delivery may be older than the stored rows."""
+    if any(delivery.source.is_feed for delivery in deliveries):
+        raise ValueError("change messages can come late or twice; load them with replay_delivery")
 
     def append(delivery: Delivery, table: Table) -> None:
         stored = vault.read_by_key(table) if vault.has_files(table) else None

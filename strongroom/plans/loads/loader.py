@@ -137,11 +137,11 @@ def append_extracts(vault: Vault, extracts: Extracts, options: LoadOptions = DEF
         extracts = extracts.newest(at=options.load_ts)
 
     def deliver(source: Source) -> Delivery:
-        moments = extracts.times[source] if options.detect_deletes else extracts.known_times(source)
-        if options.load_ts is not None and moments != []:
-            moments = [as_utc(options.load_ts)]
-        load_ts = moments[0] if moments and len(moments) == 1 else None
-        snapshots = moments if options.detect_deletes else ()
+        moments = extracts.known_times(source) or []
+        load_ts = options.load_ts or (moments[0] if len(moments) == 1 else None)
+        snapshots = []
+        if options.detect_deletes:
+            snapshots = [load_ts] if load_ts else extracts.times[source]
         return Delivery(source, extracts[source], options.src_name, load_ts, snapshots=snapshots)
 
     append_deliveries(vault, [deliver(source) for source in vault.model.sources if extracts.known_times(source) != []])

@@ -50,4 +50,5 @@ def quarantine(store: TableStore, rejected: Iterable[DataFrame]) -> None:
 
 
 def quarantine_keyless(store: TableStore, frames: Mapping[Source, DataFrame]) -> None:
+    """Quarantine the keyless rows of several sources in one write."""
     quarantine(store, (keyless_rejections(rows, source) for source, rows in frames.items()))

@@ -17,9 +17,16 @@ from strongroom.plans.loads.integration import hub_with_inferred, integrate_hub
 from strongroom.plans.loads.inventory import column_catalog, row_counts, stored_rows, table_summary
 from strongroom.plans.loads.loader import LoadOptions, append_extracts, load_by_date, load_full, load_pending
 from strongroom.plans.loads.schedule import growth_per_run, read_schedule, run_schedule
-from strongroom.plans.workbench import DEFAULT_DAY, balance_vault, empty_vault, loaded_vault, plain_vault, vault_for
+from strongroom.plans.workbench import (
+    DEFAULT_DAY,
+    balance_vault,
+    empty_vault,
+    loaded_vault,
+    open_store,
+    plain_vault,
+    vault_for,
+)
 from strongroom.sources.landing import Extracts, read_source
-from strongroom.sources.tables import TableStore
 from strongroom.vault import Vault
 from strongroom.wholesale import (
     CUSTOMER_FEED,
@@ -141,9 +148,11 @@ def vault_backfill_dates(
     return growth_per_date(vault)
 
 
-def slice_sources_by_date(spark: SparkSession, source_dir: str, load_date: date | None = DEFAULT_DAY) -> DataFrame:
+def slice_sources_by_date(
+    spark: SparkSession, source_dir: str, load_date: date | None = DEFAULT_DAY, root: str | None = None
+) -> DataFrame:
     """Store one day's eight slices, and count the copies of each source row in them."""
-    store = TableStore.fresh(spark)
+    store = open_store(spark, root)
     newest = Extracts.read(spark, source_dir, WHOLESALE.sources).newest()
     slices = slice_sources(newest, WHOLESALE, load_date, lambda source, rows: store.replace(source.slice_name, rows))
     listed = union_all(

@@ -100,4 +100,5 @@ def finished_runs(store: TableStore) -> list[Run]:
 
 
 def next_run_id(finished: Sequence[Run]) -> int:
+    """A number above those of all finished runs."""
     return max((run.run_id for run in finished), default=0) + 1

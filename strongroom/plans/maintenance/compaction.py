@@ -23,6 +23,8 @@ class CompactionError(RuntimeError):
 
 @dataclass(frozen=True)
 class Compaction:
+    """What compacting one table did to its number of files."""
+
     table_name: str
     files_before: int
     files_after: int

@@ -12,7 +12,7 @@ from strongroom.plans.loads.loader import load_pending
 from strongroom.plans.marts import activity, sales, supply
 from strongroom.plans.marts.daily_run import daily_run
 from strongroom.plans.marts.orders_by_geo import MART_INPUTS, rebuild_mart, refresh_mart
-from strongroom.plans.workbench import DEFAULT_DAY, empty_vault, loaded_vault, plain_vault, stored_as
+from strongroom.plans.workbench import DEFAULT_DAY, empty_vault, loaded_vault, open_store, plain_vault
 from strongroom.sources.landing import Extracts, read_source, read_sources
 from strongroom.sources.scratch import fresh_location
 from strongroom.wholesale import (
@@ -60,22 +60,24 @@ def mart_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh_mart(vault)
 
 
-def mart_orders_by_geo_effective(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_orders_by_geo_effective(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The flagship mart with deletes and moves honoured, so that every live order counts exactly once."""
     newest = Extracts.read(spark, source_dir, SALES_SOURCES).newest()
     live = [last_rows(newest[source], source) for source in SALES_SOURCES]
-    return stored_as("mart_orders_by_geo_effective", sales.orders_by_customer_place(*live))
+    return open_store(spark, root).replace("mart_orders_by_geo_effective", sales.orders_by_customer_place(*live))
 
 
-def mart_orders_by_geo_per_load(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_orders_by_geo_per_load(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Orders per region and country as known after each load, to explain why reported figures moved."""
     extracts = Extracts.read(spark, source_dir, SALES_SOURCES)
-    return stored_as("mart_orders_by_geo_per_load", sales.orders_by_geo_per_load(extracts, extracts.times[ORDERS]))
+    restated = sales.orders_by_geo_per_load(extracts, extracts.times[ORDERS])
+    return open_store(spark, root).replace("mart_orders_by_geo_per_load", restated)
 
 
-def mart_geo_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_geo_rollup(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Orders with subtotals from market segment up through country and region to a grand total."""
-    return stored_as("mart_geo_rollup", sales.geo_rollup(*_last_known(spark, source_dir, *SALES_SOURCES)))
+    tables = _last_known(spark, source_dir, *SALES_SOURCES)
+    return open_store(spark, root).replace("mart_geo_rollup", sales.geo_rollup(*tables))
 
 
 def mart_top_customers(spark: SparkSession, source_dir: str, places: int = 10) -> DataFrame:
@@ -83,21 +85,22 @@ def mart_top_customers(spark: SparkSession, source_dir: str, places: int = 10) -
     return sales.top_customers(*_last_known(spark, source_dir, ORDERS, CUSTOMERS, NATIONS), places)
 
 
-def mart_lines_by_geo_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_lines_by_geo_supplier(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Lines, orders, revenue and late deliveries per supplier."""
     tables = read_sources(spark, source_dir, LINES, SUPPLIERS, NATIONS, REGIONS)
-    return stored_as("mart_lines_by_geo_supplier", supply.lines_by_geo_supplier(*tables))
+    return open_store(spark, root).replace("mart_lines_by_geo_supplier", supply.lines_by_geo_supplier(*tables))
 
 
-def mart_trade_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_trade_flows(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Monthly revenue from each supplier country to each customer country."""
     tables = read_sources(spark, source_dir, LINES, ORDERS, CUSTOMERS, SUPPLIERS, NATIONS)
-    return stored_as("mart_trade_flows", supply.trade_flows(*tables))
+    return open_store(spark, root).replace("mart_trade_flows", supply.trade_flows(*tables))
 
 
-def mart_brand_margin(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_brand_margin(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Revenue, supply cost and margin per brand and month of shipping."""
-    return stored_as("mart_brand_margin", supply.brand_margin(*read_sources(spark, source_dir, LINES, OFFERS, PARTS)))
+    tables = read_sources(spark, source_dir, LINES, OFFERS, PARTS)
+    return open_store(spark, root).replace("mart_brand_margin", supply.brand_margin(*tables))
 
 
 def mart_order_status_flow(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -105,8 +108,8 @@ def mart_order_status_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     return activity.order_status_flow(read_source(spark, source_dir, ORDER_FEED))
 
 
-def mart_daily_balances(spark: SparkSession, source_dir: str) -> DataFrame:
+def mart_daily_balances(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """End-of-day customer balances per country, carried forward over days without a change."""
     opening = Extracts.read(spark, source_dir, [CUSTOMERS]).newest()[CUSTOMERS]
     messages = read_source(spark, source_dir, CUSTOMER_FEED)
-    return stored_as("mart_daily_balances", activity.daily_balances(opening, messages))
+    return open_store(spark, root).replace("mart_daily_balances", activity.daily_balances(opening, messages))

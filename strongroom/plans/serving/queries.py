@@ -12,12 +12,12 @@ from strongroom.operators.versions import history
 from strongroom.plans.loads.loader import append_extracts
 from strongroom.plans.serving.current_state import CurrentState, arrival_batches
 from strongroom.plans.serving.facts import order_line_facts
+from strongroom.plans.serving.tables import rebuild_customer_dimension, rebuild_order_line_bridge, rebuild_order_pit
 from strongroom.plans.serving.tracking import change_log, key_tracking, link_effectivity
-from strongroom.plans.serving.views import customer_profile, dimension, entity_rows, order_line_bridge, point_in_time
-from strongroom.plans.workbench import empty_vault, loaded_vault, stored_as
+from strongroom.plans.serving.views import customer_profile, entity_rows
+from strongroom.plans.workbench import empty_vault, loaded_vault, open_store
 from strongroom.session import together
 from strongroom.sources.landing import Extracts, read_source, read_sources
-from strongroom.sources.tables import TableStore
 from strongroom.wholesale import (
     CUSTOMER_FEED,
     CUSTOMERS,
@@ -36,7 +36,6 @@ from strongroom.wholesale import (
     SAT_LINEITEM_STATUS,
     SAT_NATION,
     SAT_ORDER,
-    SAT_ORDER_STATUS,
     SAT_REGION,
 )
 
@@ -86,9 +85,11 @@ def current_customer_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile
 
 
-def current_customer_upsert(spark: SparkSession, source_dir: str, batches: int = 2) -> DataFrame:
+def current_customer_upsert(
+    spark: SparkSession, source_dir: str, batches: int = 2, root: str | None = None
+) -> DataFrame:
     """Current customers: the newest extract, with the change feed merged into it batch by batch."""
-    customers = CurrentState(TableStore.fresh(spark), "current_customer", CUSTOMER_FEED)
+    customers = CurrentState(open_store(spark, root), "current_customer", CUSTOMER_FEED)
     customers.start_from(Extracts.read(spark, source_dir, [CUSTOMERS]).newest()[CUSTOMERS])
     for batch in arrival_batches(read_source(spark, source_dir, CUSTOMER_FEED), batches):
         customers.merge(batch)
@@ -114,40 +115,40 @@ def pit_order(spark: SparkSession, source_dir: str) -> DataFrame:
     """For every order and extract, the version in force in each of the two order satellites."""
     vault, extracts = empty_vault(spark, source_dir, *ORDERS.satellites)
     _, snapshots = together(spark, lambda: append_extracts(vault, extracts), lambda: extracts.all_times)
-    pointers = {"order_valid_from": SAT_ORDER, "status_valid_from": SAT_ORDER_STATUS}
-    return readable(vault.store.replace("pit_order", point_in_time(vault, pointers, snapshots)))
+    return readable(rebuild_order_pit(vault, snapshots))
 
 
 def dim_customer_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The customer dimension: profile and balance on one timeline, with stable surrogate keys."""
     vault = loaded_vault(spark, source_dir, HUB_CUSTOMER, *CUSTOMERS.satellites)
-    return readable(vault.store.replace("dim_customer", dimension(vault, HUB_CUSTOMER, CUSTOMERS.satellites)))
+    return readable(rebuild_customer_dimension(vault))
 
 
 def bridge_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """A bridge that takes each order line straight to its order, customer, product and supplier."""
     vault = loaded_vault(spark, source_dir, LNK_LINEITEM, LNK_ORDER_CUSTOMER, LNK_PART_SUPPLIER)
-    return readable(vault.store.replace("bridge_order_lines", order_line_bridge(vault)))
+    return readable(rebuild_order_line_bridge(vault))
 
 
-def fact_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+def fact_order_lines(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Order lines with net and gross amounts, and their cost at the time they were first loaded."""
-    return stored_as("fact_order_lines", order_line_facts(*read_sources(spark, source_dir, LINES, ORDERS, OFFERS)))
+    tables = read_sources(spark, source_dir, LINES, ORDERS, OFFERS)
+    return open_store(spark, root).replace("fact_order_lines", order_line_facts(*tables))
 
 
-def lnk_customer_nation_effectivity(spark: SparkSession, source_dir: str) -> DataFrame:
+def lnk_customer_nation_effectivity(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """From when to when each customer was in each nation."""
     stays = link_effectivity(read_source(spark, source_dir, CUSTOMERS), CUSTOMERS, LNK_CUSTOMER_NATION)
-    return readable(stored_as("eff_customer_nation", stays).drop("is_current"))
+    return readable(open_store(spark, root).replace("eff_customer_nation", stays).drop("is_current"))
 
 
-def lineitem_key_tracking(spark: SparkSession, source_dir: str) -> DataFrame:
+def lineitem_key_tracking(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """In which extracts each order line was seen, to find lines that vanished or came back."""
     extracts = Extracts.read(spark, source_dir, [LINES])
-    return stored_as("trk_lineitem", key_tracking(extracts[LINES], LINES, extracts.times[LINES]))
+    return open_store(spark, root).replace("trk_lineitem", key_tracking(extracts[LINES], LINES, extracts.times[LINES]))
 
 
-def order_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+def order_change_log(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Every change of a field of an order, with the old and the new value."""
     changes = change_log(read_source(spark, source_dir, ORDERS), ORDERS)
-    return stored_as("order_change_log", changes.withColumnRenamed("o_orderkey", "order_key"))
+    return open_store(spark, root).replace("order_change_log", changes.withColumnRenamed("o_orderkey", "order_key"))

@@ -1,22 +1,23 @@
-"""Vaults for the one-call queries.
+"""Vaults and stores for the one-call queries.
 
-A function in a ``queries`` module takes only a session and a folder of source tables. It runs its
-job from start to end in a new vault below the cluster's shared working folder, and returns the
-outcome. To work on a lasting vault, call the jobs that those functions call.
+A function in a ``queries`` module needs only a session and a folder of source tables. It runs its
+job from start to end in a new folder below the cluster's shared working folder, and returns the
+outcome. Those that take a ``root`` keep their tables there instead, replacing or continuing what an
+earlier call left. To work on a lasting vault, call the jobs that the other functions call.
 """
 
 from __future__ import annotations
 
 from datetime import UTC, date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from strongroom.model import Model, Table
 from strongroom.operators.deltas import Delivery
 from strongroom.plans.loads.integration import continue_with_feed
 from strongroom.plans.loads.loader import LoadOptions, append_extracts, load_full
 from strongroom.plans.loads.runs import DEFAULT_SOURCE_NAME
-from strongroom.sources.conforming import plain_model, read_plain
+from strongroom.sources.conforming import PlainDatabase
 from strongroom.sources.landing import Extracts, read_source
 from strongroom.sources.scratch import fresh_location
 from strongroom.sources.tables import TableStore
@@ -48,9 +49,9 @@ def loaded_vault(spark: SparkSession, source_dir: str, *tables: Table, detect_de
 
 def plain_vault(spark: SparkSession, source_dir: str, *tables: Table) -> Vault:
     """A vault of the given tables, by default all, loaded once from a plain order database."""
-    model = plain_model(spark, source_dir)
-    model = model.only(*tables) if tables else model
-    extracts = read_plain(spark, source_dir, model.sources, datetime.now(UTC))
+    database = PlainDatabase.in_folder(spark, source_dir)
+    model = database.model.only(*tables) if tables else database.model
+    extracts = database.extract(model.sources, datetime.now(UTC))
     vault = vault_for(extracts, model)
     load_full(vault, extracts, LoadOptions(src_name="order-database"))
     return vault
@@ -68,6 +69,6 @@ def balance_vault(spark: SparkSession, source_dir: str) -> Vault:
     return vault
 
 
-def stored_as(name: str, rows: DataFrame) -> DataFrame:
-    """Rows written as a table of a new store, and read back."""
-    return TableStore.fresh(rows.sparkSession).replace(name, rows)
+def open_store(spark: SparkSession, root: str | None) -> TableStore:
+    """The tables below ``root``, or by default a new empty store."""
+    return TableStore(spark, root or fresh_location(spark, "tables"))

@@ -15,6 +15,7 @@ class Folder:
         self.location = self._files.makeQualified(path).toString()
 
     def locate(self, relative: str) -> str:
+        """The full location of a path."""
         return f"{self.location}/{relative}"
 
     def matches(self, pattern: str) -> list[str]:
@@ -24,6 +25,7 @@ class Folder:
         return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def count(self, pattern: str) -> int:
+        """How many paths match a glob pattern."""
         return len(self._glob(pattern))
 
     def size(self, relative: str) -> int:
@@ -31,6 +33,7 @@ class Folder:
         return self._files.getContentSummary(self._path(relative)).getLength()
 
     def read_text(self, relative: str) -> str:
+        """The content of a small file."""
         stream = self._files.open(self._path(relative))
         try:
             return bytes(stream.readAllBytes()).decode()

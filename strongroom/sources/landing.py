@@ -22,6 +22,7 @@ class SourceSchemaError(ValueError):
 
 
 def landing_path(folder: str, name: str) -> str:
+    """Where a table lands in a folder."""
     return f"{str(folder).rstrip('/')}/{name}.parquet"
 
 
@@ -31,6 +32,7 @@ def read_source(spark: SparkSession, folder: str, source: Source) -> DataFrame:
 
 
 def read_sources(spark: SparkSession, folder: str, *sources: Source) -> list[DataFrame]:
+    """``read_source`` for each of several sources."""
     return [read_source(spark, folder, source) for source in sources]
 
 

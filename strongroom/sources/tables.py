@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.model import to_ddl
 from strongroom.sources.folders import Folder
-from strongroom.sources.scratch import fresh_location
 
 logger = logging.getLogger(__name__)
 
@@ -68,19 +67,16 @@ class TableStore:
         self._described: dict[str, Version] = {}
         self._locks: dict[str, threading.RLock] = {}
 
-    @classmethod
-    def fresh(cls, spark: SparkSession) -> TableStore:
-        """An empty store in the cluster's shared working folder."""
-        return cls(spark, fresh_location(spark, "tables"))
-
     @property
     def root(self) -> str:
         return self._root.location
 
     def names(self) -> list[str]:
+        """All tables, in alphabetical order."""
         return sorted({path.split("/")[0] for path in self._root.matches(f"*/v*/{DESCRIPTION}")})
 
     def exists(self, name: str) -> bool:
+        """Whether a table has a published version."""
         return self._root.count(f"{name}/v*/{DESCRIPTION}") > 0
 
     def version(self, name: str) -> Version:
@@ -100,9 +96,11 @@ class TableStore:
         return self._root.locate(self.version(name).folder)
 
     def file_count(self, name: str) -> int:
+        """The number of data files in a table."""
         return self._file_count(self.version(name))
 
     def size(self, name: str) -> int:
+        """The bytes that a table takes in storage."""
         return self._root.size(self.version(name).folder)
 
     def retired_locations(self) -> list[str]:

@@ -1,27 +1,23 @@
-"""Current rows, marts and monitors that follow the change feeds."""
+"""Current rows and a mart that follow the change feeds."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strongroom.functions.instants import period_start, seconds_between
 from strongroom.functions.money import exact, whole_units
-from strongroom.model import Source
-from strongroom.operators.frames import first_per, union_all
+from strongroom.operators.frames import first_per
 from strongroom.operators.joins import few_matching, lookup
 from strongroom.operators.merging import MergedTable, RunningTotals
-from strongroom.operators.records import all_present, keyed, last_rows
+from strongroom.operators.records import keyed, last_rows
 from strongroom.plans.marts.sales import with_place
 from strongroom.plans.serving.current_state import CurrentState
 from strongroom.sources.scratch import Scratch
 from strongroom.sources.tables import TableStore
 from strongroom.streaming.runner import Landing
-from strongroom.wholesale import CUSTOMER_FEED, CUSTOMERS, NATIONS, ORDER_FEED, REGIONS
+from strongroom.wholesale import CUSTOMERS, NATIONS, ORDER_FEED, REGIONS
 
 
 def start_upserts(landing: Landing, state: CurrentState) -> StreamingQuery:
@@ -70,11 +66,13 @@ class LiveOrdersByGeo:
         self._totals = RunningTotals(store, self.NAME, dict.fromkeys(self.PLACE, "string"), sums=self.SUMS)
 
     def start(self, landing: Landing) -> StreamingQuery:
+        """Follow the order feed from where this mart last stopped."""
         messages = keyed(landing.read(ORDER_FEED), ORDER_FEED)
         needed = messages.select("o_orderkey", "change_ts", "msg_id", "deleted", "o_custkey", "o_totalprice")
         return landing.start(needed, self._store, self.NAME, self.load)
 
     def load(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply the messages of one micro-batch that are newer than their orders."""
         with Scratch(self._store.spark, "batch") as scratch:
             newest = scratch.keep(self._orders.fold(batch))
             placed = (
@@ -101,106 +99,9 @@ class LiveOrdersByGeo:
             self._orders.merge(changes.select("new.*"))
 
     def read(self) -> DataFrame:
+        """The mart as of the last batch."""
         return self._totals.read().select(
             *self.PLACE,
             F.col("orders").alias("orders_cnt"),
             F.when(F.expr("priced_orders > 0"), whole_units("amount")).alias("orders_amount"),
         )
-
-
-class FeedLateness:
-    """Volume and delay of change feeds per hour of source time. Each message counts once, however late."""
-
-    NAME = "mon_feed_lateness"
-    SEEN = f"{NAME}_messages"
-    MESSAGE = ("feed_name", "msg_id")
-    WINDOW = timedelta(hours=1)
-    LATE_AFTER = timedelta(minutes=10)
-
-    def __init__(self, store: TableStore, *feeds: Source):
-        self._store = store
-        self._feeds = feeds
-        store.create(self.SEEN, {"feed_name": "string", "msg_id": "bigint"})
-        self._totals = RunningTotals(
-            store,
-            self.NAME,
-            {"feed_name": "string", "window_start": "timestamp"},
-            sums=dict.fromkeys(("messages", "deletes", "null_keys", "late_messages"), "bigint"),
-            maxima={"max_lag_seconds": "double"},
-        )
-
-    def start(self, landing: Landing) -> StreamingQuery:
-        lag = seconds_between("change_ts", "arrived_ts")
-        messages = union_all(
-            landing.read(feed).select(
-                F.lit(feed.name).alias("feed_name"),
-                "msg_id",
-                period_start("change_ts", self.WINDOW).alias("window_start"),
-                F.expr("int(deleted IS TRUE) AS deletes"),
-                (~all_present(feed.key)).cast("int").alias("null_keys"),
-                (lag > self.LATE_AFTER.total_seconds()).cast("int").alias("late_messages"),
-                lag.alias("max_lag_seconds"),
-            )
-            for feed in self._feeds
-        )
-        return landing.start(messages, self._store, self.NAME, self.load)
-
-    def load(self, batch: DataFrame, batch_id: int) -> None:
-        store = self._store
-        with Scratch(store.spark, "batch") as scratch:
-            unseen = scratch.keep(batch.distinct())
-            if store.file_count(self.SEEN):
-                # Message numbers rise, so file statistics let this scan skip most of the past.
-                (lowest,) = unseen.agg(F.min("msg_id")).first()
-                seen = store.read(self.SEEN).where(F.col("msg_id") >= lowest)
-                unseen = scratch.keep(unseen.join(seen, list(self.MESSAGE), "left_anti"))
-            # The totals go first: once the messages are noted as seen, a replay would not count them.
-            self._totals.add(batch_id, unseen.withColumn("messages", F.lit(1)))
-            store.append(self.SEEN, unseen)
-
-    def read(self) -> DataFrame:
-        return self._totals.read()
-
-
-class OrdersAwaitingCustomer:
-    """Orders that arrive before their customer is known, and how long they wait.
-
-    Both arrival times of a pair are minimums, which only ever fall, so the outcome does not depend on
-    which feed is read faster. ``known_customers`` lists the ``o_custkey`` values known from the start.
-    """
-
-    NAME = "orders_awaiting_customer"
-    PAIR = ("o_orderkey", "o_custkey")
-    IS_WAITING = "customer_arrived_ts IS NULL OR customer_arrived_ts > order_arrived_ts"
-
-    def __init__(self, store: TableStore, known_customers: DataFrame):
-        self._store = store
-        self._known = known_customers
-        self._arrivals = self._earliest(f"{self.NAME}_arrivals", ["o_custkey"], ["customer_arrived_ts"])
-        self._pairs = self._earliest(self.NAME, self.PAIR, ["order_arrived_ts", "customer_arrived_ts"])
-
-    def start(self, landing: Landing) -> StreamingQuery:
-        orders = landing.read(ORDER_FEED).select(*self.PAIR, "arrived_ts").dropna()
-        customers = landing.read(CUSTOMER_FEED).selectExpr("c_custkey AS o_custkey", "arrived_ts").dropna()
-        return landing.start(union_all([orders, customers]), self._store, self.NAME, self.load)
-
-    def load(self, batch: DataFrame, _batch_id: int) -> None:
-        with Scratch(self._store.spark, "batch") as scratch:
-            first_seen = scratch.keep(batch.groupBy(*self.PAIR).agg(F.min("arrived_ts").alias("arrived_ts")))
-            unknown = scratch.keep(lookup(first_seen, self._known, ["o_custkey"], "left_anti"))
-            arrivals = unknown.where("o_orderkey IS NULL").selectExpr("o_custkey", "arrived_ts AS customer_arrived_ts")
-            self._arrivals.merge(arrivals)
-
-            orders = unknown.where("o_orderkey IS NOT NULL").withColumnRenamed("arrived_ts", "order_arrived_ts")
-            waiting = lookup(orders, self._arrivals.read(), ["o_custkey"], "left").where(self.IS_WAITING)
-            resolved = lookup(self._pairs.read().drop("customer_arrived_ts"), arrivals, ["o_custkey"])
-            self._pairs.merge(waiting.unionByName(resolved))
-
-    def read(self) -> DataFrame:
-        wait = seconds_between("order_arrived_ts", "customer_arrived_ts")
-        return self._pairs.read().where(self.IS_WAITING).withColumn("wait_seconds", wait)
-
-    def _earliest(self, name: str, keys: Sequence[str], times: Sequence[str]) -> MergedTable:
-        columns = {**dict.fromkeys(keys, "bigint"), **dict.fromkeys(times, "timestamp")}
-        earliest = [F.min(time).alias(time) for time in times]
-        return MergedTable(self._store, name, columns, lambda rows: rows.groupBy(*keys).agg(*earliest))

@@ -11,19 +11,14 @@ from strongroom.operators.frames import readable
 from strongroom.plans.loads.inventory import key_ranges, stored_rows
 from strongroom.plans.loads.runs import DEFAULT_SOURCE_NAME
 from strongroom.plans.serving.current_state import CurrentState
-from strongroom.plans.workbench import empty_vault
+from strongroom.plans.workbench import empty_vault, open_store
 from strongroom.sources.landing import read_source, read_sources
 from strongroom.sources.scratch import fresh_location
-from strongroom.sources.tables import TableStore
-from strongroom.streaming.live_tables import (
-    FeedLateness,
-    LiveOrdersByGeo,
-    OrdersAwaitingCustomer,
-    customer_places,
-    start_upserts,
-)
+from strongroom.streaming.arrival_order import ArrivalOrderSatellite
+from strongroom.streaming.live_tables import LiveOrdersByGeo, customer_places, start_upserts
+from strongroom.streaming.monitors import FeedLateness, OrdersAwaitingCustomer
 from strongroom.streaming.runner import Landing, wait_for
-from strongroom.streaming.vault_streams import ArrivalOrderSatellite, start_key_stream, start_vault_stream
+from strongroom.streaming.vault_streams import start_key_stream, start_vault_stream
 from strongroom.vault import Vault
 from strongroom.wholesale import (
     CUSTOMER_FEED,
@@ -68,34 +63,34 @@ def stream_balance_satellite(spark: SparkSession, source_dir: str) -> DataFrame:
     return readable(versions.select("hk_customer", "valid_from", "load_dts", "c_acctbal", "is_deleted"))
 
 
-def stream_current_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_current_orders(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """A table of current orders, upserted from the change feed."""
-    orders = CurrentState(TableStore.fresh(spark), "current_orders", ORDER_FEED)
+    orders = CurrentState(open_store(spark, root), "current_orders", ORDER_FEED)
     wait_for(start_upserts(Landing(spark, source_dir), orders))
     current = orders.read().withColumnsRenamed({"record_id": "msg_id", "changed_ts": "change_ts"})
     return current.select(*ORDER_FEED.key, "msg_id", "change_ts", *ORDER_FEED.values)
 
 
-def stream_mart_orders_by_geo(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_mart_orders_by_geo(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Order counts and amounts per region and country, kept live from the order feed."""
-    store = TableStore.fresh(spark)
+    store = open_store(spark, root)
     places = customer_places(*read_sources(spark, source_dir, CUSTOMERS, NATIONS, REGIONS))
     mart = LiveOrdersByGeo(store, store.replace("customer_places", places))
     wait_for(mart.start(Landing(spark, source_dir)))
     return mart.read()
 
 
-def stream_orders_awaiting_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_orders_awaiting_customer(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Orders that arrived before their customer was known, and how long they waited."""
-    store = TableStore.fresh(spark)
+    store = open_store(spark, root)
     known = read_source(spark, source_dir, CUSTOMERS).selectExpr("c_custkey AS o_custkey").distinct()
     monitor = OrdersAwaitingCustomer(store, store.replace("known_customers", known))
     wait_for(monitor.start(Landing(spark, source_dir)))
     return monitor.read()
 
 
-def stream_feed_lateness(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_feed_lateness(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The volume and delay of both change feeds per hour of source time."""
-    monitor = FeedLateness(TableStore.fresh(spark), CUSTOMER_FEED, ORDER_FEED)
+    monitor = FeedLateness(open_store(spark, root), CUSTOMER_FEED, ORDER_FEED)
     wait_for(monitor.start(Landing(spark, source_dir)))
     return monitor.read()

@@ -35,6 +35,7 @@ class Landing:
     max_files: int | None = None
 
     def read(self, source: Source) -> DataFrame:
+        """A landed table as a stream with its declared schema."""
         reader = self.spark.readStream.schema(to_ddl(source.landed_columns))
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)

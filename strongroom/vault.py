@@ -96,6 +96,7 @@ class Vault:
         return self.store.file_count(table.name) > 0
 
     def bucket_count(self, table: Table) -> int | None:
+        """The number of a table's buckets, or None if it has none."""
         buckets = self.store.version(table.name).buckets
         return buckets and buckets.count
 
@@ -105,6 +106,7 @@ class Vault:
         return rows.repartition(count, table.key) if count else rows
 
     def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table. It is the caller's part that they are new."""
         self.store.append(table.name, rows)
 
     def publish_views(self) -> None:

@@ -220,3 +220,14 @@ WHOLESALE = Model(
 
 CUSTOMER_FEED = replace(CUSTOMERS, name="feed_customer", envelope=FEED)
 ORDER_FEED = replace(ORDERS, name="feed_orders", envelope=FEED)
+
+MANY_TO_ONE_LINKS = (LNK_ORDER_CUSTOMER, LNK_CUSTOMER_NATION, LNK_SUPPLIER_NATION, LNK_NATION_REGION)
+# The amount by which each source is reconciled with the vault.
+CONTROL_TOTALS = {
+    CUSTOMERS: "c_acctbal",
+    SUPPLIERS: "s_acctbal",
+    PARTS: "p_retailprice",
+    OFFERS: "ps_supplycost",
+    ORDERS: "o_totalprice",
+    LINES: "l_extendedprice",
+}

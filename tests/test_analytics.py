@@ -193,7 +193,7 @@ def test_the_delivery_model_beats_the_carrier_baseline_without_seeing_outcomes(s
     baseline = roc_area([(np.mean(history[lines[key]["l_shipmode"]]), is_late) for key, _, is_late in rows])
     area = roc_area([row[1:] for row in rows])
     assert area > baseline + 0.1
-    assert late_delivery.quality(scored).first().roc_area == pytest.approx(area, abs=0.001)
+    assert late_delivery.quality(scored)["roc_area"] == pytest.approx(area, abs=0.001)
 
     land_deliveries(tmp_path / "hidden", hide_outcomes=True)
     blind = sorted_rows(queries.late_delivery_model(spark, str(tmp_path / "hidden")), "l_orderkey", "late_probability")

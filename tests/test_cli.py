@@ -2,8 +2,13 @@
 
 import pytest
 
+from strongroom import Extracts, Vault
 from strongroom.cli import main
+from strongroom.plans.loads.inventory import table_summary
+from strongroom.plans.loads.queries import vault_load_all_dates
 from strongroom.plans.marts.queries import mart_orders_by_geo_customer
+from strongroom.queries import all_queries
+from strongroom.wholesale import WHOLESALE
 from tests.comparing import assert_equals_sql, select
 
 
@@ -18,16 +23,34 @@ def test_load_report_and_query(spark, sample_dir, tmp_path, capsys):
     main(["mart", *vault, "--output", report])
     assert_equals_sql(spark.read.parquet(report), mart_orders_by_geo_customer, sample_dir)
 
-    main(["sql", "SELECT count(*) FROM hub_order JOIN sat_order USING (hk_order)", *vault])
+    main(["serve", *vault])
+    pointed_to = "pit_order p JOIN sat_order s ON p.hk_order = s.hk_order AND order_valid_from = valid_from"
+    main(["sql", f"SELECT count(DISTINCT s.hk_order, valid_from) AS versions FROM {pointed_to}", *vault])
     ((versions,),) = select(sample_dir, "SELECT count(*) FROM stable_order")
     assert f" {versions}|" in capsys.readouterr().out
 
 
+def test_a_complete_plain_database_is_loaded_from_the_catalog(spark, sample_dir, tmp_path):
+    newest = Extracts.read(spark, sample_dir, WHOLESALE.sources).newest()
+    for source, rows in newest.items():
+        unprefixed = rows.selectExpr(*(f"{column} AS {column.partition('_')[2]}" for column in source.columns))
+        unprefixed.createOrReplaceGlobalTempView(source.subject)
+    main(["load-date", "--plain", "catalog", "--source", "global_temp", "--vault", str(tmp_path)])
+    assert_equals_sql(table_summary(Vault(spark, str(tmp_path), WHOLESALE)), vault_load_all_dates, sample_dir)
+
+
 def test_a_ready_made_query_is_run_by_name(spark, sample_dir, capsys):
     main(["query", "stage_region", "--source", sample_dir, "--rows", "1"])
     assert "hk_region" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("name", ["mart_geo_rollup", "stream_feed_lateness"])
+def test_a_query_replaces_or_continues_its_tables(spark, sample_dir, tmp_path, name):
+    for output in ("first", "second"):
+        main(["query", name, "--source", sample_dir, "--into", str(tmp_path), "--output", str(tmp_path / output)])
+    assert_equals_sql(spark.read.parquet(str(tmp_path / "second")), all_queries()[name], sample_dir)
+
+
 def test_a_malformed_date_is_refused_before_anything_is_written(sample_dir, tmp_path):
     with pytest.raises(SystemExit):
         main(["load-date", "--source", sample_dir, "--vault", str(tmp_path), "--date", "1998-13-01"])

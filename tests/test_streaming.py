@@ -12,15 +12,11 @@ from strongroom.plans.loads.quarantine import QUARANTINE
 from strongroom.plans.serving.current_state import CurrentState
 from strongroom.sources.landing import Extracts, read_source, read_sources
 from strongroom.streaming import queries
-from strongroom.streaming.live_tables import (
-    FeedLateness,
-    LiveOrdersByGeo,
-    OrdersAwaitingCustomer,
-    customer_places,
-    start_upserts,
-)
+from strongroom.streaming.arrival_order import ArrivalOrderSatellite
+from strongroom.streaming.live_tables import LiveOrdersByGeo, customer_places, start_upserts
+from strongroom.streaming.monitors import FeedLateness, OrdersAwaitingCustomer
 from strongroom.streaming.runner import Landing, wait_for
-from strongroom.streaming.vault_streams import ArrivalOrderSatellite, start_key_stream, start_vault_stream
+from strongroom.streaming.vault_streams import start_key_stream, start_vault_stream
 from strongroom.vault import Vault
 from strongroom.wholesale import (
     CUSTOMER_FEED,
