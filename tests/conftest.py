@@ -12,6 +12,19 @@ from strongroom.session import build_session
 from strongroom.sources.tables import TableStore
 from tests.odd_tables import write_odd_tables
 
+# The tests run thousands of tiny jobs, whose time is all fixed cost: compiling, describing plans, and
+# starting a process to set the permissions of each local file.
+QUICK_SMALL_JOBS = {
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+        "-Djdk.lang.Process.launchMechanism=VFORK"
+    ),
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.buffer.pageSize": "1m",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -20,11 +33,9 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
-            # Thousands of tiny jobs never repay the optimizing compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.ui.showConsoleProgress": "false",
+            **QUICK_SMALL_JOBS,
         }
     )
     session.sparkContext.setLogLevel("OFF")
