@@ -15,7 +15,7 @@ from strongroom.plans.audits import vault_checks
 from strongroom.plans.loads import loader
 from strongroom.plans.loads.backfill import backfill_keys
 from strongroom.plans.loads.inventory import table_summary
-from strongroom.plans.loads.runs import DEFAULT_SOURCE_NAME, Run, finished_runs, parse_load_date
+from strongroom.plans.loads.runs import DEFAULT_SOURCE_NAME, Run, StaleLoadError, finished_runs, parse_load_date
 from strongroom.plans.loads.schedule import read_schedule, run_schedule
 from strongroom.plans.maintenance import compaction
 from strongroom.plans.maintenance.history_changes import repair_late_extract
@@ -25,7 +25,8 @@ from strongroom.plans.serving.tables import rebuild_customer_dimension, rebuild_
 from strongroom.queries import all_queries
 from strongroom.session import build_session, concurrent_jobs, side_by_side
 from strongroom.sources.conforming import PlainDatabase
-from strongroom.sources.landing import Extracts
+from strongroom.sources.landing import Extracts, SourceSchemaError
+from strongroom.sources.tables import MissingTableError
 from strongroom.streaming.runner import Landing, wait_for
 from strongroom.streaming.vault_streams import start_vault_stream
 from strongroom.vault import Vault, buckets_for
@@ -216,7 +217,10 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show or store its result if it has one."""
     args = build_parser().parse_args(argv)
-    result = args.command(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        result = args.command(SparkSession.getActiveSession() or build_session(), args)
+    except (MissingTableError, SourceSchemaError, StaleLoadError) as refusal:
+        raise SystemExit(f"strongroom: {refusal}") from refusal
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:

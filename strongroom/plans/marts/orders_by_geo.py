@@ -16,7 +16,7 @@ from strongroom.functions.instants import MICROSECOND, from_micros, instant, to_
 from strongroom.functions.money import exact, whole_units
 from strongroom.model import Table
 from strongroom.operators.frames import union_all
-from strongroom.operators.joins import lookup
+from strongroom.operators.joins import few_matching, lookup
 from strongroom.plans.loads.runs import Run, finished_runs
 from strongroom.sources.scratch import Scratch
 from strongroom.vault import Vault
@@ -48,20 +48,24 @@ MART_INPUTS = (
 
 
 def orders_by_geo_customer(vault: Vault, customers: DataFrame | None = None) -> DataFrame:
-    """The mart's rows, for all current customers or only for the given versions of some."""
-    customers = vault.current(SAT_CUSTOMER) if customers is None else customers
+    """The mart's rows, for all current customers or only for the current versions of some."""
+    homes = vault.read(LNK_CUSTOMER_NATION).select("hk_customer", "hk_nation")
+    buyers = vault.read(LNK_ORDER_CUSTOMER).select("hk_order", "hk_customer")
+    if customers is None:
+        customers, wanted_buyers = vault.current(SAT_CUSTOMER), buyers
+    else:
+        wanted_buyers = few_matching(buyers, customers.select("hk_customer"))
+
     nations = vault.current(SAT_NATION).selectExpr("hk_nation", "n_name AS customer_country")
-    regions = vault.current(SAT_REGION).selectExpr("hk_region", "r_name AS region")
     memberships = vault.read(LNK_NATION_REGION).select("hk_nation", "hk_region")
-
-    homes = vault.read(LNK_CUSTOMER_NATION).select("hk_customer", "hk_nation")
+    regions = vault.current(SAT_REGION).selectExpr("hk_region", "r_name AS region")
     groups = homes.join(customers.selectExpr("hk_customer", "c_name AS customer_name"), "hk_customer")
-    for place, key in ((nations, "hk_nation"), (memberships, "hk_nation"), (regions, "hk_region")):
-        groups = lookup(groups, place, [key])
+    groups = lookup(groups, nations, ["hk_nation"], skew_from=homes)
+    groups = lookup(groups, memberships, ["hk_nation"], skew_from=homes)
+    groups = lookup(groups, regions, ["hk_region"])
 
-    buyers = vault.read(LNK_ORDER_CUSTOMER).select("hk_order", "hk_customer")
     orders = vault.current(SAT_ORDER).join(vault.read_by_key(HUB_ORDER), "hk_order", "left_semi")
-    sales = lookup(buyers, orders.select("hk_order", "o_totalprice"), ["hk_order"])
+    sales = lookup(wanted_buyers, orders.select("hk_order", "o_totalprice"), ["hk_order"], skew_from=buyers)
     return (
         lookup(sales, groups.select("hk_customer", *GROUP), ["hk_customer"], skew_from=buyers)
         .groupBy(*GROUP)
@@ -92,8 +96,8 @@ def refresh_mart(vault: Vault) -> DataFrame:
             before, after = old, orders_by_geo_customer(vault)
         else:
             names = scratch.keep(_affected_names(vault, since))
-            before = _named(old, "customer_name", names)
-            after = orders_by_geo_customer(vault, _named(vault.current(SAT_CUSTOMER), "c_name", names))
+            customers = _named(vault.current(SAT_CUSTOMER).select("hk_customer", "c_name"), "c_name", names)
+            before, after = _named(old, "customer_name", names), orders_by_geo_customer(vault, scratch.keep(customers))
         changes = store.replace(MART_CHANGES, _differences(before, after))
 
     same_group = [old[column].eqNullSafe(changes[column]) for column in GROUP]
@@ -126,7 +130,7 @@ def _affected_names(vault: Vault, since: datetime) -> DataFrame:
 
     def through(link: Table, keys: DataFrame, other_key: str) -> DataFrame:
         pairs = vault.read(link).select(*keys.columns, other_key)
-        return lookup(pairs, keys.distinct(), keys.columns, "left_semi").select(other_key)
+        return few_matching(pairs, keys.distinct()).select(other_key)
 
     regions = touched("hk_region", SAT_REGION)
     nations_of_regions = through(LNK_NATION_REGION, regions, "hk_nation")

@@ -55,3 +55,8 @@ def test_a_malformed_date_is_refused_before_anything_is_written(sample_dir, tmp_
     with pytest.raises(SystemExit):
         main(["load-date", "--source", sample_dir, "--vault", str(tmp_path), "--date", "1998-13-01"])
     assert not list(tmp_path.iterdir())
+
+
+def test_a_missing_vault_is_reported_in_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="there is no table"):
+        main(["status", "--vault", str(tmp_path)])
