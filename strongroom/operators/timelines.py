@@ -4,7 +4,8 @@ In a change feed one key can own a large share of all messages, so a window over
 them through one task. These operators cut the timeline of each hot key into short periods, work on the
 periods in parallel, and pass only a few rows per period through a window over the whole key.
 
-Hot keys are looked for in ``skew_from``, if given: rows that are cheaper to scan and have the same keys.
+Hot keys are looked for in ``skew_from``, if given: rows that are cheaper to scan and have the same keys
+and times.
 """
 
 from __future__ import annotations
@@ -15,11 +16,13 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.instants import period_number
+from strongroom.functions.instants import MICROSECOND, period_number
 from strongroom.operators.frames import BEFORE_CURRENT, over
 from strongroom.operators.skew import hot_key_test
+from strongroom.session import shuffle_partitions
 
-PERIOD = timedelta(minutes=10)
+MAX_PERIOD = timedelta(minutes=10)
+PERIODS_PER_PARTITION = 8
 
 
 def state_changes(
@@ -30,7 +33,7 @@ def state_changes(
     carry: Sequence[str],
     *,
     skew_from: DataFrame | None = None,
-    period: timedelta = PERIOD,
+    max_period: timedelta = MAX_PERIOD,
 ) -> DataFrame:
     """The rows at which the SQL expression ``state`` starts or changes for a key. Null is a state too.
 
@@ -43,12 +46,13 @@ def state_changes(
         compared = timeline.withColumn("_before", over(f"lag({state})", per, [time]))
         return compared.where(f"{is_settled} OR {state} IS DISTINCT FROM _before")
 
-    is_hot = hot_key_test(rows if skew_from is None else skew_from, [key])
+    sample = rows if skew_from is None else skew_from
+    is_hot = hot_key_test(sample, [key])
     if is_hot is None:
         return without_repeats(rows, [key]).select(*rows.columns, over(earlier_change, [key], [time]).alias("previous"))
 
-    in_period = [key, "_period"]
-    local = without_repeats(_cut(rows, is_hot, time, period), in_period).withColumns(
+    cut, in_period = rows.withColumn("_period", _period(sample, is_hot, time, max_period)), [key, "_period"]
+    local = without_repeats(cut, in_period).withColumns(
         {
             "previous": over(earlier_change, in_period, [time]),
             "_place": over("row_number()", in_period, [time]),
@@ -71,17 +75,18 @@ def with_earlier_max(
     name: str,
     *,
     skew_from: DataFrame | None = None,
-    period: timedelta = PERIOD,
+    max_period: timedelta = MAX_PERIOD,
 ) -> DataFrame:
     """Add as ``name`` the greatest ``value`` among each row's predecessors within its key.
 
     ``order`` starts with a timestamp column and must be unique within a key.
     """
-    is_hot = hot_key_test(rows if skew_from is None else skew_from, [key])
+    sample = rows if skew_from is None else skew_from
+    is_hot = hot_key_test(sample, [key])
     if is_hot is None:
         return rows.withColumn(name, over(f"max({value})", [key], order, BEFORE_CURRENT))
 
-    cut, in_period = _cut(rows, is_hot, order[0], period), [key, "_period"]
+    cut, in_period = rows.withColumn("_period", _period(sample, is_hot, order[0], max_period)), [key, "_period"]
     inherited = (
         cut.where(is_hot)
         .groupBy(*in_period)
@@ -92,6 +97,12 @@ def with_earlier_max(
     return cut.join(inherited, in_period, "left").select(*rows.columns, greatest.alias(name))
 
 
-def _cut(rows: DataFrame, is_hot: Column, time: str, period: timedelta) -> DataFrame:
-    """Rows with their ``_period``. The timeline of a key that is not hot stays in one piece."""
-    return rows.withColumn("_period", F.when(is_hot, period_number(time, period)).otherwise(0))
+def _period(sample: DataFrame, is_hot: Column, time: str, max_period: timedelta) -> Column:
+    """The number of a row's period. The timeline of a key that is not hot stays in one piece.
+
+    If the rows of the hot keys come in a burst, periods are made short enough to still spread them.
+    """
+    (bulk,) = sample.where(is_hot).agg(F.percentile_approx(F.unix_micros(time), [0.05, 0.95], 100)).first()
+    periods = PERIODS_PER_PARTITION * shuffle_partitions(sample.sparkSession)
+    length = min(max_period, MICROSECOND * max(1, (max(bulk) - min(bulk)) // periods))
+    return F.when(is_hot, period_number(time, length)).otherwise(0)

@@ -69,7 +69,7 @@ def learn_profiles(movements: DataFrame) -> DataFrame:
 def score_movements(movements: DataFrame, profiles: DataFrame) -> DataFrame:
     """Movements with an ``anomaly_score``: their size in robust standard deviations of the customer's.
 
-    A customer with a short record, or none, is judged mostly by the typical customer.
+    A customer with a short record, or none, is measured mostly against the typical customer.
     """
     (typical,) = profiles.agg(F.percentile_approx("median_size", 0.5, MEDIAN_ACCURACY)).first()
     if typical is None:

@@ -46,7 +46,7 @@ class ArrivalOrderSatellite:
         vault, feed = self._vault, self._feed
         with Scratch(vault.spark, "batch") as scratch:
             landed = scratch.keep(batch)
-            messages = scratch.keep(self._judge(landed, batch_id))
+            messages = scratch.keep(self._mark_stale(landed, batch_id))
             stale = few_matching(landed, messages.where("is_stale").select("msg_id"))
             rejected = [rejections(stale, feed, F.lit(self.STALE)), keyless_rejections(landed, feed)]
             noted = messages.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -57,7 +57,7 @@ class ArrivalOrderSatellite:
                 lambda: vault.store.append(self._noted, noted),
             )
 
-    def _judge(self, landed: DataFrame, batch_id: int) -> DataFrame:
+    def _mark_stale(self, landed: DataFrame, batch_id: int) -> DataFrame:
         """The batch's messages that no earlier batch had, each once, with ``is_stale``."""
         key, store, feed = self._satellite.key, self._vault.store, self._feed
         needed = keyed(landed, feed).select(*feed.envelope.columns, *feed.key, *self._satellite.attributes)

@@ -205,7 +205,7 @@ def test_without_history_every_line_gets_even_odds(spark, odd_dir):
     assert sorted_rows(scored.select("late_probability").distinct()) == [(pytest.approx(0.5),)]
 
 
-def test_a_movement_is_judged_by_the_customers_own_habits(spark, tmp_path):
+def test_a_movement_is_measured_against_the_customers_own_habits(spark, tmp_path):
     day = 24 * 60
     steps = {1: 10.0, 2: 10.0, 3: 10.0, 4: 5000.0}
     messages = [message(n * 100, c_custkey=key, c_acctbal=n % 2 * steps[key]) for key in steps for n in range(101)]

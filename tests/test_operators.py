@@ -27,6 +27,17 @@ from tests.building import arrow_table, dumped, frame, new_vault, week
 from tests.comparing import assert_same_rows, physical_plan, sorted_rows
 
 
+def largest_share(rows):
+    """The share of the rows in the fullest partition, with small partitions left unmerged."""
+    settings, coalescing = rows.sparkSession.conf, "spark.sql.adaptive.coalescePartitions.enabled"
+    settings.set(coalescing, "false")
+    try:
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        settings.unset(coalescing)
+    return max(sizes) / sum(sizes)
+
+
 @pytest.fixture
 def skewed_facts(spark_at_scale):
     """A third of the rows have one key and a sixth have none."""
@@ -43,13 +54,8 @@ def test_a_salted_lookup_equals_a_plain_join(spark_at_scale, skewed_facts, how):
 
 
 def test_a_salted_lookup_spreads_hot_and_null_keys(spark_at_scale, skewed_facts):
-    spark_at_scale.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        joined = lookup(skewed_facts, spark_at_scale.range(6000).selectExpr("id AS key"), ["key"], "left")
-        sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    finally:
-        spark_at_scale.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert max(sizes) < sum(sizes) / 5
+    joined = lookup(skewed_facts, spark_at_scale.range(6000).selectExpr("id AS key"), ["key"], "left")
+    assert largest_share(joined) < 1 / 5
 
 
 def test_keys_beyond_the_broadcast_limit_are_matched_exactly_behind_a_bloom_filter(spark):
@@ -91,7 +97,7 @@ def test_state_changes_do_not_depend_on_the_period(spark_at_scale, events, perio
             expected.append((row["key"], row["n"], before and before["n"]))
             last[row["key"]] = row
     rows = spark_at_scale.createDataFrame(arrow_table(EVENT_COLUMNS, events))
-    changes = state_changes(rows, "key", "at", "state", ["n"], period=period)
+    changes = state_changes(rows, "key", "at", "state", ["n"], max_period=period)
     assert "_period" in physical_plan(changes)
     assert sorted_rows(changes.selectExpr("key", "n", "previous.n AS earlier")) == expected
 
@@ -103,11 +109,16 @@ def test_the_earlier_maximum_does_not_depend_on_the_period(spark_at_scale, event
         expected.append((row["key"], row["n"], greatest.get(row["key"])))
         greatest[row["key"]] = max(greatest.get(row["key"], 0), row["n"] * (row["n"] % 7))
     rows = spark_at_scale.createDataFrame(arrow_table(EVENT_COLUMNS, events)).selectExpr("*", "n * (n % 7) AS value")
-    found = with_earlier_max(rows, "key", ["at"], "value", "most", period=period)
+    found = with_earlier_max(rows, "key", ["at"], "value", "most", max_period=period)
     assert "_period" in physical_plan(found)
     assert sorted_rows(found, "key", "n", "most") == expected
 
 
+def test_a_burst_of_one_key_is_spread_over_the_partitions(spark_at_scale):
+    burst = spark_at_scale.range(6000).selectExpr("1 AS key", "timestamp_millis(id) AS at", "id")
+    assert largest_share(state_changes(burst, "key", "at", "id", ["id"])) < 1 / 4
+
+
 def distances(edges, start):
     neighbours = defaultdict(set)
     for one, other in edges:
