@@ -52,9 +52,10 @@ def merged_history(satellites: Mapping[str, DataFrame], key: str) -> DataFrame:
     named as in ``satellites``, with its version in force; null before its first. Carrying versions
     forward in one sort replaces a range join per satellite.
     """
-    timeline = ([key], ["valid_from"])
+    # Only under a name of its own does Spark see that a union of bucketed tables is still bucketed.
+    timeline = (["_key"], ["valid_from"])
     changes = union_all(
-        versions.select(key, "valid_from", F.struct(*versions.drop(key).columns).alias(name))
+        versions.select(F.col(key).alias("_key"), "valid_from", F.struct(*versions.drop(key).columns).alias(name))
         for name, versions in satellites.items()
     )
     carried = {name: over(f"last({name}, true)", *timeline, UP_TO_CURRENT) for name in satellites}
@@ -62,7 +63,7 @@ def merged_history(satellites: Mapping[str, DataFrame], key: str) -> DataFrame:
         changes.withColumns({**carried, "next_from": over("lead(valid_from)", *timeline)})
         .where("next_from IS DISTINCT FROM valid_from")
         .select(
-            key,
+            F.col("_key").alias(key),
             "valid_from",
             F.coalesce("next_from", instant(OPEN_END)).alias("valid_to"),
             F.expr("next_from IS NULL AS is_current"),

@@ -19,7 +19,7 @@ from strongroom.plans.loads.appending import append_deliveries
 from strongroom.plans.loads.loader import append_extracts
 from strongroom.plans.loads.table_queries import slice_orders
 from strongroom.plans.marts.queries import mart_top_customers
-from strongroom.plans.serving.views import entity_rows
+from strongroom.plans.serving.views import dimension, entity_rows
 from strongroom.sources.landing import Extracts
 from strongroom.sources.scratch import Scratch
 from strongroom.wholesale import HUB_ORDER, ORDERS, SAT_ORDER, SAT_ORDER_STATUS
@@ -163,7 +163,10 @@ def test_a_bucketed_vault_never_shuffles_its_history(spark_at_scale, tmp_path, s
     observed = deltas.observations(Delivery(ORDERS, extracts[ORDERS], "erp"), SAT_ORDER, buckets=3)
     delta = deltas.changed_versions(observed, SAT_ORDER, vault.read_by_key(SAT_ORDER))
     assert physical_plan(vault.arrange(SAT_ORDER, delta)).count("Exchange") == 1
-    assert "Exchange" not in physical_plan(entity_rows(vault, HUB_ORDER, ORDERS.satellites))
+    with_deletes = deltas.snapshot_versions(observed, SAT_ORDER, vault.read_by_key(SAT_ORDER), extracts.all_times)
+    assert physical_plan(vault.arrange(SAT_ORDER, with_deletes)).count("Exchange") == 1
+    for view in (entity_rows, dimension):
+        assert "Exchange" not in physical_plan(view(vault, HUB_ORDER, ORDERS.satellites))
 
 
 def test_a_slice_too_large_to_broadcast_probes_the_history_bucket_by_bucket(spark, tmp_path, sample_dir, monkeypatch):
