@@ -1,6 +1,8 @@
 WITH compared AS (
-    SELECT *, list_filter(json_keys(payload), lambda name: (payload ->> name) IS DISTINCT FROM (earlier ->> name)) AS changed
-    FROM (SELECT *, lag(payload) OVER (PARTITION BY source_table, key_text ORDER BY extract_ts) AS earlier FROM landed_seen)
+    SELECT *, list_filter(json_keys(payload), lambda name: (payload ->> name) IS DISTINCT FROM (earlier ->> name))
+        AS changed
+    FROM (SELECT *, lag(payload) OVER (PARTITION BY source_table, key_text ORDER BY extract_ts) AS earlier
+        FROM landed_seen)
     WHERE earlier IS NOT NULL
 )
 SELECT source_table, column_name, count(changed) AS comparisons,

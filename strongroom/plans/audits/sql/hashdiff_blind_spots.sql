@@ -8,7 +8,8 @@ WITH fingerprinted AS (
     )
 )
 SELECT source_table, key_text AS natural_key, extract_ts,
-    if([concat(field) for field in stable] = [concat(field) for field in earlier], 'null_or_empty', 'separator') AS cause
+    if([concat(field) for field in stable] = [concat(field) for field in earlier], 'null_or_empty', 'separator')
+        AS cause
 FROM (
     SELECT *, lag(stable) OVER timeline AS earlier, lag(hashdiff) OVER timeline AS earlier_hashdiff
     FROM fingerprinted WINDOW timeline AS (PARTITION BY source_table, key_text ORDER BY extract_ts)

@@ -10,7 +10,8 @@ dated AS (
     FROM seen_order JOIN loads USING (o_orderdate)
 )
 SELECT load_date, count(loaded.extract_ts) AS loaded_orders,
-    count(*) FILTER (loaded.extract_ts IS NULL) AS late_orders, count(*) FILTER (newest.extract_ts IS NULL) AS gone_orders,
+    count(*) FILTER (loaded.extract_ts IS NULL) AS late_orders,
+        count(*) FILTER (newest.extract_ts IS NULL) AS gone_orders,
     count(*) FILTER (loaded.extract_ts <= newest.extract_ts AND loaded.content IS DISTINCT FROM newest.content)
         AS changed_orders
 FROM (FROM dated WHERE extract_ts = loaded_from) loaded

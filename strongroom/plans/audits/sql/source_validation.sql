@@ -3,7 +3,8 @@ SELECT source_table, extract_ts, count(*) AS rows_read,
     count(*) FILTER (fate = 'superseded') AS superseded_rows, count(*) FILTER (fate = 'accepted') AS accepted_rows,
     count(*) FILTER (
         fate = 'accepted'
-        AND list_contains(json_type(payload, ['$.n_regionkey', '$.c_nationkey', '$.s_nationkey', '$.o_custkey']), 'NULL')
+        AND list_contains(json_type(payload, ['$.n_regionkey', '$.c_nationkey', '$.s_nationkey', '$.o_custkey']),
+            'NULL')
     ) AS null_reference_rows
 FROM (
     SELECT *, CASE

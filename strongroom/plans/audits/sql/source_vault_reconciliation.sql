@@ -13,7 +13,8 @@ WITH fields AS (
 rebuilt AS (
     SELECT DISTINCT ON (extracts.source_table, extracts.extract_ts, key_text, name)
         extracts.source_table, extracts.extract_ts, key_text, name, content, amount
-    FROM extracts JOIN fields ON fields.source_table = extracts.source_table AND fields.extract_ts <= extracts.extract_ts
+    FROM extracts JOIN fields ON fields.source_table = extracts.source_table
+        AND fields.extract_ts <= extracts.extract_ts
     WHERE is_stored
     ORDER BY fields.extract_ts DESC
 )

@@ -17,7 +17,8 @@ pairs (link_name, place, parent_name) AS (
 ),
 link_rows AS (
     SELECT link_name, parent_name, parent_keys[place] AS parent_key, load_dts
-    FROM pairs LEFT JOIN (FROM ends JOIN whole_vault ON table_name = link_name AND hash_key = link_key) USING (link_name)
+    FROM pairs LEFT JOIN (FROM ends JOIN whole_vault ON table_name = link_name AND hash_key = link_key)
+        USING (link_name)
 )
 SELECT link_name, parent_name, count(parent_key) AS link_rows,
     count(parent_key) FILTER (hash_key IS NULL) AS orphan_rows,

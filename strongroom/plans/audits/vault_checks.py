@@ -128,7 +128,7 @@ def _has_own_hash(table: Hub | Link | Satellite, types: Mapping[str, str]) -> Co
 def reconcile(vault: Vault, extracts: Extracts, control_totals: Mapping[Source, str]) -> DataFrame:
     """Rebuild every past extract from the stored vault, compare it with the real one, and store the report.
 
-    ``stale_keys`` had left the source but stay in the vault. ``differing_keys`` changed in a way that
+    ``stale_keys`` had left the source but have no tombstone. ``differing_keys`` changed in a way that
     the fingerprint cannot see. ``control_totals`` names, per source, an amount to sum on both sides.
     Both sides are condensed to a checksum per satellite and that amount before they are shuffled.
     """
@@ -138,16 +138,18 @@ def reconcile(vault: Vault, extracts: Extracts, control_totals: Mapping[Source,
 
         def condensed(satellite: Satellite) -> Column:
             own_amount = exact(amount if amount in satellite.attributes else "NULL")
-            return F.struct(row_checksum(satellite.attributes).alias("checksum"), own_amount.alias("amount"))
+            checksum = row_checksum(satellite.attributes)
+            return F.struct(checksum.alias("checksum"), own_amount.alias("amount")).alias("content")
 
         versions = {
-            sat.name: vault.read_by_key(sat).select(key, "valid_from", condensed(sat).alias("content"))
+            sat.name: vault.read_by_key(sat).select(key, "valid_from", "is_deleted", condensed(sat))
             for sat in source.satellites
         }
         registered = merged_history(versions, key).join(vault.read_by_key(source.entity).select(key, "load_dts"), key)
         rebuilt = (
             at_snapshots(registered, instants(extracts.times[source]))
             .where("snapshot_ts >= load_dts")
+            .where(" AND ".join(f"{name}.is_deleted IS NOT TRUE" for name in versions))
             .select(key, "snapshot_ts", F.array(*(f"{name}.content" for name in versions)))
             .toDF(key, "extract_ts", "in_vault")
         )

@@ -1,6 +1,7 @@
 WITH observed AS (
     FROM (
-        SELECT c_custkey, extract_ts AS valid_from, row_id AS number, c_acctbal, 'erp' AS record_source, false AS is_deleted
+        SELECT c_custkey, extract_ts AS valid_from, row_id AS number, c_acctbal, 'erp' AS record_source,
+            false AS is_deleted
         FROM erp_customer
         UNION ALL SELECT c_custkey, change_ts, msg_id, c_acctbal, 'feed', deleted IS TRUE FROM feed_customer
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-
 from strongroom.functions.hashing import hashdiff
 from strongroom.functions.instants import as_utc
 from strongroom.model import Satellite, satellite_layout

@@ -48,7 +48,11 @@ MART_INPUTS = (
 
 
 def orders_by_geo_customer(vault: Vault, customers: DataFrame | None = None) -> DataFrame:
-    """The mart's rows, for all current customers or only for the current versions of some."""
+    """The mart's rows, for all current customers or only for the current versions of some.
+
+    Orders cannot be summed per customer first, since one order can reach a group through two
+    namesakes and must count once. So the joins salt hot customers and nations instead.
+    """
     homes = vault.read(LNK_CUSTOMER_NATION).select("hk_customer", "hk_nation")
     buyers = vault.read(LNK_ORDER_CUSTOMER).select("hk_order", "hk_customer")
     if customers is None:
@@ -86,7 +90,7 @@ def refresh_mart(vault: Vault) -> DataFrame:
     """Bring the stored mart up to date after more loads, recomputing only the groups that they can affect.
 
     Returns the changed groups, each with its ``action``, which are also stored as the mart's latest
-    changes. Corrections of earlier history are not traced: rebuild the mart after those.
+    changes. Late rows that a stream fitted in are not traced: rebuild the mart of a streamed vault.
     """
     store = vault.store
     runs, old = finished_runs(store), store.read(MART)

@@ -1,6 +1,7 @@
 WITH numbered AS (
     FROM seen_region
-    JOIN (SELECT extract_ts, rank() OVER (ORDER BY extract_ts DESC) AS age FROM erp_region GROUP BY 1) USING (extract_ts)
+    JOIN (SELECT extract_ts, rank() OVER (ORDER BY extract_ts DESC) AS age FROM erp_region GROUP BY 1)
+        USING (extract_ts)
     QUALIFY min(age) OVER (PARTITION BY hk_region) = 1
 ),
 starts AS (

@@ -3,6 +3,7 @@ SELECT l_orderkey, l_partkey, l_suppkey, l_linenumber, min(extract_ts) AS first_
 FROM (
     SELECT *, lag(age) OVER (PARTITION BY hlk_lineitem ORDER BY extract_ts) AS earlier_age
     FROM seen_line
-    JOIN (SELECT extract_ts, rank() OVER (ORDER BY extract_ts DESC) AS age FROM erp_lineitem GROUP BY 1) USING (extract_ts)
+    JOIN (SELECT extract_ts, rank() OVER (ORDER BY extract_ts DESC) AS age FROM erp_lineitem GROUP BY 1)
+        USING (extract_ts)
 )
 GROUP BY ALL

@@ -4,7 +4,8 @@ WITH texts AS (
         o_clerk, o_shippriority::VARCHAR AS o_shippriority, o_comment
     FROM seen_order
 )
-SELECT o_orderkey AS order_key, extract_ts AS changed_ts, column_name, lag(new_value) OVER timeline AS old_value, new_value
+SELECT o_orderkey AS order_key, extract_ts AS changed_ts, column_name, lag(new_value) OVER timeline AS old_value,
+    new_value
 FROM texts UNPIVOT INCLUDE NULLS (new_value FOR column_name IN (
     o_custkey, o_orderstatus, o_totalprice, o_orderdate, o_orderpriority, o_clerk, o_shippriority, o_comment
 ))

@@ -112,16 +112,19 @@ stable_nation AS (
     FROM seen_nation QUALIFY stable_diff != lag(stable_diff, 1, '') OVER (PARTITION BY hk_nation ORDER BY extract_ts)
 ),
 stable_customer AS (
-    FROM seen_customer QUALIFY stable_diff != lag(stable_diff, 1, '') OVER (PARTITION BY hk_customer ORDER BY extract_ts)
+    FROM seen_customer QUALIFY stable_diff != lag(stable_diff, 1, '') OVER (PARTITION BY hk_customer
+        ORDER BY extract_ts)
 ),
 stable_supplier AS (
-    FROM seen_supplier QUALIFY stable_diff != lag(stable_diff, 1, '') OVER (PARTITION BY hk_supplier ORDER BY extract_ts)
+    FROM seen_supplier QUALIFY stable_diff != lag(stable_diff, 1, '') OVER (PARTITION BY hk_supplier
+        ORDER BY extract_ts)
 ),
 stable_part AS (
     FROM seen_part QUALIFY stable_diff != lag(stable_diff, 1, '') OVER (PARTITION BY hk_part ORDER BY extract_ts)
 ),
 stable_offer AS (
-    FROM seen_offer QUALIFY stable_diff != lag(stable_diff, 1, '') OVER (PARTITION BY hlk_part_supplier ORDER BY extract_ts)
+    FROM seen_offer QUALIFY stable_diff != lag(stable_diff, 1, '') OVER (PARTITION BY hlk_part_supplier
+        ORDER BY extract_ts)
 ),
 stable_order AS (
     FROM seen_order QUALIFY stable_diff != lag(stable_diff, 1, '') OVER (PARTITION BY hk_order ORDER BY extract_ts)
@@ -130,16 +133,19 @@ stable_line AS (
     FROM seen_line QUALIFY stable_diff != lag(stable_diff, 1, '') OVER (PARTITION BY hlk_lineitem ORDER BY extract_ts)
 ),
 volatile_customer AS (
-    FROM seen_customer QUALIFY volatile_diff != lag(volatile_diff, 1, '') OVER (PARTITION BY hk_customer ORDER BY extract_ts)
+    FROM seen_customer QUALIFY volatile_diff != lag(volatile_diff, 1, '') OVER (PARTITION BY hk_customer
+        ORDER BY extract_ts)
 ),
 volatile_supplier AS (
-    FROM seen_supplier QUALIFY volatile_diff != lag(volatile_diff, 1, '') OVER (PARTITION BY hk_supplier ORDER BY extract_ts)
+    FROM seen_supplier QUALIFY volatile_diff != lag(volatile_diff, 1, '') OVER (PARTITION BY hk_supplier
+        ORDER BY extract_ts)
 ),
 volatile_order AS (
     FROM seen_order QUALIFY volatile_diff != lag(volatile_diff, 1, '') OVER (PARTITION BY hk_order ORDER BY extract_ts)
 ),
 volatile_line AS (
-    FROM seen_line QUALIFY volatile_diff != lag(volatile_diff, 1, '') OVER (PARTITION BY hlk_lineitem ORDER BY extract_ts)
+    FROM seen_line QUALIFY volatile_diff != lag(volatile_diff, 1, '') OVER (PARTITION BY hlk_lineitem
+        ORDER BY extract_ts)
 ),
 
 -- Every source row in one shape. key_text is null if any key column is; payload holds all other columns.
@@ -245,15 +251,18 @@ slice_reads AS (
 ),
 cut_order AS (
     SELECT cut, source_table, r.* FROM slice_reads JOIN erp_orders r USING (extract_ts)
-    WHERE source_table = 'erp_orders' AND o_orderkey IS NOT NULL AND coalesce(o_orderdate = load_date, load_date IS NULL)
+    WHERE source_table = 'erp_orders' AND o_orderkey IS NOT NULL
+        AND coalesce(o_orderdate = load_date, load_date IS NULL)
 ),
 cut_line AS (
-    SELECT s.cut, s.source_table, r.* FROM (SELECT DISTINCT cut, o_orderkey FROM cut_order) JOIN slice_reads s USING (cut)
+    SELECT s.cut, s.source_table, r.* FROM (SELECT DISTINCT cut, o_orderkey FROM cut_order) JOIN slice_reads s
+        USING (cut)
     JOIN erp_lineitem r ON r.extract_ts = s.extract_ts AND l_orderkey = o_orderkey
     WHERE source_table = 'erp_lineitem' AND l_partkey IS NOT NULL AND l_suppkey IS NOT NULL AND l_linenumber IS NOT NULL
 ),
 cut_customer AS (
-    SELECT s.cut, s.source_table, r.* FROM (SELECT DISTINCT cut, o_custkey FROM cut_order) JOIN slice_reads s USING (cut)
+    SELECT s.cut, s.source_table, r.* FROM (SELECT DISTINCT cut, o_custkey FROM cut_order) JOIN slice_reads s
+        USING (cut)
     JOIN erp_customer r ON r.extract_ts = s.extract_ts AND c_custkey = o_custkey WHERE source_table = 'erp_customer'
 ),
 cut_supplier AS (
@@ -277,7 +286,8 @@ cut_nation AS (
     JOIN erp_nation r ON r.extract_ts = s.extract_ts AND n_nationkey = named WHERE source_table = 'erp_nation'
 ),
 cut_region AS (
-    SELECT s.cut, s.source_table, r.* FROM (SELECT DISTINCT cut, n_regionkey FROM cut_nation) JOIN slice_reads s USING (cut)
+    SELECT s.cut, s.source_table, r.* FROM (SELECT DISTINCT cut, n_regionkey FROM cut_nation) JOIN slice_reads s
+        USING (cut)
     JOIN erp_region r ON r.extract_ts = s.extract_ts AND r_regionkey = n_regionkey WHERE source_table = 'erp_region'
 ),
 cut_rows AS (

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from strongroom.operators.versions import as_of, current
 from strongroom.plans.audits.source_checks import diff_extracts, validate
-from strongroom.plans.audits.vault_checks import LINK_ERRORS, check_invariants, check_link_parents
+from strongroom.plans.audits.vault_checks import LINK_ERRORS, check_invariants, check_link_parents, reconcile
 from strongroom.plans.loads.loader import LoadOptions, append_extracts, load_full, load_pending
 from strongroom.plans.loads.quarantine import QUARANTINE
 from strongroom.plans.marts.orders_by_geo import MART, MART_INPUTS, orders_by_geo_customer, rebuild_mart, refresh_mart
@@ -19,6 +19,7 @@ from strongroom.wholesale import (
     HUB_ORDER,
     LNK_ORDER_CUSTOMER,
     ORDERS,
+    SAT_ORDER,
     SAT_ORDER_STATUS,
 )
 from tests.building import arrow_table, dumped, extracts_of, frame, md5, message, new_vault, week
@@ -94,6 +95,13 @@ def test_source_audits_store_their_rows(spark, store):
     ]
 
 
+def test_with_delete_detection_no_key_is_stale(spark, tmp_path, odd_dir):
+    vault, extracts = new_vault(spark, tmp_path, HUB_ORDER, SAT_ORDER), Extracts.read(spark, odd_dir, [ORDERS])
+    append_extracts(vault, extracts, LoadOptions(detect_deletes=True))
+    report = reconcile(vault, extracts, {ORDERS: "o_totalprice"})
+    assert report.where("stale_keys = 0 AND source_amount <=> vault_amount").count() == len(extracts.all_times)
+
+
 def test_vault_checks_find_damage(spark, tmp_path):
     vault = new_vault(spark, tmp_path, HUB_ORDER, HUB_CUSTOMER, LNK_ORDER_CUSTOMER, SAT_ORDER_STATUS)
     append_extracts(vault, extracts_of(spark, {ORDERS: [dumped(1, o_orderkey=1, o_custkey=404)]}))

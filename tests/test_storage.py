@@ -1,5 +1,6 @@
 """Stored tables, scratch space and the creation of vaults."""
 
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,12 @@ def test_scratch_space_lies_in_the_shared_folder_and_is_given_back(spark):
     assert local(shared_folder(spark)).exists()
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_creating_keeps_rows_and_resetting_empties_only_that_vault(spark, tmp_path):
     vault, neighbour = new_vault(spark, tmp_path, HUB_ORDER), new_vault(spark, tmp_path, HUB_ORDER)
     for each in (vault, neighbour):
