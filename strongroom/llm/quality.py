@@ -120,7 +120,7 @@ def _assess(docs: DataFrame, carried: Column, name: str) -> DataFrame:
         "n_repeat_words": _words_in_repeated_windows(words),
         "n_lines": F.size(lines),
         "n_capitals": _characters(text, r"\p{Lu}"),
-        "n_non_letters": _characters(text, r"[^\p{L}\x20\x09-\x0D\p{M}]"),
+        "n_non_letters": _characters(text, r"[^\p{L}\s\p{M}]"),
     }
     measurements = {measure: count.cast("long") for measure, count in counts.items()}
     measured = split.select(name, computed_once(**measurements, has_sentence_end=text.rlike("[.!?。！？]")))

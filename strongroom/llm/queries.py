@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.llm import quality
 from strongroom.llm.columns import span_list
+from strongroom.llm.jaccard import JaccardJoin
+from strongroom.llm.mixing import DomainClassifier, Mixture
 from strongroom.llm.packing import pack
+from strongroom.llm.pii import DETECTORS, Sanitiser
 from strongroom.llm.secret_scan import KNOWN_SHAPES, find_secrets
 from strongroom.llm.sharding import assign_shards
+from strongroom.llm.substring_dedup import remove_repeated_passages
+from strongroom.llm.suffix_dedup import remove_repeated_strings
 from strongroom.llm.tokens import token_pieces
 from strongroom.sources.scratch import fresh_location
 
@@ -20,6 +25,8 @@ SEQUENCE_TOKENS = 2048
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 0
 SHARDS = 16
+# The share of the training tokens that each language should have.
+LANGUAGE_TARGETS = {"en": 0.5, "de": 0.19, "fr": 0.19, "es": 0.12}
 
 
 def read_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -70,8 +77,56 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def _span_report(found: DataFrame, base_kinds: Iterable[str]) -> DataFrame:
-    def of_kinds(*kinds: str):
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's personal data: counts and a digest of the entities, and all spans with revealing terms."""
+    sanitised = Sanitiser().sanitise(read_documents(spark, source_dir))
+    return _span_report(sanitised, [detector.kind for detector in DETECTORS])
+
+
+def repeated_strings_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that occur twice in the corpus."""
+    return remove_repeated_strings(read_documents(spark, source_dir), length=200).select(
+        "doc_id",
+        "n_bytes",
+        _removed_count(),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_passages_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of every document without the runs of 20 words that have occurred before."""
+    cleaned = remove_repeated_passages(read_documents(spark, source_dir), window=20)
+    return cleaned.select("doc_id", "n_words", _removed_count(), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copy_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's group of close copies, linked by sharing nine tenths of their three-word shingles."""
+    return JaccardJoin(shingle_words=3, similarity=0.9).components(read_documents(spark, source_dir))
+
+
+def mixture_rates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's language posteriors, and the rate and copies that bring the languages to their targets."""
+    classifier = language_classifier(spark, source_dir)
+    rated = Mixture(LANGUAGE_TARGETS).rates(read_documents(spark, source_dir), classifier)
+    by_language = F.map_from_arrays(F.array(*map(F.lit, classifier.domains)).cast("array<string>"), "posteriors")
+    posteriors = [F.coalesce(by_language[name], F.lit(0.0)).alias(f"p_{name}") for name in LANGUAGE_TARGETS]
+    return rated.select("doc_id", "n_tokens", *posteriors, "rate", "copies")
+
+
+def language_classifier(spark: SparkSession, source_dir: str) -> DomainClassifier:
+    """A classifier of languages, trained on documents that the table ``labels`` rates as good and not toxic."""
+    docs = read_documents(spark, source_dir)
+    vetted = spark.read.parquet(f"{source_dir}/labels.parquet").where("quality = 1 AND toxic = 0")
+    return DomainClassifier.train(docs, docs.selectExpr("doc_id", "lang AS domain").join(vetted, "doc_id", "left_semi"))
+
+
+def _removed_count() -> Column:
+    return F.expr("aggregate(removed, 0L, (total, run) -> total + run.end - run.start) AS n_removed")
+
+
+def _span_report(found: DataFrame, base_kinds: Collection[str]) -> DataFrame:
+    def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     return found.select(

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.llm.columns import computed_once, let, whole_row, whole_text
+from strongroom.llm.columns import computed_once, count_leading, let, whole_row, whole_text
 from strongroom.llm.ranking import with_rank
 from strongroom.llm.storage import Workspace, stored
 
@@ -153,15 +153,7 @@ def _cuts(points: DataFrame, axes: list[str], count: int) -> dict[str, Column]:
 
 
 def _cell(value: Column, cuts: Column) -> Column:
-    """The middle one of the cells that a value fills, by two binary searches. Null is cell 0."""
-    strides = F.lit([1 << bit for bit in reversed(range(BITS))])
-
-    def last_cell_beginning(is_before) -> Column:
-        def advance(cell: Column, stride: Column) -> Column:
-            cut = F.get(cuts, cell + stride)
-            return F.when(cut.isNull() | is_before(cut), cell + stride).otherwise(cell)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-    first, last = last_cell_beginning(lambda cut: cut < value), last_cell_beginning(lambda cut: cut <= value)
-    return F.when(value.isNull(), 0).otherwise(F.shiftright(first + last + 1, 1))
+    """The middle one of the cells that a value fills. Null is cell 0."""
+    below = count_leading(cuts, lambda cut: cut.isNull() | (cut < value))
+    up_to = count_leading(cuts, lambda cut: cut.isNull() | (cut <= value))
+    return F.when(value.isNull(), 0).otherwise(F.shiftright(F.greatest(below + up_to - 1, F.lit(0)), 1))

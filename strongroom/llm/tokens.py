@@ -4,40 +4,28 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Iterator
-from functools import cached_property
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 from tokenizers import Tokenizer
 
-from strongroom.llm.batches import small_batches
+from strongroom.llm.batches import flat_map
 from strongroom.llm.columns import whole_text
 
 ID_BYTES = 4
 # About 150 MB in each Python worker.
 REMEMBERED_WORDS = 1_000_000
 
-PIECES = pa.schema(
-    [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())]
-)
-
 
 class _Encoder(dict):
     """A tokenizer that, used as a mapping, remembers the ids of the first words it is asked for."""
 
     def __init__(self, definition: str):
         super().__init__()
-        self._definition = definition
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
 
     def encode(self, text: bytes) -> bytes:
         ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
@@ -71,17 +59,14 @@ def token_pieces(
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
     end = struct.pack("<I", end_id)
 
-    def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value.setdefault("encoder", _Encoder(shared.value["definition"]))
-        encode = encoder.encode_by_word if ignores_spacing else encoder.encode
-        for batch in small_batches(batches):
-            pieces = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
-                ids = encode(text) + end
-                for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
-                    own = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
-                    pieces.append((doc_id, piece, start, len(own) // ID_BYTES, own))
-            yield pa.record_batch(list(zip(*pieces, strict=True)), schema=PIECES)
+    def cut_pieces(doc_id: int | None, text: bytes) -> Iterator[tuple]:
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
+        ids = (encoder.encode_by_word(text) if ignores_spacing else encoder.encode(text)) + end
+        for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
+            own = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
+            yield doc_id, piece, start, len(own) // ID_BYTES, own
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-    return texts.mapInArrow(cut_pieces, from_arrow_schema(PIECES))
+    return flat_map(texts, cut_pieces, "doc_id long, piece int, start long, length long, ids binary")
