@@ -14,9 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 
 TOLERANCE = 1e-7
-# The search for better configurations ends once it is proven to be within this share of the best.
+# The search for better configurations ends once its gains fall below this share.
 OPTIMALITY_GAP = 5e-4
 MAX_PRICING_PASSES = 300
+REMEMBERED_PASSES = 15
 
 
 @dataclass(frozen=True)
@@ -72,38 +73,47 @@ def linear_groups(histogram: Mapping[int, int], groups: int) -> dict[int, deque[
 def _best_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> list[tuple[np.ndarray, int]]:
     """Solve the configuration programme by the simplex method with column generation, and round down.
 
-    Every basis on the way meets the demand, so ending early costs sequences but loses no piece.
+    New configurations are sought at prices drawn towards each size's share of the capacity, which favours
+    tight ones and steadies the search; the pull is eased whenever it gains little. Every basis on the way
+    meets the demand, so ending early costs sequences but loses no piece.
     """
-    basis = np.diag(capacity // sizes).astype(float)
-    inverse = np.linalg.inv(basis)
+    basis = np.diag(capacity // sizes)
+    inverse = np.diag(1 / (capacity // sizes))
     # A slightly uneven demand keeps the method from circling among equally good bases.
-    amounts = inverse @ (demand + np.linspace(1e-5, 2e-5, len(sizes)))
+    amounts = demand * np.linspace(1, 1 + 1e-7, len(sizes)) / (capacity // sizes)
+    fewest, pull = (demand * sizes).sum() / capacity, 0.9
+    known = np.empty((capacity // sizes.min(), 0), int)
     for _ in range(MAX_PRICING_PASSES):
-        prices = inverse.sum(axis=0)
-        offers = _richest_configurations(sizes, prices, capacity)
-        fewest = max(demand @ sizes / capacity, amounts.sum() / (offers @ prices).max())
-        if amounts.sum() <= fewest * (1 + OPTIMALITY_GAP):
+        if amounts.sum() <= fewest * (1 + OPTIMALITY_GAP) or pull < 0:
             break
-        for _ in range(len(offers)):
-            worth = offers @ prices
-            if worth.max() <= 1 + OPTIMALITY_GAP / 2:
+        prices, before = inverse.sum(axis=0), amounts.sum()
+        offers = _richest_configurations(sizes, pull * sizes / capacity + (1 - pull) * prices, capacity)
+        known = np.hstack([offers, known])[:, : REMEMBERED_PASSES * len(sizes)]
+        for _ in sizes:
+            worth = np.append(prices, 0)[known].sum(axis=0)
+            if worth.max() <= 1 + OPTIMALITY_GAP:
                 break
-            entering = offers[worth.argmax()]
-            present = np.flatnonzero(entering)
-            direction = inverse[:, present] @ entering[present]
+            entering = known[:, worth.argmax()]
+            entering = entering[entering >= 0]
+            direction = inverse[:, entering].sum(axis=1)
             ratios = np.where(direction > TOLERANCE, amounts / np.maximum(direction, TOLERANCE), np.inf)
             leaving = ratios.argmin()
             pivot_row = inverse[leaving] / direction[leaving]
-            moved = np.flatnonzero(np.abs(direction) > TOLERANCE**2)
-            inverse[moved] -= np.outer(direction[moved], pivot_row)
+            inverse -= direction[:, None] * pivot_row
             amounts = np.maximum(amounts - ratios[leaving] * direction, 0)
-            inverse[leaving], amounts[leaving], basis[leaving] = pivot_row, ratios[leaving], entering
+            inverse[leaving], amounts[leaving] = pivot_row, ratios[leaving]
+            basis[leaving] = np.bincount(entering, minlength=len(sizes))
             prices = prices - (worth.max() - 1) * pivot_row
-    return [(row.astype(int), int(amount + 1e-3)) for row, amount in zip(basis, amounts, strict=True)]
+        if amounts.sum() >= before * (1 - OPTIMALITY_GAP):
+            pull = round(pull - 0.1, 1)
+    return [(row, int(amount + 1e-3)) for row, amount in zip(basis, amounts, strict=True)]
 
 
 def _richest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.ndarray:
-    """For each size, the dearest configuration that holds it: an unbounded knapsack over the room beside it."""
+    """For each size, the dearest configuration that holds it: an unbounded knapsack over the room beside it.
+
+    A configuration is a column that lists the numbers of its sizes, filled up with -1.
+    """
     value, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     for first in range(sizes.min(), capacity + 1, sizes.min()):
         rooms = np.arange(first, min(first + sizes.min(), capacity + 1))
@@ -112,12 +122,11 @@ def _richest_configurations(sizes: np.ndarray, prices: np.ndarray, capacity: int
         value[rooms] = np.maximum(gain.max(axis=1), 0)
         choice[rooms] = np.where(value[rooms] > 0, gain.argmax(axis=1), -1)
 
-    configurations, rooms = np.eye(len(sizes)), capacity - sizes
-    while (growing := np.flatnonzero(choice[rooms] >= 0)).size:
-        added = choice[rooms[growing]]
-        configurations[growing, added] += 1
-        rooms[growing] -= sizes[added]
-    return configurations
+    chosen, rooms = [np.arange(len(sizes))], capacity - sizes
+    while len(chosen) < capacity // sizes.min():
+        chosen.append(choice[rooms])
+        rooms = rooms - np.append(sizes, 0)[chosen[-1]]
+    return np.array(chosen)
 
 
 def _substitute(slots: list[deque[tuple[int, int]]], count: int) -> Iterator[Layout]:
