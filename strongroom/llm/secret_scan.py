@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from strongroom.llm.columns import replace_spans, whole_row, whole_text
+from strongroom.llm.columns import computed_once, replace_spans, whole_row, whole_text
 
 # The shapes of known secrets. The first group is the part to hide.
 KNOWN_SHAPES = {
@@ -134,7 +134,7 @@ def window_entropies(string: str, window: int) -> Iterator[float]:
 
 def find_secrets(docs: DataFrame, scanner: Scanner = Scanner()) -> DataFrame:
     """Each row's ``doc_id`` and the ``spans`` of its secrets."""
-    return docs.select("doc_id", scanner.spans(whole_text()).alias("spans"))
+    return docs.select("doc_id", computed_once(spans=scanner.spans(whole_text())))
 
 
 def redact_secrets(docs: DataFrame, scanner: Scanner = Scanner(), mark: str = "[SECRET]") -> DataFrame:
@@ -145,7 +145,7 @@ def redact_secrets(docs: DataFrame, scanner: Scanner = Scanner(), mark: str = "[
             span["hide_from"].alias("start"), span["end"].alias("end"), F.lit(mark).alias("replacement")
         ),
     )
-    scanned = docs.select(whole_row(), scanner.spans(whole_text()).alias("spans"))
+    scanned = docs.select(whole_row(), computed_once(spans=scanner.spans(whole_text())))
     redacted = scanned.withColumn("redacted", replace_spans(F.make_valid_utf8("row.text"), edits))
     columns = {name: F.col("row")[name] for name in docs.columns}
     for name, changed in {"text": F.col("redacted"), "n_chars": F.length("redacted")}.items():
