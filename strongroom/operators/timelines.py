@@ -16,8 +16,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.instants import MICROSECOND, period_number
-from strongroom.operators.frames import BEFORE_CURRENT, over
+from strongroom.functions.arrays import count_leading
+from strongroom.functions.instants import period_number
+from strongroom.operators.frames import BEFORE_CURRENT, UP_TO_CURRENT, over
 from strongroom.operators.skew import hot_key_test
 from strongroom.session import shuffle_partitions
 
@@ -97,12 +98,52 @@ def with_earlier_max(
     return cut.join(inherited, in_period, "left").select(*rows.columns, greatest.alias(name))
 
 
+def with_context(rows: DataFrame, key: str, time: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Add each row's ``place`` in its key's timeline, from 1, and the ``next_time`` there.
+
+    A null in a column of ``carry`` is filled with the last value before it. Among rows with one key and
+    time, the last has the values of all.
+    """
+
+    def in_context(timeline: DataFrame, per: Sequence[str]) -> DataFrame:
+        filled = {name: over(f"last({name}, true)", per, [time], UP_TO_CURRENT) for name in carry}
+        return timeline.withColumns(
+            {**filled, "place": over("row_number()", per, [time]), "next_time": over(f"lead({time})", per, [time])}
+        )
+
+    is_hot = hot_key_test(rows, [key])
+    if is_hot is None:
+        return in_context(rows, [key])
+
+    cut, in_period = rows.withColumn("_period", _period(rows, is_hot, time, MAX_PERIOD)), [key, "_period"]
+    across = ([key], ["_period"])
+    last_values = [F.expr(f"max_by({name}, if({name} IS NULL, NULL, {time})) AS {name}") for name in carry]
+    inherited = (
+        cut.where(is_hot)
+        .groupBy(*in_period)
+        .agg(F.count("*").alias("_rows"), F.min(time).alias("_first"), *last_values)
+        .select(
+            *in_period,
+            over("sum(_rows)", *across, BEFORE_CURRENT).alias("_rows_before"),
+            over("lead(_first)", *across).alias("_next_period"),
+            *(over(f"last({name}, true)", *across, BEFORE_CURRENT).alias(f"_earlier_{name}") for name in carry),
+        )
+    )
+    return (
+        in_context(cut.join(inherited, in_period, "left"), in_period)
+        .withColumns({name: F.coalesce(name, f"_earlier_{name}") for name in carry})
+        .selectExpr(*rows.columns, "int(place + nvl(_rows_before, 0)) AS place", "nvl(next_time, _next_period) AS next_time")
+    )
+
+
 def _period(sample: DataFrame, is_hot: Column, time: str, max_period: timedelta) -> Column:
-    """The number of a row's period. The timeline of a key that is not hot stays in one piece.
+    """A number for a row's period that grows with time. The timeline of a key that is not hot stays in one piece.
 
-    If the rows of the hot keys come in a burst, periods are made short enough to still spread them.
+    Periods also end at quantiles of the hot keys' times, so that bursts are spread wherever they lie.
     """
-    (bulk,) = sample.where(is_hot).agg(F.percentile_approx(F.unix_micros(time), [0.05, 0.95], 100)).first()
     periods = PERIODS_PER_PARTITION * shuffle_partitions(sample.sparkSession)
-    length = min(max_period, MICROSECOND * max(1, (max(bulk) - min(bulk)) // periods))
-    return F.when(is_hot, period_number(time, length)).otherwise(0)
+    shares = ", ".join(f"{step / periods}D" for step in range(1, periods))
+    quantiles = f"percentile_approx(unix_micros({time}), array({shares}), {4 * periods})"
+    (ends,) = sample.where(is_hot).selectExpr(f"to_json({quantiles})").first()
+    passed = count_leading(F.from_json(F.lit(ends or "[]"), "array<long>"), lambda end: end < F.unix_micros(time))
+    return F.when(is_hot, period_number(time, max_period) + passed).otherwise(0)

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.instants import OPEN_END, entries_within, instant
-from strongroom.operators.frames import UP_TO_CURRENT, first_per, over, union_all
+from strongroom.operators.frames import first_per, union_all
+from strongroom.operators.timelines import with_context
 
 
 def current(versions: DataFrame, key: str) -> DataFrame:
@@ -32,17 +33,11 @@ def as_of(versions: DataFrame, key: str, moment: datetime) -> DataFrame:
 def history(versions: DataFrame, key: str) -> DataFrame:
     """All versions, with ``valid_to`` closed by the next one, a ``version_no`` and ``is_current``.
 
-    The intervals are half-open and adjoin. A key's versions meet in one task, which suits satellites
-    that gain at most one version per key and load.
+    The intervals are half-open and adjoin.
     """
-    next_from = over("lead(valid_from)", [key], ["valid_from"])
-    return versions.withColumns(
-        {
-            "valid_to": F.coalesce(next_from, "valid_to"),
-            "version_no": over("row_number()", [key], ["valid_from"]),
-            "is_current": next_from.isNull(),
-        }
-    )
+    closed = {"valid_to": F.coalesce("next_time", "valid_to"), "is_current": F.isnull("next_time")}
+    numbered = with_context(versions, key, "valid_from").withColumnRenamed("place", "version_no")
+    return numbered.withColumns(closed).drop("next_time")
 
 
 def merged_history(satellites: Mapping[str, DataFrame], key: str) -> DataFrame:
@@ -53,20 +48,18 @@ def merged_history(satellites: Mapping[str, DataFrame], key: str) -> DataFrame:
     forward in one sort replaces a range join per satellite.
     """
     # Only under a name of its own does Spark see that a union of bucketed tables is still bucketed.
-    timeline = (["_key"], ["valid_from"])
     changes = union_all(
         versions.select(F.col(key).alias("_key"), "valid_from", F.struct(*versions.drop(key).columns).alias(name))
         for name, versions in satellites.items()
     )
-    carried = {name: over(f"last({name}, true)", *timeline, UP_TO_CURRENT) for name in satellites}
     return (
-        changes.withColumns({**carried, "next_from": over("lead(valid_from)", *timeline)})
-        .where("next_from IS DISTINCT FROM valid_from")
+        with_context(changes, "_key", "valid_from", carry=list(satellites))
+        .where("next_time IS DISTINCT FROM valid_from")
         .select(
             F.col("_key").alias(key),
             "valid_from",
-            F.coalesce("next_from", instant(OPEN_END)).alias("valid_to"),
-            F.expr("next_from IS NULL AS is_current"),
+            F.coalesce("next_time", instant(OPEN_END)).alias("valid_to"),
+            F.expr("next_time IS NULL AS is_current"),
             *satellites,
         )
     )
