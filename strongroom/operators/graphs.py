@@ -57,15 +57,17 @@ def hop_counts(arcs: DataFrame, starts: DataFrame, scratch: Scratch) -> DataFram
     """Every node that can be reached from ``starts``, with the fewest ``hops`` to it.
 
     A node is given by the columns of ``starts``. ``arcs`` has those columns and a struct ``neighbour``
-    of the same, holds each edge in both directions, and should be stored, as every hop scans it. In
-    such a graph a neighbour is at most one level away, so only two levels are checked for repeats.
+    of the same, holds each edge in both directions, and should be stored. In such a graph a neighbour is at
+    most one level away, so only two levels are checked for repeats. Each hop sets aside the arcs that it
+    follows, and the next reads only those of the nodes not yet reached.
     """
     node: Sequence[str] = starts.columns
     levels = [scratch.keep(starts.distinct().withColumn("hops", F.lit(0)))]
     for hops in count(1):
         if levels[-1].isEmpty():
             break
-        neighbours = lookup(arcs, levels[-1].select(*node), node, "left_semi").select("neighbour.*")
+        marked = scratch.keep(lookup(arcs, levels[-1], node, "left"))
+        neighbours, arcs = marked.where("hops IS NOT NULL").select("neighbour.*"), marked.where("hops IS NULL").drop("hops")
         nearest = (
             union_all([*levels[-2:], neighbours.withColumn("hops", F.lit(hops))])
             .groupBy(*node)

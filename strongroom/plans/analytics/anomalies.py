@@ -6,14 +6,13 @@ the very errors that are to be found.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.instants import EPOCH, instant
+from strongroom.functions.instants import instant
 from strongroom.functions.money import exact
-from strongroom.operators.frames import time_range
 from strongroom.operators.joins import lookup
 from strongroom.operators.timelines import state_changes
 from strongroom.sources.scratch import Scratch
@@ -32,12 +31,11 @@ ANOMALY_SCORE = 6.0
 MEDIAN_ACCURACY = 1_000
 
 
-def score_recent_balances(vault: Vault, span: timedelta) -> DataFrame:
-    """Score the balance versions of the last ``span`` by the history before it; store profiles and scores."""
+def score_recent_balances(vault: Vault, since: datetime) -> DataFrame:
+    """Score every balance version from an instant on by the history before it; store profiles and scores."""
     with Scratch(vault.spark, "anomalies") as scratch:
         movements = scratch.keep(balance_movements(vault.read(SAT_CUSTOMER_BALANCE)))
-        _, newest = time_range(movements, "valid_from") or (EPOCH, EPOCH)
-        is_recent = F.col("valid_from") > instant(newest - span)
+        is_recent = F.col("valid_from") >= instant(since)
         profiles = vault.store.replace(PROFILES, learn_profiles(movements.where(~is_recent)))
         return vault.store.replace(SCORES, score_movements(movements.where(is_recent), profiles))
 

@@ -37,8 +37,8 @@ QUALITY_COLUMNS = {"labelled_lines": "bigint", "late_lines": "bigint", "brier_sc
 TRACK_RECORDS = ("l_shipmode", "l_suppkey")
 # A share is pulled towards the overall one as if this many average lines had been seen as well.
 PRIOR_LINES = 20
-# Allowed days beyond this range are taken for typing errors.
-MAX_LEAD_DAYS = 90
+# Allowed days count about as they are up to this many, and by their logarithm beyond, which tames typing errors.
+USUAL_LEAD_DAYS = 30
 REGULARIZATION = 0.001
 # Stands in for infinity, which the optimizer cannot scale by the zero spread of a constant input.
 UNBOUNDED = 1e6
@@ -64,7 +64,7 @@ def dated_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
         *LINES.key, "l_shipmode", "l_quantity", "l_commitdate", "l_receiptdate > l_commitdate AS is_late"
     )
     allowed = F.datediff("l_commitdate", "o_orderdate")
-    lead_days = F.when(allowed < 0, 0).when(allowed > MAX_LEAD_DAYS, MAX_LEAD_DAYS).otherwise(allowed)
+    lead_days = USUAL_LEAD_DAYS * F.asinh(allowed / USUAL_LEAD_DAYS)
     dated = lookup(latest, dates, ["l_orderkey"], skew_from=lines)
     return dated.withColumn("lead_days", lead_days).drop("l_commitdate")
 

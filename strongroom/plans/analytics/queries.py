@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +15,7 @@ from strongroom.sources.scratch import Scratch
 from strongroom.wholesale import CUSTOMER_FEED, CUSTOMERS, LINES, OFFERS, ORDERS, SUPPLIERS, WHOLESALE
 
 DEFAULT_TRAINING_END = date(1998, 3, 1)
-DEFAULT_SCORING_SPAN = timedelta(days=7)
+DEFAULT_SCORING_START = datetime(1998, 6, 11, tzinfo=UTC)
 SKEW_PRONE_KEYS = {
     "l_orderkey": LINES,
     "l_partkey": LINES,
@@ -36,7 +36,8 @@ def customer_same_as_link(spark: SparkSession, source_dir: str, root: str | None
 def link_graph_reach(spark: SparkSession, source_dir: str, day: date = DEFAULT_DAY) -> DataFrame:
     """Impact analysis: everything that links lead to from one day's orders, and in how many hops."""
     tables = read_sources(spark, source_dir, ORDERS, LINES, OFFERS)
-    return networks.reach_from_day(*tables, day, Scratch(spark, "reach"))
+    with Scratch(spark, "reach") as scratch:
+        return open_store(spark, None).replace("link_graph_reach", networks.reach_from_day(*tables, day, scratch))
 
 
 def approx_key_growth(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,6 +75,6 @@ def customer_value_clusters(spark: SparkSession, source_dir: str, root: str | No
     return segments.segment_customers(orders, open_store(spark, root))
 
 
-def balance_anomaly_scores(spark: SparkSession, source_dir: str, span: timedelta = DEFAULT_SCORING_SPAN) -> DataFrame:
-    """Score the balance versions of the last ``span`` against what was usual for each customer before it."""
-    return readable(anomalies.score_recent_balances(balance_vault(spark, source_dir), span))
+def balance_anomaly_scores(spark: SparkSession, source_dir: str, since: datetime = DEFAULT_SCORING_START) -> DataFrame:
+    """Score every balance version from an instant on against what was usual for each customer before it."""
+    return readable(anomalies.score_recent_balances(balance_vault(spark, source_dir), since))
