@@ -10,15 +10,17 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.functions.instants import as_utc
+from strongroom.layout import LAYOUTS, buckets_for, outgrown_tables
 from strongroom.operators.frames import readable
 from strongroom.plans.audits import vault_checks
 from strongroom.plans.loads import loader
-from strongroom.plans.loads.backfill import backfill_keys
+from strongroom.plans.loads.day_by_day import backfill_keys, load_each_date
 from strongroom.plans.loads.inventory import table_summary
 from strongroom.plans.loads.runs import DEFAULT_SOURCE_NAME, Run, StaleLoadError, finished_runs, parse_load_date
 from strongroom.plans.loads.schedule import read_schedule, run_schedule
 from strongroom.plans.maintenance import compaction
-from strongroom.plans.maintenance.history_changes import repair_late_extract
+from strongroom.plans.maintenance.erasure import erase_customers
+from strongroom.plans.maintenance.history_changes import repair_late_extract, retract_load
 from strongroom.plans.marts.daily_run import daily_run
 from strongroom.plans.marts.orders_by_geo import rebuild_mart, refresh_mart
 from strongroom.plans.serving.tables import rebuild_customer_dimension, rebuild_order_line_bridge, rebuild_order_pit
@@ -26,10 +28,10 @@ from strongroom.queries import all_queries
 from strongroom.session import build_session, concurrent_jobs, side_by_side
 from strongroom.sources.conforming import PlainDatabase
 from strongroom.sources.landing import Extracts, SourceSchemaError
-from strongroom.sources.tables import MissingTableError
+from strongroom.sources.tables import MissingTableError, TableStore
 from strongroom.streaming.runner import Landing, wait_for
 from strongroom.streaming.vault_streams import start_vault_stream
-from strongroom.vault import Vault, buckets_for
+from strongroom.vault import Vault
 from strongroom.wholesale import CONTROL_TOTALS, WHOLESALE
 
 Arguments = argparse.Namespace
@@ -46,6 +48,14 @@ OPTIONS = {
     "--vault": {"required": True, "help": "root folder of the vault"},
     "--plain": {"choices": list(PLAIN_READERS), "help": "the source is a plain order database of this kind"},
     "--reset": {"action": "store_true", "help": "empty every table of the vault"},
+    "--layout": {"choices": LAYOUTS, "default": LAYOUTS[0], "help": "how to lay out new tables (default: %(default)s)"},
+    "--late": {
+        "choices": loader.WAYS_WITH_LATE,
+        "default": loader.WAYS_WITH_LATE[0],
+        "help": "what to do with extracts that are late or have grown (default: %(default)s)",
+    },
+    "--schema": {"required": True, "help": "name of the schema in Spark's catalog"},
+    "--keys": {"required": True, "help": "Parquet table with the c_custkey of the customers to erase"},
     "--src-name": {"default": DEFAULT_SOURCE_NAME, "help": "record source to stamp on rows"},
     "--load-ts": {"type": utc_instant, "help": "load time, in UTC unless it names a zone (default: the extract's)"},
     "--extract-ts": {"type": utc_instant, "required": True, "help": "time of the late extract"},
@@ -55,20 +65,21 @@ OPTIONS = {
     "--last": {"type": parse_load_date, "help": "last order date"},
     "--refresh": {"action": "store_true", "help": "merge only the changed groups, and show those"},
     "--table": {"action": "append", "choices": [table.name for table in WHOLESALE.tables], "metavar": "NAME"},
-    "--buckets": {"type": int, "help": "new number of buckets"},
+    "--buckets": {"type": int, "help": "new number of buckets; 0 for none"},
     "--interval": {"help": "keep running and look for files this often, as in '1 minute'"},
     "--into": {"help": "root folder in which the query replaces or continues its tables"},
     "--output": {"help": "write the whole result as Parquet to this new folder instead of showing it"},
     "--rows": {"type": int, "default": 40, "help": "how many rows to show"},
+    "load_time": {"type": utc_instant, "help": "time of the load to take back"},
     "statement": {"help": "Spark SQL over the vault's tables"},
     "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of: %(choices)s"},
 }
-LOADING = ("--source", "--vault", "--src-name")
+LOADING = ("--source", "--vault", "--layout", "--src-name")
 SHOWING = ("--output", "--rows")
 
 
 def create(spark: SparkSession, args: Arguments) -> None:
-    """Create the vault's tables, bucketed to suit the size of the sources."""
+    """Create the vault's tables, with buckets to suit the size of the sources unless the layout is plain."""
     _open(spark, args)
 
 
@@ -79,7 +90,7 @@ def load_full(spark: SparkSession, args: Arguments) -> None:
 
 def load_pending(spark: SparkSession, args: Arguments) -> None:
     """Load all extracts that are not loaded yet, or finish a load that stopped."""
-    _report(loader.load_pending(*_open(spark, args), _load_options(args)))
+    _report(loader.load_pending(*_open(spark, args), _load_options(args), late=args.late))
 
 
 def load_date(spark: SparkSession, args: Arguments) -> None:
@@ -87,6 +98,11 @@ def load_date(spark: SparkSession, args: Arguments) -> None:
     _report(loader.load_by_date(*_open(spark, args), args.date, _load_options(args)))
 
 
+def load_days(spark: SparkSession, args: Arguments) -> None:
+    """Load a range of order dates, each as a run with a load time of its own."""
+    _report(load_each_date(*_open(spark, args), args.first, args.last, _load_options(args)))
+
+
 def schedule(spark: SparkSession, args: Arguments) -> None:
     """Make the dated loads in the table load_runs that have not finished yet."""
     _report(run_schedule(*_open(spark, args), read_schedule(spark, args.source)))
@@ -94,7 +110,7 @@ def schedule(spark: SparkSession, args: Arguments) -> None:
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Fill hubs and links for a range of order dates."""
-    backfill_keys(*_open(spark, args), args.first, args.last, args.src_name)
+    _report(backfill_keys(*_open(spark, args), args.first, args.last, _load_options(args)))
 
 
 def repair(spark: SparkSession, args: Arguments) -> None:
@@ -102,6 +118,22 @@ def repair(spark: SparkSession, args: Arguments) -> None:
     repair_late_extract(*_open(spark, args), args.extract_ts, _load_options(args))
 
 
+def retract(spark: SparkSession, args: Arguments) -> None:
+    """Take a faulty load back out, as if its extracts had never landed."""
+    retract_load(*_open(spark, args), args.load_time, _load_options(args))
+
+
+def erase(spark: SparkSession, args: Arguments) -> None:
+    """Erase the personal details of some customers, and list the retired folders that still hold them."""
+    for location in erase_customers(Vault(spark, args.vault, WHOLESALE), spark.read.parquet(args.keys)):
+        print(f"remove to finish the erasure: {location}")
+
+
+def publish(spark: SparkSession, args: Arguments) -> None:
+    """Offer the vault's tables and stage views in a schema, where they follow all later jobs."""
+    Vault(spark, args.vault, WHOLESALE).publish(args.schema)
+
+
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Load extract files as they land."""
     vault, _ = _open(spark, args)
@@ -111,7 +143,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
 
 def daily(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load one day and rebuild the flagship mart."""
-    return daily_run(spark, args.source, args.vault, args.date, _load_options(args))
+    return daily_run(spark, args.source, args.vault, args.date, _load_options(args), args.layout)
 
 
 def mart(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -142,8 +174,11 @@ def compact(spark: SparkSession, args: Arguments) -> None:
 
 
 def status(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Show the size of every table."""
-    return table_summary(Vault(spark, args.vault, WHOLESALE)).orderBy("table_name")
+    """Show the size of every table, and name those that have outgrown their layout."""
+    vault = Vault(spark, args.vault, WHOLESALE)
+    for table, buckets in outgrown_tables(vault).items():
+        print(f"{table.name} has outgrown its layout: compact --table {table.name} --buckets {buckets}")
+    return table_summary(vault).orderBy("table_name")
 
 
 def check(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -179,13 +214,17 @@ def query(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], tuple[str, ...]] = {
-    create: ("--source", "--vault", "--plain", "--reset"),
+    create: ("--source", "--vault", "--layout", "--plain", "--reset"),
     load_full: (*LOADING, "--plain", "--load-ts", "--detect-deletes"),
-    load_pending: (*LOADING, "--detect-deletes"),
+    load_pending: (*LOADING, "--late", "--detect-deletes"),
     load_date: (*LOADING, "--plain", "--load-ts", "--date"),
-    schedule: ("--source", "--vault"),
+    load_days: (*LOADING, "--load-ts", "--first", "--last"),
+    schedule: ("--source", "--vault", "--layout"),
     backfill: (*LOADING, "--first", "--last"),
     repair: (*LOADING, "--extract-ts", "--detect-deletes"),
+    retract: ("load_time", *LOADING, "--detect-deletes"),
+    erase: ("--vault", "--keys"),
+    publish: ("--vault", "--schema"),
     stream: (*LOADING, "--interval"),
     daily: (*LOADING, "--load-ts", "--date", *SHOWING),
     mart: ("--vault", "--refresh", *SHOWING),
@@ -233,8 +272,10 @@ def _open(spark: SparkSession, args: Arguments) -> tuple[Vault, Extracts]:
         database = PLAIN_READERS[args.plain](spark, args.source)
         model, extracts = database.model, database.extract(database.model.sources, args.load_ts or datetime.now(UTC))
     else:
-        model, extracts = WHOLESALE, Extracts.read(spark, args.source, WHOLESALE.sources)
-    return Vault.create(spark, args.vault, model, reset=args.reset, buckets=buckets_for(extracts)), extracts
+        model = WHOLESALE
+        extracts = Extracts.read(spark, args.source, model.sources, record_in=TableStore(spark, args.vault))
+    buckets = buckets_for(extracts, args.layout)
+    return Vault.create(spark, args.vault, model, reset=args.reset, buckets=buckets), extracts
 
 
 def _load_options(args: Arguments) -> loader.LoadOptions:

@@ -15,7 +15,8 @@ from strongroom.functions.money import EXACT_TYPE
 SEPARATOR = "|"
 
 
-def _text_sql(column: str, data_type: str) -> str:
+def text_sql(column: str, data_type: str) -> str:
+    """`as_text` in SQL."""
     if data_type == "double":
         column = f"CAST({column} AS {EXACT_TYPE})"
     elif data_type == "timestamp":
@@ -25,7 +26,7 @@ def _text_sql(column: str, data_type: str) -> str:
 
 def as_text(column: str, data_type: str) -> Column:
     """A value as text that no setting changes: ISO dates, two-decimal doubles, epoch microseconds."""
-    return F.expr(_text_sql(column, data_type))
+    return F.expr(text_sql(column, data_type))
 
 
 def hash_key(text: Column) -> Column:
@@ -49,8 +50,12 @@ def fingerprint_text(attributes: Mapping[str, str]) -> Column:
     Null is written as the empty string and the separator is not escaped, so a few different rows
     share one text.
     """
-    parts = ", ".join(f"coalesce({_text_sql(name, data_type)}, '')" for name, data_type in attributes.items())
-    return F.expr(f"concat_ws('{SEPARATOR}', {parts})")
+    return F.expr(_fingerprint_sql(attributes))
+
+
+def _fingerprint_sql(attributes: Mapping[str, str]) -> str:
+    parts = ", ".join(f"coalesce({text_sql(name, data_type)}, '')" for name, data_type in attributes.items())
+    return f"concat_ws('{SEPARATOR}', {parts})"
 
 
 def row_checksum(columns: Sequence[str]) -> Column:
@@ -61,4 +66,20 @@ def row_checksum(columns: Sequence[str]) -> Column:
 
 def hashdiff(attributes: Mapping[str, str]) -> Column:
     """The fingerprint that decides whether attributes changed. It is never null."""
-    return hash_key(fingerprint_text(attributes))
+    return F.expr(hashdiff_sql(attributes))
+
+
+def hash_key_sql(text: str) -> str:
+    """`hash_key` in SQL, which a stored view can hold."""
+    return f"unhex(md5({text}))"
+
+
+def link_key_sql(parents: Sequence[str], dependents: Sequence[str] = ()) -> str:
+    """`link_key` in SQL."""
+    parts = f", '{SEPARATOR}', ".join([*(f"hex({parent})" for parent in parents), *dependents])
+    return hash_key_sql(f"concat({parts})")
+
+
+def hashdiff_sql(attributes: Mapping[str, str]) -> str:
+    """`hashdiff` in SQL."""
+    return hash_key_sql(_fingerprint_sql(attributes))

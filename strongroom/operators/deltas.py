@@ -35,6 +35,7 @@ class Delivery:
         is_slice: the rows are a selection, and probably small beside what is stored.
         snapshots: load times at which the rows are the whole table, so that a missing key has been
             deleted. By default absence means nothing.
+        load_dts: the load time to store instead of ``load_ts``, which then only orders the versions.
     """
 
     source: Source
@@ -43,6 +44,7 @@ class Delivery:
     load_ts: datetime | None = None
     is_slice: bool = False
     snapshots: Sequence[datetime] = ()
+    load_dts: datetime | None = None
     is_thinned: bool = False
 
     @property
@@ -139,7 +141,8 @@ def changed_versions(observed: DataFrame, satellite: Satellite, stored: DataFram
     """The observations from extracts that differ from their key's version before.
 
     Only that one version is compared, so values A, B, A give three. A key whose newest version is a
-    tombstone is revived even if unchanged. Observations no later than that version are ignored.
+    tombstone is revived even if unchanged. Observations no later than that version are ignored: run
+    control gives every load but a retry a later time.
     """
     candidates, previous = observed, over("lag(hashdiff)", [satellite.key], ["valid_from"])
     if stored is not None:

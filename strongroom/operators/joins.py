@@ -68,6 +68,12 @@ def few_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return lookup(sifted, keys, keys.columns, "left_semi", skew_from=rows).select(*rows.columns)
 
 
+def blank_where_listed(rows: DataFrame, key: Column, listed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All rows, with null in some columns wherever their key is among the distinct ``listed`` ones."""
+    flagged = lookup(rows.withColumn("_key", key), listed.toDF("_key").selectExpr("_key", "true AS _listed"), ["_key"], "left")
+    return flagged.selectExpr(*(f"if(_listed, NULL, {name}) AS {name}" if name in columns else name for name in rows.columns))
+
+
 def _sift(rows: DataFrame, keys: DataFrame, words: int) -> DataFrame:
     key_hash = f"xxhash64({', '.join(keys.columns)})"
     word = F.expr(f"pmod(shiftright({key_hash}, 18), {words})")

@@ -46,11 +46,14 @@ def slice_sources(frames: Frames, model: Model, day: date | None, keep: Keep) ->
     return _spread(candidates, model, follow, (), keep_gathered)
 
 
-def earliest_reach(frames: Frames, model: Model, mark: Column, keep: Keep) -> dict[Source, DataFrame]:
+def earliest_reach(
+    frames: Frames, model: Model, mark: Column, keep: Keep, *, with_attributes: bool = False
+) -> dict[Source, DataFrame]:
     """For the key and reference columns of every row, the least mark that reaches it, as ``reached_at``.
 
     ``mark`` is computed on the transactions, and a null one reaches nothing. With the transaction
     date as the mark, one pass tells which day's slice is the first to hold each row.
+    ``with_attributes`` also keeps the columns that the model's satellites need.
     """
 
     def follow(rows: DataFrame, named: DataFrame, on: list[str]) -> DataFrame:
@@ -59,9 +62,10 @@ def earliest_reach(frames: Frames, model: Model, mark: Column, keep: Keep) -> di
 
     def keys_of(source: Source) -> DataFrame:
         marks = [mark.alias("reached_at")] if source == model.slice_root else []
-        return keyed(frames[source], source).select(*source.key, *source.references, *marks)
+        others = (source.envelope.record_id, *source.attributes) if with_attributes else ()
+        return keyed(frames[source], source).select(*source.key, *source.references, *others, *marks)
 
-    return _spread({source: keys_of(source) for source in frames}, model, follow, ("reached_at",), keep)
+    return _spread({source: keys_of(source) for source in model.sources}, model, follow, ("reached_at",), keep)
 
 
 def _spread(

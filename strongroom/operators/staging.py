@@ -7,29 +7,33 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.hashing import as_text, hash_key, hashdiff, link_key
+from strongroom.functions.hashing import as_text, hash_key, hash_key_sql, hashdiff_sql, link_key, link_key_sql, text_sql
 from strongroom.model import Hub, KeyMap, KeyTable, Link, Source, Table
 
 
 def key_hash(source: Source, table: Table) -> Column:
     """A table's hash key, computed from a source's business keys. Null if any of them is."""
+    return F.expr(_key_hash_sql(source, table))
+
+
+def _key_hash_sql(source: Source, table: Table) -> str:
     if isinstance(table, Hub):
         column = source.bindings[table]
-        return hash_key(as_text(column, source.columns[column]))
+        return hash_key_sql(text_sql(column, source.columns[column]))
     if isinstance(table, Link):
-        parents = [key_hash(source, parent) for parent in table.parents]
-        return link_key(parents, [as_text(column, source.columns[column]) for column in table.dependents])
-    return key_hash(source, table.parent)
+        parents = [_key_hash_sql(source, parent) for parent in table.parents]
+        return link_key_sql(parents, [text_sql(column, source.columns[column]) for column in table.dependents])
+    return _key_hash_sql(source, table.parent)
 
 
-def key_payload(source: Source, table: KeyTable) -> dict[str, Column]:
-    """What a hub, link or key map stores beside its hash key."""
+def _key_payload(source: Source, table: KeyTable) -> dict[str, str]:
+    """The SQL for what a hub, link or key map stores beside its hash key."""
     if isinstance(table, Hub):
-        return {table.business_key: F.col(source.bindings[table])}
+        return {table.business_key: source.bindings[table]}
     if isinstance(table, Link):
-        parents = {parent.key: key_hash(source, parent) for parent in table.parents}
-        return {**parents, **{column: F.col(column) for column in table.dependents}}
-    return {column: F.col(column) for column in source.key_of(table)}
+        parents = {parent.key: _key_hash_sql(source, parent) for parent in table.parents}
+        return {**parents, **{column: column for column in table.dependents}}
+    return {column: column for column in source.key_of(table)}
 
 
 def own_hash(table: Hub | Link, types: Mapping[str, str]) -> Column:
@@ -42,27 +46,32 @@ def own_hash(table: Hub | Link, types: Mapping[str, str]) -> Column:
 
 def key_rows(rows: DataFrame, source: Source, table: KeyTable, *others: Column | str) -> DataFrame:
     """Source rows as the key columns of a hub, link or key map, followed by ``others``."""
-    payload = rows.select(*(column.alias(name) for name, column in key_payload(source, table).items()), *others)
+    payload = rows.select(*(F.expr(f"{sql} AS {name}") for name, sql in _key_payload(source, table).items()), *others)
     key = key_hash(source, table) if isinstance(table, KeyMap) else own_hash(table, source.layout_of(table))
     return payload.select(key.alias(table.key), "*")
 
 
 def stage(rows: DataFrame, source: Source) -> DataFrame:
     """One staged row per source row, unfiltered: envelope, keys, attributes and fingerprints."""
+    return rows.selectExpr(*stage_columns(source))
+
+
+def stage_columns(source: Source) -> list[str]:
+    """The SQL select list of a source's stage."""
     entity = source.entity
-    own, payload = {entity.key: key_hash(source, entity)}, key_payload(source, entity)
+    own, payload = {entity.key: _key_hash_sql(source, entity)}, _key_payload(source, entity)
     keys = {**own, **payload} if isinstance(entity, Hub) else {**payload, **own}
-    keys |= {hub.key: key_hash(source, hub) for hub, column in source.bindings.items() if column in source.references}
-    return rows.select(
+    keys |= {hub.key: _key_hash_sql(source, hub) for hub, name in source.bindings.items() if name in source.references}
+    return [
         *source.envelope.columns,
-        *(column.alias(name) for name, column in keys.items()),
+        *(f"{sql} AS {name}" for name, sql in keys.items()),
         *source.attributes,
-        *(hashdiff(source.types_of(sat.attributes)).alias(sat.staged_as) for sat in source.satellites),
-    )
+        *(f"{hashdiff_sql(source.types_of(sat.attributes))} AS {sat.staged_as}" for sat in source.satellites),
+    ]
 
 
 def publish_stage(rows: DataFrame, source: Source) -> DataFrame:
-    """Stage rows and offer them to SQL under the source's view name, replacing an earlier view."""
+    """Stage rows and offer them to this session's SQL under the source's view name."""
     staged = stage(rows, source)
     staged.createOrReplaceTempView(source.view)
     return staged

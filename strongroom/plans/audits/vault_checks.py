@@ -92,12 +92,16 @@ def check_invariants(vault: Vault) -> DataFrame:
     """Count, for every table, the rows that break a rule that Parquet cannot enforce.
 
     ``repeated_rows`` share a key (in a satellite, a key and ``valid_from``) with another row.
-    ``wrong_hashes`` have a hash key or hashdiff that their own columns do not give.
+    ``wrong_hashes`` have a hash key or hashdiff that their own columns do not give; erased versions have none.
     ``unstamped_rows`` lack their key, a time or their record source.
     """
 
     def flagged(table: Hub | Link | Satellite) -> DataFrame:
-        rows = vault.read_by_key(table)
+        rows, erased = vault.read_by_key(table), vault.erased_keys(table)
+        if erased is None:
+            rows = rows.withColumn("is_erased", F.lit(None))
+        else:
+            rows = rows.join(erased.withColumn("is_erased", F.lit(True)), table.key, "left")
         identity = [table.key, "valid_from"] if isinstance(table, Satellite) else [table.key]
         unstamped = " OR ".join(f"{column} IS NULL" for column in (*identity, "load_dts", "record_source"))
         return (
@@ -121,7 +125,8 @@ def check_invariants(vault: Vault) -> DataFrame:
 
 def _has_own_hash(table: Hub | Link | Satellite, types: Mapping[str, str]) -> Column:
     if isinstance(table, Satellite):
-        return F.col("hashdiff").eqNullSafe(hashdiff({name: types[name] for name in table.attributes}))
+        is_blanked = F.col("is_erased").isNotNull() & F.col("hashdiff").isNull()
+        return is_blanked | F.col("hashdiff").eqNullSafe(hashdiff({name: types[name] for name in table.attributes}))
     return F.col(table.key).eqNullSafe(own_hash(table, types))
 
 

@@ -31,7 +31,10 @@ def append_deliveries(vault: Vault, deliveries: Sequence[Delivery]) -> None:
         stored = vault.read_by_key(table) if vault.has_files(table) else None
         if stored is not None and delivery.is_slice and not fits_broadcast(stored):
             stored = _of_delivered_keys(vault, stored, delivery, table)
-        vault.append(table, _delta(vault, delivery, table, stored))
+        delta = _delta(vault, delivery, table, stored)
+        if delivery.load_dts is not None:
+            delta = delta.withColumn("load_dts", instant(delivery.load_dts))
+        vault.append(table, delta, _slice_bytes(delivery))
 
     side_by_side(vault.spark, lambda delivery: _for_each_table(delivery, append), deliveries)
 
@@ -45,17 +48,25 @@ def replay_delivery(vault: Vault, delivery: Delivery, since: datetime) -> None:
 
     def replay(delivery: Delivery, table: Table) -> None:
         if not vault.has_files(table):
-            vault.append(table, _delta(vault, delivery, table, None))
+            vault.append(table, _delta(vault, delivery, table, None), _slice_bytes(delivery))
             return
         stored = vault.read_for_correction(table)
         if delivery.is_slice:
             stored = _of_delivered_keys(vault, stored, delivery, table)
         is_earlier = F.col(table.time) < instant(since)
-        vault.correct(table, stored.where(~is_earlier), _delta(vault, delivery, table, stored.where(is_earlier)))
+        wanted = _delta(vault, delivery, table, stored.where(is_earlier))
+        vault.correct(table, stored.where(~is_earlier), wanted, _slice_bytes(delivery))
 
+    if delivery.source.is_feed:
+        vault.check_can_take_feed(delivery.source.satellites)
     _for_each_table(delivery, replay)
 
 
+def _slice_bytes(delivery: Delivery) -> int | None:
+    """Slices are stored before they are loaded, so their size is known."""
+    return estimated_bytes(delivery.rows) if delivery.is_slice else None
+
+
 def _for_each_table(delivery: Delivery, write: Callable[[Delivery, Table], None]) -> None:
     source = delivery.source
     with concurrent_jobs(delivery.rows.sparkSession) as submit:

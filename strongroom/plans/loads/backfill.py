@@ -1,64 +1,25 @@
-"""Backfilling hubs and links for a range of order dates, and what no date reaches."""
+"""What each backfilled order date added, and what no date reaches."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import SEPARATOR
-from strongroom.functions.instants import instant
-from strongroom.model import Hub, KeyTable, Link, Model
-from strongroom.operators.deltas import earliest_per_key, unseen_keys
-from strongroom.operators.frames import UP_TO_CURRENT, over, union_all
+from strongroom.model import Model
+from strongroom.operators.frames import UP_TO_CURRENT, literal_rows, over, union_all
 from strongroom.operators.slicing import earliest_reach
 from strongroom.plans.loads.inventory import stored_rows
-from strongroom.plans.loads.runs import DEFAULT_SOURCE_NAME, parse_load_date
-from strongroom.session import side_by_side
+from strongroom.plans.loads.runs import BACKFILL, finished_runs
 from strongroom.sources.landing import Extracts
 from strongroom.sources.scratch import Scratch
 from strongroom.vault import Vault
 
 
-def backfill_keys(
-    vault: Vault,
-    extracts: Extracts,
-    first: date | str | None = None,
-    last: date | str | None = None,
-    src_name: str = DEFAULT_SOURCE_NAME,
-) -> None:
-    """Give hubs and links the keys that a dated load of every day from ``first`` to ``last`` would.
-
-    Instead of one slice per day, the earliest date is passed along the slice's steps in one go. A key's
-    ``record_source`` names the day that brought it, as in ``erp@1998-04-22``.
-    """
-    day = F.col(vault.model.slice_column)
-    in_range = F.lit(True)
-    if first is not None:
-        in_range &= day >= F.lit(parse_load_date(first))
-    if last is not None:
-        in_range &= day <= F.lit(parse_load_date(last))
-
-    newest = extracts.newest()
-    with Scratch(vault.spark, "backfill") as scratch:
-        reach = earliest_reach(newest, vault.model, F.when(in_range, day), lambda _, rows: scratch.keep(rows))
-
-        def append(table: KeyTable) -> None:
-            source = vault.model.source_of(table)
-            if not newest.times[source]:
-                return
-            reached = reach[source].where("reached_at IS NOT NULL")
-            keys = earliest_per_key(reached, source, table, F.col("reached_at")).withColumns(
-                {
-                    "load_dts": instant(newest.times[source][0]),
-                    "record_source": F.concat(F.lit(f"{src_name}@"), F.col("first_seen").cast("string")),
-                }
-            )
-            stored = vault.read_by_key(table) if vault.has_files(table) else None
-            vault.append(table, unseen_keys(vault.arrange(table, keys), table, stored))
-
-        side_by_side(vault.spark, append, vault.model.tables_of_kind(Hub, Link))
+def run_dates(vault: Vault, kind: str) -> DataFrame:
+    """The ``load_dts`` and ``load_date`` of every finished run of one kind."""
+    runs = [(run.load_ts, run.load_date) for run in finished_runs(vault.store) if run.kind == kind]
+    return literal_rows(vault.spark, {"load_dts": "timestamp", "load_date": "date"}, runs)
 
 
 def growth_per_date(vault: Vault) -> DataFrame:
@@ -66,12 +27,12 @@ def growth_per_date(vault: Vault) -> DataFrame:
 
     Rows from other loads count as having been there from the start.
     """
-    load_date = F.expr("try_cast(regexp_extract(record_source, '@([^@]+)$') AS DATE) AS load_date")
     return (
         stored_rows(vault)
-        .groupBy("table_name", "record_source")
+        .groupBy("table_name", "load_dts")
         .count()
-        .groupBy(load_date, "table_name")
+        .join(run_dates(vault, BACKFILL), "load_dts", "left")
+        .groupBy("load_date", "table_name")
         .agg(F.sum("count").alias("rows_added"))
         .withColumn("rows_total", over("sum(rows_added)", ["table_name"], ["load_date"], UP_TO_CURRENT))
         .where("load_date IS NOT NULL")

@@ -63,6 +63,7 @@ def continue_with_feed(vault: Vault, satellite: Satellite, extracts: Delivery, f
     Where a message and an extract have the same time, the message counts. Extracts from the first
     message on are taken into account again, because messages can change which of them start a version.
     """
+    vault.check_can_take_feed([satellite])
     changed = time_range(feed.rows, feed.load_time)
     if changed is None:
         return

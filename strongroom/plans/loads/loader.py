@@ -1,38 +1,47 @@
 """The entry points that load extracts into a vault.
 
 There is no transaction across tables. Every append is taken against what is stored, so a load that
-stopped halfway is finished by starting it again.
+stopped halfway is finished by starting it again. Any other load gets a later time than all before it, or
+is refused: no landed row is passed over in silence.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import logging
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
 from strongroom.functions.instants import as_utc
+from strongroom.layout import outgrown_tables
 from strongroom.model import Source
 from strongroom.operators.deltas import Delivery
 from strongroom.operators.slicing import slice_sources
 from strongroom.operators.staging import publish_stage
 from strongroom.plans.loads.appending import append_deliveries
 from strongroom.plans.loads.quarantine import quarantine_keyless
+from strongroom.plans.loads.replaying import fit_in_extracts
 from strongroom.plans.loads.runs import (
+    DATED,
     DEFAULT_SOURCE_NAME,
+    REPAIR,
+    WHOLE,
     Run,
+    RunBook,
     StaleLoadError,
-    begin_runs,
-    finish_runs,
-    finished_runs,
-    next_run_id,
     parse_load_date,
+    reading,
 )
 from strongroom.session import concurrent_jobs
 from strongroom.sources.landing import Extracts
 from strongroom.vault import Vault
 
+logger = logging.getLogger(__name__)
+
+WAYS_WITH_LATE = ("refuse", "repair", "skip")
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -41,13 +50,14 @@ class LoadOptions:
     Attributes:
         src_name: stamped on every row as its ``record_source``.
         load_ts: read no extract later than this, and stamp it on the rows. By default each row is
-            stamped with the time of its extract.
+            stamped with the time of its extract, or just after the last run if that has used it.
+        run_id: by default the next free number.
         detect_deletes: record a tombstone for every live key that an extract lacks.
     """
 
     src_name: str = DEFAULT_SOURCE_NAME
     load_ts: datetime | None = None
-    run_id: int = 1
+    run_id: int | None = None
     detect_deletes: bool = False
 
 
@@ -56,10 +66,14 @@ DEFAULTS = LoadOptions()
 
 def load_full(vault: Vault, extracts: Extracts, options: LoadOptions = DEFAULTS) -> list[Run]:
     """Load the whole of each table's newest extract. Returns the run, or none if nothing has landed."""
-    newest = extracts.newest(at=options.load_ts)
-    taken = {source.name: moment for source in vault.model.sources for moment in newest.times[source]}
-    runs = _single_run(newest, options, extracts=taken)
-    _load_whole(vault, newest, runs, options)
+    book = RunBook(vault.store)
+    newest = book.standing(extracts).newest(at=options.load_ts)
+    runs = _single_run(book, vault, newest, options, kind=WHOLE)
+    for run in runs:
+        deliveries = [_delivery(run, source, newest[source]) for source in vault.model.sources if newest.times[source]]
+        if options.detect_deletes:
+            deliveries = [replace(delivery, snapshots=[delivery.load_ts]) for delivery in deliveries]
+        _load_whole(vault, book, newest, runs, deliveries)
     return runs
 
 
@@ -72,70 +86,183 @@ def load_by_date(
     takes the entities that no transaction leads to. The slices stay stored as ``src_*``.
     """
     day = parse_load_date(load_date)
-    if vault.model.slice_root is None:
-        raise ValueError("this vault's model does not say how to slice its sources")
-    if options.detect_deletes:
-        raise ValueError("a dated load cannot detect deletes: a key outside its slice may well exist")
-    newest = extracts.newest(at=options.load_ts)
-    runs = _single_run(newest, options, load_date=day)
+    check_can_slice(vault, options)
+    book = RunBook(vault.store)
+    newest = book.standing(extracts).newest(at=options.load_ts)
+    runs = _single_run(book, vault, newest, options, kind=DATED, load_date=day)
     if not runs:
         return runs
 
     def load_slice(source: Source, rows: DataFrame) -> None:
-        publish_stage(rows, source)
         if not rows.isEmpty():
-            load_ts = options.load_ts or newest.times[source][0]
-            append_deliveries(vault, [Delivery(source, rows, options.src_name, load_ts, is_slice=day is not None)])
+            append_deliveries(vault, [replace(_delivery(runs[0], source, rows), is_slice=day is not None)])
 
-    begin_runs(vault.store, runs)
+    book.begin(runs)
     with concurrent_jobs(vault.spark) as submit:
-
-        def store_and_load(source: Source, rows: DataFrame) -> DataFrame:
-            stored = vault.store.replace(source.slice_name, rows)
-            submit(load_slice, source, stored)
-            return stored
-
-        slice_sources(newest, vault.model, day, keep=store_and_load)
-    finish_runs(vault.store, runs)
+        submit(quarantine_unread, vault, book, newest)
+        store_slices(vault, newest, day, then=lambda source, rows: submit(load_slice, source, rows))
+    finish(vault, book, runs)
     return runs
 
 
 def load_pending(
-    vault: Vault, extracts: Extracts, options: LoadOptions = DEFAULTS, *, repeat_newest: bool = False
+    vault: Vault,
+    extracts: Extracts,
+    options: LoadOptions = DEFAULTS,
+    *,
+    late: str = "refuse",
+    repeat_newest: bool = False,
 ) -> list[Run]:
     """Load all extracts that are not loaded yet: one run per extract time, oldest first.
 
-    However many are pending, each table is scanned and appended to once. Extracts from before a
-    table's first load are not part of its history and are ignored. ``repeat_newest`` takes the newest
-    extracts again even if they were loaded, for instance after missing rows were sent.
+    However many are pending, each table is scanned and appended to once.
+
+    Args:
+        late: what to do with an extract that cannot be appended, because the vault has moved past its
+            time or because its rows have changed in number since it was read. ``refuse`` raises
+            `StaleLoadError` before any write, ``repair`` fits it into the history, and ``skip`` leaves it out.
+        repeat_newest: take the newest extracts again even if they were loaded, to confirm a recovery.
     """
     if options.load_ts is not None:
         raise ValueError("pending extracts are loaded under their own times, not under a given one")
-    finished = finished_runs(vault.store)
-    repeated = extracts.all_times[-1:] if repeat_newest else []
+    if late not in WAYS_WITH_LATE:
+        raise ValueError(f"late must be one of {', '.join(WAYS_WITH_LATE)}")
+    book, sources = RunBook(vault.store), vault.model.sources
+    extracts = book.standing(extracts)
+    overdue, repairs = _late_extracts(book, extracts, sources), []
+    if overdue and late == "refuse":
+        listed = "; ".join(f"{source.name} of {', '.join(map(str, moments))}" for source, moments in overdue.items())
+        raise StaleLoadError(
+            f"these extracts are late, or have changed since they were read: {listed}. Fit them in with "
+            "repair_late_extract or late='repair', leave them out with late='skip', or take the newest with load_full"
+        )
+    if overdue and late == "repair":
+        since = {source: moments[0] for source, moments in overdue.items()}
+        repairs = fit_in_extracts(vault, book, extracts, since, options.src_name, options.detect_deletes)
+
+    loaded, repeated = book.read_by(book.finished, WHOLE, REPAIR), extracts.all_times[-1:] if repeat_newest else []
 
     def still_pending(source: Source, moments: list[datetime]) -> list[datetime]:
-        loaded = {run.extracts[source.name] for run in finished if source.name in run.extracts}
-        start = min(loaded or moments, default=None)
-        return [moment for moment in moments if moment >= start and (moment not in loaded or moment in repeated)]
+        due = [moment for moment in moments if (source.name, moment) not in loaded or moment in repeated]
+        return [moment for moment in due if source in sources and moment not in overdue.get(source, [])]
 
-    pending = extracts.choose(still_pending)
-    if finished and pending.all_times and pending.all_times[0] < finished[-1].load_ts:
-        raise StaleLoadError(
-            f"the extract of {pending.all_times[0]} is older than the load of {finished[-1].load_ts}; "
-            "fit it in with repair_late_extract, or start from the newest extracts with load_full"
-        )
-    numbered = enumerate(pending.all_times, start=max(options.run_id, next_run_id(finished)))
-    runs = [run_of_extracts(vault, pending, moment, run_id, options.src_name) for run_id, moment in numbered]
-    _load_whole(vault, pending, runs, options)
-    return runs
+    pending, runs, run_id = extracts.choose(still_pending), [], max(options.run_id or 1, book.next_id)
+    for moment, extract in zip(pending.all_times, pending.one_by_one(), strict=True):
+        run = Run(run_id, moment, options.src_name, kind=WHOLE, **reading(extract, sources))
+        runs.append(next((begun for begun in book.begun if (begun.work, begun.load_ts) == (run.work, moment)), run))
+        run_id += runs[-1] is run
+    if runs:
+        _load_whole(vault, book, pending, runs, _whole_deliveries(vault, pending, options))
+    return repairs + runs
 
 
 def append_extracts(vault: Vault, extracts: Extracts, options: LoadOptions = DEFAULTS) -> None:
     """Append whole extracts to the vault's tables, without run control or quarantine."""
     if options.load_ts is not None:
         extracts = extracts.newest(at=options.load_ts)
+    append_deliveries(vault, _whole_deliveries(vault, extracts, options))
 
+
+def check_can_slice(vault: Vault, options: LoadOptions) -> None:
+    """Refuse a dated load that the model or the options do not allow."""
+    if vault.model.slice_root is None:
+        raise ValueError("this vault's model does not say how to slice its sources")
+    if options.detect_deletes:
+        raise ValueError("a dated load cannot detect deletes: a key outside its slice may well exist")
+
+
+def store_slices(
+    vault: Vault, newest: Extracts, day: date | None, then: Callable[[Source, DataFrame], object] | None = None
+) -> None:
+    """Replace the stored slices and point the stage views at them. ``then`` gets each as soon as it is stored."""
+    with concurrent_jobs(vault.spark) as submit:
+
+        def store(source: Source, rows: DataFrame) -> DataFrame:
+            stored = vault.store.replace(source.slice_name, vault.masked(source, rows))
+            submit(publish_stage, stored, source)
+            if then is not None:
+                then(source, stored)
+            return stored
+
+        slice_sources(newest, vault.model, day, keep=store)
+    vault.define_stage_views({source: f"SELECT * FROM ${source.slice_name}" for source in vault.model.sources})
+
+
+def quarantine_unread(vault: Vault, book: RunBook, newest: Extracts) -> None:
+    """Quarantine the keyless rows of those extracts that no finished run has read as they are now."""
+    read = book.read_by(book.finished).items()
+    unread = {
+        source: newest[source]
+        for source in vault.model.sources
+        if any(((source.name, moment), count) not in read for moment, count in newest.row_counts[source].items())
+    }
+    if unread:
+        quarantine_keyless(vault.store, unread)
+
+
+def finish(vault: Vault, book: RunBook, runs: Sequence[Run]) -> None:
+    """Log runs as finished, and warn of the tables that have outgrown their layout."""
+    with concurrent_jobs(vault.spark) as submit:
+        submit(book.finish, runs)
+        for table, buckets in outgrown_tables(vault).items():
+            logger.warning("%s has outgrown its layout; compact it into %d buckets", table.name, buckets)
+
+
+def _single_run(book: RunBook, vault: Vault, newest: Extracts, options: LoadOptions, **details) -> list[Run]:
+    """The run in run control if this is a retry of it, and otherwise a new one with a time of its own."""
+    read = reading(newest, vault.model.sources)
+    dumped, given = sorted(read["extracts"].values()), options.load_ts and as_utc(options.load_ts)
+    if not given and not dumped:
+        return []
+    run = Run(book.next_id if options.run_id is None else options.run_id, given or dumped[-1], options.src_name)
+    run = replace(run, **details, **read)
+    for begun in book.begun[-1:]:
+        if begun.work == run.work and options.run_id in (None, begun.run_id) and given in (None, begun.load_ts):
+            return [begun]
+
+    free = book.free_time(run.load_ts)
+    if given:
+        return [replace(run, last_ts=free)]
+    for name, moment in book.read_by(book.runs):
+        if run.extracts.get(name, moment) < moment:
+            raise StaleLoadError(f"the newest extract of {name} is older than that of {moment}, which was loaded")
+    first = min((moment for moment in dumped if book.free_time(moment) == moment), default=free)
+    return [replace(run, load_ts=free, first_ts=first, last_ts=free)]
+
+
+def _late_extracts(book: RunBook, extracts: Extracts, sources: Sequence[Source]) -> Mapping[Source, list[datetime]]:
+    """The times of each table's extracts whose rows cannot simply be appended under those times."""
+    loaded, begun = book.read_by(book.finished, WHOLE, REPAIR), book.read_by(book.begun, WHOLE)
+    resumable = {
+        (name, run.load_ts)
+        for run in book.begun
+        if run.kind == WHOLE
+        and run.last_ts == run.load_ts
+        and run.extracts == {source.name: run.load_ts for source in sources if run.load_ts in extracts.times[source]}
+        for name in run.extracts
+    }
+    runs = book.runs
+
+    def is_late(name: str, moment: datetime, count: int | None) -> bool:
+        if (name, moment) in loaded:
+            return loaded[name, moment] != count
+        if (name, moment) in resumable:
+            return begun[name, moment] != count
+        return any(run.last_ts > moment or (run.last_ts == moment and name in run.extracts) for run in runs)
+
+    late = {
+        source: [moment for moment, count in extracts.row_counts[source].items() if is_late(source.name, moment, count)]
+        for source in sources
+    }
+    return {source: moments for source, moments in late.items() if moments}
+
+
+def _delivery(run: Run, source: Source, rows: DataFrame) -> Delivery:
+    shared_time = run.load_ts if run.last_ts != run.load_ts else None
+    return Delivery(source, rows, run.src_name, run.time_for(source), load_dts=shared_time)
+
+
+def _whole_deliveries(vault: Vault, extracts: Extracts, options: LoadOptions) -> list[Delivery]:
     def deliver(source: Source) -> Delivery:
         moments = extracts.known_times(source) or []
         load_ts = options.load_ts or (moments[0] if len(moments) == 1 else None)
@@ -144,27 +271,25 @@ def append_extracts(vault: Vault, extracts: Extracts, options: LoadOptions = DEF
             snapshots = [load_ts] if load_ts else extracts.times[source]
         return Delivery(source, extracts[source], options.src_name, load_ts, snapshots=snapshots)
 
-    append_deliveries(vault, [deliver(source) for source in vault.model.sources if extracts.known_times(source) != []])
+    return [deliver(source) for source in vault.model.sources if extracts.known_times(source) != []]
 
 
-def run_of_extracts(vault: Vault, extracts: Extracts, moment: datetime, run_id: int, src_name: str) -> Run:
-    """The run that loads the extracts of one time under that time."""
-    taken = {source.name: moment for source in vault.model.sources if moment in extracts.times[source]}
-    return Run(run_id, moment, src_name, extracts=taken)
+def _load_whole(
+    vault: Vault, book: RunBook, extracts: Extracts, runs: Sequence[Run], deliveries: Sequence[Delivery]
+) -> None:
+    def staged_rows(source: Source) -> str | None:
+        """Rows that SQL cannot read where they came from are copied, if anyone can ask for them."""
+        publish_stage(extracts[source], source)
+        if landed := extracts.as_sql(source):
+            return landed.replace("$", "$$")
+        if vault.store.sql.schema is None:
+            return None
+        vault.store.replace(source.slice_name, vault.masked(source, extracts[source]))
+        return f"SELECT * FROM ${source.slice_name}"
 
-
-def _single_run(newest: Extracts, options: LoadOptions, **details) -> list[Run]:
-    load_times = [as_utc(options.load_ts)] if options.load_ts else newest.all_times[-1:]
-    return [Run(options.run_id, load_ts, options.src_name, **details) for load_ts in load_times]
-
-
-def _load_whole(vault: Vault, extracts: Extracts, runs: Sequence[Run], options: LoadOptions) -> None:
-    if not runs:
-        return
-    begin_runs(vault.store, runs)
+    book.begin(runs)
     with concurrent_jobs(vault.spark) as submit:
-        submit(append_extracts, vault, extracts, options)
-        submit(quarantine_keyless, vault.store, {source: extracts[source] for source in vault.model.sources})
-        for source in vault.model.sources:
-            publish_stage(extracts[source], source)
-    finish_runs(vault.store, runs)
+        submit(append_deliveries, vault, deliveries)
+        submit(quarantine_unread, vault, book, extracts)
+        vault.define_stage_views({source: staged_rows(source) for source in vault.model.sources})
+    finish(vault, book, runs)

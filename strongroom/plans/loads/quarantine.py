@@ -44,7 +44,7 @@ def quarantine(store: TableStore, rejected: Iterable[DataFrame]) -> None:
     """Add rejected rows to the quarantine, each once however often it is delivered or loaded."""
     store.create(QUARANTINE, QUARANTINE_COLUMNS)
     rows = union_all(rejected).distinct()
-    if store.file_count(QUARANTINE):
+    if store.has_files(QUARANTINE):
         rows = rows.join(store.read(QUARANTINE), ["source_table", "record"], "left_anti")
     store.append(QUARANTINE, rows)
 

@@ -9,13 +9,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.model import Hub, Link, Satellite, Table
+from strongroom.model import Hub, Link, Satellite, Source, Table
 from strongroom.operators.frames import literal_rows, readable, union_all
 from strongroom.operators.slicing import slice_sources
-from strongroom.plans.loads.backfill import backfill_keys, growth_per_date, unreached_keys
+from strongroom.plans.loads.backfill import growth_per_date, run_dates, unreached_keys
+from strongroom.plans.loads.day_by_day import backfill_keys, load_each_date
 from strongroom.plans.loads.integration import hub_with_inferred, integrate_hub
 from strongroom.plans.loads.inventory import column_catalog, row_counts, stored_rows, table_summary
 from strongroom.plans.loads.loader import LoadOptions, append_extracts, load_by_date, load_full, load_pending
+from strongroom.plans.loads.runs import DATED
 from strongroom.plans.loads.schedule import growth_per_run, read_schedule, run_schedule
 from strongroom.plans.workbench import (
     DEFAULT_DAY,
@@ -24,9 +26,11 @@ from strongroom.plans.workbench import (
     loaded_vault,
     open_store,
     plain_vault,
+    published,
     vault_for,
 )
 from strongroom.sources.landing import Extracts, read_source
+from strongroom.sources.scratch import Scratch
 from strongroom.vault import Vault
 from strongroom.wholesale import (
     CUSTOMER_FEED,
@@ -88,7 +92,40 @@ def vault_load_scheduled(spark: SparkSession, source_dir: str) -> DataFrame:
     vault, extracts = empty_vault(spark, source_dir)
     schedule = read_schedule(spark, source_dir)
     run_schedule(vault, extracts, schedule)
-    return growth_per_run(vault, schedule)
+    return growth_per_run(vault)
+
+
+def vault_load_daily_runs(
+    spark: SparkSession, source_dir: str, first: date | str | None = None, last: date | str | None = None
+) -> DataFrame:
+    """Load day after day from the newest extracts, and list every stored row with the day and time of its run."""
+    vault, extracts = empty_vault(spark, source_dir)
+    load_each_date(vault, extracts, first, last)
+    # The runs are no more than the days of the calendar.
+    dated = stored_rows(vault).join(F.broadcast(run_dates(vault, DATED)), "load_dts", "left")
+    return dated.select("table_name", "hash_key", "load_date", "load_dts", "hashdiff")
+
+
+def stage_views_after_load(spark: SparkSession, source_dir: str, load_date: date | str | None = DEFAULT_DAY) -> DataFrame:
+    """What another session finds in the published stage views after a full load, and after a dated one."""
+    vault, extracts = empty_vault(spark, source_dir)
+    schema, scratch = published(vault), Scratch(spark, "stages")
+
+    def listing(source: Source) -> str:
+        stable, volatile, *_ = [*(f"hex({satellite.staged_as})" for satellite in source.satellites), "string(NULL)"]
+        return (
+            f"SELECT '{source.view}' AS view_name, row_id, count(*) AS copies, hex({source.entity.key}) AS hash_key, "
+            f"{stable} AS hashdiff_main, {volatile} AS hashdiff_volatile FROM {schema}.{source.view} GROUP BY ALL"
+        )
+
+    def seen_after(load_kind: str) -> DataFrame:
+        seen = spark.newSession().sql(" UNION ALL ".join(map(listing, WHOLESALE.sources)))
+        return scratch.keep(seen.select(F.lit(load_kind).alias("load_kind"), "*"))
+
+    load_full(vault, extracts)
+    after_full = seen_after("full")
+    load_by_date(vault, extracts, load_date)
+    return after_full.union(seen_after("dated"))
 
 
 def vault_reload_day(spark: SparkSession, source_dir: str, load_date: date | str | None = DEFAULT_DAY) -> DataFrame:
@@ -107,10 +144,10 @@ class _Interruption(Exception):
 class _InterruptedVault(Vault):
     """A vault whose load is cut off with the hubs, the links and only the order satellite written."""
 
-    def append(self, table: Table, rows: DataFrame) -> None:
+    def append(self, table: Table, rows: DataFrame, input_bytes: int | None = None) -> None:
         if isinstance(table, Satellite) and table != SAT_ORDER:
             raise _Interruption(table.name)
-        super().append(table, rows)
+        super().append(table, rows, input_bytes)
 
 
 def vault_load_restart(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Run control: which load is under way, and which have finished."""
+"""Run control: which load is under way, which have finished, and which were taken back."""
 
 from __future__ import annotations
 
@@ -6,19 +6,27 @@ import logging
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import functions as F
 
-from strongroom.functions.instants import OPEN_END, from_micros
+from strongroom.functions.instants import OPEN_END, from_micros, to_micros
+from strongroom.model import Source
 from strongroom.operators.frames import literal_rows
+from strongroom.sources.landing import Extracts
 from strongroom.sources.tables import TableStore
 
 logger = logging.getLogger(__name__)
 
 RUN_CONTROL = "dv_run_control"
 RUN_LOG = "dv_run_log"
+RETRACTED = "dv_retracted_extracts"
 DEFAULT_SOURCE_NAME = "erp"
+# The distance between the load times of runs that would otherwise share one.
+TICK = timedelta(milliseconds=1)
+
+# The kinds of run.
+WHOLE, DATED, BACKFILL, REPAIR, RETRACTION = "whole", "dated", "backfill", "repair", "retraction"
 
 CONTROL_COLUMNS = {
     "run_id": "bigint",
@@ -28,27 +36,69 @@ CONTROL_COLUMNS = {
     "src_name": "string",
 }
 LOG_COLUMNS = {
+    "entry": "bigint",
     "run_id": "bigint",
     "load_ts": "timestamp",
     "src_name": "string",
     "load_date": "date",
+    "kind": "string",
     "extracts": "map<string,timestamp>",
+    "row_counts": "map<string,bigint>",
+    "first_ts": "timestamp",
+    "last_ts": "timestamp",
 }
+RETRACTED_COLUMNS = {"source_table": "string", "extract_ts": "timestamp"}
+_TIMES = ("load_ts", "first_ts", "last_ts")
 
 
 class StaleLoadError(ValueError):
-    """A load is older than one that the vault has already begun, so its versions could not become current."""
+    """A load does not come after those that the vault has begun, so appending it would lose or misplace rows."""
 
 
 @dataclass(frozen=True)
 class Run:
-    """One load. ``extracts`` gives the time of each table's extract that it takes whole, not sliced."""
+    """One load.
+
+    Attributes:
+        extracts: the time of the extract that it reads of each table.
+        row_counts: how many rows those had, where that is known.
+        first_ts: the earliest time that it stamps on a row. By default ``load_ts``.
+        last_ts: the latest. It is after ``load_ts`` only if an earlier run has the same one; the run's
+            versions are then valid from this time, so that they follow those of the other.
+    """
 
     run_id: int
     load_ts: datetime
     src_name: str = DEFAULT_SOURCE_NAME
     load_date: date | None = None
+    kind: str = field(default=DATED, compare=False)
     extracts: Mapping[str, datetime] = field(default_factory=dict, compare=False)
+    row_counts: Mapping[str, int | None] = field(default_factory=dict, compare=False)
+    first_ts: datetime | None = field(default=None, compare=False)
+    last_ts: datetime | None = field(default=None, compare=False)
+
+    def __post_init__(self) -> None:
+        for name in ("first_ts", "last_ts"):
+            object.__setattr__(self, name, getattr(self, name) or self.load_ts)
+
+    @property
+    def work(self) -> tuple:
+        """What the run does, whatever its number and time."""
+        return self.kind, self.load_date, self.src_name, dict(self.extracts), dict(self.row_counts)
+
+    def time_for(self, source: Source) -> datetime:
+        """The time for a source's rows: that of their extract, unless the run must come after it."""
+        dumped = self.extracts[source.name]
+        return dumped if dumped >= self.first_ts and self.last_ts == self.load_ts else self.last_ts
+
+
+def reading(extracts: Extracts, sources: Sequence[Source]) -> dict[str, dict]:
+    """The ``extracts`` and ``row_counts`` of a run that reads at most one extract of each source."""
+    moments = {source: moment for source in sources for moment in extracts.times[source]}
+    return {
+        "extracts": {source.name: moment for source, moment in moments.items()},
+        "row_counts": {source.name: extracts.row_counts[source][moment] for source, moment in moments.items()},
+    }
 
 
 def parse_load_date(value: date | str | None) -> date | None:
@@ -60,45 +110,108 @@ def parse_load_date(value: date | str | None) -> date | None:
     raise ValueError(f"a load date must look like 1998-04-22, not {value!r}")
 
 
-def begin_runs(store: TableStore, runs: Sequence[Run]) -> None:
-    """Replace run control with a row for each load that is about to append.
-
-    The loads that run control already holds may be started again; older ones are refused.
-    """
-    if store.exists(RUN_CONTROL):
-        stored = store.read(RUN_CONTROL).select(F.unix_micros("load_ts")).collect()
-        begun = [from_micros(micros) for (micros,) in stored]
-        newest = max(run.load_ts for run in runs)
-        if begun and newest < max(begun):
-            raise StaleLoadError(f"load time {newest} is older than {max(begun)} in run control")
-    rows = [(run.run_id, run.load_ts, run.load_date, OPEN_END, run.src_name) for run in runs]
-    store.replace(RUN_CONTROL, literal_rows(store.spark, CONTROL_COLUMNS, rows))
-    logger.info("began %s in %s", runs, store.root)
-
-
-def finish_runs(store: TableStore, runs: Sequence[Run]) -> None:
-    """Log loads whose appends have all succeeded."""
-    rows = [(run.run_id, run.load_ts, run.src_name, run.load_date, run.extracts) for run in runs]
-    store.create(RUN_LOG, LOG_COLUMNS)
-    store.append(RUN_LOG, literal_rows(store.spark, LOG_COLUMNS, rows))
-    logger.info("finished runs %s in %s", [run.run_id for run in runs], store.root)
+class RunBook:
+    """The runs of a vault, read once for the length of a job."""
+
+    def __init__(self, store: TableStore):
+        self._store = store
+        self.begun = [_from_record(record) for record in store.notes(RUN_CONTROL).get("runs", [])]
+        self.finished = finished_runs(store)
+        self.retracted: set[tuple[str, datetime]] = set()
+        if store.exists(RETRACTED):
+            listed = store.read(RETRACTED).select("source_table", F.unix_micros("extract_ts")).collect()
+            self.retracted = {(name, from_micros(micros)) for name, micros in listed}
+
+    @property
+    def runs(self) -> list[Run]:
+        """The finished runs, and then those that have only begun."""
+        finished = set(self.finished)
+        return [*self.finished, *(run for run in self.begun if run not in finished)]
+
+    @property
+    def next_id(self) -> int:
+        return max((run.run_id for run in self.runs), default=0) + 1
+
+    def free_time(self, wanted: datetime) -> datetime:
+        """The wanted time, or the first after those of all runs if it is not."""
+        return max([wanted, *(run.last_ts + TICK for run in self.runs)])
+
+    def read_by(self, runs: Sequence[Run], *kinds: str) -> dict[tuple[str, datetime], int | None]:
+        """The table and time of each standing extract that some runs of these kinds read, with its rows then."""
+        return {
+            extract: run.row_counts.get(extract[0])
+            for run in runs
+            for extract in run.extracts.items()
+            if (run.kind in kinds or not kinds) and extract not in self.retracted
+        }
+
+    def standing(self, extracts: Extracts) -> Extracts:
+        """Extracts without the retracted ones."""
+        return extracts.choose(lambda source, moments: [m for m in moments if (source.name, m) not in self.retracted])
+
+    def begin(self, runs: Sequence[Run], *, show_last_only: bool = False) -> None:
+        """Replace run control with the loads that are about to append.
+
+        A load older than the newest in run control is refused, unless run control holds that very load.
+        """
+        newest, begun = max((run.load_ts for run in self.begun), default=None), set(self.begun)
+        for run in runs:
+            if newest and run.load_ts < newest and run not in begun:
+                raise StaleLoadError(f"load time {run.load_ts} is older than {newest} in run control")
+        shown = runs[-1:] if show_last_only else runs
+        rows = [(run.run_id, run.load_ts, run.load_date, OPEN_END, run.src_name) for run in shown]
+        control = literal_rows(self._store.spark, CONTROL_COLUMNS, rows)
+        self._store.replace(RUN_CONTROL, control, notes={"runs": list(map(_to_record, runs))})
+        self.begun = list(runs)
+        logger.info("began runs %s in %s", [run.run_id for run in runs], self._store.root)
+
+    def finish(self, runs: Sequence[Run]) -> None:
+        """Log loads whose writes have all succeeded. A repeated one is logged once."""
+        logged = set(self.finished)
+        if new := [run for run in runs if run not in logged]:
+            rows = [
+                (entry, *(getattr(run, name) for name in LOG_COLUMNS if name != "entry"))
+                for entry, run in enumerate(new, len(self.finished))
+            ]
+            self._store.create(RUN_LOG, LOG_COLUMNS)
+            self._store.append(RUN_LOG, literal_rows(self._store.spark, LOG_COLUMNS, rows))
+            self.finished = [*self.finished, *new]
+        logger.info("finished runs %s in %s", [run.run_id for run in runs], self._store.root)
+
+    def retract(self, extracts: Mapping[str, datetime]) -> None:
+        """Record extracts that no load may read again."""
+        if new := sorted(set(extracts.items()) - self.retracted):
+            self._store.create(RETRACTED, RETRACTED_COLUMNS)
+            self._store.append(RETRACTED, literal_rows(self._store.spark, RETRACTED_COLUMNS, new))
+            self.retracted.update(new)
 
 
 def finished_runs(store: TableStore) -> list[Run]:
-    """The logged loads, oldest first."""
+    """The logged runs, in the order in which they finished."""
     if not store.exists(RUN_LOG):
         return []
-    in_micros = {
-        "load_ts": F.unix_micros("load_ts"),
+    as_record = {
+        **{name: F.unix_micros(name) for name in _TIMES},
+        "load_date": F.col("load_date").cast("string"),
         "extracts": F.expr("transform_values(extracts, (name, moment) -> unix_micros(moment))"),
     }
-    runs = []
-    for row in store.read(RUN_LOG).withColumns(in_micros).collect():
-        extracts = {name: from_micros(micros) for name, micros in row.extracts.items()}
-        runs.append(Run(row.run_id, from_micros(row.load_ts), row.src_name, row.load_date, extracts))
-    return sorted(runs, key=lambda run: (run.load_ts, run.run_id))
+    entries = sorted(store.read(RUN_LOG).withColumns(as_record).collect(), key=lambda row: row.entry)
+    return [_from_record({name: row[name] for name in LOG_COLUMNS if name != "entry"}) for row in entries]
+
 
+def _to_record(run: Run) -> dict:
+    return {
+        **vars(run),
+        **{name: to_micros(getattr(run, name)) for name in _TIMES},
+        "load_date": run.load_date and run.load_date.isoformat(),
+        "extracts": {name: to_micros(moment) for name, moment in run.extracts.items()},
+    }
 
-def next_run_id(finished: Sequence[Run]) -> int:
-    """A number above those of all finished runs."""
-    return max((run.run_id for run in finished), default=0) + 1
+
+def _from_record(record: Mapping) -> Run:
+    parsed = {
+        **{name: from_micros(record[name]) for name in _TIMES},
+        "load_date": parse_load_date(record["load_date"]),
+        "extracts": {name: from_micros(micros) for name, micros in record["extracts"].items()},
+    }
+    return Run(**{**record, **parsed})

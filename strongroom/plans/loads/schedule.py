@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.functions.instants import from_micros
-from strongroom.operators.frames import UP_TO_CURRENT, literal_rows, over
-from strongroom.plans.loads.inventory import stored_rows
+from strongroom.operators.frames import literal_rows
+from strongroom.plans.loads.inventory import row_counts
 from strongroom.plans.loads.loader import LoadOptions, load_by_date
-from strongroom.plans.loads.runs import Run, finished_runs
+from strongroom.plans.loads.runs import Run
 from strongroom.sources.landing import Extracts, landing_path
 from strongroom.vault import Vault
 
 SCHEDULE_TABLE = "load_runs"
 SCHEDULE_SCHEMA = "run_id bigint, load_ts timestamp, load_date date, src_name string"
+RUN_GROWTH = "dv_run_growth"
+GROWTH_COLUMNS = {"run_id": "bigint", "table_name": "string", "rows_added": "bigint", "rows_total": "bigint"}
+# The size of each table before the scheduled run that began last.
+RUN_START = "dv_run_start"
 
 
 def read_schedule(spark: SparkSession, folder: str) -> list[Run]:
@@ -28,26 +32,29 @@ def read_schedule(spark: SparkSession, folder: str) -> list[Run]:
 
 
 def run_schedule(vault: Vault, extracts: Extracts, schedule: Sequence[Run]) -> list[Run]:
-    """Make each dated load that has not finished yet, from the extracts that had landed when it was due."""
-    finished = set(finished_runs(vault.store))
-    due = [run for run in schedule if run not in finished]
+    """Make each dated load that has not finished yet, from the extracts that had landed when it was due.
+
+    Runs that share a load time are separate runs. What each adds to each table is counted and stored, and
+    a run that stops and is started again is credited with the rows of both tries.
+    """
+    store, sizes = vault.store, None
+    store.create(RUN_GROWTH, GROWTH_COLUMNS)
+    counted = {run_id for (run_id,) in store.read(RUN_GROWTH).select("run_id").distinct().collect()}
+    due = [run for run in schedule if run.run_id not in counted]
     for run in due:
+        if store.notes(RUN_START).get("run_id") != run.run_id:
+            store.set_notes(RUN_START, {"run_id": run.run_id, "sizes": sizes or _sizes(vault)})
         load_by_date(vault, extracts, run.load_date, LoadOptions(run.src_name, run.load_ts, run.run_id))
+        before, sizes = store.notes(RUN_START)["sizes"], _sizes(vault)
+        growth = [(run.run_id, name, size - before[name], size) for name, size in sizes.items()]
+        store.append(RUN_GROWTH, literal_rows(vault.spark, GROWTH_COLUMNS, growth))
     return due
 
 
-def growth_per_run(vault: Vault, schedule: Sequence[Run]) -> DataFrame:
-    """For each run and table, the rows stamped with the run's time and the table's size after it."""
-    grid = literal_rows(
-        vault.spark,
-        {"run_id": "bigint", "load_dts": "timestamp", "table_name": "string"},
-        [(run.run_id, run.load_ts, table.name) for run in schedule for table in vault.model.tables],
-    )
-    added = stored_rows(vault).groupBy("load_dts", "table_name").agg(F.count("*").alias("rows_added"))
-    return (
-        grid.join(added, ["load_dts", "table_name"], "full")
-        .fillna({"rows_added": 0})
-        .withColumn("rows_total", over("sum(rows_added)", ["table_name"], ["load_dts"], UP_TO_CURRENT))
-        .where("run_id IS NOT NULL")
-        .select("run_id", "table_name", "rows_added", "rows_total")
-    )
+def growth_per_run(vault: Vault) -> DataFrame:
+    """For each scheduled run and table, the rows that the run appended and the table's size after it."""
+    return vault.store.read(RUN_GROWTH)
+
+
+def _sizes(vault: Vault) -> dict[str, int]:
+    return {table.name: count for table, count in row_counts(vault).items()}

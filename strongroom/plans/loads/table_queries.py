@@ -13,6 +13,7 @@ from strongroom.operators.slicing import slice_sources
 from strongroom.operators.staging import publish_stage
 from strongroom.plans.workbench import DEFAULT_DAY, loaded_vault
 from strongroom.sources.landing import Extracts, read_source
+from strongroom.sources.scratch import Scratch
 
 
 def _staged(spark: SparkSession, source_dir: str, source: Source) -> DataFrame:
@@ -22,7 +23,12 @@ def _staged(spark: SparkSession, source_dir: str, source: Source) -> DataFrame:
 def _sliced(spark: SparkSession, source_dir: str, source: Source, day: date | None) -> DataFrame:
     model = wholesale.WHOLESALE.leading_to(source)
     newest = Extracts.read(spark, source_dir, model.sources).newest()
-    return slice_sources(newest, model, day, keep=lambda _, rows: rows)[source]
+    scratch = Scratch(spark, "slice")
+
+    def keep_upstream(step: Source, rows: DataFrame) -> DataFrame:
+        return rows if step == source else scratch.keep(rows.select(*step.key, *step.references))
+
+    return slice_sources(newest, model, day, keep=keep_upstream)[source]
 
 
 def _loaded(spark: SparkSession, source_dir: str, table: Table) -> DataFrame:

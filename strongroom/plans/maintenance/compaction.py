@@ -34,9 +34,12 @@ def compact(vault: Vault, table: Table, bucket_count: int | None = None) -> Comp
     """Rewrite a table as one file per bucket, or as files of a good size if it has no buckets.
 
     The new files replace the old in one step, and only after their rows have been verified. Withdrawn
-    rows are left out. ``bucket_count`` gives a table that has outgrown its buckets a new number of them.
+    rows are left out, and the tail of small appends is taken in. ``bucket_count`` gives the table a new
+    number of buckets, or with 0 none.
     """
-    buckets = Buckets(table.key, bucket_count) if bucket_count else vault.store.version(table.name).buckets
+    buckets = vault.store.version(table.name).buckets
+    if bucket_count is not None:
+        buckets = Buckets(table.key, bucket_count) if bucket_count else None
     return _rewrite(vault.store, table.name, vault.read(table), buckets, [table.key, table.time])
 
 

@@ -1,4 +1,4 @@
-"""Reshaping stored history: fitting in a late extract, and splitting a satellite."""
+"""Reshaping stored history: fitting in a late extract, taking back a faulty one, and splitting a satellite."""
 
 from __future__ import annotations
 
@@ -6,13 +6,12 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from strongroom.functions.hashing import hashdiff
-from strongroom.functions.instants import as_utc
+from strongroom.functions.instants import MICROSECOND, as_utc
 from strongroom.model import Satellite, satellite_layout
-from strongroom.operators.deltas import Delivery
 from strongroom.operators.timelines import state_changes
-from strongroom.plans.loads.appending import replay_delivery
-from strongroom.plans.loads.loader import DEFAULTS, LoadOptions, run_of_extracts
-from strongroom.plans.loads.runs import finish_runs, finished_runs, next_run_id
+from strongroom.plans.loads.loader import DEFAULTS, LoadOptions
+from strongroom.plans.loads.replaying import check_still_landed, fit_in_extracts, replay_history
+from strongroom.plans.loads.runs import REPAIR, RETRACTION, WHOLE, Run, RunBook
 from strongroom.session import side_by_side
 from strongroom.sources.landing import Extracts
 from strongroom.vault import Vault
@@ -21,28 +20,38 @@ from strongroom.vault import Vault
 def repair_late_extract(vault: Vault, extracts: Extracts, late_ts: datetime, options: LoadOptions = DEFAULTS) -> None:
     """Fit in the extracts of ``late_ts`` after newer ones were loaded, as if all had come in order.
 
-    The newer extracts are read again, because a satellite does not record unchanged sightings: a late
-    B between A and A also needs the second A. Versions that no longer start a change are withdrawn.
-    ``options`` must be those of the original loads, which stamped rows with their extract times.
+    Versions that no longer start a change are withdrawn. ``options`` must be those of the original loads.
     """
-    late_ts = as_utc(late_ts)
-    replayed = extracts.when(lambda moment: moment >= late_ts)
-    deliveries = [
-        Delivery(
-            source,
-            replayed[source],
-            options.src_name,
-            snapshots=replayed.times[source] if options.detect_deletes else (),
-        )
-        for source in vault.model.sources
-        if late_ts in replayed.times[source]
-    ]
-    side_by_side(vault.spark, lambda delivery: replay_delivery(vault, delivery, late_ts), deliveries)
+    late_ts, book = as_utc(late_ts), RunBook(vault.store)
+    extracts = book.standing(extracts)
+    if since := {source: late_ts for source in vault.model.sources if late_ts in extracts.times[source]}:
+        fit_in_extracts(vault, book, extracts, since, options.src_name, options.detect_deletes)
 
-    finished = finished_runs(vault.store)
-    run = run_of_extracts(vault, replayed, late_ts, next_run_id(finished), options.src_name)
-    if finished and deliveries and all(logged.extracts != run.extracts for logged in finished):
-        finish_runs(vault.store, [run])
+
+def retract_load(vault: Vault, extracts: Extracts, load_ts: datetime, options: LoadOptions = DEFAULTS) -> None:
+    """Take a whole load back out, leaving the tables as if its extracts had never landed.
+
+    A key that it added dates from its next sighting, or goes, and satellite histories close up. The rows that
+    go are kept as `Vault.withdrawn`. The extracts are first recorded as retracted, so that no later load brings
+    them back, and need not be landed any more. After a stop, retract again.
+    """
+    load_ts, book = as_utc(load_ts), RunBook(vault.store)
+    wholes = [run for run in book.runs if run.kind in (WHOLE, REPAIR)]
+    earlier = {extract for run in wholes if run.load_ts < load_ts for extract in run.extracts.items()}
+    faulty = dict({extract for run in wholes if run.load_ts == load_ts for extract in run.extracts.items()} - earlier)
+    since = {source: faulty[source.name] for source in vault.model.sources if source.name in faulty}
+    if not since:
+        raise ValueError(f"no extract was first loaded whole at {load_ts}")
+
+    read = book.read_by(book.runs)
+    replayed = extracts.choose(
+        lambda source, moments: [m for m in moments if source in since and m > since[source] and (source.name, m) in read]
+    )
+    check_still_landed(book, replayed, {source: moment + MICROSECOND for source, moment in since.items()})
+    book.retract(faulty)
+    replay_history(vault, replayed, since, options.src_name, options.detect_deletes)
+    if all((run.kind, run.load_ts) != (RETRACTION, load_ts) for run in book.finished):
+        book.finish([Run(book.next_id, load_ts, options.src_name, kind=RETRACTION, extracts=faulty)])
 
 
 def split_satellite(vault: Vault, satellite: Satellite, parts: Sequence[Satellite]) -> None:

@@ -8,17 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.operators.frames import literal_rows, readable, union_all
+from strongroom.operators.joins import lookup
+from strongroom.operators.records import last_rows
 from strongroom.operators.versions import history
 from strongroom.plans.loads.inventory import stored_rows
 from strongroom.plans.loads.loader import append_extracts, load_pending
 from strongroom.plans.maintenance.compaction import compact
-from strongroom.plans.maintenance.history_changes import repair_late_extract, split_satellite
-from strongroom.plans.workbench import empty_vault, loaded_vault
+from strongroom.plans.maintenance.erasure import erase_customers
+from strongroom.plans.maintenance.history_changes import repair_late_extract, retract_load, split_satellite
+from strongroom.plans.marts.orders_by_geo import MART, rebuild_mart
+from strongroom.plans.workbench import empty_vault, loaded_vault, published
 from strongroom.session import side_by_side
+from strongroom.sources.landing import read_source
+from strongroom.sources.scratch import Scratch
 from strongroom.wholesale import (
+    CUSTOMER_FEED,
     KEY_PART_SUPPLIER,
     LINES,
     OFFERS,
+    SAT_CUSTOMER,
     SAT_LINEITEM,
     SAT_LINEITEM_DELIVERY,
     SAT_LINEITEM_PRICE,
@@ -78,6 +86,59 @@ def vault_late_extract_repair(spark: SparkSession, source_dir: str) -> DataFrame
     return stored_rows(vault).drop("record_source", "is_deleted")
 
 
+def vault_retract_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every extract, take the second-newest load back out, and list the rows that this withdraws or inserts."""
+    vault, extracts = empty_vault(spark, source_dir)
+    load_pending(vault, extracts)
+    faulty = extracts.all_times[-2:-1]
+    since = {source: load_ts for source in vault.model.sources for load_ts in faulty}
+    before = stored_rows(vault, since)
+    for load_ts in faulty:
+        retract_load(vault, extracts, load_ts)
+    sides = {"withdrawn": before, "inserted": stored_rows(vault, since)}
+    return (
+        union_all(rows.withColumn("action", F.lit(action)) for action, rows in sides.items())
+        .groupBy("table_name", "hash_key", "load_dts", "hashdiff")
+        .agg(F.when(F.count("*") == 1, F.min("action")).alias("action"))
+        .where("action IS NOT NULL")
+    )
+
+
+def vault_sql_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What another session finds in a published vault and its mart, before and after a late extract is fitted in."""
+    vault, extracts = empty_vault(spark, source_dir)
+    schema, scratch = published(vault), Scratch(spark, "catalog")
+    summaries = [
+        f"SELECT '{table.name}' AS table_name, count(*) AS row_count, count(DISTINCT {table.key}) AS key_count, "
+        f"hex(min({table.key})) AS min_hash_key, hex(max({table.key})) AS max_hash_key, "
+        f"max(load_dts) AS last_load_dts FROM {schema}.{table.name}"
+        for table in vault.model.tables
+    ]
+    summaries.append(f"SELECT '{MART}', count(*), NULL, NULL, NULL, NULL FROM {schema}.{MART}")
+
+    def seen_when(moment: str) -> DataFrame:
+        rebuild_mart(vault)
+        seen = spark.newSession().sql(" UNION ALL ".join(summaries))
+        return scratch.keep(seen.select(F.lit(moment).alias("moment"), "*"))
+
+    late = extracts.all_times[1:2]
+    load_pending(vault, extracts.when(lambda moment: moment not in late))
+    loaded = seen_when("loaded")
+    load_pending(vault, extracts, late="repair")
+    return loaded.union(seen_when("repaired"))
+
+
+def customer_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Erase the accounts that the feed has closed, load the newest extract after that, and list every version."""
+    vault, extracts = empty_vault(spark, source_dir, SAT_CUSTOMER)
+    load_pending(vault, extracts.choose(lambda _, moments: moments[:-1]))
+    erase_customers(vault, last_rows(read_source(spark, source_dir, CUSTOMER_FEED), CUSTOMER_FEED).where("deleted"))
+    load_pending(vault, extracts)
+    erased = vault.erased_keys(SAT_CUSTOMER).withColumn("is_erased", F.lit(True))
+    versions = lookup(vault.read(SAT_CUSTOMER), erased, [SAT_CUSTOMER.key], "left").fillna({"is_erased": False})
+    return readable(versions.select(SAT_CUSTOMER.key, "valid_from", "hashdiff", *SAT_CUSTOMER.attributes, "is_erased"))
+
+
 def satellite_split_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Split the stored line satellite into a price and a delivery satellite, and list their versions."""
     vault = loaded_vault(spark, source_dir, SAT_LINEITEM)

@@ -6,18 +6,25 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from strongroom.layout import buckets_for
 from strongroom.plans.loads.loader import DEFAULTS, LoadOptions, load_by_date
 from strongroom.plans.marts.orders_by_geo import rebuild_mart
 from strongroom.sources.landing import Extracts
-from strongroom.vault import Vault, buckets_for
+from strongroom.sources.tables import TableStore
+from strongroom.vault import Vault
 from strongroom.wholesale import WHOLESALE
 
 
 def daily_run(
-    spark: SparkSession, source_dir: str, vault_root: str, load_date: date | str | None, options: LoadOptions = DEFAULTS
+    spark: SparkSession,
+    source_dir: str,
+    vault_root: str,
+    load_date: date | str | None,
+    options: LoadOptions = DEFAULTS,
+    layout: str = "bucketed",
 ) -> DataFrame:
     """Create the vault unless it exists, load one day's orders into it, and rebuild the flagship mart."""
-    extracts = Extracts.read(spark, source_dir, WHOLESALE.sources)
-    vault = Vault.create(spark, vault_root, WHOLESALE, buckets=buckets_for(extracts))
+    extracts = Extracts.read(spark, source_dir, WHOLESALE.sources, record_in=TableStore(spark, vault_root))
+    vault = Vault.create(spark, vault_root, WHOLESALE, buckets=buckets_for(extracts, layout))
     load_by_date(vault, extracts, load_date, options)
     return rebuild_mart(vault)

@@ -6,18 +6,18 @@ formed by names, so namesakes in one nation merge.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.functions.instants import MICROSECOND, from_micros, instant, to_micros
+from strongroom.functions.instants import from_micros, instant, to_micros
 from strongroom.functions.money import exact, whole_units
 from strongroom.model import Table
 from strongroom.operators.frames import union_all
 from strongroom.operators.joins import few_matching, lookup
-from strongroom.plans.loads.runs import Run, finished_runs
+from strongroom.plans.loads.runs import REPAIR, RETRACTION, Run, finished_runs
 from strongroom.sources.scratch import Scratch
 from strongroom.vault import Vault
 from strongroom.wholesale import (
@@ -63,10 +63,9 @@ def orders_by_geo_customer(vault: Vault, customers: DataFrame | None = None) ->
     nations = vault.current(SAT_NATION).selectExpr("hk_nation", "n_name AS customer_country")
     memberships = vault.read(LNK_NATION_REGION).select("hk_nation", "hk_region")
     regions = vault.current(SAT_REGION).selectExpr("hk_region", "r_name AS region")
-    groups = homes.join(customers.selectExpr("hk_customer", "c_name AS customer_name"), "hk_customer")
-    groups = lookup(groups, nations, ["hk_nation"], skew_from=homes)
-    groups = lookup(groups, memberships, ["hk_nation"], skew_from=homes)
-    groups = lookup(groups, regions, ["hk_region"])
+    places = lookup(memberships, regions, ["hk_region"]).join(nations, "hk_nation").drop("hk_region")
+    named = homes.join(customers.selectExpr("hk_customer", "c_name AS customer_name"), "hk_customer")
+    groups = lookup(named, places, ["hk_nation"], skew_from=homes)
 
     orders = vault.current(SAT_ORDER).join(vault.read_by_key(HUB_ORDER), "hk_order", "left_semi")
     sales = lookup(wanted_buyers, orders.select("hk_order", "o_totalprice"), ["hk_order"], skew_from=buyers)
@@ -90,7 +89,8 @@ def refresh_mart(vault: Vault) -> DataFrame:
     """Bring the stored mart up to date after more loads, recomputing only the groups that they can affect.
 
     Returns the changed groups, each with its ``action``, which are also stored as the mart's latest
-    changes. Late rows that a stream fitted in are not traced: rebuild the mart of a streamed vault.
+    changes. If there are none, the mart is not written.
+    Late rows that a stream fitted in are not traced: rebuild the mart of a streamed vault.
     """
     store = vault.store
     runs, old = finished_runs(store), store.read(MART)
@@ -104,6 +104,8 @@ def refresh_mart(vault: Vault) -> DataFrame:
             before, after = _named(old, "customer_name", names), orders_by_geo_customer(vault, scratch.keep(customers))
         changes = store.replace(MART_CHANGES, _differences(before, after))
 
+    if changes.isEmpty():
+        return changes
     same_group = [old[column].eqNullSafe(changes[column]) for column in GROUP]
     merged = old.join(changes, same_group, "left_anti").unionByName(changes.where("action != 'delete'").drop("action"))
     store.replace(MART, merged, notes=_notes(runs))
@@ -112,18 +114,16 @@ def refresh_mart(vault: Vault) -> DataFrame:
 
 def _notes(runs: Sequence[Run]) -> dict[str, int]:
     """What a mart records about the loads that it includes."""
-    return {"runs": len(runs), "load_micros": to_micros(runs[-1].load_ts)} if runs else {}
+    return {"runs": len(runs), "load_micros": max(to_micros(run.load_ts) for run in runs)} if runs else {}
 
 
-def _first_unseen_time(notes: dict[str, int], runs: Sequence[Run]) -> datetime | None:
-    """The load time from which vault rows may be missing in a mart, or None if any may be."""
-    if not notes:
+def _first_unseen_time(notes: Mapping[str, int], runs: Sequence[Run]) -> datetime | None:
+    """The load time from which vault rows may be missing in a mart, or None if any row may have changed."""
+    unseen = runs[notes.get("runs", 0) :]
+    if not notes or any(run.kind in (REPAIR, RETRACTION) for run in unseen):
         return None
-    seen_until = from_micros(notes["load_micros"])
-    # A load that was repeated or fitted in since then has added rows under a time already seen.
-    if sum(run.load_ts <= seen_until for run in runs) != notes["runs"]:
-        return None
-    return seen_until + MICROSECOND
+    # A run that stopped for good is not logged, but its rows are later than those that the mart has seen.
+    return min([from_micros(notes["load_micros"] + 1), *(run.first_ts for run in unseen)])
 
 
 def _affected_names(vault: Vault, since: datetime) -> DataFrame:

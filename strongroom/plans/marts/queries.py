@@ -20,10 +20,8 @@ from strongroom.wholesale import (
     CUSTOMERS,
     LINES,
     NATIONS,
-    OFFERS,
     ORDER_FEED,
     ORDERS,
-    PARTS,
     REGIONS,
     SUPPLIERS,
 )
@@ -42,7 +40,7 @@ def mart_orders_by_geo_customer(spark: SparkSession, source_dir: str) -> DataFra
 
 def mart_orders_for_date(spark: SparkSession, source_dir: str, load_date: date | str | None = DEFAULT_DAY) -> DataFrame:
     """The flagship mart after the first daily run of a new vault."""
-    return daily_run(spark, source_dir, fresh_location(spark, "vault"), load_date)
+    return daily_run(spark, source_dir, fresh_location(spark, "vault"), load_date, layout="auto")
 
 
 def mart_orders_narrow_source(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -98,9 +96,9 @@ def mart_trade_flows(spark: SparkSession, source_dir: str, root: str | None = No
 
 
 def mart_brand_margin(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Revenue, supply cost and margin per brand and month of shipping."""
-    tables = read_sources(spark, source_dir, LINES, OFFERS, PARTS)
-    return open_store(spark, root).replace("mart_brand_margin", supply.brand_margin(*tables))
+    """Revenue, supply cost and margin per brand and month of shipping, from a vault of all extracts."""
+    vault = loaded_vault(spark, source_dir, *supply.MARGIN_INPUTS)
+    return open_store(spark, root).replace("mart_brand_margin", supply.brand_margin(vault))
 
 
 def mart_order_status_flow(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Reports on order lines, suppliers and products.
 
-Each function takes all rows of all extracts and reports on every key's last row. Amounts are summed
-exactly and are not rounded.
+A function that takes frames wants all rows of all extracts, and reports on every key's last row. Amounts
+are summed exactly and are not rounded.
 """
 
 from __future__ import annotations
@@ -13,7 +13,22 @@ from strongroom.functions.money import discounted, exact
 from strongroom.operators.joins import lookup
 from strongroom.operators.records import last_rows
 from strongroom.plans.marts.sales import with_place
-from strongroom.wholesale import CUSTOMERS, LINES, NATIONS, OFFERS, ORDERS, PARTS, REGIONS, SUPPLIERS
+from strongroom.vault import Vault
+from strongroom.wholesale import (
+    CUSTOMERS,
+    LINES,
+    LNK_LINEITEM,
+    LNK_PART_SUPPLIER,
+    NATIONS,
+    ORDERS,
+    REGIONS,
+    SAT_LINEITEM,
+    SAT_PART,
+    SAT_PART_SUPPLIER,
+    SUPPLIERS,
+)
+
+MARGIN_INPUTS = (SAT_LINEITEM, LNK_LINEITEM, SAT_PART_SUPPLIER, LNK_PART_SUPPLIER, SAT_PART)
 
 
 def lines_by_geo_supplier(lines: DataFrame, suppliers: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
@@ -69,23 +84,21 @@ def trade_flows(
     )
 
 
-def brand_margin(lines: DataFrame, offers: DataFrame, parts: DataFrame) -> DataFrame:
-    """Revenue, supply cost and margin of shipped lines per brand and month of shipping."""
+def brand_margin(vault: Vault) -> DataFrame:
+    """Revenue, supply cost and margin of shipped lines per brand and month of shipping, from current versions."""
     shipped = (
-        last_rows(lines, LINES)
+        vault.current(SAT_LINEITEM)
         .dropna(subset=["l_shipdate", "l_quantity", "l_extendedprice"])
         .withColumn("ship_month", F.trunc("l_shipdate", "month"))
-        .select(*LINES.key, "ship_month", "l_quantity", "l_extendedprice", "l_discount")
-    )
-    costs = (
-        last_rows(offers, OFFERS)
-        .where("ps_supplycost IS NOT NULL")
-        .selectExpr("ps_partkey AS l_partkey", "ps_suppkey AS l_suppkey", "ps_supplycost")
+        .select("hlk_lineitem", "ship_month", "l_quantity", "l_extendedprice", "l_discount")
     )
-    brands = last_rows(parts, PARTS).selectExpr("p_partkey AS l_partkey", "p_brand")
-    branded_costs = lookup(costs, brands, ["l_partkey"], skew_from=offers.selectExpr("ps_partkey AS l_partkey"))
+    sourced = vault.read_by_key(LNK_LINEITEM).select("hlk_lineitem", "hlk_part_supplier")
+    offers = vault.read_by_key(LNK_PART_SUPPLIER).select("hlk_part_supplier", "hk_part")
+    costs = vault.current(SAT_PART_SUPPLIER).select("hlk_part_supplier", "ps_supplycost").dropna()
+    brands = vault.current(SAT_PART).select("hk_part", "p_brand")
+    branded_costs = lookup(offers.join(costs, "hlk_part_supplier"), brands, ["hk_part"], skew_from=offers)
     return (
-        lookup(shipped, branded_costs, ["l_partkey", "l_suppkey"], skew_from=lines)
+        lookup(shipped.join(sourced, "hlk_lineitem"), branded_costs, ["hlk_part_supplier"], skew_from=sourced)
         .groupBy("p_brand", "ship_month")
         .agg(
             F.count("*").alias("lines_cnt"),

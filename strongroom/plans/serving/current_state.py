@@ -21,7 +21,8 @@ NEWEST_FIRST = ("is_message DESC", "changed_ts DESC", "record_id DESC")
 class CurrentState:
     """The row that decides for each key: its newest message, or failing that its row in a starting extract.
 
-    Deleted keys are remembered, so that a late older message cannot bring them back.
+    Changes are merged into the stored table ``<name>_log``, which remembers deleted keys so that a late older
+    message cannot bring them back. SQL finds the live rows, one per key, under ``name``.
     """
 
     def __init__(self, store: TableStore, name: str, feed: Source):
@@ -29,7 +30,11 @@ class CurrentState:
         self.name = name
         self.feed = feed
         columns = {**feed.columns, **BOOKKEEPING}
-        self._table = MergedTable(store, name, columns, lambda rows: first_per(rows, feed.key, NEWEST_FIRST))
+        self._table = MergedTable(store, f"{name}_log", columns, lambda rows: first_per(rows, feed.key, NEWEST_FIRST))
+        place = f"row_number() OVER (PARTITION BY {', '.join(feed.key)} ORDER BY {', '.join(NEWEST_FIRST)})"
+        ranked = f"SELECT *, {place} AS _place FROM ${name}_log"
+        shown = ", ".join([*feed.columns, "changed_ts", "record_id"])
+        store.sql.define({name: f"SELECT {shown} FROM ({ranked}) WHERE _place = 1 AND NOT deleted"})
 
     def start_from(self, extract: DataFrame) -> None:
         """Take one extract of the table as the state before all messages."""
@@ -41,7 +46,7 @@ class CurrentState:
 
     def read(self) -> DataFrame:
         """The live rows, each with the ``changed_ts`` and ``record_id`` of the record that decided it."""
-        return self._table.read().where("NOT deleted").drop("is_message", "deleted")
+        return self.store.spark.sql(self.store.sql.statement(self.name))
 
     def _merge(self, rows: DataFrame, **bookkeeping: str) -> None:
         derived = (f"{expression} AS {name}" for name, expression in bookkeeping.items())

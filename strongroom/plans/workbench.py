@@ -9,9 +9,11 @@ earlier call left. To work on a lasting vault, call the jobs that the other func
 from __future__ import annotations
 
 from datetime import UTC, date, datetime
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+from strongroom.layout import buckets_for
 from strongroom.model import Model, Table
 from strongroom.operators.deltas import Delivery
 from strongroom.plans.loads.integration import continue_with_feed
@@ -21,7 +23,7 @@ from strongroom.sources.conforming import PlainDatabase
 from strongroom.sources.landing import Extracts, read_source
 from strongroom.sources.scratch import fresh_location
 from strongroom.sources.tables import TableStore
-from strongroom.vault import Vault, buckets_for
+from strongroom.vault import Vault
 from strongroom.wholesale import CUSTOMER_FEED, CUSTOMERS, SAT_CUSTOMER_BALANCE, WHOLESALE
 
 # The order date that dated queries use unless they are given another.
@@ -30,7 +32,15 @@ DEFAULT_DAY = date(1998, 4, 22)
 
 def vault_for(extracts: Extracts, model: Model) -> Vault:
     """An empty vault, bucketed to suit the extracts."""
-    return Vault.create(extracts.spark, fresh_location(extracts.spark, "vault"), model, buckets=buckets_for(extracts))
+    root = fresh_location(extracts.spark, "vault")
+    return Vault.create(extracts.spark, root, model, buckets=buckets_for(extracts, "auto"))
+
+
+def published(vault: Vault) -> str:
+    """Publish a vault under an unused schema name, and return that."""
+    schema = f"vault_{uuid4().hex}"
+    vault.publish(schema)
+    return schema
 
 
 def empty_vault(spark: SparkSession, source_dir: str, *tables: Table) -> tuple[Vault, Extracts]:

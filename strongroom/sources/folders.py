@@ -28,6 +28,16 @@ class Folder:
         """How many paths match a glob pattern."""
         return len(self._glob(pattern))
 
+    def has_data(self, relative: str) -> bool:
+        """Whether a folder exists and holds a file that is not hidden. The listing ends at the first one."""
+        if not self._files.exists(self._path(relative)):
+            return False
+        entries = self._files.listStatusIterator(self._path(relative))
+        while entries.hasNext():
+            if entries.next().getPath().getName()[0] not in "_.":
+                return True
+        return False
+
     def size(self, relative: str) -> int:
         """The bytes of all files below a path."""
         return self._files.getContentSummary(self._path(relative)).getLength()

@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.functions.instants import as_utc, from_micros, instant
+from strongroom.functions.instants import as_utc, from_micros, instant, to_micros
 from strongroom.model import Source, to_ddl
 from strongroom.operators.frames import union_all
 from strongroom.session import side_by_side
+from strongroom.sources.catalog import no_rows_sql, parquet_sql
+from strongroom.sources.folders import Folder
+from strongroom.sources.tables import TableStore
 
 # Stored and declared types that Spark's reader converts without loss. A time without a zone is read as UTC.
 WIDENINGS = {("int", "bigint"), ("int", "double"), ("timestamp_ntz", "timestamp")}
+# Opening files one by one is the quickest check of up to this many.
+FEW_FILES = 64
+
+# The files that have passed the check, with the rows of each extract in them.
+LANDED_FILES = "dv_landed_files"
+FILE_IDENTITY = {"source_table": "string", "file_name": "string", "file_size": "bigint", "modified": "timestamp"}
+LANDED_FILE_COLUMNS = {**FILE_IDENTITY, "extract_ts": "timestamp", "row_count": "bigint"}
+
+# For each source, the number of rows of each extract, oldest first; None where it is not known.
+RowCounts = Mapping[Source, Mapping[datetime, int | None]]
 
 
 class SourceSchemaError(ValueError):
@@ -27,22 +42,40 @@ def landing_path(folder: str, name: str) -> str:
 
 
 def read_source(spark: SparkSession, folder: str, source: Source) -> DataFrame:
-    """All landed rows of a source, with its declared schema."""
-    return spark.read.schema(to_ddl(source.landed_columns)).parquet(landing_path(folder, source.name))
+    """All landed rows of a source with its declared schema, after `check_files` on every file."""
+    rows = _declared(spark, source, landing_path(folder, source.name))
+    check_files(spark, source, [unquote(file) for file in rows.inputFiles()])
+    return rows
 
 
 def read_sources(spark: SparkSession, folder: str, *sources: Source) -> list[DataFrame]:
     """``read_source`` for each of several sources."""
-    return [read_source(spark, folder, source) for source in sources]
+    return side_by_side(spark, lambda source: read_source(spark, folder, source), sources)
 
 
-def check_schema(spark: SparkSession, folder: str, source: Source) -> None:
-    """Fail, naming the columns, if a landed table lacks or mistypes any. Extra columns are fine.
+def check_files(spark: SparkSession, source: Source, files: Sequence[str]) -> None:
+    """Fail, naming the file and the columns, if any file lacks or mistypes one. Extra columns are fine.
 
-    Without this check a missing column would be read as null and loaded as a change.
+    Without this check a missing column would be read as null and loaded as a change. Many files are first
+    scanned in parallel, and only those in which a column has no value at all are then opened singly.
     """
-    landed = spark.read.parquet(landing_path(folder, source.name))
-    found = {name.lower(): data_type for name, data_type in landed.dtypes}
+    if len(files) > FEW_FILES:
+        filled = F.least(*map(F.count, source.landed_columns)).alias("filled")
+        per_file = _declared(spark, source, *files).groupBy("_metadata.file_path").agg(filled)
+        try:
+            files = [unquote(file) for file, _ in per_file.where("filled = 0").collect()]
+        except Py4JJavaError as failure:
+            if "PARQUET_COLUMN_DATA_TYPE_MISMATCH" not in str(failure):
+                raise
+    side_by_side(spark, lambda file: _check_file(spark, source, file), files)
+
+
+def _declared(spark: SparkSession, source: Source, *paths: str) -> DataFrame:
+    return spark.read.schema(to_ddl(source.landed_columns)).parquet(*paths)
+
+
+def _check_file(spark: SparkSession, source: Source, file: str) -> None:
+    found = {name.lower(): data_type for name, data_type in spark.read.parquet(file).dtypes}
     problems = []
     for name, declared in source.landed_columns.items():
         label = f"key column {name}" if name in source.key else f"column {name}"
@@ -51,25 +84,54 @@ def check_schema(spark: SparkSession, folder: str, source: Source) -> None:
         elif found[name] != declared and (name in source.key or (found[name], declared) not in WIDENINGS):
             problems.append(f"{label} is {found[name]}, not {declared}")
     if problems:
-        raise SourceSchemaError(f"{source.name}: {'; '.join(problems)}")
+        raise SourceSchemaError(f"{source.name}: {'; '.join(problems)} in {file}")
+
+
+def _recorded_rows(store: TableStore, folder: str, source: Source) -> tuple[DataFrame, DataFrame]:
+    """A source's landed rows and its entries in ``LANDED_FILES``. Only files that are new there are opened."""
+    spark, path = store.spark, landing_path(folder, source.name)
+    name = F.lit(source.name)
+    files = spark.read.format("binaryFile").load(path)
+    listed = files.select(name, F.substring_index("path", "/", -1), "length", "modificationTime", "path")
+    listed = listed.toDF(*FILE_IDENTITY, "path")
+    unknown = listed.join(store.read(LANDED_FILES), list(FILE_IDENTITY), "left_anti")
+    if new := [file for (file,) in unknown.select("path").collect()]:
+        check_files(spark, source, new)
+        described = [f"_metadata.{field}" for field in ("file_name", "file_size", "file_modification_time")]
+        entries = _declared(spark, source, *new).groupBy(name, *described, "extract_ts").count()
+        # One file, so that a stop cannot record only some extracts of a landed file.
+        store.append(LANDED_FILES, entries.toDF(*LANDED_FILE_COLUMNS).repartition(1))
+    # The rows are listed last: a file that lands meanwhile then makes its extract look grown next time.
+    return _declared(spark, source, path), store.read(LANDED_FILES).join(listed, list(FILE_IDENTITY), "left_semi")
+
+
+def _row_counts(entries: DataFrame, sources: Iterable[Source]) -> RowCounts:
+    per_extract = entries.groupBy("source_table", F.unix_micros("extract_ts")).agg(F.sum("row_count"))
+    found = sorted(per_extract.collect())
+    return {source: {from_micros(at): count for name, at, count in found if name == source.name} for source in sources}
 
 
 class Extracts(Mapping[Source, DataFrame]):
     """The rows of several extract tables. An extract is a table's rows with one ``extract_ts``."""
 
-    def __init__(self, frames: Mapping[Source, DataFrame], times: Mapping[Source, list[datetime]] | None = None):
+    def __init__(self, frames: Mapping[Source, DataFrame], row_counts: RowCounts | None = None, folder: str | None = None):
         self._frames = dict(frames)
-        self._times = times
+        self._row_counts = row_counts
+        self._folder = folder
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, sources: Iterable[Source]) -> Extracts:
-        """Open landed tables after checking them against their declared schemas."""
-
-        def open_checked(source: Source) -> tuple[Source, DataFrame]:
-            check_schema(spark, folder, source)
-            return source, read_source(spark, folder, source)
-
-        return cls(dict(side_by_side(spark, open_checked, sources)))
+    def read(cls, spark: SparkSession, folder: str, sources: Iterable[Source], record_in: TableStore | None = None) -> Extracts:
+        """Open landed tables after checking every file against its declared schema.
+
+        With ``record_in``, usually a vault's store, each file is checked and counted only when first seen.
+        """
+        sources, folder = list(sources), Folder(spark, folder).location
+        if record_in is None:
+            return cls(dict(zip(sources, read_sources(spark, folder, *sources), strict=True)), folder=folder)
+        record_in.create(LANDED_FILES, LANDED_FILE_COLUMNS)
+        recorded = side_by_side(spark, lambda source: _recorded_rows(record_in, folder, source), sources)
+        frames, entries = zip(*recorded, strict=True)
+        return cls(dict(zip(sources, frames, strict=True)), _row_counts(union_all(entries), sources), folder)
 
     def __getitem__(self, source: Source) -> DataFrame:
         return self._frames[source]
@@ -85,21 +147,37 @@ class Extracts(Mapping[Source, DataFrame]):
         return next(iter(self.values())).sparkSession
 
     @property
-    def times(self) -> Mapping[Source, list[datetime]]:
-        """Each table's extract times, oldest first: one value per dump, however large the dumps are."""
-        if self._times is None:
+    def row_counts(self) -> RowCounts:
+        """The size of each extract: one value per dump, however large the dumps are."""
+        if self._row_counts is None:
             stamps = union_all(
-                rows.select(F.lit(source.name).alias("source"), "extract_ts") for source, rows in self.items()
+                rows.selectExpr(f"'{source.name}' AS source_table", "extract_ts", "1 AS row_count")
+                for source, rows in self.items()
             )
-            found = sorted(stamps.distinct().select("source", F.unix_micros("extract_ts")).collect())
-            self._times = {
-                source: [from_micros(micros) for name, micros in found if name == source.name] for source in self
-            }
-        return self._times
+            self._row_counts = _row_counts(stamps, self)
+        return self._row_counts
+
+    @property
+    def times(self) -> Mapping[Source, list[datetime]]:
+        """Each table's extract times, oldest first."""
+        return {source: list(counts) for source, counts in self.row_counts.items()}
 
     def known_times(self, source: Source) -> list[datetime] | None:
         """A table's extract times if they can be had without a scan, otherwise None."""
-        return None if self._times is None else self._times[source]
+        return None if self._row_counts is None else self.times[source]
+
+    def as_sql(self, source: Source) -> str | None:
+        """A statement that reads a table's extracts where they landed, or None if they are not from a folder."""
+        if self._folder is None:
+            return None
+        if not self.times[source]:
+            return no_rows_sql(source.landed_columns)
+        columns = {name: f"CAST({name} AS {declared})" for name, declared in source.landed_columns.items()}
+        columns["extract_ts"] = "if(typeof(extract_ts) = 'timestamp', timestamp(extract_ts), timestamp(extract_ts || 'Z'))"
+        selected = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+        moments = ", ".join(f"timestamp_micros({to_micros(moment)})" for moment in self.times[source])
+        landed = f"SELECT {selected} FROM {parquet_sql(landing_path(self._folder, source.name))}"
+        return f"SELECT * FROM ({landed}) WHERE extract_ts IN ({moments})"
 
     @property
     def all_times(self) -> list[datetime]:
@@ -115,7 +193,8 @@ class Extracts(Mapping[Source, DataFrame]):
             else rows.where(F.col("extract_ts").isin(*map(instant, times[source])))
             for source, rows in self.items()
         }
-        return Extracts(frames, times)
+        counts = {source: {moment: self.row_counts[source][moment] for moment in times[source]} for source in self}
+        return Extracts(frames, counts, self._folder)
 
     def when(self, accept: Callable[[datetime], bool]) -> Extracts:
         """Keep the extracts whose time is accepted."""

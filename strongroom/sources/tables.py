@@ -5,9 +5,11 @@ a table cannot be rebuilt from itself. Here each replacement goes to a new numbe
 
     <root>/<table>/v000002/part-*.parquet
     <root>/<table>/v000002/_table.json     schema and bucketing, written last
+    <root>/<table>/tail_v000002/           small appends to a bucketed table
 
-The highest folder with a ``_table.json`` is the table. Appends are plain Spark appends to it. One
-process may write to a root at a time.
+The highest folder with a ``_table.json`` is the table. Appends are plain Spark appends to it. A bucketed
+append writes a file per bucket, so a small one goes to the unbucketed tail instead, which the next
+replacement takes in. One process may write to a root at a time.
 """
 
 from __future__ import annotations
@@ -16,14 +18,16 @@ import json
 import logging
 import threading
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strongroom.model import to_ddl
+from strongroom.sources.catalog import SqlNames, string_sql
 from strongroom.sources.folders import Folder
 
 logger = logging.getLogger(__name__)
@@ -31,6 +35,8 @@ logger = logging.getLogger(__name__)
 DESCRIPTION = "_table.json"
 # The live version and the one before it, which a running query may still be reading.
 VERSIONS_KEPT = 2
+# An append is worth a file per bucket if its rows come from this many bytes for each.
+SMALLEST_BUCKET_SHARE = 4 << 20
 
 
 class MissingTableError(LookupError):
@@ -52,10 +58,14 @@ class Version:
     folder: str
     columns: Mapping[str, str]
     buckets: Buckets | None = None
-    notes: Mapping[str, int] = field(default_factory=dict)
+    notes: Mapping[str, Any] = field(default_factory=dict)
     published_bytes: int = 0
     published_files: int = 0
 
+    @property
+    def tail(self) -> str:
+        return _tail_of(self.folder)
+
 
 class TableStore:
     """The tables below one root folder."""
@@ -66,6 +76,7 @@ class TableStore:
         self._made: dict[str, list[str]] = defaultdict(list)
         self._described: dict[str, Version] = {}
         self._locks: dict[str, threading.RLock] = {}
+        self.sql = SqlNames(self)
 
     @property
     def root(self) -> str:
@@ -73,7 +84,7 @@ class TableStore:
 
     def names(self) -> list[str]:
         """All tables, in alphabetical order."""
-        return sorted({path.split("/")[0] for path in self._root.matches(f"*/v*/{DESCRIPTION}")})
+        return sorted({path.split("/")[0] for path in self._root.matches(f"[^_]*/v*/{DESCRIPTION}")})
 
     def exists(self, name: str) -> bool:
         """Whether a table has a published version."""
@@ -91,37 +102,71 @@ class TableStore:
             self._described[folder] = Version(**{**stored, "folder": folder, "buckets": buckets})
         return self._described[folder]
 
+    def notes(self, name: str) -> Mapping[str, Any]:
+        """What was published with a table's live version; nothing if there is no such table."""
+        return self.version(name).notes if self.exists(name) else {}
+
+    def set_notes(self, name: str, notes: Mapping[str, Any]) -> None:
+        """Keep a small record under a name, as a table without columns. A name that starts with _ is not listed."""
+        with self._lock(name):
+            self._publish(name, Version(self._next_folder(name), {}, notes=notes))
+
     def location(self, name: str) -> str:
-        """The folder that holds a table's Parquet files now."""
+        """The folder of a table's live version."""
         return self._root.locate(self.version(name).folder)
 
+    def filled_locations(self, name: str) -> list[str]:
+        """Those of a table's live folder and its tail that hold data files."""
+        version = self.version(name)
+        folders = [version.folder, version.tail] if version.buckets else [version.folder]
+        return [self._root.locate(folder) for folder in folders if self._root.has_data(folder)]
+
+    def has_files(self, name: str) -> bool:
+        """False only for a table that exists and was never written to."""
+        return bool(self.filled_locations(name))
+
     def file_count(self, name: str) -> int:
         """The number of data files in a table."""
         return self._file_count(self.version(name))
 
     def size(self, name: str) -> int:
         """The bytes that a table takes in storage."""
-        return self._root.size(self.version(name).folder)
+        return sum(map(self._root.size, self._parts(self.version(name))))
 
-    def retired_locations(self) -> list[str]:
-        """Folders that a later version has replaced. Removing them is left to a retention policy."""
+    def retired_locations(self, names: Iterable[str] | None = None) -> list[str]:
+        """Folders, by default of all tables, that a later version has replaced. A retention policy may remove them."""
         retired = []
-        for name in self.names():
+        for name in self.names() if names is None else names:
             live = _version_number(self.version(name).folder)
-            retired += [folder for folder in self._folders(name) if _version_number(folder) < live]
+            retired += [folder for folder in self._root.matches(f"{name}/*v[0-9]*") if _version_number(folder) < live]
         return [self._root.locate(folder) for folder in retired]
 
-    def read(self, name: str) -> DataFrame:
-        """A table as it is now. Rows appended later do not show in the returned frame."""
-        return self._scan(self.version(name))
+    def remove_own_retired(self, name: str, kept: int = 1) -> None:
+        """Remove the versions of a table that this very object wrote, but for the newest."""
+        made = self._made[name]
+        while len(made) > kept:
+            self._root.remove(_tail_of(made[0]))
+            self._root.remove(made.pop(0))
+
+    def read(self, name: str, *, file_column: str | None = None) -> DataFrame:
+        """A table as it is now, with the name of each row's file if asked. Later appends do not show in it."""
+        version = self.version(name)
+        return _with_file_name(self._scan(version, *self._parts(version)), file_column)
 
-    def read_bucketed(self, name: str) -> DataFrame:
-        """Like ``read``, but joins and windows on the table's bucket column need no shuffle."""
+    def read_bucketed(self, name: str, *, file_column: str | None = None) -> DataFrame:
+        """Like ``read``, but joins and windows on the table's bucket column shuffle only its tail."""
         version = self.version(name)
         if version.buckets is None:
-            return self._scan(version)
+            return self.read(name, file_column=file_column)
         with self._in_catalog(version) as table:
-            return self.spark.table(table)
+            rows = _with_file_name(self.spark.table(table), file_column)
+        if not self._root.has_data(version.tail):
+            return rows
+        tail = _with_file_name(self._scan(version, version.tail), file_column)
+        # Only under a name of its own does Spark see that a union of equally bucketed rows is still bucketed.
+        key = version.buckets.column
+        parts = [part.withColumnRenamed(key, "_key") for part in (rows, tail.repartition(version.buckets.count, key))]
+        return parts[0].union(parts[1]).withColumnRenamed("_key", key)
 
     def create(self, name: str, columns: Mapping[str, str], buckets: Buckets | None = None) -> None:
         """Create an empty table unless it exists."""
@@ -134,15 +179,22 @@ class TableStore:
         with self._lock(name):
             self._publish(name, Version(self._next_folder(name), columns, buckets))
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows, matched by column name. Their types must be the table's."""
+    def append(self, name: str, rows: DataFrame, *, input_bytes: int | None = None) -> None:
+        """Add rows, matched by column name. Their types must be the table's.
+
+        ``input_bytes`` is the size of what they were made from. If it is small, they go to the tail.
+        """
         with self._lock(name):
             version = self.version(name)
             types = dict(rows.dtypes)
             wrong = [column for column, data_type in version.columns.items() if types.get(column) != data_type]
             if wrong:
                 raise TypeError(f"rows for {name} lack or mistype {', '.join(wrong)}")
-            self._write(version, rows.selectExpr(*version.columns))
+            rows = rows.selectExpr(*version.columns)
+            if version.buckets and input_bytes is not None and input_bytes < version.buckets.count * SMALLEST_BUCKET_SHARE:
+                version, rows = replace(version, folder=version.tail, buckets=None), rows.hint("rebalance")
+            self._write(version, rows)
+            self.sql.follow(name)
             logger.info("appended to %s", self._root.locate(version.folder))
 
     def replace(
@@ -151,7 +203,7 @@ class TableStore:
         rows: DataFrame,
         *,
         buckets: Buckets | None = None,
-        notes: Mapping[str, int] | None = None,
+        notes: Mapping[str, Any] | None = None,
         verify: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Store rows as the whole of a table, in one step, and return them as read back.
@@ -161,7 +213,7 @@ class TableStore:
         with self._lock(name):
             version = Version(self._next_folder(name), dict(rows.dtypes), buckets, notes or {})
             self._write(version, rows)
-            written = self._scan(version)
+            written = self._scan(version, version.folder)
             if verify is not None:
                 verify(written)
             size, files = self._root.size(version.folder), self._file_count(version)
@@ -169,13 +221,17 @@ class TableStore:
             logger.info("published %s: %d files, %d bytes", self._root.locate(version.folder), files, size)
             return written
 
+    def _parts(self, version: Version) -> list[str]:
+        has_tail = version.buckets and self._root.has_data(version.tail)
+        return [version.folder, version.tail] if has_tail else [version.folder]
+
     def _file_count(self, version: Version) -> int:
-        return self._root.count(f"{version.folder}/[^_.]*")
+        return sum(self._root.count(f"{folder}/[^_.]*") for folder in self._parts(version))
 
-    def _scan(self, version: Version) -> DataFrame:
+    def _scan(self, version: Version, *folders: str) -> DataFrame:
         reader = self.spark.read.schema(to_ddl(version.columns))
         return reader.options(ignoreCorruptFiles=False, ignoreMissingFiles=False).parquet(
-            self._root.locate(version.folder)
+            *map(self._root.locate, folders)
         )
 
     def _write(self, version: Version, rows: DataFrame) -> None:
@@ -190,12 +246,11 @@ class TableStore:
     def _in_catalog(self, version: Version) -> Iterator[str]:
         """Declare a folder as an external table for a moment: Spark buckets only catalog tables."""
         table, buckets = f"strongroom_{uuid4().hex}", version.buckets
-        location = self._root.locate(version.folder).replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"CREATE TABLE {table} ({to_ddl(version.columns)}) USING parquet "
             "OPTIONS (ignoreCorruptFiles false, ignoreMissingFiles false) "
             f"CLUSTERED BY ({buckets.column}) SORTED BY ({buckets.column}) INTO {buckets.count} BUCKETS "
-            f"LOCATION '{location}'"
+            f"LOCATION {string_sql(self._root.locate(version.folder))}"
         )
         try:
             yield table
@@ -206,10 +261,9 @@ class TableStore:
         """Make a version live, and remove long-replaced ones that this very object wrote."""
         self._root.write_text(f"{version.folder}/{DESCRIPTION}", json.dumps(asdict(version)))
         self._described[version.folder] = version
-        made = self._made[name]
-        made.append(version.folder)
-        while len(made) > VERSIONS_KEPT:
-            self._root.remove(made.pop(0))
+        self._made[name].append(version.folder)
+        self.sql.follow(name)
+        self.remove_own_retired(name, VERSIONS_KEPT)
 
     def _folders(self, name: str) -> list[str]:
         return self._root.matches(f"{name}/v[0-9]*")
@@ -224,4 +278,12 @@ class TableStore:
 
 
 def _version_number(folder: str) -> int:
-    return int(folder.rpartition("/v")[2])
+    return int(folder.rpartition("v")[2])
+
+
+def _tail_of(folder: str) -> str:
+    return "/tail_".join(folder.rsplit("/", 1))
+
+
+def _with_file_name(scanned: DataFrame, column: str | None) -> DataFrame:
+    return scanned.selectExpr("*", f"_metadata.file_name AS {column}") if column else scanned

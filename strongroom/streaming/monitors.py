@@ -64,7 +64,7 @@ class FeedLateness:
         store = self._store
         with Scratch(store.spark, "batch") as scratch:
             unseen = scratch.keep(batch.distinct())
-            if store.file_count(self.SEEN):
+            if store.has_files(self.SEEN):
                 # Message numbers rise, so file statistics let this scan skip most of the past.
                 (lowest,) = unseen.agg(F.min("msg_id")).first()
                 seen = store.read(self.SEEN).where(F.col("msg_id") >= lowest)

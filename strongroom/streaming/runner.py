@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.model import Source, to_ddl
-from strongroom.sources.landing import landing_path
+from strongroom.sources.landing import landing_path, read_source
 from strongroom.sources.tables import TableStore
 
 BatchJob = Callable[[DataFrame, int], None]
@@ -35,7 +35,8 @@ class Landing:
     max_files: int | None = None
 
     def read(self, source: Source) -> DataFrame:
-        """A landed table as a stream with its declared schema."""
+        """A landed table as a stream with its declared schema. The files that have landed so far are checked."""
+        read_source(self.spark, self.folder, source)
         reader = self.spark.readStream.schema(to_ddl(source.landed_columns))
         if self.max_files:
             reader = reader.option("maxFilesPerTrigger", self.max_files)

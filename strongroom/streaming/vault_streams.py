@@ -30,6 +30,8 @@ def start_vault_stream(landing: Landing, vault: Vault, source: Source, record_so
 
     Rows that other jobs loaded into these tables must be older than all rows of the stream.
     """
+    if source.is_feed:
+        vault.check_can_take_feed(source.satellites)
     store, archive, time = vault.store, f"psa_{source.name}", source.envelope.time
     store.create(archive, source.landed_columns)
 
@@ -38,12 +40,13 @@ def start_vault_stream(landing: Landing, vault: Vault, source: Source, record_so
         if times is None:
             return
         since, replayed = min(times), rows
-        if store.file_count(archive):
+        if store.has_files(archive):
             overlap = store.read(archive).where(F.col(time) >= instant(since))
             related = few_matching(overlap, rows.select(*source.key).distinct())
             replayed = rows.unionByName(scratch.keep(related))
         delivery = Delivery(source, replayed, record_source, is_slice=True)
-        together(vault.spark, lambda: replay_delivery(vault, delivery, since), lambda: store.append(archive, rows))
+        kept = vault.masked(source, rows)
+        together(vault.spark, lambda: replay_delivery(vault, delivery, since), lambda: store.append(archive, kept))
 
     def load(batch: DataFrame, _batch_id: int) -> None:
         with Scratch(vault.spark, "batch") as scratch, concurrent_jobs(vault.spark) as submit:

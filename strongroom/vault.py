@@ -2,39 +2,21 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.model import Model, Satellite, Source, Table
 from strongroom.operators import versions
-from strongroom.operators.frames import broadcast_limit, estimated_bytes
-from strongroom.session import shuffle_partitions, side_by_side
+from strongroom.operators.frames import estimated_bytes
+from strongroom.operators.joins import blank_where_listed, lookup
+from strongroom.operators.staging import key_hash, stage_columns
+from strongroom.session import side_by_side
+from strongroom.sources.catalog import no_rows_sql
 from strongroom.sources.scratch import Scratch
 from strongroom.sources.tables import Buckets, MissingTableError, TableStore
 
-# The keys and hashdiffs that loads compare are a small part of a source. Up to this many times the
-# broadcast limit, they are cheaper to move than buckets are to keep.
-UNBUCKETED_BROADCASTS = 4
-MIN_BUCKET_BYTES = 512 << 10
-MAX_BUCKET_BYTES = 1 << 30
-
-
-def buckets_for(frames: Mapping[Source, DataFrame]) -> dict[Source, int]:
-    """A bucket count for the tables of each source that is large enough to gain from buckets.
-
-    It is the session's number of shuffle partitions, unless that makes buckets tiny or huge.
-    """
-    counts = {}
-    for source, rows in frames.items():
-        size = estimated_bytes(rows)
-        if size > UNBUCKETED_BROADCASTS * broadcast_limit(rows.sparkSession):
-            preferred = min(shuffle_partitions(rows.sparkSession), size // MIN_BUCKET_BYTES)
-            counts[source] = max(2, preferred, math.ceil(size / MAX_BUCKET_BYTES))
-    return counts
-
 
 class Vault:
     """Insert-only hubs, links and satellites. Run control, slices and marts share their ``store``.
@@ -56,15 +38,13 @@ class Vault:
         model: Model,
         *,
         reset: bool = False,
-        buckets: Mapping[Source, int] | None = None,
+        buckets: Mapping[Table, int] | None = None,
     ) -> Vault:
         """Create the model's tables, empty. Existing tables keep their rows unless ``reset`` is set.
 
         A reset empties every table below the root, run control included, and touches nothing else.
 
-        The tables of the sources named in ``buckets`` are bucketed by hash key, so loads and current
-        views never shuffle their history. Leave out sources that a change feed continues: a bucket
-        holds all versions of a key, and a feed can bring any number of them.
+        The tables named in ``buckets`` are bucketed by hash key; `strongroom.layout` helps to choose.
         """
         vault = cls(spark, root, model)
         layouts: dict[str, tuple[Mapping[str, str], Buckets | None]] = {}
@@ -72,20 +52,22 @@ class Vault:
             existing = {name: vault.store.version(name) for name in vault.store.names()}
             layouts = {name: (version.columns, version.buckets) for name, version in existing.items()}
         for source in model.sources:
-            count = (buckets or {}).get(source)
             for table in source.tables:
+                count = (buckets or {}).get(table)
                 layouts[table.name] = (source.layout_of(table), Buckets(table.key, count) if count else None)
         make = vault.store.clear if reset else vault.store.create
         side_by_side(spark, lambda name: make(name, *layouts[name]), layouts)
+        if reset:
+            vault.define_stage_views(dict.fromkeys(model.sources))
         return vault
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows as they are now."""
-        return self._standing(table, self.store.read(table.name))
+        return self._standing(table, by_key=False)
 
     def read_by_key(self, table: Table) -> DataFrame:
         """A table's rows, arranged for a join or window on its hash key."""
-        return self._standing(table, self.store.read_bucketed(table.name))
+        return self._standing(table, by_key=True)
 
     def current(self, satellite: Satellite) -> DataFrame:
         """The newest version of every key that is not deleted."""
@@ -93,7 +75,7 @@ class Vault:
 
     def has_files(self, table: Table) -> bool:
         """False only for a table that exists and was never written to."""
-        return self.store.file_count(table.name) > 0
+        return self.store.has_files(table.name)
 
     def bucket_count(self, table: Table) -> int | None:
         """The number of a table's buckets, or None if it has none."""
@@ -105,20 +87,64 @@ class Vault:
         count = self.bucket_count(table)
         return rows.repartition(count, table.key) if count else rows
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a table. It is the caller's part that they are new."""
-        self.store.append(table.name, rows)
+    def append(self, table: Table, rows: DataFrame, input_bytes: int | None = None) -> None:
+        """Add rows, made from ``input_bytes`` if that is known. It is the caller's part that they are new."""
+        self.store.append(table.name, self._not_erased(table, rows), input_bytes=input_bytes)
+
+    def check_can_take_feed(self, satellites: Sequence[Satellite]) -> None:
+        """Refuse buckets for satellites that a change feed fills.
+
+        A bucket holds all versions of a key, and a feed can bring any number of them.
+        """
+        if bucketed := [satellite.name for satellite in satellites if self.bucket_count(satellite)]:
+            raise ValueError(f"a change feed cannot continue the bucketed {', '.join(bucketed)}; compact into 0 buckets")
+
+    def publish(self, schema: str) -> None:
+        """Offer all tables and stage views in a schema of Spark's catalog, where they follow every later write."""
+        self._check_exists()
+        self.define_stage_views({source: None for source in self.model.sources if source.view not in self.store.sql.views})
+        self.store.sql.publish(schema)
 
     def publish_views(self) -> None:
-        """Offer every table below the root to ``spark.sql`` under its own name."""
-        modelled = {table.name: table for table in self.model.tables}
-        names = self.store.names()
-        if not names:
-            raise MissingTableError(f"there is no vault in {self.store.root}")
-        for name in names:
-            if self.store.version(name).columns:
-                rows = self.read_by_key(modelled[name]) if name in modelled else self.store.read(name)
-                rows.createOrReplaceTempView(name)
+        """Offer all tables and stage views, as they are now, to this session's SQL. It needs no catalog rights."""
+        self._check_exists()
+        modelled, names = {table.name: table for table in self.model.tables}, self.store.sql
+
+        def offer(name: str) -> None:
+            rows = self.read_by_key(modelled[name]) if name in modelled else self.spark.sql(names.statement(name))
+            rows.createOrReplaceTempView(name)
+
+        side_by_side(self.spark, offer, names.names())
+
+    def define_stage_views(self, given: Mapping[Source, str | None]) -> None:
+        """Record for some sources the SQL for the rows that the last load was given, or None for no rows."""
+        self.store.sql.define(
+            {
+                source.view: f"SELECT {', '.join(stage_columns(source))} FROM ({rows or no_rows_sql(source.landed_columns)})"
+                for source, rows in given.items()
+            }
+        )
+
+    def mark_erased(self, satellite: Satellite, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Record hash keys that get no more versions, and whose columns are not to be copied. Returns all such keys."""
+        name = _erased_name(satellite)
+        if self.store.exists(name):
+            keys = keys.union(self.store.read(name))
+        notes = {"columns": sorted({*columns, *self.store.notes(name).get("columns", [])})}
+        return self.store.replace(name, keys.distinct(), notes=notes)
+
+    def erased_keys(self, table: Table) -> DataFrame | None:
+        """The hash keys whose details were erased from a table, or None if that never happened."""
+        has_any = isinstance(table, Satellite) and self.store.exists(_erased_name(table))
+        return self.store.read(_erased_name(table)) if has_any else None
+
+    def masked(self, source: Source, rows: DataFrame) -> DataFrame:
+        """Source rows without the erased details, fit to be stored in the vault."""
+        for satellite in source.satellites:
+            if (keys := self.erased_keys(satellite)) is not None:
+                columns = self.store.notes(_erased_name(satellite)).get("columns", [])
+                rows = blank_where_listed(rows, key_hash(source, satellite), keys, columns)
+        return rows
 
     def withdrawn(self, table: Table) -> DataFrame:
         """The rows that corrections took out of a table, each with the file that it was ``stored_in``."""
@@ -127,16 +153,17 @@ class Vault:
 
     def read_for_correction(self, table: Table) -> DataFrame:
         """A table's rows with the file that each is ``stored_in``, as ``correct`` needs them."""
-        return self._standing(table, _with_file_name(self.store.read_bucketed(table.name)))
+        return self._standing(table, by_key=True, file_column="stored_in")
 
-    def correct(self, table: Table, stored: DataFrame, wanted: DataFrame) -> None:
+    def correct(self, table: Table, stored: DataFrame, wanted: DataFrame, input_bytes: int | None = None) -> None:
         """Turn some ``stored`` rows, taken from ``read_for_correction``, into the ``wanted`` ones.
 
         Only the difference is written. Withdrawals come first, so a stop in between doubles nothing,
-        and making the same correction again completes it.
+        and making the same correction again completes it. The versions of erased keys stay as they are.
         """
+        stored = self._not_erased(table, stored)
         if stored.isEmpty():
-            self.append(table, wanted)
+            self.append(table, wanted, input_bytes)
             return
         columns = list(self.store.version(table.name).columns)
         both = stored.withColumn("is_wanted", F.lit(False)).unionByName(
@@ -147,23 +174,46 @@ class Vault:
             difference = scratch.keep(compared.where("stored_in IS NULL OR NOT is_wanted"))
             wrong, missing = difference.where("NOT is_wanted").drop("is_wanted"), difference.where("is_wanted")
             if not wrong.isEmpty():
-                self.store.create(_withdrawn_name(table), dict(wrong.dtypes))
-                self.store.append(_withdrawn_name(table), wrong)
+                self._withdraw(table, wrong)
             if not missing.isEmpty():
-                self.append(table, missing)
+                self.append(table, missing, estimated_bytes(difference))
 
-    def _standing(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Scanned rows without the withdrawn ones. A file holds a key at most once for each time."""
+    def _withdraw(self, table: Table, rows: DataFrame) -> None:
+        name = _withdrawn_name(table)
+        self.store.create(name, dict(rows.dtypes))
+        same = f"r.{table.key} = w.{table.key} AND r.{table.time} = w.{table.time} AND r._file = w.stored_in"
+        standing = f"SELECT * EXCEPT (_file) FROM ${table.name} r LEFT ANTI JOIN ${name} w ON {same}"
+        self.store.sql.define({table.name: standing})
+        self.store.append(name, rows)
+
+    def _standing(self, table: Table, *, by_key: bool, file_column: str | None = None) -> DataFrame:
+        """Stored rows without the withdrawn ones. A file holds a key at most once for each time."""
+        read = self.store.read_bucketed if by_key else self.store.read
         if not self.store.exists(_withdrawn_name(table)):
-            return rows
-        identity = [table.key, table.time, "stored_in"]
-        withdrawn = self.store.read(_withdrawn_name(table)).select(*identity)
-        return _with_file_name(rows).join(withdrawn, identity, "left_anti").select(*rows.columns)
+            return read(table.name, file_column=file_column)
+        rows, withdrawn = read(table.name, file_column="stored_in"), self.store.read(_withdrawn_name(table))
+        shown = rows.columns if file_column else rows.columns[:-1]
+        buckets = by_key and self.bucket_count(table)
+        if not buckets:
+            return rows.join(withdrawn, [table.key, table.time, "stored_in"], "left_anti").select(*shown)
+        # Joining on the key alone brings the withdrawn rows to the buckets, which then stay where they are.
+        place = f"struct({table.time}, stored_in)"
+        gone = withdrawn.selectExpr(f"{table.key} AS _key", f"array({place}) AS _place").repartition(buckets, "_key")
+        is_gone = F.expr(f"{table.key} = _key AND array_contains(_place, {place})")
+        return rows.join(gone, is_gone, "left_anti").select(*shown)
+
+    def _not_erased(self, table: Table, rows: DataFrame) -> DataFrame:
+        erased = self.erased_keys(table)
+        return rows if erased is None else lookup(rows, erased, [table.key], "left_anti")
+
+    def _check_exists(self) -> None:
+        if not self.store.names():
+            raise MissingTableError(f"there is no vault in {self.store.root}")
 
 
 def _withdrawn_name(table: Table) -> str:
     return f"{table.name}_withdrawn"
 
 
-def _with_file_name(scanned: DataFrame) -> DataFrame:
-    return scanned.withColumn("stored_in", F.col("_metadata.file_name"))
+def _erased_name(table: Table) -> str:
+    return f"{table.name}_erased"

@@ -221,6 +221,9 @@ WHOLESALE = Model(
 CUSTOMER_FEED = replace(CUSTOMERS, name="feed_customer", envelope=FEED)
 ORDER_FEED = replace(ORDERS, name="feed_orders", envelope=FEED)
 
+# What must go when a customer is erased.
+CUSTOMER_DETAILS = ("c_name", "c_address", "c_phone", "c_comment")
+
 MANY_TO_ONE_LINKS = (LNK_ORDER_CUSTOMER, LNK_CUSTOMER_NATION, LNK_SUPPLIER_NATION, LNK_NATION_REGION)
 # The amount by which each source is reconciled with the vault.
 CONTROL_TOTALS = {
