@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.model import Satellite, Source
 from strongroom.operators.deltas import Delivery, as_versions, message_versions, versioned
@@ -14,7 +15,7 @@ from strongroom.operators.timelines import with_earlier_max
 from strongroom.plans.loads.quarantine import keyless_rejections, quarantine, rejections
 from strongroom.session import together
 from strongroom.sources.scratch import Scratch
-from strongroom.streaming.runner import Landing
+from strongroom.streaming.runner import Landing, wait_for
 from strongroom.vault import Vault
 
 
@@ -24,9 +25,14 @@ class ArrivalOrderSatellite:
     A message is stale, and goes to the quarantine, if one that arrived before it for the same key has
     the same or a later change time. Messages that change nothing count for that too, so all are noted
     in ``<satellite>_messages``, with their batch, so that a replayed batch does not meet itself there.
+
+    Files need not land in order of arrival. So micro-batches are only staged, and all are decided together
+    once the backlog is drained. A message that lands after later arrivals were decided cannot undo their
+    versions; if those make it stale, it is quarantined under a reason of its own.
     """
 
     STALE = "stale: the same or a later change arrived first"
+    OVERTAKEN = "overtaken: it landed after later arrivals had been published"
 
     def __init__(self, vault: Vault, feed: Source, satellite: Satellite, record_source: str = "feed"):
         self._vault = vault
@@ -34,21 +40,42 @@ class ArrivalOrderSatellite:
         self._satellite = satellite
         self._record_source = record_source
         self._noted = f"{satellite.name}_messages"
+        self._staged = f"{satellite.name}_staged"
+        self._progress = f"{satellite.name}_progress"
+
+    def catch_up(self, landing: Landing) -> None:
+        """Stage all that has landed since this satellite last stopped, then append its versions."""
+        vault, store, feed = self._vault, self._vault.store, self._feed
+        vault.check_can_take_feed([self._satellite])
+        noted = {self._satellite.key: "binary", "msg_id": "bigint", "valid_from": "timestamp", "arrived_ts": "timestamp"}
+        store.create(self._noted, {**noted, "batch_id": "bigint"})
+        store.create(self._staged, {**feed.landed_columns, "batch_id": "bigint"})
+
+        def stage(batch: DataFrame, batch_id: int) -> None:
+            store.append(self._staged, vault.masked(feed, batch).selectExpr("*", f"{batch_id}L AS batch_id"))
 
-    def start(self, landing: Landing) -> StreamingQuery:
-        """Follow the feed from where this satellite last stopped."""
-        columns = {self._satellite.key: "binary", "msg_id": "bigint", "valid_from": "timestamp", "batch_id": "bigint"}
-        self._vault.store.create(self._noted, columns)
-        return landing.start(landing.read(self._feed), self._vault.store, self._satellite.name, self.load)
+        # A decision that stopped may have published versions, so it is finished on the same messages.
+        self._decide()
+        wait_for(replace(landing, interval=None).start(landing.read(feed), store, self._satellite.name, stage))
+        decided = store.notes(self._progress).get("decided", -1)
+        (staged,) = store.read(self._staged).where(F.col("batch_id") > decided).agg(F.max("batch_id")).first()
+        if staged is not None:
+            store.set_notes(self._progress, {"decided": decided, "deciding": staged})
+            self._decide()
 
-    def load(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the versions of one micro-batch and quarantine its stale and keyless messages."""
-        vault, feed = self._vault, self._feed
+    def _decide(self) -> None:
+        """Append the versions of the batches that are due, and quarantine their stale and keyless messages."""
+        vault, feed, progress = self._vault, self._feed, self._vault.store.notes(self._progress)
+        if "deciding" not in progress:
+            return
+        batch_id = progress["deciding"]
+        due = F.col("batch_id").between(progress["decided"] + 1, batch_id)
+        landed = vault.store.read(self._staged).where(due).drop("batch_id")
         with Scratch(vault.spark, "batch") as scratch:
-            landed = scratch.keep(batch)
             messages = scratch.keep(self._mark_stale(landed, batch_id))
-            stale = few_matching(landed, messages.where("is_stale").select("msg_id"))
-            rejected = [rejections(stale, feed, F.lit(self.STALE)), keyless_rejections(landed, feed)]
+            stale = lookup(landed, messages.where("is_stale").select("msg_id", "is_overtaken"), ["msg_id"])
+            reason = F.when(F.col("is_overtaken"), self.OVERTAKEN).otherwise(self.STALE)
+            rejected = [rejections(stale, feed, reason), keyless_rejections(landed, feed)]
             noted = messages.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             together(
                 vault.spark,
@@ -56,24 +83,26 @@ class ArrivalOrderSatellite:
                 lambda: quarantine(vault.store, rejected),
                 lambda: vault.store.append(self._noted, noted),
             )
+        vault.store.set_notes(self._progress, {"decided": batch_id})
 
     def _mark_stale(self, landed: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's messages that no earlier batch had, each once, with ``is_stale``."""
+        """The batch's messages that no earlier batch had, each once, with ``is_stale`` and ``is_overtaken``."""
         key, store, feed = self._satellite.key, self._vault.store, self._feed
         needed = keyed(landed, feed).select(*feed.envelope.columns, *feed.key, *self._satellite.attributes)
         delivered = versioned(needed, feed, self._satellite, F.col("change_ts"))
         messages = versioned(needed.distinct(), feed, self._satellite, F.col("change_ts"))
-        if store.file_count(self._noted):
+        if store.has_files(self._noted):
             earlier = store.read(self._noted).where(F.col("batch_id") < batch_id)
             earlier = few_matching(earlier, delivered.select(key).distinct())
-            marks = earlier.groupBy(key).agg(F.max("valid_from").alias("mark"))
+            marks = earlier.groupBy(key).agg(F.max("valid_from").alias("mark"), F.max("arrived_ts").alias("seen_to"))
             messages = lookup(messages.join(earlier, "msg_id", "left_anti"), marks, [key], "left", skew_from=delivered)
         else:
-            messages = messages.withColumn("mark", F.lit(None).cast("timestamp"))
+            messages = messages.withColumns(dict.fromkeys(["mark", "seen_to"], F.lit(None).cast("timestamp")))
         return (
             with_earlier_max(messages, key, ["arrived_ts", "msg_id"], "valid_from", "batch_mark", skew_from=delivered)
             .withColumn("is_stale", F.expr("(valid_from <= greatest(mark, batch_mark)) IS TRUE"))
-            .drop("mark", "batch_mark")
+            .withColumn("is_overtaken", F.expr("(valid_from <= mark AND arrived_ts < seen_to) IS TRUE"))
+            .drop("mark", "seen_to", "batch_mark")
         )
 
     def _new_versions(self, messages: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.model import Model
+from strongroom.model import Model, Source
 from strongroom.operators.frames import readable
 from strongroom.plans.loads.inventory import key_ranges, stored_rows
 from strongroom.plans.loads.runs import DEFAULT_SOURCE_NAME
@@ -41,8 +41,17 @@ def stream_vault_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_order_vault_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Feed the order hub, link and satellites from the change feed, with deletes and late messages."""
-    vault = Vault.create(spark, fresh_location(spark, "vault"), Model((ORDER_FEED,)))
-    wait_for(start_vault_stream(Landing(spark, source_dir), vault, ORDER_FEED, "feed"))
+    return _fed_vault_rows(spark, source_dir, ORDER_FEED)
+
+
+def stream_customer_vault_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feed the customer hub, link and satellites from the change feed, in which one key has very many messages."""
+    return _fed_vault_rows(spark, source_dir, CUSTOMER_FEED)
+
+
+def _fed_vault_rows(spark: SparkSession, source_dir: str, feed: Source) -> DataFrame:
+    vault = Vault.create(spark, fresh_location(spark, "vault"), Model((feed,)))
+    wait_for(start_vault_stream(Landing(spark, source_dir), vault, feed, "feed"))
     return stored_rows(vault).drop("record_source")
 
 
@@ -58,7 +67,7 @@ def stream_balance_satellite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Append balance versions as messages arrive, setting aside those that come out of order."""
     model = Model((replace(CUSTOMER_FEED, tables=(SAT_CUSTOMER_BALANCE,)),))
     vault = Vault.create(spark, fresh_location(spark, "vault"), model)
-    wait_for(ArrivalOrderSatellite(vault, CUSTOMER_FEED, SAT_CUSTOMER_BALANCE).start(Landing(spark, source_dir)))
+    ArrivalOrderSatellite(vault, CUSTOMER_FEED, SAT_CUSTOMER_BALANCE).catch_up(Landing(spark, source_dir))
     versions = vault.read(SAT_CUSTOMER_BALANCE)
     return readable(versions.select("hk_customer", "valid_from", "load_dts", "c_acctbal", "is_deleted"))
 
