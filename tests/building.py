@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Mapping
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -12,10 +13,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.model import Source, Table
+from strongroom.model import Model, Source, Table
 from strongroom.sources.landing import Extracts
 from strongroom.vault import Vault
-from strongroom.wholesale import WHOLESALE
+from strongroom.wholesale import HUB_ORDER, ORDERS, SAT_ORDER, WHOLESALE
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -84,6 +85,15 @@ def extracts_of(spark: SparkSession, rows: Mapping[Source, Iterable[dict]]) -> E
 
 def new_vault(spark: SparkSession, folder: Path, *tables: Table, buckets: int | None = None) -> Vault:
     """An empty vault of some tables, by default all."""
-    model = WHOLESALE.only(*tables) if tables else WHOLESALE
+    return _vault_of(spark, folder, WHOLESALE.only(*tables) if tables else WHOLESALE, buckets)
+
+
+def order_vault(spark: SparkSession, folder: Path, buckets: int | None = None) -> Vault:
+    """An empty vault of the order hub and satellite that can be loaded by date."""
+    model = replace(WHOLESALE.leading_to(ORDERS), sources=WHOLESALE.only(HUB_ORDER, SAT_ORDER).sources)
+    return _vault_of(spark, folder, model, buckets)
+
+
+def _vault_of(spark: SparkSession, folder: Path, model: Model, buckets: int | None) -> Vault:
     root = str(folder / f"vault-{next(_numbers)}")
-    return Vault.create(spark, root, model, buckets=dict.fromkeys(model.sources, buckets))
+    return Vault.create(spark, root, model, buckets=dict.fromkeys(model.tables, buckets))

@@ -83,3 +83,15 @@ def assert_same_vault(actual: Vault, expected: Vault) -> None:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def unshuffled_scans(rows: DataFrame) -> list[str]:
+    """The leaves of a frame's plan that have no exchange above them."""
+
+    def below(node) -> list[str]:
+        if "Exchange" in node.nodeName():
+            return []
+        children = [node.children().apply(i) for i in range(node.children().size())]
+        return [leaf for child in children for leaf in below(child)] if children else [node.toString()]
+
+    return below(rows._jdf.queryExecution().executedPlan().initialPlan())

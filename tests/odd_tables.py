@@ -70,6 +70,7 @@ def write_odd_tables(folder: Path, seed: int) -> None:
 
     day, hour = date(1998, 4, 22), timedelta(hours=1)
     runs = [(4, week(0), None), (1, week(1), day), (3, week(5) + hour, None), (2, week(3) + hour, day)]
+    runs += [(5, week(3) + hour, day + timedelta(1)), (6, week(3) + hour, day)]
     columns = {"run_id": "bigint", "load_ts": "timestamp", "load_date": "date", "src_name": "string"}
     rows = [dict(zip(columns, (*run, "erp"), strict=True)) for run in runs]
     pq.write_table(arrow_table(columns, rows), folder / "load_runs.parquet")

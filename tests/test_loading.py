@@ -8,7 +8,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from strongroom.functions.instants import OPEN_END
-from strongroom.plans.loads.backfill import backfill_keys, growth_per_date
+from strongroom.plans.loads.backfill import growth_per_date
+from strongroom.plans.loads.day_by_day import backfill_keys
 from strongroom.plans.loads.inventory import row_counts
 from strongroom.plans.loads.loader import LoadOptions, append_extracts, load_by_date, load_full, load_pending
 from strongroom.plans.loads.quarantine import QUARANTINE
@@ -212,6 +213,8 @@ def test_overlapping_backfills_add_no_key_twice(spark, tmp_path, two_days):
     growth = sorted_rows(growth_per_date(vault), "table_name", "load_date", "rows_added", "rows_total")
     assert [row[1:] for row in growth if row[0] == HUB_ORDER.name] == [(DAY, 1, 1), (next_day, 1, 2)]
     assert [row[1:] for row in growth if row[0] == HUB_CUSTOMER.name] == [(next_day, 1, 1)]
+    assert sorted_rows(vault.read(HUB_ORDER), "record_source") == [("erp",)] * 2
+    assert [run.load_date for run in finished_runs(vault.store)] == [next_day, DAY, next_day]
 
 
 @pytest.mark.parametrize(

@@ -15,9 +15,10 @@ from strongroom.operators.graphs import component_roots, hop_counts
 from strongroom.operators.joins import few_matching, lookup
 from strongroom.operators.records import thinned
 from strongroom.operators.timelines import state_changes, with_earlier_max
+from strongroom.operators.versions import history, merged_history
 from strongroom.plans.loads.appending import append_deliveries
 from strongroom.plans.loads.loader import append_extracts
-from strongroom.plans.loads.table_queries import slice_orders
+from strongroom.plans.loads.table_queries import slice_orders, slice_region
 from strongroom.plans.marts.queries import mart_top_customers
 from strongroom.plans.serving.views import dimension, entity_rows
 from strongroom.sources.landing import Extracts
@@ -119,6 +120,23 @@ def test_a_burst_of_one_key_is_spread_over_the_partitions(spark_at_scale):
     assert largest_share(state_changes(burst, "key", "at", "id", ["id"])) < 1 / 4
 
 
+def test_two_distant_bursts_are_both_spread(spark_at_scale):
+    bursts = spark_at_scale.range(6000).selectExpr("1 AS key", "timestamp_millis(id + id % 2 * 10000000000) AS at", "id")
+    assert largest_share(state_changes(bursts, "key", "at", "id", ["id"])) < 1 / 4
+
+
+def test_histories_of_hot_keys_are_spread_and_equal_the_plain_ones(spark, spark_at_scale, events):
+    def histories(session):
+        rows = session.createDataFrame(arrow_table(EVENT_COLUMNS, events))
+        versions = rows.selectExpr("key", "at AS valid_from", "timestamp(NULL) AS valid_to", "n")
+        siblings = {"rare": versions.where("n % 41 = 0"), "even": versions.where("n % 2 = 0")}
+        return history(versions, "key"), merged_history(siblings, "key").select("*", "rare.n", "even.n").drop(*siblings)
+
+    for spread, plain in zip(histories(spark_at_scale), histories(spark), strict=True):
+        assert "_period" in physical_plan(spread) and "_period" not in physical_plan(plain)
+        assert_same_rows(spread, plain)
+
+
 def distances(edges, start):
     neighbours = defaultdict(set)
     for one, other in edges:
@@ -178,7 +196,7 @@ def test_a_slice_too_large_to_broadcast_probes_the_history_bucket_by_bucket(spar
     keys = deltas.delivered_keys(delivery, HUB_ORDER).select(HUB_ORDER.key)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", estimated_bytes(keys) // 2)
     appended = []
-    monkeypatch.setattr(vault, "append", lambda _, rows: appended.append(rows))
+    monkeypatch.setattr(vault, "append", lambda _, rows, _bytes: appended.append(rows))
     append_deliveries(vault, [delivery])
     assert "ShuffledHashJoin" in physical_plan(appended[0]) and appended[0].isEmpty()
 
@@ -196,5 +214,10 @@ def test_the_extract_and_the_day_are_pushed_into_the_scan(spark, sample_dir):
     assert "EqualTo(extract_ts," in plan and "EqualTo(o_orderdate,1998-04-22)" in plan
 
 
+def test_a_slice_does_not_compute_the_slices_before_it_again(spark_at_scale, sample_dir):
+    scanned = {file.split("/")[-1] for file in slice_region(spark_at_scale, sample_dir).inputFiles()}
+    assert {name for name in scanned if name.startswith("erp_")} == {"erp_region.parquet"}
+
+
 def test_top_customers_are_limited_before_the_shuffle(spark_at_scale, sample_dir):
     assert "row_number(), 10, Partial" in physical_plan(mart_top_customers(spark_at_scale, sample_dir))

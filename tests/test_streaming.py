@@ -30,7 +30,7 @@ from strongroom.wholesale import (
     SAT_CUSTOMER_BALANCE,
     SAT_ORDER,
 )
-from tests.building import dumped, land, landed_rows, new_vault
+from tests.building import dumped, land, landed_rows, message, new_vault
 from tests.comparing import assert_equals_sql, assert_same_rows, assert_same_vault, select, sorted_rows
 from tests.failing import stopping_at
 
@@ -53,8 +53,8 @@ def run_in_thirds(landing, odd_dir):
                 land(landing.folder, source, rows[max(0, part * len(rows) // 3 - 9) : (part + 1) * len(rows) // 3])
             if part == 1:
                 with stopping_at(stop_at, after_write=after_write):
-                    wait_for(start())
-            wait_for(start())
+                    wait_for(*filter(None, [start()]))
+            wait_for(*filter(None, [start()]))
 
     return run
 
@@ -90,21 +90,40 @@ def test_balances_are_appended_in_arrival_order(spark, tmp_path, odd_dir, landin
     vault, at_once = (Vault.create(spark, str(tmp_path / name), model) for name in ("parts", "whole"))
 
     def start(vault=vault, landing=landing):
-        return ArrivalOrderSatellite(vault, CUSTOMER_FEED, SAT_CUSTOMER_BALANCE).start(landing)
+        return ArrivalOrderSatellite(vault, CUSTOMER_FEED, SAT_CUSTOMER_BALANCE).catch_up(landing)
 
     run_in_thirds(start, [CUSTOMER_FEED], stop_at, order=lambda row: (row["arrived_ts"], row["msg_id"]))
     versions = vault.read(SAT_CUSTOMER_BALANCE)
     shown = versions.select("hk_customer", "valid_from", "load_dts", "c_acctbal", "is_deleted")
     assert_equals_sql(readable(shown), queries.stream_balance_satellite, odd_dir)
-    wait_for(start(at_once, Landing(spark, odd_dir)))
+    start(at_once, Landing(spark, odd_dir))
     assert_same_rows(vault.store.read(QUARANTINE), at_once.store.read(QUARANTINE))
     reasons = sorted_rows(vault.store.read(QUARANTINE).select("reason").distinct())
     assert reasons == [("null key: c_custkey",), (ArrivalOrderSatellite.STALE,)]
 
 
+@pytest.mark.parametrize("stop_at", ["sat_customer_balance_staged", "sat_customer_balance"])
+def test_balances_from_unsorted_files_do_not_depend_on_batches(spark, tmp_path, odd_dir, landing, stop_at):
+    rows = landed_rows(odd_dir, CUSTOMER_FEED)
+    for part in range(3):
+        land(landing.folder, CUSTOMER_FEED, rows[part::3])
+    vault = Vault.create(spark, str(tmp_path / "vault"), Model((CUSTOMER_FEED,)).only(SAT_CUSTOMER_BALANCE))
+    satellite = ArrivalOrderSatellite(vault, CUSTOMER_FEED, SAT_CUSTOMER_BALANCE)
+    with stopping_at(stop_at, after_write=True):
+        satellite.catch_up(replace(landing, max_files=1))
+    satellite.catch_up(replace(landing, max_files=1))
+    land(landing.folder, CUSTOMER_FEED, [{**message(-10**6, c_custkey=1), "msg_id": -1}])
+    satellite.catch_up(landing)
+
+    shown = vault.read(SAT_CUSTOMER_BALANCE).select("hk_customer", "valid_from", "load_dts", "c_acctbal", "is_deleted")
+    assert_equals_sql(readable(shown), queries.stream_balance_satellite, odd_dir)
+    overtaken = vault.store.read(QUARANTINE).where(f"reason = '{ArrivalOrderSatellite.OVERTAKEN}'")
+    assert sorted_rows(overtaken, "record_id") == [(-1,)]
+
+
 def test_current_orders_survive_a_restart(store, odd_dir, landing, run_in_thirds):
     state = CurrentState(store, "orders", ORDER_FEED)
-    run_in_thirds(lambda: start_upserts(landing, state), [ORDER_FEED], "orders", after_write=True)
+    run_in_thirds(lambda: start_upserts(landing, state), [ORDER_FEED], "orders_log", after_write=True)
     expected = select(odd_dir, "SELECT o_orderkey, msg_id FROM fed_order ORDER BY 1")
     assert sorted_rows(state.read(), "o_orderkey", "record_id") == expected
 
