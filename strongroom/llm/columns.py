@@ -10,6 +10,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from strongroom.functions.arrays import powers_of_two_below
+
 # A word is a run of anything but ASCII white space, which is what \S means to Spark.
 WORD = r"\S+"
 # A term is a run of letters, digits and combining marks.
@@ -52,20 +54,6 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def count_leading(values: Column, holds: Callable[[Column], Column]) -> Column:
-    """How many elements meet a condition that holds up to some place of an array, by binary search."""
-
-    def advance(count: Column, stride: Column) -> Column:
-        further = count + stride
-        return F.when((further <= F.size(values)) & holds(F.get(values, further - 1)), further).otherwise(count)
-
-    return F.aggregate(F.reverse(_powers_of_two_below(F.size(values) + 1)), F.lit(0), advance)
-
-
-def _powers_of_two_below(limit: Column) -> Column:
-    return F.filter(F.expr(f"array({', '.join(str(1 << power) for power in range(31))})"), lambda power: power < limit)
-
-
 def running_sums(numbers: Column) -> Column:
     """The sum of each element and all before it."""
     return _scan(numbers, lambda own, earlier: own + earlier)
@@ -77,7 +65,7 @@ def _scan(values: Column, combine: Callable[[Column, Column], Column]) -> Column
     def widen(partial: Column, reach: Column) -> Column:
         return F.transform(partial, lambda own, i: F.when(i >= reach, combine(own, partial[i - reach])).otherwise(own))
 
-    return let(values, lambda array: F.aggregate(_powers_of_two_below(F.size(array)), array, widen))
+    return let(values, lambda array: F.aggregate(powers_of_two_below(F.size(array)), array, widen))
 
 
 def located_matches(text: Column, pattern: str) -> Column:

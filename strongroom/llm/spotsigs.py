@@ -12,7 +12,7 @@ and rows that share an id count as one document. An empty table gives no rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -78,6 +78,25 @@ class SpotSigs:
         text = F.coalesce(text, F.lit(""))
         return F.sort_array(F.array_distinct(let(matches(text, TERM), of_words)))
 
+    def fingerprints(self, docs: DataFrame, versions: Sequence[str] = (), similarity: float = 0.8) -> DataFrame:
+        """Each row's ``doc_id``, ``n_chars``, ``fingerprint`` and the ``class_id`` of its near duplicates.
+
+        ``versions`` names further columns of text, such as an earlier crawl of each page. For each there is a
+        ``<name>_sha256``, a ``<name>_fingerprint``, and as ``near_<name>`` its likeness to the text.
+        """
+        classes = self.near_duplicates(docs, similarity).groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
+        texts = {"fingerprint": whole_text()} | {f"{name}_fingerprint": F.nvl(name, F.lit("")) for name in versions}
+        signed = docs.select(
+            "doc_id",
+            F.length(whole_text()).cast("long").alias("n_chars"),
+            *[F.sha2(texts[f"{name}_fingerprint"], 256).alias(f"{name}_sha256") for name in versions],
+            computed_once(**{name: self.signatures(text) for name, text in texts.items()}),
+        )
+        near = {f"near_{name}": likeness(F.col("fingerprint"), F.col(f"{name}_fingerprint")) for name in versions}
+        # Signatures are shuffled as numbers, which take half the room of their text.
+        classed = signed.withColumns(near).join(classes, "doc_id", "left")
+        return classed.withColumns({name: fingerprint(F.col(name)) for name in texts})
+
     def near_duplicates(self, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
         """Each row's ``doc_id``, its ``n_signatures``, and as ``class_id`` the least id that similar sets lead to.
 
