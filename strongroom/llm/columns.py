@@ -26,12 +26,18 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
 
+def text_bytes() -> Column:
+    """The whole text in UTF-8, as the column ``text``."""
+    return whole_text().cast("binary").alias("text")
+
+
 def document_key() -> list[Column]:
     """Columns that are never null and tell documents apart, even ones that lack or share an id.
 
     In their order, a missing id comes last and the texts of one id go by a checksum.
     """
-    return [F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("id"), F.hash(whole_text()).alias("version")]
+    filled = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))
+    return [filled.alias("id"), F.hash(whole_text()).alias("version")]
 
 
 def matches(text: Column, pattern: str) -> Column:
@@ -107,16 +113,16 @@ def replace_spans(text: Column, edits: Column) -> Column:
         rest = between(F.element_at(reached, -1), F.size(characters))
         return F.concat(F.array_join(F.transform(steps, up_to_edit), ""), rest)
 
-    parts = F.struct(
-        F.split(text, "").alias("characters"), ordered.alias("steps"), _scan(ordered["end"], F.greatest).alias("reached")
-    )
+    furthest = _scan(ordered["end"], F.greatest)
+    parts = F.struct(F.split(text, "").alias("characters"), ordered.alias("steps"), furthest.alias("reached"))
     rewritten = let(parts, lambda part: rewrite(part["characters"], part["steps"], part["reached"]))
     return F.when(F.size(edits) > 0, rewritten).otherwise(text)
 
 
 def span_list(spans: Column) -> Column:
     """Spans as the text ``kind:start:end``, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")
 
 
 def whole_row() -> Column:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 
 from strongroom.llm import linking
 from strongroom.llm.batches import Batches, scramble, small_batches, window_hashes, word_hashes
-from strongroom.llm.columns import whole_row, whole_text
+from strongroom.llm.columns import text_bytes, whole_row
 from strongroom.llm.linking import Threshold
 from strongroom.llm.repeats import only_repeated, with_turns
 from strongroom.llm.storage import Workspace, stored
@@ -80,7 +81,7 @@ class _Search:
     def __init__(self, join: JaccardJoin, docs: DataFrame, work: Workspace):
         self._join, self._work = join, work
         self.threshold = Threshold.of(join.similarity)
-        self._texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+        self._texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
         # One byte for each of the fixed number of counters.
         self._levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(self._texts, join.shingle_words))
         self.sets = work.keep(_first_prefixes(self._texts, join, self._levels))
@@ -104,7 +105,7 @@ class _Shingles:
         texts = [np.pad(words, (0, width - len(words))) if 0 < len(words) < width else words for words in texts]
         bounds = np.cumsum([0, *map(len, texts)]).tolist()
         self._width = width
-        self._parts = [slice(first, max(first, end - width + 1)) for first, end in zip(bounds, bounds[1:], strict=False)]
+        self._parts = [slice(first, max(first, end - width + 1)) for first, end in pairwise(bounds)]
         words = np.concatenate(texts)
         self._hashes = scramble(window_hashes(words, width))
         self._shingle_counters = (self._hashes >> np.uint64(64 - SHINGLE_BITS)).astype(np.int64)
@@ -172,11 +173,12 @@ def _first_prefixes(texts: DataFrame, join: JaccardJoin, levels: Broadcast) -> D
     def take_prefixes(batches: Batches) -> Batches:
         for batch in small_batches(batches):
             sets, prefixes = zip(*_Shingles(batch, width).sets(levels.value, range(1), threshold), strict=True)
+            digests = [xxhash.xxh3_128_digest(shingles) if len(shingles) else None for shingles in sets]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "size": pa.array(map(len, sets), pa.int32()),
-                    "digest": pa.array([xxhash.xxh3_128_digest(own) if len(own) else None for own in sets], pa.binary()),
+                    "digest": pa.array(digests, pa.binary()),
                     "prefix": pa.array([first for (first,) in prefixes], pa.list_(pa.int64())),
                 }
             )

@@ -60,7 +60,8 @@ def with_representatives(sets: DataFrame) -> DataFrame:
     """Each ``doc_id`` and ``size``, with the least id that has the same set as ``representative_id``."""
     members = sets.select("doc_id", "size", F.when(F.col("doc_id").isNotNull(), F.col("digest")).alias("digest"))
     least = members.dropna(subset="digest").groupBy("digest").agg(F.min("doc_id").alias("least"))
-    return lookup(members, least, ["digest"], "left").selectExpr("doc_id", "size", "nvl(least, doc_id) AS representative_id")
+    represented = lookup(members, least, ["digest"], "left")
+    return represented.selectExpr("doc_id", "size", "nvl(least, doc_id) AS representative_id")
 
 
 def with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
@@ -77,7 +78,9 @@ def verified(pairs: DataFrame, tokens: DataFrame, threshold: Threshold) -> DataF
     return with_both(pairs, tokens).where(threshold.is_met(overlap, F.size("of_a"), F.size("of_b"))).select("a", "b")
 
 
-def components(sets: DataFrame, postings: DataFrame, threshold: Threshold, verify: Verifier, work: Workspace) -> DataFrame:
+def components(
+    sets: DataFrame, postings: DataFrame, threshold: Threshold, verify: Verifier, work: Workspace
+) -> DataFrame:
     """Each row of ``sets`` as ``doc_id``, ``size`` and ``component_id``: the least id that links lead to.
 
     A group of n near copies has n squared links, but n of them connect it. So first each set is compared

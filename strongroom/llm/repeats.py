@@ -17,7 +17,7 @@ STARTS_PER_SLICE = 1 << 15
 
 
 def with_turns(batches: Iterable[pa.RecordBatch], key: str) -> Batches:
-    """Rows prepared for `only_repeated`: ``turn`` counts a key's rows within a buffer from 1, or is 0 for a lone one."""
+    """Rows for `only_repeated`: ``turn`` counts a key's rows within a buffer from 1, or is 0 for a lone one."""
 
     def numbered(buffered: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
         table = pa.Table.from_batches(buffered)

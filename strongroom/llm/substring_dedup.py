@@ -35,7 +35,7 @@ from strongroom.llm.batches import (
     window_hashes,
     word_hashes,
 )
-from strongroom.llm.columns import KEY, document_key, whole_text
+from strongroom.llm.columns import KEY, document_key, text_bytes
 from strongroom.llm.repeats import suspect_windows
 from strongroom.llm.storage import Workspace, stored
 from strongroom.operators.joins import few_matching, lookup
@@ -65,7 +65,8 @@ def repeated_paths(docs: DataFrame, window: int = 20) -> DataFrame:
         extremes = paths.groupBy("words").agg(F.min(place).alias("first"), F.max(place).alias("last"))
         firsts = extremes.where("first != last").drop("last")
         later = lookup(paths, firsts, ["words"]).where(place != F.col("first"))
-        return stored(later.selectExpr(*KEY, "start", "end", "first.id AS source_id", "first.start AS source_start"), "paths")
+        sourced = later.selectExpr(*KEY, "start", "end", "first.id AS source_id", "first.start AS source_start")
+        return stored(sourced, "paths")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -88,7 +89,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(*document_key(), F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    return docs.select(*document_key(), F.col("doc_id").cast("long"), text_bytes())
 
 
 def _walks(texts: DataFrame, window: int) -> DataFrame:
@@ -101,7 +102,8 @@ def _walks(texts: DataFrame, window: int) -> DataFrame:
 
     suspects = suspect_windows(texts, word_hashes, window, seed=(window + 2) // 3)
     edges = F.transform("suspects", lambda suspect: F.array(suspect["start"], suspect["start"] + suspect["count"]))
-    return flat_map(suspects.select(*KEY, "text", edges.alias("edges")), trace_walks, "id long, version int, offset int, text binary")
+    marked = suspects.select(*KEY, "text", edges.alias("edges"))
+    return flat_map(marked, trace_walks, "id long, version int, offset int, text binary")
 
 
 def _visits(walks: DataFrame, window: int) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.batches import Batches, equal_runs, flat_map, merged, outside, small_batches
-from strongroom.llm.columns import KEY, document_key, whole_text
+from strongroom.llm.columns import KEY, document_key, text_bytes
 from strongroom.llm.repeats import suspect_windows
 from strongroom.llm.storage import Workspace, stored
 from strongroom.llm.suffix_array import common_prefixes, suffix_array
@@ -48,7 +48,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, *, crowd_bytes:
     """
     if length < 1:
         raise ValueError("a repeated string needs a length of one byte or more")
-    texts = docs.select(*document_key(), F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    texts = docs.select(*document_key(), F.col("doc_id").cast("long"), text_bytes())
     with Workspace(docs.sparkSession, "suffixes") as work:
         starts = _repeated_starts(texts.drop("doc_id"), length, min(64, (length + 2) // 3), crowd_bytes, work)
         spans = F.collect_set(F.array("start", F.col("start") + F.col("count") + length - 1)).alias("spans")
@@ -59,7 +59,8 @@ def remove_repeated_strings(docs: DataFrame, length: int = 200, *, crowd_bytes:
         yield doc_id, len(text), removed, b"".join(text[part] for part in outside(removed, len(text)))
 
     marked = texts.join(repeats, KEY, "left").select("doc_id", "text", "spans")
-    return flat_map(marked, cut_bytes, "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary")
+    schema = "doc_id long, n_bytes long, removed array<struct<start long, end long>>, kept binary"
+    return flat_map(marked, cut_bytes, schema)
 
 
 def _repeated_starts(texts: DataFrame, length: int, seed: int, crowd_bytes: int, work: Workspace) -> DataFrame:
@@ -79,7 +80,8 @@ def _repeated_starts(texts: DataFrame, length: int, seed: int, crowd_bytes: int,
     else:
         crowded = work.keep(lookup(distinct, crowds, ["anchor"], "left_semi"))
         spread = _repeated_starts(crowded.selectExpr("fragment AS parent", "text"), length, length, crowd_bytes, work)
-        copied = crowded.where("copies > 1").selectExpr("fragment", "0 AS start", f"length(text) - {length - 1} AS count")
+        all_starts = ("0 AS start", f"length(text) - {length - 1} AS count")
+        copied = crowded.where("copies > 1").selectExpr("fragment", *all_starts)
         calm = _search_blocks(lookup(distinct, crowds, ["anchor"], "left_anti"), length)
         found = union_all([calm, spread.withColumnRenamed("parent", "fragment"), copied])
     places = fragments.select(*key, "fragment", "offset")

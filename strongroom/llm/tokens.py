@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strongroom.llm.batches import flat_map
-from strongroom.llm.columns import whole_text
+from strongroom.llm.columns import text_bytes
 
 ID_BYTES = 4
 # About 150 MB in each Python worker.
@@ -68,5 +68,5 @@ def token_pieces(
             own = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
             yield doc_id, piece, start, len(own) // ID_BYTES, own
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
     return flat_map(texts, cut_pieces, "doc_id long, piece int, start long, length long, ids binary")

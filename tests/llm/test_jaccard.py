@@ -18,7 +18,8 @@ def shingles(text, width):
 
 
 def links_at(similarity):
-    return lambda a, b: bool(a and b) and Fraction(len(a & b), len(a) + len(b) - len(a & b)) >= Fraction(str(similarity))
+    least = Fraction(str(similarity))
+    return lambda a, b: bool(a and b) and Fraction(len(a & b), len(a) + len(b) - len(a & b)) >= least
 
 
 def corpus():

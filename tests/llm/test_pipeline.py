@@ -27,7 +27,8 @@ def source_dir(spark, tmp_path_factory):
     docs = frame(spark, clean + planted + odd_documents()[:7] + odd_documents()[8:])
     docs = docs.withColumn("lang", F.expr("CASE WHEN doc_id % 10 = 0 THEN 'de' WHEN doc_id < 200 THEN 'en' END"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    docs.selectExpr("doc_id", "nullif(doc_id % 7, 3) div 7 + 1 AS quality", "0 AS toxic").write.parquet(f"{folder}/labels.parquet")
+    labels = docs.selectExpr("doc_id", "if(doc_id % 7 = 3, NULL, 1) AS quality", "0 AS toxic")
+    labels.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
@@ -48,7 +49,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, source_dir):
 
 
 def test_no_documents_pass_through_all_stages(spark, source_dir):
-    assert run(spark, frame(spark, []), source_dir, *CLEANING, pipeline.mix_languages, pipeline.pack_sequences).count() == 0
+    stages = [*CLEANING, pipeline.mix_languages, pipeline.pack_sequences]
+    assert run(spark, frame(spark, []), source_dir, *stages).count() == 0
 
 
 @pytest.mark.parametrize("query", [queries.repeated_passages_removed, queries.near_copy_components])

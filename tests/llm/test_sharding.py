@@ -54,7 +54,7 @@ def test_the_law_of_bytes_evens_out_sizes(spark):
 
 
 def test_written_files_can_be_skipped_on_every_dimension(spark, tmp_path):
-    grid = spark.range(4096).selectExpr("id AS doc_id", "'text' AS text", "id % 64 AS x", "id div 64 AS y", "1 AS shard")
+    grid = spark.range(4096).selectExpr("id AS doc_id", "'' AS text", "id % 64 AS x", "id div 64 AS y", "1 AS shard")
     write_shards(grid, str(tmp_path / "out"), ["x", "y"], shards=4, law="rows", rows_per_file=256)
     files = [pq.read_table(path, columns=["x", "y"]).to_pydict() for path in tmp_path.glob("out/shard=*/*.parquet")]
     assert sum(len(file["x"]) for file in files) == 4096

@@ -38,7 +38,8 @@ def test_likeness_is_the_jaccard_similarity_of_the_chains(spark, settings):
 def test_a_fingerprint_ignores_frames_case_and_punctuation(spark):
     article = "The quick fox is over a lazy dog tonight"
     texts = [article, f"Home | Login | Shop\n{article.upper()}!\nContact | Imprint", "The slow fox is here", None, ""]
-    prints = dict(frame(spark, enumerate(texts)).select("doc_id", fingerprint(SpotSigs().signatures(F.col("text")))).collect())
+    signatures = SpotSigs().signatures(F.col("text"))
+    prints = dict(frame(spark, enumerate(texts)).select("doc_id", fingerprint(signatures)).collect())
     assert prints[0] == prints[1] != prints[2]
     assert prints[3] == prints[4] != ""
 
@@ -54,5 +55,13 @@ def test_classes_equal_those_of_all_pairs(spark_at_scale, similarity):
     assert as_bag(SpotSigs().near_duplicates(frame(spark_at_scale, documents), similarity)) == expected
 
 
+def test_other_versions_of_a_text_are_compared_with_it(spark):
+    docs = frame(spark, [(1, "the red fox and the old dog"), (2, "The red fox, and the old dog."), (3, None)])
+    earlier = F.when(F.col("doc_id") == 1, "the red fox and the new cat")
+    compared = SpotSigs().fingerprints(docs.withColumn("earlier", earlier), ["earlier"])
+    rows = sorted(compared.select("doc_id", "n_chars", "near_earlier", "class_id").collect())
+    assert rows == [(1, 27, 1 / 3, 1), (2, 29, 0, 1), (3, 0, 1, 3)]
+
+
 def test_no_documents(spark):
     assert SpotSigs().near_duplicates(frame(spark, [])).count() == 0
