@@ -67,7 +67,8 @@ def hop_counts(arcs: DataFrame, starts: DataFrame, scratch: Scratch) -> DataFram
         if levels[-1].isEmpty():
             break
         marked = scratch.keep(lookup(arcs, levels[-1], node, "left"))
-        neighbours, arcs = marked.where("hops IS NOT NULL").select("neighbour.*"), marked.where("hops IS NULL").drop("hops")
+        neighbours = marked.where("hops IS NOT NULL").select("neighbour.*")
+        arcs = marked.where("hops IS NULL").drop("hops")
         nearest = (
             union_all([*levels[-2:], neighbours.withColumn("hops", F.lit(hops))])
             .groupBy(*node)

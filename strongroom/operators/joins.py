@@ -70,8 +70,9 @@ def few_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
 def blank_where_listed(rows: DataFrame, key: Column, listed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """All rows, with null in some columns wherever their key is among the distinct ``listed`` ones."""
-    flagged = lookup(rows.withColumn("_key", key), listed.toDF("_key").selectExpr("_key", "true AS _listed"), ["_key"], "left")
-    return flagged.selectExpr(*(f"if(_listed, NULL, {name}) AS {name}" if name in columns else name for name in rows.columns))
+    flags = listed.toDF("_key").withColumn("_listed", F.lit(True))
+    blanked = [f"if(_listed, NULL, {name}) AS {name}" if name in columns else name for name in rows.columns]
+    return lookup(rows.withColumn("_key", key), flags, ["_key"], "left").selectExpr(*blanked)
 
 
 def _sift(rows: DataFrame, keys: DataFrame, words: int) -> DataFrame:

@@ -132,7 +132,8 @@ def with_context(rows: DataFrame, key: str, time: str, carry: Sequence[str] = ()
     return (
         in_context(cut.join(inherited, in_period, "left"), in_period)
         .withColumns({name: F.coalesce(name, f"_earlier_{name}") for name in carry})
-        .selectExpr(*rows.columns, "int(place + nvl(_rows_before, 0)) AS place", "nvl(next_time, _next_period) AS next_time")
+        .withColumn("next_time", F.coalesce("next_time", "_next_period"))
+        .selectExpr(*rows.columns, "int(place + nvl(_rows_before, 0)) AS place", "next_time")
     )
 
 

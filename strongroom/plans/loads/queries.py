@@ -106,7 +106,9 @@ def vault_load_daily_runs(
     return dated.select("table_name", "hash_key", "load_date", "load_dts", "hashdiff")
 
 
-def stage_views_after_load(spark: SparkSession, source_dir: str, load_date: date | str | None = DEFAULT_DAY) -> DataFrame:
+def stage_views_after_load(
+    spark: SparkSession, source_dir: str, load_date: date | str | None = DEFAULT_DAY
+) -> DataFrame:
     """What another session finds in the published stage views after a full load, and after a dated one."""
     vault, extracts = empty_vault(spark, source_dir)
     schema, scratch = published(vault), Scratch(spark, "stages")

@@ -40,8 +40,10 @@ def fit_in_extracts(
         lambda: replay_history(vault, replayed, since, src_name, detect_deletes),
         lambda: quarantine_keyless(vault.store, {source: fitted[source] for source in since}),
     )
-    numbered = enumerate(zip(fitted.all_times, fitted.one_by_one(), strict=True), book.next_id)
-    runs = [Run(run_id, moment, src_name, kind=REPAIR, **reading(one, list(since))) for run_id, (moment, one) in numbered]
+    runs = [
+        Run(run_id, extract.all_times[0], src_name, kind=REPAIR, **reading(extract, list(since)))
+        for run_id, extract in enumerate(fitted.one_by_one(), book.next_id)
+    ]
     book.finish(runs)
     return runs
 

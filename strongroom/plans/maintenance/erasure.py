@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,7 +72,7 @@ def erase(vault: Vault, satellite: Satellite, keys: DataFrame, columns: Sequence
     # Reading the satellite reads its withdrawn rows, so that table must not be replaced at the same time.
     others = [name for name in names if name != satellite.name]
     clean(satellite.name)
-    concerned = [name for name, can_hold in zip(others, side_by_side(vault.spark, clean, others), strict=True) if can_hold]
+    concerned = compress(others, side_by_side(vault.spark, clean, others))
     return _purge(vault, [satellite.name, *concerned])
 
 

@@ -43,10 +43,8 @@ def retract_load(vault: Vault, extracts: Extracts, load_ts: datetime, options: L
     if not since:
         raise ValueError(f"no extract was first loaded whole at {load_ts}")
 
-    read = book.read_by(book.runs)
-    replayed = extracts.choose(
-        lambda source, moments: [m for m in moments if source in since and m > since[source] and (source.name, m) in read]
-    )
+    later = {(name, moment) for name, moment in book.read_by(book.runs) if name in faulty and moment > faulty[name]}
+    replayed = extracts.choose(lambda source, moments: [m for m in moments if (source.name, m) in later])
     check_still_landed(book, replayed, {source: moment + MICROSECOND for source, moment in since.items()})
     book.retract(faulty)
     replay_history(vault, replayed, since, options.src_name, options.detect_deletes)

@@ -114,13 +114,17 @@ def _row_counts(entries: DataFrame, sources: Iterable[Source]) -> RowCounts:
 class Extracts(Mapping[Source, DataFrame]):
     """The rows of several extract tables. An extract is a table's rows with one ``extract_ts``."""
 
-    def __init__(self, frames: Mapping[Source, DataFrame], row_counts: RowCounts | None = None, folder: str | None = None):
+    def __init__(
+        self, frames: Mapping[Source, DataFrame], row_counts: RowCounts | None = None, folder: str | None = None
+    ):
         self._frames = dict(frames)
         self._row_counts = row_counts
         self._folder = folder
 
     @classmethod
-    def read(cls, spark: SparkSession, folder: str, sources: Iterable[Source], record_in: TableStore | None = None) -> Extracts:
+    def read(
+        cls, spark: SparkSession, folder: str, sources: Iterable[Source], record_in: TableStore | None = None
+    ) -> Extracts:
         """Open landed tables after checking every file against its declared schema.
 
         With ``record_in``, usually a vault's store, each file is checked and counted only when first seen.
@@ -173,7 +177,8 @@ class Extracts(Mapping[Source, DataFrame]):
         if not self.times[source]:
             return no_rows_sql(source.landed_columns)
         columns = {name: f"CAST({name} AS {declared})" for name, declared in source.landed_columns.items()}
-        columns["extract_ts"] = "if(typeof(extract_ts) = 'timestamp', timestamp(extract_ts), timestamp(extract_ts || 'Z'))"
+        has_zone = "typeof(extract_ts) = 'timestamp'"
+        columns["extract_ts"] = f"if({has_zone}, timestamp(extract_ts), timestamp(extract_ts || 'Z'))"
         selected = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
         moments = ", ".join(f"timestamp_micros({to_micros(moment)})" for moment in self.times[source])
         landed = f"SELECT {selected} FROM {parquet_sql(landing_path(self._folder, source.name))}"

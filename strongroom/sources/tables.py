@@ -191,7 +191,8 @@ class TableStore:
             if wrong:
                 raise TypeError(f"rows for {name} lack or mistype {', '.join(wrong)}")
             rows = rows.selectExpr(*version.columns)
-            if version.buckets and input_bytes is not None and input_bytes < version.buckets.count * SMALLEST_BUCKET_SHARE:
+            worth_buckets = version.buckets.count * SMALLEST_BUCKET_SHARE if version.buckets else 0
+            if input_bytes is not None and input_bytes < worth_buckets:
                 version, rows = replace(version, folder=version.tail, buckets=None), rows.hint("rebalance")
             self._write(version, rows)
             self.sql.follow(name)

@@ -47,8 +47,8 @@ class ArrivalOrderSatellite:
         """Stage all that has landed since this satellite last stopped, then append its versions."""
         vault, store, feed = self._vault, self._vault.store, self._feed
         vault.check_can_take_feed([self._satellite])
-        noted = {self._satellite.key: "binary", "msg_id": "bigint", "valid_from": "timestamp", "arrived_ts": "timestamp"}
-        store.create(self._noted, {**noted, "batch_id": "bigint"})
+        noted = {self._satellite.key: "binary", "msg_id": "bigint", "valid_from": "timestamp"}
+        store.create(self._noted, {**noted, "arrived_ts": "timestamp", "batch_id": "bigint"})
         store.create(self._staged, {**feed.landed_columns, "batch_id": "bigint"})
 
         def stage(batch: DataFrame, batch_id: int) -> None:

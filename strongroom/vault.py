@@ -96,13 +96,14 @@ class Vault:
 
         A bucket holds all versions of a key, and a feed can bring any number of them.
         """
-        if bucketed := [satellite.name for satellite in satellites if self.bucket_count(satellite)]:
-            raise ValueError(f"a change feed cannot continue the bucketed {', '.join(bucketed)}; compact into 0 buckets")
+        if bucketed := ", ".join(satellite.name for satellite in satellites if self.bucket_count(satellite)):
+            raise ValueError(f"a change feed cannot continue the bucketed {bucketed}; compact into 0 buckets")
 
     def publish(self, schema: str) -> None:
         """Offer all tables and stage views in a schema of Spark's catalog, where they follow every later write."""
         self._check_exists()
-        self.define_stage_views({source: None for source in self.model.sources if source.view not in self.store.sql.views})
+        defined = self.store.sql.views
+        self.define_stage_views({source: None for source in self.model.sources if source.view not in defined})
         self.store.sql.publish(schema)
 
     def publish_views(self) -> None:
@@ -118,12 +119,11 @@ class Vault:
 
     def define_stage_views(self, given: Mapping[Source, str | None]) -> None:
         """Record for some sources the SQL for the rows that the last load was given, or None for no rows."""
-        self.store.sql.define(
-            {
-                source.view: f"SELECT {', '.join(stage_columns(source))} FROM ({rows or no_rows_sql(source.landed_columns)})"
-                for source, rows in given.items()
-            }
-        )
+        views = {}
+        for source, rows in given.items():
+            rows = rows or no_rows_sql(source.landed_columns)
+            views[source.view] = f"SELECT {', '.join(stage_columns(source))} FROM ({rows})"
+        self.store.sql.define(views)
 
     def mark_erased(self, satellite: Satellite, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
         """Record hash keys that get no more versions, and whose columns are not to be copied. Returns all such keys."""

@@ -18,7 +18,7 @@ def land_faulty(folder, **types):
 
 @pytest.mark.parametrize("few_files", [64, 1], ids=["opened singly", "scanned in parallel"])
 @pytest.mark.parametrize(("kind", "complaint"), [(None, "is missing"), ("string", "is string, not bigint")])
-def test_a_later_file_with_a_faulty_key_column_is_named(spark, tmp_path, store, monkeypatch, few_files, kind, complaint):
+def test_a_later_file_with_a_faulty_key_is_named(spark, tmp_path, store, monkeypatch, few_files, kind, complaint):
     monkeypatch.setattr(landing, "FEW_FILES", few_files)
     land(tmp_path, ORDERS, [dumped(1, o_orderkey=1)])
     land_faulty(tmp_path, o_orderkey=kind)

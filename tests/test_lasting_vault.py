@@ -132,7 +132,8 @@ def test_days_loaded_in_one_pass_equal_one_slice_per_day(spark_at_scale, odd_dir
 
 def test_a_retracted_load_stays_out_and_later_loads_go_on(spark, tmp_path):
     statuses = {1: "ABAC", 2: "ABBB", 3: " X  "}
-    rows = [dumped(n, o_orderkey=key, o_orderstatus=s) for key in statuses for n, s in enumerate(statuses[key]) if s != " "]
+    sightings = [(number, key, status) for key in statuses for number, status in enumerate(statuses[key])]
+    rows = [dumped(number, o_orderkey=key, o_orderstatus=status) for number, key, status in sightings if status != " "]
     vault, extracts = new_vault(spark, tmp_path, HUB_ORDER, SAT_ORDER_STATUS), orders(spark, *rows)
     load_pending(vault, extracts.when(lambda moment: moment < week(3)))
     with stopping_at(SAT_ORDER_STATUS.name):

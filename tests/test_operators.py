@@ -121,7 +121,8 @@ def test_a_burst_of_one_key_is_spread_over_the_partitions(spark_at_scale):
 
 
 def test_two_distant_bursts_are_both_spread(spark_at_scale):
-    bursts = spark_at_scale.range(6000).selectExpr("1 AS key", "timestamp_millis(id + id % 2 * 10000000000) AS at", "id")
+    months_apart = "timestamp_millis(id + id % 2 * 10000000000) AS at"
+    bursts = spark_at_scale.range(6000).selectExpr("1 AS key", months_apart, "id")
     assert largest_share(state_changes(bursts, "key", "at", "id", ["id"])) < 1 / 4
 
 

@@ -58,7 +58,8 @@ def test_an_upserted_table_shows_only_its_live_rows(spark, store):
     state = CurrentState(store, "current_customer", CUSTOMER_FEED)
     store.sql.publish("upserted")
     state.start_from(frame(spark, CUSTOMERS, [dumped(5, c_custkey=key, c_name="old") for key in range(500)]))
-    state.merge(frame(spark, CUSTOMER_FEED, [message(1, c_custkey=0, deleted=True), message(1, c_custkey=1, c_name="new")]))
+    changes = [message(1, c_custkey=0, deleted=True), message(1, c_custkey=1, c_name="new")]
+    state.merge(frame(spark, CUSTOMER_FEED, changes))
     shown = spark.newSession().sql("SELECT c_custkey, c_name FROM upserted.current_customer WHERE c_custkey < 3")
     assert store.read("current_customer_log").count() == 502
     assert sorted_rows(shown) == [(1, "new"), (2, "old")]
