@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from strongroom.operators.frames import broadcast_limit, fits_broadcast
 from strongroom.operators.skew import hot_key_test
 from strongroom.session import shuffle_partitions
 
+logger = logging.getLogger(__name__)
+
 # A Bloom filter is kept as rows of a word number and 64 bits. Each key sets three bits of one word.
 BYTES_PER_WORD = 16
 # At these loads the filter lets through about one in a hundred, and about half, of the other keys.
@@ -65,6 +68,8 @@ def few_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
         key_count = keys.count()
         if key_count <= MAX_KEYS_PER_WORD * max_words:
             sifted = _sift(rows, keys, words=min(max_words, key_count // KEYS_PER_WORD + 1))
+        else:
+            logger.warning("%d keys overfill a filter within the broadcast limit, so all rows are shuffled", key_count)
     return lookup(sifted, keys, keys.columns, "left_semi", skew_from=rows).select(*rows.columns)
 
 

@@ -56,7 +56,7 @@ class ArrivalOrderSatellite:
 
         # A decision that stopped may have published versions, so it is finished on the same messages.
         self._decide()
-        wait_for(replace(landing, interval=None).start(landing.read(feed), store, self._satellite.name, stage))
+        wait_for(replace(landing, interval=None).start(feed, store, self._satellite.name, stage))
         decided = store.notes(self._progress).get("decided", -1)
         (staged,) = store.read(self._staged).where(F.col("batch_id") > decided).agg(F.max("batch_id")).first()
         if staged is not None:

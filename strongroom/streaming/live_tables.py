@@ -21,7 +21,7 @@ from strongroom.wholesale import CUSTOMERS, NATIONS, ORDER_FEED, REGIONS
 
 def start_upserts(landing: Landing, state: CurrentState) -> StreamingQuery:
     """Merge each batch of a feed into a table of current rows."""
-    return landing.start(landing.read(state.feed), state.store, state.name, lambda batch, _: state.merge(batch))
+    return landing.start(state.feed, state.store, state.name, lambda batch, _: state.merge(batch))
 
 
 def customer_places(customers: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
@@ -66,9 +66,12 @@ class LiveOrdersByGeo:
 
     def start(self, landing: Landing) -> StreamingQuery:
         """Follow the order feed from where this mart last stopped."""
-        messages = keyed(landing.read(ORDER_FEED), ORDER_FEED)
-        needed = messages.select("o_orderkey", "change_ts", "msg_id", "deleted", "o_custkey", "o_totalprice")
-        return landing.start(needed, self._store, self.NAME, self.load)
+
+        def needed(rows: DataFrame) -> DataFrame:
+            messages = keyed(rows, ORDER_FEED)
+            return messages.select("o_orderkey", "change_ts", "msg_id", "deleted", "o_custkey", "o_totalprice")
+
+        return landing.start({ORDER_FEED: needed}, self._store, self.NAME, self.load)
 
     def load(self, batch: DataFrame, batch_id: int) -> None:
         """Apply the messages of one micro-batch that are newer than their orders."""

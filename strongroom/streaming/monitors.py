@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.functions.instants import period_start, seconds_between
 from strongroom.model import Source
-from strongroom.operators.frames import union_all
 from strongroom.operators.joins import lookup
 from strongroom.operators.merging import MergedTable, RunningTotals
 from strongroom.operators.records import all_present
@@ -45,8 +45,9 @@ class FeedLateness:
     def start(self, landing: Landing) -> StreamingQuery:
         """Follow all feeds as one stream, from where this monitor last stopped."""
         lag = seconds_between("change_ts", "arrived_ts")
-        messages = union_all(
-            landing.read(feed).select(
+
+        def measured(feed: Source, rows: DataFrame) -> DataFrame:
+            return rows.select(
                 F.lit(feed.name).alias("feed_name"),
                 "msg_id",
                 period_start("change_ts", self.WINDOW).alias("window_start"),
@@ -55,9 +56,8 @@ class FeedLateness:
                 (lag > self.LATE_AFTER.total_seconds()).cast("int").alias("late_messages"),
                 lag.alias("max_lag_seconds"),
             )
-            for feed in self._feeds
-        )
-        return landing.start(messages, self._store, self.NAME, self.load)
+
+        return landing.start({feed: partial(measured, feed) for feed in self._feeds}, self._store, self.NAME, self.load)
 
     def load(self, batch: DataFrame, batch_id: int) -> None:
         """Count the messages of one micro-batch that were not seen before."""
@@ -97,9 +97,11 @@ class OrdersAwaitingCustomer:
 
     def start(self, landing: Landing) -> StreamingQuery:
         """Follow both feeds as one stream, in which a row without an order key announces a customer."""
-        orders = landing.read(ORDER_FEED).select(*self.PAIR, "arrived_ts").dropna()
-        customers = landing.read(CUSTOMER_FEED).selectExpr("c_custkey AS o_custkey", "arrived_ts").dropna()
-        return landing.start(union_all([orders, customers]), self._store, self.NAME, self.load)
+        shapes = {
+            ORDER_FEED: lambda rows: rows.select(*self.PAIR, "arrived_ts").dropna(),
+            CUSTOMER_FEED: lambda rows: rows.selectExpr("c_custkey AS o_custkey", "arrived_ts").dropna(),
+        }
+        return landing.start(shapes, self._store, self.NAME, self.load)
 
     def load(self, batch: DataFrame, _batch_id: int) -> None:
         """Note one micro-batch's customers, store its waiting pairs and resolve earlier ones."""

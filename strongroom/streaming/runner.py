@@ -6,14 +6,17 @@ jobs keep their state in tables rather than behind a watermark, because no row m
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from strongroom.model import Source, to_ddl
-from strongroom.sources.landing import landing_path, read_source
+from strongroom.operators.frames import union_all
+from strongroom.operators.merging import Transform
+from strongroom.sources.landing import check_files, landing_path
 from strongroom.sources.tables import TableStore
 
 BatchJob = Callable[[DataFrame, int], None]
@@ -34,26 +37,40 @@ class Landing:
     interval: str | None = None
     max_files: int | None = None
 
-    def read(self, source: Source) -> DataFrame:
-        """A landed table as a stream with its declared schema. The files that have landed so far are checked."""
-        read_source(self.spark, self.folder, source)
-        reader = self.spark.readStream.schema(to_ddl(source.landed_columns))
-        if self.max_files:
-            reader = reader.option("maxFilesPerTrigger", self.max_files)
-        # As a pattern, the path may be a single file as well as a folder.
-        return reader.parquet(landing_path(self.folder, f"{{{source.name}}}"))
-
-    def start(self, stream: DataFrame, store: TableStore, name: str, job: BatchJob) -> StreamingQuery:
-        """Run a job on a stream, resuming where the stream of this name last stopped.
+    def start(
+        self, sources: Source | Mapping[Source, Transform], store: TableStore, name: str, job: BatchJob
+    ) -> StreamingQuery:
+        """Run a job on a source's rows, resuming where the stream of this name last stopped.
 
-        The checkpoint lies in the store like a table, so resetting a vault also rewinds its streams.
+        Several sources, each with the filter and projection to apply, form one stream. Every file is checked
+        against its declared schema before the job sees its batch. The checkpoint lies in the store like a
+        table, so resetting a vault also rewinds its streams.
         """
+        shapes = sources if isinstance(sources, Mapping) else {sources: lambda rows: rows}
+        stream = union_all(
+            shape(self._read(source)).selectExpr("*", f"'{source.name}' AS _source", "_metadata.file_path AS _file")
+            for source, shape in shapes.items()
+        )
+
+        def check_and_run(batch: DataFrame, batch_id: int) -> None:
+            files = batch.select("_source", "_file").distinct().collect()
+            for source in shapes:
+                check_files(self.spark, source, [unquote(file) for origin, file in files if origin == source.name])
+            job(batch.drop("_source", "_file"), batch_id)
+
         checkpoint = f"stream_{name}"
         store.create(checkpoint, {})
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(job).option("checkpointLocation", store.location(checkpoint))
+        writer = stream.writeStream.foreachBatch(check_and_run).option("checkpointLocation", store.location(checkpoint))
         return writer.trigger(**trigger).start()
 
+    def _read(self, source: Source) -> DataFrame:
+        reader = self.spark.readStream.schema(to_ddl(source.landed_columns))
+        if self.max_files:
+            reader = reader.option("maxFilesPerTrigger", self.max_files)
+        # As a pattern, the path may be a single file as well as a folder.
+        return reader.parquet(landing_path(self.folder, f"{{{source.name}}}"))
+
 
 def wait_for(*queries: StreamingQuery) -> None:
     """Wait until all streams have ended. If one fails, stop the others and raise its error."""

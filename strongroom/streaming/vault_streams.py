@@ -54,7 +54,7 @@ def start_vault_stream(landing: Landing, vault: Vault, source: Source, record_so
             submit(quarantine_keyless, store, {source: landed})
             replay(keyed(landed, source), scratch)
 
-    return landing.start(landing.read(source), store, f"vault_{source.name}", load)
+    return landing.start(source, store, f"vault_{source.name}", load)
 
 
 def start_key_stream(landing: Landing, vault: Vault, source: Source, record_source: str) -> StreamingQuery:
@@ -72,5 +72,7 @@ def start_key_stream(landing: Landing, vault: Vault, source: Source, record_sour
             first_seen = batch.groupBy(*source.key, *source.references).agg(F.min(time).alias(time))
             append_deliveries(vault, [Delivery(source, scratch.keep(first_seen), record_source, is_slice=True)])
 
-    keys = keyed(landing.read(source), source).select(*source.key, *source.references, time)
-    return landing.start(keys, vault.store, f"keys_{source.name}", load)
+    def keys_of(rows: DataFrame) -> DataFrame:
+        return keyed(rows, source).select(*source.key, *source.references, time)
+
+    return landing.start({source: keys_of}, vault.store, f"keys_{source.name}", load)

@@ -2,11 +2,12 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from strongroom.plans.loads.table_queries import stage_order
 from strongroom.sources import landing
 from strongroom.sources.landing import Extracts, SourceSchemaError
-from strongroom.streaming.runner import Landing
+from strongroom.streaming.runner import Landing, wait_for
 from strongroom.wholesale import ORDERS
 from tests.building import arrow_table, dumped, land, week
 
@@ -25,12 +26,25 @@ def test_a_later_file_with_a_faulty_key_is_named(spark, tmp_path, store, monkeyp
     for read in (
         lambda: Extracts.read(spark, str(tmp_path), [ORDERS], record_in=store),
         lambda: stage_order(spark, str(tmp_path)),
-        lambda: Landing(spark, str(tmp_path)).read(ORDERS),
     ):
         with pytest.raises(SourceSchemaError, match=f"key column o_orderkey {complaint} in .*later 100%"):
             read()
 
 
+def test_a_stream_checks_each_file_before_its_job_sees_it(spark, tmp_path, store):
+    batches = []
+
+    def run():
+        wait_for(Landing(spark, str(tmp_path)).start(ORDERS, store, "checked", lambda rows, _: batches.append(rows)))
+
+    land(tmp_path, ORDERS, [dumped(1, o_orderkey=1)])
+    run()
+    land_faulty(tmp_path, o_comment=None)
+    with pytest.raises(StreamingQueryException, match="column o_comment is missing"):
+        run()
+    assert [batch.columns for batch in batches] == [list(ORDERS.landed_columns)]
+
+
 def test_recorded_files_are_not_opened_again_until_they_change(spark, tmp_path, store, monkeypatch):
     checked, check_files = [], landing.check_files
 
