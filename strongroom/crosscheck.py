@@ -7,13 +7,15 @@ subqueries in ``shared.sql``.
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 from importlib.resources import files
+from pathlib import Path
 
 
 def plain_sql(query: Callable) -> str | None:
     """The complete statement for a query function, or None if its result is not fixed exactly."""
-    own = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
+    own = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
     return with_shared(own.read_text()) if own.is_file() else None
 
 
