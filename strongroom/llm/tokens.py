@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import struct
 from collections.abc import Iterator
 from pathlib import Path
@@ -16,6 +17,8 @@ from strongroom.llm.columns import text_bytes
 ID_BYTES = 4
 # About 150 MB in each Python worker.
 REMEMBERED_WORDS = 1_000_000
+LONGEST_REMEMBERED_WORD = 32
+ENDS_IN_PUNCTUATION = re.compile(rb".*[A-Za-z][.,;:!?]")
 
 
 class _Encoder(dict):
@@ -26,23 +29,35 @@ class _Encoder(dict):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
 
     def encode(self, text: bytes) -> bytes:
-        ids = self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return _packed(self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
 
     def encode_by_word(self, text: bytes) -> bytes:
         return b"".join(map(self.__getitem__, text.split()))
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self.encode(word)
-        if len(self) < REMEMBERED_WORDS and len(word) <= 32:
+        """Variants in case or closing punctuation share their work, and plain words go straight to the model."""
+        if word.isalpha() and word.islower():
+            ids = _packed([token.id for token in self._model.tokenize(word.decode())])
+        elif word.isalpha():
+            ids = self[word.lower()]
+        elif ENDS_IN_PUNCTUATION.fullmatch(word):
+            ids = self[word[:-1]] + self[word[-1:]]
+        else:
+            ids = self.encode(word)
+        if len(self) < REMEMBERED_WORDS and len(word) <= LONGEST_REMEMBERED_WORD:
             self[word] = ids
         return ids
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def token_pieces(
-    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, *, ignores_spacing: bool = False
+    docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int, *, by_word: bool = False
 ) -> DataFrame:
     """Each text's ids, closed by ``end_id`` and cut after every ``capacity`` of them.
 
@@ -52,18 +67,18 @@ def token_pieces(
 
     Args:
         tokenizer_file: a JSON file of the ``tokenizers`` library. Only the submitting machine needs it.
-        ignores_spacing: set it for a tokenizer that splits at white space and drops it. A text's ids are
-            then those of its words in turn, and a worker encodes a word once instead of each time it occurs.
+        by_word: set it for a tokenizer that drops white space, folds case and splits letters from punctuation.
+            A text's ids are then those of its words in turn, and a worker encodes a word only once.
     """
     # The size is that of the tokenizer's file. A worker keeps the value, and the encoder put in it, between tasks.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
-    end = struct.pack("<I", end_id)
+    end = _packed([end_id])
 
     def cut_pieces(doc_id: int | None, text: bytes) -> Iterator[tuple]:
         if "encoder" not in shared.value:
             shared.value["encoder"] = _Encoder(shared.value["definition"])
         encoder = shared.value["encoder"]
-        ids = (encoder.encode_by_word(text) if ignores_spacing else encoder.encode(text)) + end
+        ids = (encoder.encode_by_word(text) if by_word else encoder.encode(text)) + end
         for piece, start in enumerate(range(0, len(ids) // ID_BYTES, capacity)):
             own = ids[start * ID_BYTES : (start + capacity) * ID_BYTES]
             yield doc_id, piece, start, len(own) // ID_BYTES, own

@@ -61,20 +61,21 @@ def test_a_trillion_pieces_pack_within_a_percent_of_their_volume():
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_pieces_are_the_ids_of_whole_texts(spark, name, by_word):
-    documents = [(1, "It's <|endoftext|> twice cut, 12.5% ́x\x1cy\x85z"), *odd_documents()]
+    tricky = "It's, <|endoftext|>. <|EndOfText|> Twice\u00a0CUT, we'll. é. 12.5% \u0301x\x1cy\x85z"
+    documents = [(1, tricky), *odd_documents()]
     tokenizer, expected = Tokenizer.from_file(tokenizer_file(name)), Counter()
     for doc_id, text in documents:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 7]
         for piece, start in enumerate(range(0, len(ids), 100)):
             own = ids[start : start + 100]
             expected[doc_id, piece, start, len(own), struct.pack(f"<{len(own)}I", *own)] += 1
-    pieces = token_pieces(frame(spark, documents), tokenizer_file(name), 100, 7, ignores_spacing=by_word)
+    pieces = token_pieces(frame(spark, documents), tokenizer_file(name), 100, 7, by_word=by_word)
     assert as_bag(pieces) == expected
 
 
 def test_sequences_are_gapless_and_give_every_piece_back(spark_at_scale):
     docs = frame(spark_at_scale, [(n, prose(n, 3 * (n % 30))) for n in range(300)] + odd_documents())
-    pieces = token_pieces(docs, tokenizer_file(), 128, 0, ignores_spacing=True)
+    pieces = token_pieces(docs, tokenizer_file(), 128, 0, by_word=True)
     packed = pack(pieces.selectExpr("*", "'x' AS rank", "'x' AS offset"), 128, groups=40)
     assert as_bag(packed.select(pieces.columns)) == as_bag(pieces)
 
