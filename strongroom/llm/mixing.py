@@ -43,11 +43,10 @@ class DomainClassifier:
     def train(cls, docs: DataFrame, labels: DataFrame, examples_per_domain: int = 1000) -> DomainClassifier:
         """Learn from the documents to which ``labels`` gives a ``domain``, at most so many of each, picked by hash."""
         known = labels.select(F.col("doc_id").cast("long"), F.col("domain").cast("string")).dropna().distinct()
-        turn = F.row_number().over(Window.partitionBy("domain").orderBy(F.xxhash64("doc_id"), "doc_id"))
-        examples = stored(known.withColumn("turn", turn).where(F.col("turn") <= examples_per_domain), "examples")
-        domains = tuple(sorted(row.domain for row in examples.where("turn = 1").take(MAX_DOMAINS + 1)))
-        if len(domains) > MAX_DOMAINS:
+        sizes = dict(known.groupBy("domain").count().take(MAX_DOMAINS + 1))
+        if len(sizes) > MAX_DOMAINS:
             raise ValueError(f"the labels have more than {MAX_DOMAINS} domains")
+        domains, examples = tuple(sorted(sizes)), stored(_pick(known, sizes, examples_per_domain), "examples")
 
         # There are at most examples_per_domain times MAX_DOMAINS examples.
         texts = docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id")
@@ -109,8 +108,7 @@ class Mixture:
         """What `classify` returns, with each document's ``rate`` and the whole number of ``copies`` drawn for it."""
         classified = stored(classifier.classify(docs), "posteriors")
         rated = classified.select("*", computed_once(rate=self._fit(classified, classifier.domains)))
-        chance = F.shiftrightunsigned(F.xxhash64(*KEY, F.lit(self.seed)), 11) / float(1 << 53)
-        return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+        return rated.withColumn("copies", F.floor(F.col("rate") + _chance(*KEY, F.lit(self.seed))).cast("int"))
 
     def sample(self, docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
         """The mixed corpus: every row as often as it was drawn."""
@@ -157,6 +155,19 @@ class Mixture:
         return F.aggregate(F.from_json(F.lit(json.dumps(gradients)), "array<array<double>>"), F.lit(float(start)), step)
 
 
+def _pick(labels: DataFrame, sizes: Mapping[str, int], wanted: int) -> DataFrame:
+    """The labels of each domain with the least hashes. Only a few more than wanted are shuffled to be ranked."""
+    size = F.from_json(F.lit(json.dumps(sizes)), "map<string, long>")[F.col("domain")]
+    in_the_running = labels.where(_chance("doc_id") * size < 1.25 * wanted + 50)
+    turn = F.row_number().over(Window.partitionBy("domain").orderBy(_chance("doc_id"), "doc_id"))
+    return in_the_running.withColumn("turn", turn).where(F.col("turn") <= wanted)
+
+
+def _chance(*columns: Column | str) -> Column:
+    """A number from 0 up to 1 that looks random and depends only on the columns."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
+
+
 def _feature() -> Column:
     return F.when(F.col("word").isNotNull(), F.pmod(F.xxhash64("word"), FEATURES)).alias("feature")
 
