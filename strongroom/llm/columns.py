@@ -60,6 +60,11 @@ def indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>"))
 
 
+def part_of(values: Column, start: Column, end: Column) -> Column:
+    """The elements of an array from one place up to another. Inside a lambda, ``slice`` would copy all of it."""
+    return F.transform(indices(F.least(end, F.size(values)) - start), lambda offset: values[start + offset])
+
+
 def running_sums(numbers: Column) -> Column:
     """The sum of each element and all before it."""
     return _scan(numbers, lambda own, earlier: own + earlier)
@@ -104,7 +109,7 @@ def replace_spans(text: Column, edits: Column) -> Column:
 
     def rewrite(characters: Column, steps: Column, reached: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, end - start), "")
+            return F.array_join(part_of(characters, start, end), "")
 
         def up_to_edit(edit: Column, i: Column) -> Column:
             done = F.coalesce(F.get(reached, i - 1), F.lit(0))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strongroom.llm.batches import Batches, equal_runs, flat_map, merged, outside, small_batches
-from strongroom.llm.columns import KEY, document_key, text_bytes
+from strongroom.llm.columns import KEY, document_key, let, text_bytes
 from strongroom.llm.repeats import suspect_windows
 from strongroom.llm.storage import Workspace, stored
 from strongroom.llm.suffix_array import common_prefixes, suffix_array
@@ -68,7 +68,7 @@ def _repeated_starts(texts: DataFrame, length: int, seed: int, crowd_bytes: int,
     key = [name for name in texts.columns if name != "text"]
     fragments = work.keep(
         suspect_windows(texts, lambda text: np.frombuffer(text, np.uint8), length, seed)
-        .select(*key, F.inline(F.transform("suspects", lambda suspect: _fragment(suspect, length))))
+        .select(*key, F.inline(let(F.col("text"), lambda text: _fragments(text, length))))
         .withColumn("fragment", F.unhex(F.sha2("text", 256)))
     )
     distinct = work.keep(fragments.groupBy("anchor", "fragment", "text").agg(F.count("*").alias("copies")))
@@ -88,9 +88,12 @@ def _repeated_starts(texts: DataFrame, length: int, seed: int, crowd_bytes: int,
     return lookup(places, work.keep(found), ["fragment"]).selectExpr(*key, "offset + start AS start", "count")
 
 
-def _fragment(suspect: Column, length: int) -> Column:
-    text = F.substring("text", suspect["start"] + 1, suspect["count"] + length - 1)
-    return F.struct(suspect["anchor"].alias("anchor"), suspect["start"].alias("offset"), text.alias("text"))
+def _fragments(text: Column, length: int) -> Column:
+    def cut(suspect: Column) -> Column:
+        own = F.substring(text, suspect["start"] + 1, suspect["count"] + length - 1)
+        return F.struct(suspect["anchor"].alias("anchor"), suspect["start"].alias("offset"), own.alias("text"))
+
+    return F.transform("suspects", cut)
 
 
 def _search_blocks(distinct: DataFrame, length: int) -> DataFrame:
