@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from strongroom.llm import linking
 from strongroom.llm.batches import Batches, scramble, small_batches, window_hashes, word_hashes
 from strongroom.llm.columns import text_bytes, whole_row
-from strongroom.llm.linking import Threshold
+from strongroom.llm.linking import PrefixIndex, Threshold
 from strongroom.llm.repeats import only_repeated, with_turns
 from strongroom.llm.storage import Workspace, stored
 from strongroom.operators.frames import first_per
@@ -57,16 +57,14 @@ class JaccardJoin:
     def components(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id``, its ``n_shingles``, and as ``component_id`` the least id that links lead to."""
         with Workspace(docs.sparkSession, "jaccard") as work:
-            search = _Search(self, docs, work)
-            groups = linking.components(search.sets, search.postings, search.threshold, search.verify, work)
+            groups = _ShingleIndex(self, docs, work).components()
         return groups.selectExpr("doc_id", "bigint(size) AS n_shingles", "component_id")
 
     def links(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         """All linked pairs ``a`` and ``b`` of different sets, and each ``doc_id`` with its ``representative_id``."""
         with Workspace(docs.sparkSession, "jaccard") as work:
-            search = _Search(self, docs, work)
-            pairs = linking.all_links(search.postings, search.threshold, search.verify, work)
-            return pairs, stored(linking.with_representatives(search.sets).drop("size"), "members")
+            index = _ShingleIndex(self, docs, work)
+            return index.links(), stored(index.representatives().drop("size"), "members")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """One row of each component: that with the least id, and then the least text. Rows without an id stay."""
@@ -75,26 +73,30 @@ class JaccardJoin:
         return rows.join(survivors, "doc_id", "left_semi").select("row.*").union(docs.where("doc_id IS NULL"))
 
 
-class _Search:
-    """The tables of one run of the join."""
+class _ShingleIndex(PrefixIndex):
+    """Holds only the prefixes under the first order. Whole sets are made again from the few texts that need them."""
 
     def __init__(self, join: JaccardJoin, docs: DataFrame, work: Workspace):
-        self._join, self._work = join, work
-        self.threshold = Threshold.of(join.similarity)
+        self._join = join
         self._texts = docs.select(F.col("doc_id").cast("long"), text_bytes())
         # One byte for each of the fixed number of counters.
         self._levels = docs.sparkSession.sparkContext.broadcast(_frequency_levels(self._texts, join.shingle_words))
-        self.sets = work.keep(_first_prefixes(self._texts, join, self._levels))
-        self.postings = work.keep(_shared_postings(linking.distinct_sets(self.sets)))
+        sets = work.keep(_first_prefixes(self._texts, join, self._levels))
+        postings = work.keep(_shared_postings(linking.distinct_sets(sets)))
+        super().__init__(sets, postings, Threshold.of(join.similarity), work)
+
+    def tokens_of(self, ids: DataFrame) -> DataFrame:
+        return _profiles(few_matching(self._texts, ids), self._join, self._levels, range(0)).drop("prefixes")
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs that share a prefix token under all further orders, and then meet the threshold."""
-        involved = self._work.keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-        profiles = self._work.keep(_profiles(few_matching(self._texts, involved), self._join, self._levels))
+        involved = self.work.keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+        texts, further_orders = few_matching(self._texts, involved), range(1, self._join.orders)
+        profiles = self.work.keep(_profiles(texts, self._join, self._levels, further_orders))
         share_in_all = F.expr("forall(zip_with(of_a, of_b, (a, b) -> arrays_overlap(a, b)), shares -> shares)")
         passing = linking.with_both(pairs, profiles.select("doc_id", "prefixes")).where(share_in_all)
-        survivors = self._work.keep(passing.select("a", "b"))
-        return linking.verified(survivors, profiles.select("doc_id", "shingles"), self.threshold)
+        survivors = self.work.keep(passing.select("a", "b"))
+        return linking.verified(survivors, profiles.select("doc_id", "tokens"), self.threshold)
 
 
 class _Shingles:
@@ -202,15 +204,15 @@ def _postings(batch: pa.RecordBatch) -> pa.RecordBatch:
     return postings.append_column("position", pa.array(positions, pa.int32()))
 
 
-def _profiles(texts: DataFrame, join: JaccardJoin, levels: Broadcast) -> DataFrame:
-    """Each row's ``shingles``, and its ``prefixes`` under all orders but the first."""
-    width, threshold, orders = join.shingle_words, Threshold.of(join.similarity), range(1, join.orders)
+def _profiles(texts: DataFrame, join: JaccardJoin, levels: Broadcast, orders: range) -> DataFrame:
+    """Each row's shingles as ``tokens``, and its ``prefixes`` under some orders."""
+    width, threshold = join.shingle_words, Threshold.of(join.similarity)
 
     def build_profiles(batches: Batches) -> Batches:
         tokens = pa.list_(pa.int64())
         for batch in small_batches(batches):
             sets, prefixes = zip(*_Shingles(batch, width).sets(levels.value, orders, threshold), strict=True)
-            columns = {"shingles": pa.array(sets, tokens), "prefixes": pa.array(prefixes, pa.list_(tokens))}
+            columns = {"tokens": pa.array(sets, tokens), "prefixes": pa.array(prefixes, pa.list_(tokens))}
             yield pa.record_batch({"doc_id": batch["doc_id"], **columns})
 
-    return texts.mapInArrow(build_profiles, "doc_id long, shingles array<long>, prefixes array<array<long>>")
+    return texts.mapInArrow(build_profiles, "doc_id long, tokens array<long>, prefixes array<array<long>>")

@@ -7,22 +7,23 @@ the ordered set, from 0. The postings of a token are its bucket.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strongroom.functions.arrays import count_leading
+from strongroom.llm.columns import let
 from strongroom.llm.storage import Workspace, stored
 from strongroom.operators.frames import first_per
 from strongroom.operators.graphs import component_roots
 from strongroom.operators.joins import lookup
 
-# Takes stored pairs of ids ``a`` and ``b``, and returns those that truly link.
-Verifier = Callable[[DataFrame], DataFrame]
-
 POSTINGS_PER_BLOCK = 1000
+# A set's parity bitmap has 2 ** BITMAP_BITS words of 64 bits.
+BITMAP_BITS = 4
 
 
 @dataclass(frozen=True)
@@ -56,14 +57,6 @@ def distinct_sets(sets: DataFrame) -> DataFrame:
     return first_per(sets.dropna(subset=["doc_id", "digest"]), ["digest"], ["doc_id"])
 
 
-def with_representatives(sets: DataFrame) -> DataFrame:
-    """Each ``doc_id`` and ``size``, with the least id that has the same set as ``representative_id``."""
-    members = sets.select("doc_id", "size", F.when(F.col("doc_id").isNotNull(), F.col("digest")).alias("digest"))
-    least = members.dropna(subset="digest").groupBy("digest").agg(F.min("doc_id").alias("least"))
-    represented = lookup(members, least, ["digest"], "left")
-    return represented.selectExpr("doc_id", "size", "nvl(least, doc_id) AS representative_id")
-
-
 def with_both(pairs: DataFrame, values: DataFrame) -> DataFrame:
     """Pairs with what ``values``, of a ``doc_id`` and one more column, holds for each end as ``of_a`` and ``of_b``."""
     joined = pairs
@@ -78,31 +71,111 @@ def verified(pairs: DataFrame, tokens: DataFrame, threshold: Threshold) -> DataF
     return with_both(pairs, tokens).where(threshold.is_met(overlap, F.size("of_a"), F.size("of_b"))).select("a", "b")
 
 
-def components(
-    sets: DataFrame, postings: DataFrame, threshold: Threshold, verify: Verifier, work: Workspace
-) -> DataFrame:
-    """Each row of ``sets`` as ``doc_id``, ``size`` and ``component_id``: the least id that links lead to.
-
-    A group of n near copies has n squared links, but n of them connect it. So first each set is compared
-    only with the pivot of each of its buckets. Then, in the buckets that still hold several groups, the
-    sets outside the largest are compared with those of the other groups. No link between groups is missed.
-    """
-    tried = work.keep(_pairs_with_pivots(postings, threshold))
-    roots = component_roots(verify(tried), work)
-    grouped = work.keep(_with_root(postings, "doc_id", roots))
-    untried = work.keep(_pairs_between_groups(grouped, threshold, work).join(tried, ["a", "b"], "left_anti"))
-    if not untried.isEmpty():
-        further = work.keep(verify(untried))
-        if not further.isEmpty():
-            roots = component_roots(further.union(roots), work)
-    members = _with_root(work.keep(with_representatives(sets)), "representative_id", roots)
-    return stored(members.selectExpr("doc_id", "size", "root AS component_id"), "components")
+class PrefixIndex(ABC):
+    """Stored ``sets``, each a ``doc_id``, ``size`` and ``digest``, and the stored ``postings`` of the distinct ones."""
+
+    def __init__(self, sets: DataFrame, postings: DataFrame, threshold: Threshold, work: Workspace):
+        self.sets, self.postings, self.threshold, self.work = sets, postings, threshold, work
+
+    @abstractmethod
+    def tokens_of(self, ids: DataFrame) -> DataFrame:
+        """Each ``doc_id`` of some stored distinct ones, with the sorted 64-bit hashes of its set as ``tokens``."""
+
+    @abstractmethod
+    def verify(self, pairs: DataFrame) -> DataFrame:
+        """Those of some stored pairs ``a`` and ``b`` that truly link."""
+
+    def components(self) -> DataFrame:
+        """Each set's ``doc_id``, ``size`` and ``component_id``: the least id that links lead to.
+
+        A group of n near copies has n squared links, but n of them connect it. So first each set is compared
+        only with the pivot of each of its buckets. Then, in the buckets that still hold several groups, the
+        sets outside the largest are compared with those of the other groups. No link between groups is missed.
+        """
+        work = self.work
+        tried = work.keep(self._pairs_with_pivots())
+        roots = component_roots(self.verify(tried), work)
+        grouped = work.keep(_with_root(self.postings, "doc_id", roots))
+        untried = work.keep(self._pairs_between_groups(grouped).join(tried, ["a", "b"], "left_anti"))
+        if not untried.isEmpty():
+            further = work.keep(self.verify(untried))
+            if not further.isEmpty():
+                roots = component_roots(further.union(roots), work)
+        members = _with_root(work.keep(self.representatives()), "representative_id", roots)
+        return stored(members.selectExpr("doc_id", "size", "root AS component_id"), "components")
+
+    def links(self) -> DataFrame:
+        """Every pair ``a`` below ``b`` of similar sets. Their number is quadratic in a group of near copies."""
+        pairs = self.work.keep(self._pairs_between_groups(self.postings.withColumn("root", F.col("doc_id"))))
+        return stored(self.verify(pairs).distinct(), "links")
+
+    def representatives(self) -> DataFrame:
+        """Each ``doc_id`` and ``size``, with the least id that has the same set as ``representative_id``."""
+        members = self.sets.selectExpr("doc_id", "size", "if(doc_id IS NULL, NULL, digest) AS digest")
+        least = members.dropna(subset="digest").groupBy("digest").agg(F.min("doc_id").alias("least"))
+        represented = lookup(members, least, ["digest"], "left")
+        return represented.selectExpr("doc_id", "size", "nvl(least, doc_id) AS representative_id")
+
+    def _pairs_with_pivots(self) -> DataFrame:
+        """The pivot has the fewest rarer tokens, which among near copies makes it the least edited."""
+        pivots = self.postings.groupBy("token").agg(F.min(_posting()).alias("other"))
+        return self._promising(lookup(self.postings, pivots, ["token"]).withColumn("one", _posting()))
+
+    def _pairs_between_groups(self, grouped: DataFrame) -> DataFrame:
+        """Large buckets are cut into blocks, which the sets outside the largest group visit in different tasks.
+
+        Many sets can share rare tokens and yet be just too far apart. So the join itself compares parity
+        bitmaps, which differ in no more bits than the sets do in tokens, and emits only the pairs that pass.
+        """
+        mixed = self.work.keep(self._in_mixed_buckets(grouped))
+        tokens = self.tokens_of(self.work.keep(mixed.select("doc_id").distinct()))
+        bitmaps = self.work.keep(tokens.select("doc_id", _parity_bitmap(F.col("tokens")).alias("bits")).distinct())
+        members = self.work.keep(lookup(mixed, bitmaps, ["doc_id"]))
+
+        block = F.pmod(F.xxhash64("doc_id"), "blocks").alias("block")
+        hosts = members.select("token", block, "root", "stays", "bits", _posting().alias("one"))
+        visitors = members.where("NOT stays").select(
+            "token",
+            F.expr("explode(sequence(0L, blocks - 1)) AS block"),
+            F.col("root").alias("other_root"),
+            F.col("bits").alias("other_bits"),
+            _posting().alias("other"),
+        )
+        differing = F.expr(" + ".join(f"bit_count(bits[{i}] ^ other_bits[{i}])" for i in range(1 << BITMAP_BITS)))
+        met = hosts.join(visitors, ["token", "block"]).where("stays OR root < other_root")
+        return self._promising(met, differing)
+
+    def _in_mixed_buckets(self, grouped: DataFrame) -> DataFrame:
+        """The postings that could still link two groups, with their bucket's ``blocks`` and whether each ``stays``."""
+        buckets = (
+            grouped.groupBy("token", "root")
+            .agg(F.count("*").alias("members"), F.min("size").alias("smallest"))
+            .groupBy("token")
+            .agg(
+                F.count("*").alias("groups"),
+                F.max(F.struct("members", "root"))["root"].alias("largest"),
+                F.ceil(F.sum("members") / POSTINGS_PER_BLOCK).alias("blocks"),
+                F.min("smallest").alias("smallest"),
+            )
+            .where("groups > 1")
+        )
+        hopeful = self.threshold.is_met(F.col("size") - F.col("position"), F.col("size"), F.col("smallest"))
+        in_buckets = lookup(grouped, buckets, ["token"]).where(hopeful)
+        return in_buckets.selectExpr(*grouped.columns, "blocks", "root = largest AS stays")
 
+    def _promising(self, rows: DataFrame, differing: Column | int = 0) -> DataFrame:
+        """The distinct pairs of postings ``one`` and ``other`` that could overlap enough.
 
-def all_links(postings: DataFrame, threshold: Threshold, verify: Verifier, work: Workspace) -> DataFrame:
-    """Every pair ``a`` below ``b`` of similar sets. Their number is quadratic in a group of near copies."""
-    alone = postings.withColumn("root", F.col("doc_id"))
-    return stored(verify(work.keep(_pairs_between_groups(alone, threshold, work))).distinct(), "links")
+        Only their tokens from here on count, and they are known to differ in so many. A similar pair passes at
+        the first token that it shares.
+        """
+        one, other = F.col("one"), F.col("other")
+        ends, sizes = (one["doc_id"], other["doc_id"]), (one["size"], other["size"])
+        by_position = F.least(sizes[0] - one["position"], sizes[1] - other["position"])
+        by_difference = F.shiftright(sizes[0] + sizes[1] - differing, 1)
+        could_link = self.threshold.is_met(by_position, *sizes) & self.threshold.is_met(by_difference, *sizes)
+        passing = rows.where((ends[0] != ends[1]) & could_link)
+        return passing.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
 
 
 def _with_root(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
@@ -113,46 +186,20 @@ def _posting() -> Column:
     return F.struct("position", "doc_id", "size")
 
 
-def _promising(rows: DataFrame, threshold: Threshold) -> DataFrame:
-    """The distinct pairs of postings ``one`` and ``other`` whose tokens from here on could overlap enough.
-
-    A similar pair passes at the first token that it shares.
-    """
-    one, other = F.col("one"), F.col("other")
-    most = F.least(one["size"] - one["position"], other["size"] - other["position"])
-    ends = one["doc_id"], other["doc_id"]
-    passing = rows.where((ends[0] != ends[1]) & threshold.is_met(most, one["size"], other["size"]))
-    return passing.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b")).distinct()
+def _parity_bitmap(tokens: Column) -> Column:
+    """Each token flips one bit. Its top bits name the word, so each word comes from one slice of the sorted tokens."""
 
+    def tokens_before(word: Column) -> Column:
+        return count_leading(tokens, lambda token: F.shiftright(token, 64 - BITMAP_BITS) < word)
 
-def _pairs_with_pivots(postings: DataFrame, threshold: Threshold) -> DataFrame:
-    """The pivot has the fewest rarer tokens, which among near copies makes it the least edited."""
-    pivots = postings.groupBy("token").agg(F.min(_posting()).alias("other"))
-    return _promising(lookup(postings, pivots, ["token"]).withColumn("one", _posting()), threshold)
+    def flip(bits: Column, token: Column) -> Column:
+        return bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), token.bitwiseAND(63).cast("int")))
 
+    def word_between(start: Column, end: Column) -> Column:
+        return F.aggregate(F.slice(tokens, start + 1, end - start), F.lit(0).cast("long"), flip)
 
-def _pairs_between_groups(grouped: DataFrame, threshold: Threshold, work: Workspace) -> DataFrame:
-    """Large buckets are cut into blocks, which the sets outside the largest group visit in different tasks."""
-    buckets = (
-        grouped.groupBy("token", "root")
-        .agg(F.count("*").alias("members"), F.min("size").alias("smallest"))
-        .groupBy("token")
-        .agg(
-            F.count("*").alias("groups"),
-            F.max(F.struct("members", "root"))["root"].alias("largest"),
-            F.ceil(F.sum("members") / POSTINGS_PER_BLOCK).alias("blocks"),
-            F.min("smallest").alias("smallest"),
-        )
-        .where("groups > 1")
-    )
-    hopeful = threshold.is_met(F.col("size") - F.col("position"), F.col("size"), F.col("smallest"))
-    mixed = work.keep(
-        lookup(grouped, buckets, ["token"])
-        .where(hopeful)
-        .select("token", "root", "blocks", (F.col("root") == F.col("largest")).alias("stays"), _posting().alias("one"))
-    )
-    hosts = mixed.select("token", F.pmod(F.xxhash64("one.doc_id"), "blocks").alias("block"), "root", "stays", "one")
-    visitors = mixed.where("NOT stays").selectExpr(
-        "token", "explode(sequence(0L, blocks - 1)) AS block", "root AS other_root", "one AS other"
+    words = 1 << BITMAP_BITS
+    return let(
+        F.transform(F.sequence(F.lit(-words // 2), F.lit(words // 2)), tokens_before),
+        lambda bounds: F.zip_with(F.slice(bounds, 1, words), F.slice(bounds, 2, words), word_between),
     )
-    return _promising(hosts.join(visitors, ["token", "block"]).where("stays OR root < other_root"), threshold)

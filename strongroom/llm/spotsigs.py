@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from strongroom.llm import linking
 from strongroom.llm.columns import TERM, computed_once, indices, let, matches, whole_text
-from strongroom.llm.linking import Threshold
+from strongroom.llm.linking import PrefixIndex, Threshold
 from strongroom.llm.storage import Workspace
-from strongroom.operators.joins import lookup
+from strongroom.operators.joins import few_matching, lookup
 
 # Articles and auxiliary verbs of English, French, German and Spanish, a language to a line.
 ANCHORS = """
@@ -109,13 +109,19 @@ class SpotSigs:
             signed = docs.select(F.col("doc_id").cast("long"), computed_once(signatures=self.signatures(whole_text())))
             digest = F.unhex(F.sha2(fingerprint(F.col("signatures")), 256))
             sets = work.keep(signed.withColumns({"size": F.size("signatures"), "digest": digest}))
-            postings = _partitioned_index(linking.distinct_sets(sets), threshold, work)
+            postings = _partitioned_postings(linking.distinct_sets(sets), threshold, work)
+            classes = _SignatureIndex(sets, postings, threshold, work).components()
+        return classes.toDF("doc_id", "n_signatures", "class_id")
 
-            def verify(pairs: DataFrame) -> DataFrame:
-                return linking.verified(pairs, sets.select("doc_id", "signatures"), threshold)
 
-            classes = linking.components(sets, postings, threshold, verify, work)
-        return classes.toDF("doc_id", "n_signatures", "class_id")
+class _SignatureIndex(PrefixIndex):
+    """Sets of signatures are small enough to be stored whole."""
+
+    def tokens_of(self, ids: DataFrame) -> DataFrame:
+        return few_matching(self.sets.selectExpr("doc_id", "signatures AS tokens"), ids)
+
+    def verify(self, pairs: DataFrame) -> DataFrame:
+        return linking.verified(pairs, self.sets.select("doc_id", "signatures"), self.threshold)
 
 
 def fingerprint(signatures: Column) -> Column:
@@ -134,7 +140,7 @@ def _one_of(words: tuple[str, ...]) -> Callable[[Column], Column]:
     return lambda word: word.isin(spellings)
 
 
-def _partitioned_index(sets: DataFrame, threshold: Threshold, work: Workspace) -> DataFrame:
+def _partitioned_postings(sets: DataFrame, threshold: Threshold, work: Workspace) -> DataFrame:
     """The postings of signatures in order of rarity. Those that only one set has come first and need none."""
     entries = work.keep(sets.drop("digest")).select("doc_id", "size", F.explode("signatures").alias("signature"))
     shared = work.keep(entries.groupBy("signature").count().where("count > 1"))

@@ -55,18 +55,23 @@ def test_links_are_all_pairs_of_representatives(spark):
     assert dict(members.collect()) == {**least, None: None}
 
 
-def test_a_large_group_of_near_copies_takes_linearly_many_comparisons(spark, monkeypatch):
+@pytest.mark.parametrize(("changes", "n_groups", "each"), [(1, 1, 3), (6, 600, 10)], ids=["linked", "just apart"])
+def test_a_large_group_of_near_copies_takes_linearly_many_comparisons(spark, monkeypatch, changes, n_groups, each):
     compared, verified = [], linking.verified
 
     def counting(pairs, *others):
         compared.append(pairs.count())
         return verified(pairs, *others)
 
+    def copy(n):
+        """Edits lie apart, and no two copies have more than two of them in the same places."""
+        places = {55 * i + 5 * ((n + n // 11 * i + n // 121 * i * i) % 11) + 4 for i in range(changes)}
+        return " ".join(f"edit{n}" if place in places else f"w{place}" for place in range(340))
+
     monkeypatch.setattr(linking, "verified", counting)
-    copies = [(n, edited(prose(1, 200), n, 1)) for n in range(600)]
-    groups = JaccardJoin().components(frame(spark, copies))
-    assert {row.component_id for row in groups.collect()} == {0}
-    assert sum(compared) <= 3 * len(copies)
+    groups = JaccardJoin().components(frame(spark, [(n, copy(n)) for n in range(600)]))
+    assert len({row.component_id for row in groups.collect()}) == n_groups
+    assert sum(compared) <= each * 600
 
 
 def test_one_row_of_each_group_stays(spark):
