@@ -16,7 +16,7 @@ from strongroom.plans.audits import vault_checks
 from strongroom.plans.loads import loader
 from strongroom.plans.loads.day_by_day import backfill_keys, load_each_date
 from strongroom.plans.loads.inventory import table_summary
-from strongroom.plans.loads.runs import DEFAULT_SOURCE_NAME, Run, StaleLoadError, finished_runs, parse_load_date
+from strongroom.plans.loads.runs import DEFAULT_SOURCE_NAME, RETRACTION, Run, RunBook, StaleLoadError, parse_load_date
 from strongroom.plans.loads.schedule import read_schedule, run_schedule
 from strongroom.plans.maintenance import compaction
 from strongroom.plans.maintenance.erasure import erase_customers
@@ -154,8 +154,10 @@ def mart(spark: SparkSession, args: Arguments) -> DataFrame:
 def serve(spark: SparkSession, args: Arguments) -> None:
     """Rebuild the point-in-time table, for all finished loads, the customer dimension and the line bridge."""
     vault = Vault(spark, args.vault, WHOLESALE)
+    runs = RunBook(vault.store).finished
+    snapshots = {run.last_ts for run in runs} - {run.last_ts for run in runs if run.kind == RETRACTION}
     with concurrent_jobs(spark) as submit:
-        submit(rebuild_order_pit, vault, sorted({run.load_ts for run in finished_runs(vault.store)}))
+        submit(rebuild_order_pit, vault, sorted(snapshots))
         submit(rebuild_customer_dimension, vault)
         submit(rebuild_order_line_bridge, vault)
 
@@ -192,9 +194,10 @@ def orphans(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Rebuild each landed extract from the vault and compare the two."""
-    extracts = Extracts.read(spark, args.source, WHOLESALE.sources)
-    return vault_checks.reconcile(Vault(spark, args.vault, WHOLESALE), extracts, CONTROL_TOTALS)
+    """Rebuild each landed extract that was not retracted from the vault, and compare the two."""
+    vault = Vault(spark, args.vault, WHOLESALE)
+    extracts = RunBook(vault.store).standing(Extracts.read(spark, args.source, WHOLESALE.sources))
+    return vault_checks.reconcile(vault, extracts, CONTROL_TOTALS)
 
 
 def sql(spark: SparkSession, args: Arguments) -> DataFrame:

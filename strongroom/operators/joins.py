@@ -57,17 +57,20 @@ def lookup(
     )
 
 
-def few_matching(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def few_matching(rows: DataFrame, keys: DataFrame, *, exactly: bool = True) -> DataFrame:
     """The rows that have one of some distinct keys, for when only a small share of them does.
 
     Keys beyond the broadcast limit would force a shuffle of all rows. So they are first condensed into
     a Bloom filter within that limit, which drops most rows during the scan. The join after it is exact.
+    A caller that does not need the rows ``exactly`` saves that join, and gets some other rows as well.
     """
     sifted, max_words = rows, broadcast_limit(rows.sparkSession) // BYTES_PER_WORD
     if max_words > 0 and not fits_broadcast(keys) and not fits_broadcast(rows):
         key_count = keys.count()
         if key_count <= MAX_KEYS_PER_WORD * max_words:
             sifted = _sift(rows, keys, words=min(max_words, key_count // KEYS_PER_WORD + 1))
+            if not exactly:
+                return sifted
         else:
             logger.warning("%d keys overfill a filter within the broadcast limit, so all rows are shuffled", key_count)
     return lookup(sifted, keys, keys.columns, "left_semi", skew_from=rows).select(*rows.columns)

@@ -149,7 +149,7 @@ def load_pending(
     pending, runs, run_id = extracts.choose(still_pending), [], max(options.run_id or 1, book.next_id)
     for moment, extract in zip(pending.all_times, pending.one_by_one(), strict=True):
         run = Run(run_id, moment, options.src_name, kind=WHOLE, **reading(extract, sources))
-        runs.append(next((begun for begun in book.begun if (begun.work, begun.load_ts) == (run.work, moment)), run))
+        runs.append(next((begun for begun in book.begun if _continues(run, begun)), run))
         run_id += runs[-1] is run
     if runs:
         _load_whole(vault, book, pending, runs, _whole_deliveries(vault, pending, options))
@@ -230,6 +230,12 @@ def _single_run(book: RunBook, vault: Vault, newest: Extracts, options: LoadOpti
     return [replace(run, load_ts=free, first_ts=first, last_ts=free)]
 
 
+def _continues(run: Run, begun: Run) -> bool:
+    """Whether a run only does again some of what one in run control set out to do."""
+    is_part = run.extracts.items() <= begun.extracts.items() and run.row_counts.items() <= begun.row_counts.items()
+    return is_part and (run.kind, run.load_ts, run.src_name) == (begun.kind, begun.load_ts, begun.src_name)
+
+
 def _late_extracts(book: RunBook, extracts: Extracts, sources: Sequence[Source]) -> Mapping[Source, list[datetime]]:
     """The times of each table's extracts whose rows cannot simply be appended under those times."""
     loaded, begun = book.read_by(book.finished, WHOLE, REPAIR), book.read_by(book.begun, WHOLE)

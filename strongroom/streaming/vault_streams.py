@@ -14,6 +14,7 @@ from strongroom.operators.joins import few_matching
 from strongroom.operators.records import keyed
 from strongroom.plans.loads.appending import append_deliveries, replay_delivery
 from strongroom.plans.loads.quarantine import quarantine_keyless
+from strongroom.plans.loads.runs import RunBook
 from strongroom.session import concurrent_jobs, together
 from strongroom.sources.scratch import Scratch
 from strongroom.streaming.runner import Landing
@@ -28,12 +29,14 @@ def start_vault_stream(landing: Landing, vault: Vault, source: Source, record_so
     only appends; a late row or correction also withdraws the stored rows that it proves wrong. A
     batch that is handed over twice is staged twice, which is harmless: copies never count.
 
-    Rows that other jobs loaded into these tables must be older than all rows of the stream.
+    Rows that other jobs loaded into these tables must be older than all rows of the stream. Extracts that
+    were retracted before the stream starts are left out.
     """
     if source.is_feed:
         vault.check_can_take_feed(source.satellites)
     store, archive, time = vault.store, f"psa_{source.name}", source.envelope.time
     store.create(archive, source.landed_columns)
+    retracted = [instant(moment) for name, moment in RunBook(store).retracted if name == source.name]
 
     def replay(rows: DataFrame, scratch: Scratch) -> None:
         times = time_range(rows, time)
@@ -52,7 +55,7 @@ def start_vault_stream(landing: Landing, vault: Vault, source: Source, record_so
         with Scratch(vault.spark, "batch") as scratch, concurrent_jobs(vault.spark) as submit:
             landed = scratch.keep(batch)
             submit(quarantine_keyless, store, {source: landed})
-            replay(keyed(landed, source), scratch)
+            replay(keyed(landed, source).where(~F.col(time).isin(retracted)), scratch)
 
     return landing.start(source, store, f"vault_{source.name}", load)
 

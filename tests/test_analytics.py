@@ -200,6 +200,16 @@ def test_the_delivery_model_beats_the_carrier_baseline_without_seeing_outcomes(s
     assert [row[1] for row in blind] == pytest.approx([row[1] for row in rows])
 
 
+def test_lead_days_of_any_size_stay_apart(spark):
+    ordered, leads = date(1998, 1, 1), (-400, -1, 0, 90, 91, 40_000)
+    keys = {"l_orderkey": 1, "l_partkey": 1, "l_suppkey": 1}
+    lines = [dumped(1, **keys, l_linenumber=lead, l_commitdate=ordered + timedelta(lead)) for lead in leads]
+    orders = [dumped(1, o_orderkey=1, o_orderdate=ordered)]
+    dated = late_delivery.dated_lines(frame(spark, LINES, lines), frame(spark, ORDERS, orders))
+    features = [feature for _, feature in sorted_rows(dated, "l_linenumber", "lead_days")]
+    assert features == sorted(set(features)) and len(features) == len(leads) and features[-1] < 300
+
+
 def test_without_history_every_line_gets_even_odds(spark, odd_dir):
     scored = queries.late_delivery_model(spark, odd_dir, training_end=date(1990, 1, 1))
     assert sorted_rows(scored.select("late_probability").distinct()) == [(pytest.approx(0.5),)]
@@ -211,10 +221,12 @@ def test_a_movement_is_measured_against_the_customers_own_habits(spark, tmp_path
     messages = [message(n * 100, c_custkey=key, c_acctbal=n % 2 * steps[key]) for key in steps for n in range(101)]
     latest = {1: 5000.0, 2: 12.0, 3: None, 4: 5000.0, 5: 9000.0}
     messages += [message(30 * day, c_custkey=key, c_acctbal=balance) for key, balance in latest.items()]
-    land(tmp_path, CUSTOMERS, [dumped(1, c_custkey=5, c_acctbal=0.0), dumped(1)])
+    # A message that is dated a year ahead must not push the others out of the scored period.
+    messages.append(message(365 * day, c_custkey=6, c_acctbal=1.0))
+    land(tmp_path, CUSTOMERS, [*(dumped(1, c_custkey=key, c_acctbal=0.0) for key in (5, 6)), dumped(1)])
     land(tmp_path, CUSTOMER_FEED, [*messages, messages[-1], message(30 * day + 1, c_custkey=2, deleted=True)])
     scores = queries.balance_anomaly_scores(spark, str(tmp_path))
-    expected = {1: True, 2: False, 4: False, 5: True}
+    expected = {1: True, 2: False, 4: False, 5: True, 6: False}
     assert dict(sorted_rows(scores, "hk_customer", "is_anomaly")) == {
         md5(key).hex().upper(): is_anomaly for key, is_anomaly in expected.items()
     }

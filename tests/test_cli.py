@@ -29,6 +29,14 @@ def test_load_report_and_query(spark, sample_dir, tmp_path, capsys):
     ((versions,),) = select(sample_dir, "SELECT count(*) FROM stable_order")
     assert f" {versions}|" in capsys.readouterr().out
 
+    main(["publish", *vault, "--schema", "from_the_command_line"])
+    main(["retract", "1998-05-21T02:00", *source, *vault])
+    counts = "SELECT (SELECT count(*) FROM sat_order), (SELECT count(*) FROM v_src_order)"
+    reader = spark.newSession()
+    reader.sql("USE from_the_command_line")
+    expected = "SELECT (SELECT count(*) FROM stable_order WHERE extract_ts < '1998-05-21'), count(*) FROM erp_orders"
+    assert reader.sql(counts).collect() == select(sample_dir, expected)
+
 
 def test_a_complete_plain_database_is_loaded_from_the_catalog(spark, sample_dir, tmp_path):
     newest = Extracts.read(spark, sample_dir, WHOLESALE.sources).newest()

@@ -11,8 +11,10 @@ from strongroom.plans.loads.queries import vault_load_daily_runs
 from strongroom.plans.loads.runs import RUN_CONTROL, TICK, Run, StaleLoadError, finished_runs
 from strongroom.plans.loads.schedule import growth_per_run, run_schedule
 from strongroom.plans.maintenance.history_changes import repair_late_extract, retract_load
-from strongroom.wholesale import HUB_ORDER, ORDERS, SAT_ORDER, SAT_ORDER_STATUS
-from tests.building import dumped, extracts_of, md5, new_vault, order_vault, week
+from strongroom.streaming.runner import Landing, wait_for
+from strongroom.streaming.vault_streams import start_vault_stream
+from strongroom.wholesale import CUSTOMERS, HUB_CUSTOMER, HUB_ORDER, ORDERS, SAT_ORDER, SAT_ORDER_STATUS
+from tests.building import dumped, extracts_of, land, md5, new_vault, order_vault, week
 from tests.comparing import assert_same_vault, select, sorted_rows
 from tests.failing import stopping_at
 
@@ -73,6 +75,18 @@ def test_pending_extracts_older_than_a_stopped_full_load_are_refused_or_fitted_i
     assert_same_vault(vault, in_order)
 
 
+def test_a_stopped_pass_is_finished_together_with_the_repair_of_one_table(spark, tmp_path):
+    vault = new_vault(spark, tmp_path, HUB_ORDER, HUB_CUSTOMER)
+    extracts = extracts_of(
+        spark, {ORDERS: [dumped(n, o_orderkey=n) for n in (1, 2, 3)], CUSTOMERS: [dumped(2, c_custkey=1), dumped(3)]}
+    )
+    with stopping_at(HUB_CUSTOMER.name):
+        load_pending(vault, extracts.when(lambda moment: moment > week(1)))
+    load_pending(vault, extracts, late="repair")
+    assert (vault.read(HUB_ORDER).count(), sorted_rows(vault.read(HUB_CUSTOMER), "load_dts")) == (3, [(week(2),)])
+    assert load_pending(vault, extracts) == []
+
+
 def test_history_is_not_replayed_from_a_landing_folder_that_has_lost_extracts(spark, tmp_path):
     vault = new_vault(spark, tmp_path, HUB_ORDER)
     load_pending(vault, orders(spark, dumped(2, o_orderkey=2)))
@@ -141,6 +155,8 @@ def test_a_retracted_load_stays_out_and_later_loads_go_on(spark, tmp_path):
     for _ in range(2):
         retract_load(vault, extracts, week(1))
     assert [run.load_ts for run in load_pending(vault, extracts)] == [week(3)]
+    land(tmp_path, ORDERS, rows)
+    wait_for(start_vault_stream(Landing(spark, str(tmp_path)), vault, vault.model.sources[0], "erp"))
 
     without = new_vault(spark, tmp_path, HUB_ORDER, SAT_ORDER_STATUS)
     load_pending(without, extracts.when(lambda moment: moment != week(1)))
