@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from strongroom.llm.batches import merged
 from strongroom.llm.columns import computed_once, replace_spans, whole_row, whole_text
 
 # The shapes of known secrets. The first group is the part to hide.
@@ -80,40 +81,34 @@ class Scanner:
         return scan_secrets(F.make_valid_utf8(text))
 
     def scan(self, text: str) -> list[tuple[str, int, int, int]]:
-        """The secrets of one text. Random strings have the kind ``entropy``, unless known shapes cover them."""
+        """The secrets of one text. Random strings have the kind ``entropy``, also within a known shape."""
         known = [
             (kind, match.start(), match.end(), match.start(1))
             for kind, pattern in KNOWN_SHAPES.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[1]) >= SHORTEST_SECRET
         ]
-        covered, random = bytearray(len(text)), bytearray(len(text))
-        for _, start, end, _ in known:
-            covered[start:end] = b"\1" * (end - start)
-        for start, end in self._random_stretches(text):
-            random[start:end] = b"\1" * (end - start)
-        stretches = (stretch.span() for stretch in re.finditer(b"\1\1*", random))
-        added = [("entropy", start, end, start) for start, end in stretches if 0 in covered[start:end]]
-        return sorted(known + added, key=lambda span: span[1])
+        random = [("entropy", start, end, start) for start, end in merged(self._random_stretches(text))]
+        return sorted(known + random, key=lambda span: span[1])
 
     def _candidate_pattern(self, alphabet: Alphabet) -> str:
         return f"[{alphabet.characters}]{{{self.window},}}"
 
     def _random_stretches(self, text: str) -> Iterator[tuple[int, int]]:
-        """Random windows, each widened over a remainder too short for a window, so that no end of a key is left."""
+        """Runs of random windows, widened over gaps and ends shorter than a window to leave no part of a key."""
         for alphabet in self.alphabets:
             for candidate in re.finditer(self._candidate_pattern(alphabet), text):
                 if any(re.fullmatch(pattern, candidate[0]) for pattern in self.allowed):
                     continue
-                reached = candidate.start()
-                for start, entropy in enumerate(window_entropies(candidate[0], self.window), candidate.start()):
-                    if entropy >= alphabet.min_entropy:
-                        end = start + self.window
+                entropies = np.fromiter(window_entropies(candidate[0], self.window), float)
+                starts = candidate.start() + np.flatnonzero(entropies >= alphabet.min_entropy)
+                for run in np.split(starts, np.flatnonzero(np.diff(starts) >= 2 * self.window) + 1):
+                    if len(run):
+                        start, end = int(run[0]), int(run[-1]) + self.window
                         yield (
-                            min(start, reached) if start - reached < self.window else start,
+                            candidate.start() if start - candidate.start() < self.window else start,
                             candidate.end() if candidate.end() - end < self.window else end,
                         )
-                        reached = end
 
 
 def window_entropies(string: str, window: int) -> Iterator[float]:

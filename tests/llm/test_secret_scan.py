@@ -29,7 +29,8 @@ def test_incremental_entropy_equals_the_definition(string, window):
 
 def test_known_shapes_overlap_and_short_ones_are_dropped():
     text = f'😀 Token = "{HEX}" passwd: short AKIA123456789012 AKIA12345678901 ſecret=12345678 {HEX[:19]}'
-    assert found(text) == [("assign", f'Token = "{HEX}'), ("hex", HEX), ("access", "AKIA123456789012")]
+    of_the_token = [("assign", f'Token = "{HEX}'), ("hex", HEX), ("entropy", HEX)]
+    assert found(text) == [*of_the_token, ("access", "AKIA123456789012")]
 
 
 def test_a_failing_match_is_not_searched_again():
