@@ -70,6 +70,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def file_count(rows: DataFrame) -> int:
+    """How many files were listed for a frame. Their names stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The size in bytes up to which the session broadcasts a side of a join; negative if it never does."""
     return spark._jconf.autoBroadcastJoinThreshold()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strongroom.functions.instants import as_utc, from_micros, instant, to_micros
 from strongroom.model import Source, to_ddl
-from strongroom.operators.frames import union_all
+from strongroom.operators.frames import file_count, union_all
 from strongroom.session import side_by_side
 from strongroom.sources.catalog import no_rows_sql, parquet_sql
 from strongroom.sources.folders import Folder
@@ -91,7 +91,11 @@ def _recorded_rows(store: TableStore, folder: str, source: Source) -> tuple[Data
     """A source's landed rows and its entries in ``LANDED_FILES``. Only files that are new there are opened."""
     spark, path = store.spark, landing_path(folder, source.name)
     name = F.lit(source.name)
-    files = spark.read.format("binaryFile").load(path)
+    while True:
+        files, rows = spark.read.format("binaryFile").load(path), _declared(spark, source, path)
+        # A file that landed between the two listings would be loaded without being checked or counted.
+        if file_count(files) == file_count(rows):
+            break
     listed = files.select(name, F.substring_index("path", "/", -1), "length", "modificationTime", "path")
     listed = listed.toDF(*FILE_IDENTITY, "path")
     unknown = listed.join(store.read(LANDED_FILES), list(FILE_IDENTITY), "left_anti")
@@ -101,8 +105,7 @@ def _recorded_rows(store: TableStore, folder: str, source: Source) -> tuple[Data
         entries = _declared(spark, source, *new).groupBy(name, *described, "extract_ts").count()
         # One file, so that a stop cannot record only some extracts of a landed file.
         store.append(LANDED_FILES, entries.toDF(*LANDED_FILE_COLUMNS).repartition(1))
-    # The rows are listed last: a file that lands meanwhile then makes its extract look grown next time.
-    return _declared(spark, source, path), store.read(LANDED_FILES).join(listed, list(FILE_IDENTITY), "left_semi")
+    return rows, store.read(LANDED_FILES).join(listed, list(FILE_IDENTITY), "left_semi")
 
 
 def _row_counts(entries: DataFrame, sources: Iterable[Source]) -> RowCounts:

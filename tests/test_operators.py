@@ -25,7 +25,7 @@ from strongroom.sources.landing import Extracts
 from strongroom.sources.scratch import Scratch
 from strongroom.wholesale import HUB_ORDER, ORDERS, SAT_ORDER, SAT_ORDER_STATUS
 from tests.building import arrow_table, dumped, frame, new_vault, week
-from tests.comparing import assert_same_rows, physical_plan, sorted_rows
+from tests.comparing import assert_same_rows, physical_plan, sorted_rows, unshuffled_scans
 
 
 def largest_share(rows):
@@ -115,6 +115,15 @@ def test_the_earlier_maximum_does_not_depend_on_the_period(spark_at_scale, event
     assert sorted_rows(found, "key", "n", "most") == expected
 
 
+def test_inexact_matching_keeps_every_match_without_shuffling_the_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 4000)
+    sifted = few_matching(session.range(100_000), session.range(0, 100_000, 100), exactly=False)
+    (rows_scan,) = unshuffled_scans(sifted)
+    assert "step=1," in rows_scan
+    assert sifted.where("id % 100 = 0").count() == 1000 and sifted.count() < 3000
+
+
 def test_a_burst_of_one_key_is_spread_over_the_partitions(spark_at_scale):
     burst = spark_at_scale.range(6000).selectExpr("1 AS key", "timestamp_millis(id) AS at", "id")
     assert largest_share(state_changes(burst, "key", "at", "id", ["id"])) < 1 / 4
