@@ -86,18 +86,21 @@ class _ShingleIndex(PrefixIndex):
         super().__init__(sets, postings, Threshold.of(join.similarity), work)
 
     def tokens_of(self, ids: DataFrame) -> DataFrame:
-        return _profiles(few_matching(self._texts, ids), self._join, self._levels, range(0)).drop("prefixes")
+        return self._profiles_of(ids, orders=range(0)).drop("prefixes")
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The pairs that share a prefix token under all further orders, and then meet the threshold."""
         involved = self.work.keep(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-        texts, further_orders = few_matching(self._texts, involved), range(1, self._join.orders)
-        profiles = self.work.keep(_profiles(texts, self._join, self._levels, further_orders))
+        profiles = self.work.keep(self._profiles_of(involved, orders=range(1, self._join.orders)))
         share_in_all = F.expr("forall(zip_with(of_a, of_b, (a, b) -> arrays_overlap(a, b)), shares -> shares)")
         passing = linking.with_both(pairs, profiles.select("doc_id", "prefixes")).where(share_in_all)
         survivors = self.work.keep(passing.select("a", "b"))
         return linking.verified(survivors, profiles.select("doc_id", "tokens"), self.threshold)
 
+    def _profiles_of(self, ids: DataFrame, orders: range) -> DataFrame:
+        """Profiles are only ever looked up by id, so a few too many are cheaper than shuffling the texts."""
+        return _profiles(few_matching(self._texts, ids, exactly=False), self._join, self._levels, orders)
+
 
 class _Shingles:
     """The shingles of a batch of texts, laid end to end. A short text is padded to make one."""

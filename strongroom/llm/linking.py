@@ -79,7 +79,7 @@ class PrefixIndex(ABC):
 
     @abstractmethod
     def tokens_of(self, ids: DataFrame) -> DataFrame:
-        """Each ``doc_id`` of some stored distinct ones, with the sorted 64-bit hashes of its set as ``tokens``."""
+        """For at least some stored distinct ids, each ``doc_id`` with its set as sorted 64-bit ``tokens``."""
 
     @abstractmethod
     def verify(self, pairs: DataFrame) -> DataFrame:
@@ -147,21 +147,21 @@ class PrefixIndex(ABC):
 
     def _in_mixed_buckets(self, grouped: DataFrame) -> DataFrame:
         """The postings that could still link two groups, with their bucket's ``blocks`` and whether each ``stays``."""
+        smallest = self.postings.groupBy("token").agg(F.min("size").alias("smallest"))
+        could_link = self.threshold.is_met(F.col("size") - F.col("position"), F.col("size"), F.col("smallest"))
+        hopeful = self.work.keep(lookup(grouped, smallest, ["token"]).where(could_link).drop("smallest"))
         buckets = (
-            grouped.groupBy("token", "root")
-            .agg(F.count("*").alias("members"), F.min("size").alias("smallest"))
+            hopeful.groupBy("token", "root")
+            .agg(F.count("*").alias("members"))
             .groupBy("token")
             .agg(
                 F.count("*").alias("groups"),
                 F.max(F.struct("members", "root"))["root"].alias("largest"),
                 F.ceil(F.sum("members") / POSTINGS_PER_BLOCK).alias("blocks"),
-                F.min("smallest").alias("smallest"),
             )
             .where("groups > 1")
         )
-        hopeful = self.threshold.is_met(F.col("size") - F.col("position"), F.col("size"), F.col("smallest"))
-        in_buckets = lookup(grouped, buckets, ["token"]).where(hopeful)
-        return in_buckets.selectExpr(*grouped.columns, "blocks", "root = largest AS stays")
+        return lookup(hopeful, buckets, ["token"]).selectExpr(*grouped.columns, "blocks", "root = largest AS stays")
 
     def _promising(self, rows: DataFrame, differing: Column | int = 0) -> DataFrame:
         """The distinct pairs of postings ``one`` and ``other`` that could overlap enough.
