@@ -36,7 +36,7 @@ SHORTEST_SECRET = 8
 
 # Harmless strings: UUIDs, plain numbers, words and paths made of words, placeholders and spelt-out alphabets.
 ALLOW_LIST = (
-    r"(?:[A-Za-z_]+=)?[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
+    r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     r"[0-9+/_=-]+",
     r"(?:(?:[A-Z]?[a-z]{2,}+|[A-Z]++(?![a-z0-9])|[a-z](?![A-Za-z]))(?:[0-9]{1,4}(?![A-Za-z0-9]))?"
     r"|[+/_=-]++(?:[0-9]++(?![A-Za-z]))?)++",
@@ -56,7 +56,7 @@ class Alphabet:
 
 
 # For windows of 20. Each threshold lies about two standard deviations below the mean of random strings.
-ALPHABETS = (Alphabet("0-9a-fA-F", 2.95), Alphabet("A-Z2-7", 3.4), Alphabet("A-Za-z0-9+/_=-", 3.7))
+ALPHABETS = (Alphabet("0-9a-fA-F", 2.95), Alphabet("A-Z2-7", 3.4), Alphabet("A-Za-z0-9+/_-", 3.7))
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,8 @@ class Scanner:
         return sorted(known + random, key=lambda span: span[1])
 
     def _candidate_pattern(self, alphabet: Alphabet) -> str:
-        return f"[{alphabet.characters}]{{{self.window},}}"
+        """An equals sign can only pad the end. Within a run it would join a name to its value."""
+        return f"[{alphabet.characters}]{{{self.window},}}=*"
 
     def _random_stretches(self, text: str) -> Iterator[tuple[int, int]]:
         """Runs of random windows, widened over gaps and ends shorter than a window to leave no part of a key."""
