@@ -4,11 +4,13 @@ A layout changes the cost of jobs, never their rows.
 
 ``bucketed``
     Every table is hashed by key into buckets, so that loads and current views never shuffle its history.
-    It needs the right to create a table in the current database.
+    It needs the right to create a table in the current database. A many-to-one link keeps all rows of a
+    driving key in one bucket; if a source breaks that rule on a grand scale, compact the link into 0 buckets.
 ``plain``
     No table is. Choose this for a vault whose satellites a change feed continues.
 ``auto``
-    Only the tables of large sources are bucketed. This suits a vault that will not grow.
+    Only the tables of large sources are bucketed, and no link whose driving key is hot in the landed rows.
+    This suits a vault that will not grow.
 """
 
 from __future__ import annotations
@@ -18,8 +20,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strongroom.model import Source, Table
+from strongroom.model import Satellite, Source, Table, bucket_key
 from strongroom.operators.frames import broadcast_limit, estimated_bytes
+from strongroom.operators.skew import hot_key_test
 from strongroom.session import shuffle_partitions, side_by_side
 from strongroom.vault import Vault
 
@@ -45,15 +48,27 @@ def buckets_for(frames: Mapping[Source, DataFrame], layout: str) -> dict[Table,
     counts = {}
     for source, rows in frames.items():
         size, spark = estimated_bytes(rows), rows.sparkSession
-        if layout == "bucketed" or (layout == "auto" and size > UNBUCKETED_BROADCASTS * broadcast_limit(spark)):
+        if layout == "bucketed":
             counts |= buckets_for_size(spark, source, size)
+        elif layout == "auto" and size > UNBUCKETED_BROADCASTS * broadcast_limit(spark):
+            suited = buckets_for_size(spark, source, size)
+            counts |= {table: count for table, count in suited.items() if not _crowds_a_bucket(rows, source, table)}
     return counts
 
 
 def buckets_for_size(spark: SparkSession, source: Source, source_bytes: int) -> dict[Table, int]:
-    """A bucket count for each table of a source of some size, in proportion to the width of its rows."""
+    """A bucket count for each table of a source of some size.
+
+    A satellite's is in proportion to the width of its rows. A hub or link takes that of the widest table
+    with the same bucket key, so that they join bucket by bucket.
+    """
     per_byte = source_bytes / _width(source.landed_columns)
-    return {table: bucket_count(spark, per_byte * _width(source.layout_of(table))) for table in source.tables}
+
+    def width(table: Table) -> int:
+        alike = [other for other in source.tables if bucket_key(other) == bucket_key(table)]
+        return max(_width(source.layout_of(other)) for other in ([table] if isinstance(table, Satellite) else alike))
+
+    return {table: bucket_count(spark, per_byte * width(table)) for table in source.tables}
 
 
 def bucket_count(spark: SparkSession, table_bytes: float) -> int:
@@ -75,5 +90,9 @@ def outgrown_tables(vault: Vault) -> dict[Table, int]:
     return wanted
 
 
+def _crowds_a_bucket(rows: DataFrame, source: Source, table: Table) -> bool:
+    return bucket_key(table) != table.key and hot_key_test(rows, source.key_of(table.driving)) is not None
+
+
 def _width(columns: Mapping[str, str]) -> int:
     return sum(TYPE_BYTES.get(kind, OTHER_TYPE_BYTES) for name, kind in columns.items() if name not in AUDIT_COLUMNS)

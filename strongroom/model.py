@@ -35,17 +35,21 @@ class Link:
     """One row per relationship ever seen between hubs or other links.
 
     ``dependents`` are source columns, such as a line number, that tell apart rows with the same
-    parents.
+    parents. A many-to-one link names as ``driving`` the parent whose keys have only a few rows each, such
+    as the order in a link to its customer. It is then bucketed beside that hub and its satellites.
     """
 
     subject: str
     parents: tuple[Hub | Link, ...]
     dependents: tuple[str, ...] = ()
+    driving: Hub | None = None
     time: ClassVar[str] = "load_dts"
 
     def __post_init__(self) -> None:
         if len({parent.key for parent in self.parents}) < max(2, len(self.parents)):
             raise ValueError(f"{self.name} needs two or more different parents")
+        if self.driving not in (None, *self.parents):
+            raise ValueError(f"{self.name} can be driven only by one of its parents")
 
     @property
     def name(self) -> str:
@@ -106,6 +110,11 @@ KeyTable = Hub | Link | KeyMap
 Table = KeyTable | Satellite
 
 
+def bucket_key(table: Table) -> str:
+    """The hash key that a table is bucketed by: that of a link's driving hub, and otherwise its own."""
+    return table.driving.key if isinstance(table, Link) and table.driving else table.key
+
+
 def to_ddl(columns: Mapping[str, str]) -> str:
     """A schema string for columns given as name and type."""
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strongroom.functions.hashing import hashdiff
 from strongroom.functions.instants import OPEN_END, first_after, instant, instants
 from strongroom.model import KeyTable, Satellite, Source
-from strongroom.operators.frames import UP_TO_CURRENT, first_per, over
+from strongroom.operators.frames import UP_TO_CURRENT, first_per, over, union_all
 from strongroom.operators.records import all_present, deciding_rows, keyed, sightings, thinned, with_previous
 from strongroom.operators.staging import key_hash, key_rows
 from strongroom.operators.timelines import state_changes
@@ -72,9 +72,26 @@ def delivered_keys(delivery: Delivery, table: KeyTable) -> DataFrame:
     return keys.withColumnRenamed("first_seen", "load_dts").withColumn("record_source", F.lit(delivery.record_source))
 
 
-def unseen_keys(keys: DataFrame, table: KeyTable, stored: DataFrame | None) -> DataFrame:
-    """The hub or link rows whose key is not stored yet."""
-    return keys if stored is None else keys.join(stored.select(table.key), table.key, "left_anti")
+def unseen_keys(
+    keys: DataFrame, table: KeyTable, stored: DataFrame | None, bucketed_by: str | None = None
+) -> DataFrame:
+    """The hub or link rows whose key is not stored yet.
+
+    If both sides are ``bucketed_by`` a parent's key, a join on the link's own would shuffle them anew. So
+    they are sorted together inside their buckets instead.
+    """
+    if stored is None:
+        return keys
+    if bucketed_by in (None, table.key):
+        return keys.join(stored.select(table.key), table.key, "left_anti")
+    sides = {False: keys, True: stored.select(table.key, bucketed_by)}
+    # Only under a name of its own does Spark see that a union of equally bucketed rows is still bucketed.
+    both = union_all(
+        rows.withColumnRenamed(bucketed_by, "_key").withColumn("is_stored", F.lit(is_stored))
+        for is_stored, rows in sides.items()
+    )
+    unseen = first_per(both, ["_key", table.key], ["is_stored DESC"]).where("NOT is_stored")
+    return unseen.withColumnRenamed("_key", bucketed_by).select(*keys.columns)
 
 
 def observations(delivery: Delivery, satellite: Satellite, buckets: int | None = None) -> DataFrame:

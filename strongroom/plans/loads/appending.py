@@ -82,7 +82,8 @@ def _for_each_table(delivery: Delivery, write: Callable[[Delivery, Table], None]
 
 def _delta(vault: Vault, delivery: Delivery, table: Table, stored: DataFrame | None) -> DataFrame:
     if not isinstance(table, Satellite):
-        return deltas.unseen_keys(vault.arrange(table, deltas.delivered_keys(delivery, table)), table, stored)
+        keys, layout = vault.arrange(table, deltas.delivered_keys(delivery, table)), vault.buckets(table)
+        return deltas.unseen_keys(keys, table, stored, layout and layout.column)
     if delivery.source.is_feed:
         return deltas.message_versions(deltas.observations(delivery, table), table, stored, delivery)
     buckets = vault.bucket_count(table)
@@ -101,10 +102,12 @@ def _of_delivered_keys(vault: Vault, stored: DataFrame, delivery: Delivery, tabl
     The history is scanned and probed, but not sorted, as long as the keys fit into memory: either all
     of them, and Spark broadcasts them, or at least those of each bucket.
     """
-    keys = deltas.delivered_keys(delivery, table.parent if isinstance(table, Satellite) else table).select(table.key)
-    buckets, limit = vault.bucket_count(table), broadcast_limit(vault.spark)
+    delivered = deltas.delivered_keys(delivery, table.parent if isinstance(table, Satellite) else table)
+    keys, buckets, limit = delivered.select(table.key), vault.buckets(table), broadcast_limit(vault.spark)
     if not buckets:
         return few_matching(stored, keys)
-    if limit < estimated_bytes(keys) <= limit * buckets:
-        keys = keys.hint("shuffle_hash")
-    return stored.join(keys, table.key, "left_semi")
+    probes = delivered.select(buckets.column)
+    if limit < estimated_bytes(probes) <= limit * buckets.count:
+        probes = probes.hint("shuffle_hash")
+    probed = stored.join(probes, buckets.column, "left_semi")
+    return probed if buckets.column == table.key else probed.join(keys, table.key, "left_semi")

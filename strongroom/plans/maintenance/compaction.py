@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from strongroom.functions.hashing import row_checksum
-from strongroom.model import Table
+from strongroom.model import Table, bucket_key
 from strongroom.session import side_by_side, together
 from strongroom.sources.tables import Buckets, TableStore
 from strongroom.vault import Vault
@@ -39,7 +39,7 @@ def compact(vault: Vault, table: Table, bucket_count: int | None = None) -> Comp
     """
     buckets = vault.store.version(table.name).buckets
     if bucket_count is not None:
-        buckets = Buckets(table.key, bucket_count) if bucket_count else None
+        buckets = Buckets(bucket_key(table), bucket_count) if bucket_count else None
     return _rewrite(vault.store, table.name, vault.read(table), buckets, [table.key, table.time])
 
 

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.model import Model, Satellite, Source, Table
+from strongroom.model import Model, Satellite, Source, Table, bucket_key
 from strongroom.operators import versions
 from strongroom.operators.frames import estimated_bytes
 from strongroom.operators.joins import blank_where_listed, lookup
@@ -44,7 +44,7 @@ class Vault:
 
         A reset empties every table below the root, run control included, and touches nothing else.
 
-        The tables named in ``buckets`` are bucketed by hash key; `strongroom.layout` helps to choose.
+        The tables named in ``buckets`` are bucketed by their `bucket_key`; `strongroom.layout` helps to choose.
         """
         vault = cls(spark, root, model)
         layouts: dict[str, tuple[Mapping[str, str], Buckets | None]] = {}
@@ -54,7 +54,7 @@ class Vault:
         for source in model.sources:
             for table in source.tables:
                 count = (buckets or {}).get(table)
-                layouts[table.name] = (source.layout_of(table), Buckets(table.key, count) if count else None)
+                layouts[table.name] = (source.layout_of(table), Buckets(bucket_key(table), count) if count else None)
         make = vault.store.clear if reset else vault.store.create
         side_by_side(spark, lambda name: make(name, *layouts[name]), layouts)
         if reset:
@@ -66,7 +66,7 @@ class Vault:
         return self._standing(table, by_key=False)
 
     def read_by_key(self, table: Table) -> DataFrame:
-        """A table's rows, arranged for a join or window on its hash key."""
+        """A table's rows, arranged for a join or window on the hash key of its buckets."""
         return self._standing(table, by_key=True)
 
     def current(self, satellite: Satellite) -> DataFrame:
@@ -77,15 +77,19 @@ class Vault:
         """False only for a table that exists and was never written to."""
         return self.store.has_files(table.name)
 
+    def buckets(self, table: Table) -> Buckets | None:
+        """How a table's stored rows are bucketed, or None if they are not."""
+        return self.store.version(table.name).buckets
+
     def bucket_count(self, table: Table) -> int | None:
         """The number of a table's buckets, or None if it has none."""
-        buckets = self.store.version(table.name).buckets
+        buckets = self.buckets(table)
         return buckets and buckets.count
 
     def arrange(self, table: Table, rows: DataFrame) -> DataFrame:
         """Shuffle rows into a table's buckets, so that comparing and appending them need no other shuffle."""
-        count = self.bucket_count(table)
-        return rows.repartition(count, table.key) if count else rows
+        buckets = self.buckets(table)
+        return rows.repartition(buckets.count, buckets.column) if buckets else rows
 
     def append(self, table: Table, rows: DataFrame, input_bytes: int | None = None) -> None:
         """Add rows, made from ``input_bytes`` if that is known. It is the caller's part that they are new."""
@@ -193,14 +197,14 @@ class Vault:
             return read(table.name, file_column=file_column)
         rows, withdrawn = read(table.name, file_column="stored_in"), self.store.read(_withdrawn_name(table))
         shown = rows.columns if file_column else rows.columns[:-1]
-        buckets = by_key and self.bucket_count(table)
+        buckets = by_key and self.buckets(table)
         if not buckets:
             return rows.join(withdrawn, [table.key, table.time, "stored_in"], "left_anti").select(*shown)
-        # Joining on the key alone brings the withdrawn rows to the buckets, which then stay where they are.
-        place = f"struct({table.time}, stored_in)"
-        gone = withdrawn.selectExpr(f"{table.key} AS _key", f"array({place}) AS _place").repartition(buckets, "_key")
-        is_gone = F.expr(f"{table.key} = _key AND array_contains(_place, {place})")
-        return rows.join(gone, is_gone, "left_anti").select(*shown)
+        # Joining on their column alone brings the withdrawn rows to the buckets, which then stay where they are.
+        place = f"struct({table.key}, {table.time}, stored_in)"
+        gone = withdrawn.selectExpr(f"{buckets.column} AS _key", f"array({place}) AS _place")
+        is_gone = F.expr(f"{buckets.column} = _key AND array_contains(_place, {place})")
+        return rows.join(gone.repartition(buckets.count, "_key"), is_gone, "left_anti").select(*shown)
 
     def _not_erased(self, table: Table, rows: DataFrame) -> DataFrame:
         erased = self.erased_keys(table)

@@ -15,10 +15,10 @@ HUB_SUPPLIER = Hub("supplier", "supp_key")
 HUB_PART = Hub("part", "part_key")
 HUB_ORDER = Hub("order", "order_key")
 
-LNK_NATION_REGION = Link("nation_region", (HUB_NATION, HUB_REGION))
-LNK_CUSTOMER_NATION = Link("customer_nation", (HUB_CUSTOMER, HUB_NATION))
-LNK_SUPPLIER_NATION = Link("supplier_nation", (HUB_SUPPLIER, HUB_NATION))
-LNK_ORDER_CUSTOMER = Link("order_customer", (HUB_ORDER, HUB_CUSTOMER))
+LNK_NATION_REGION = Link("nation_region", (HUB_NATION, HUB_REGION), driving=HUB_NATION)
+LNK_CUSTOMER_NATION = Link("customer_nation", (HUB_CUSTOMER, HUB_NATION), driving=HUB_CUSTOMER)
+LNK_SUPPLIER_NATION = Link("supplier_nation", (HUB_SUPPLIER, HUB_NATION), driving=HUB_SUPPLIER)
+LNK_ORDER_CUSTOMER = Link("order_customer", (HUB_ORDER, HUB_CUSTOMER), driving=HUB_ORDER)
 LNK_PART_SUPPLIER = Link("part_supplier", (HUB_PART, HUB_SUPPLIER))
 LNK_LINEITEM = Link("lineitem", (HUB_ORDER, LNK_PART_SUPPLIER), dependents=("l_linenumber",))
 
