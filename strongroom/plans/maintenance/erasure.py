@@ -14,7 +14,7 @@ from strongroom.operators.joins import blank_where_listed, lookup
 from strongroom.operators.records import keyed
 from strongroom.operators.staging import key_hash
 from strongroom.plans.loads.quarantine import QUARANTINE
-from strongroom.plans.marts.orders_by_geo import MART, MART_CHANGES, rebuild_mart
+from strongroom.plans.marts.orders_by_geo import MART, MART_CHANGES, MART_PATCH, rebuild_mart
 from strongroom.session import side_by_side
 from strongroom.vault import Vault
 from strongroom.wholesale import CUSTOMER_DETAILS, SAT_CUSTOMER
@@ -29,7 +29,7 @@ def erase_customers(vault: Vault, keys: DataFrame) -> list[str]:
         rebuild_mart(vault)
     if store.exists(MART_CHANGES):
         store.clear(MART_CHANGES, store.version(MART_CHANGES).columns)
-    return leftovers + _purge(vault, [name for name in (MART, MART_CHANGES) if store.exists(name)])
+    return leftovers + _purge(vault, [name for name in (MART, MART_CHANGES, MART_PATCH) if store.exists(name)])
 
 
 def erase(vault: Vault, satellite: Satellite, keys: DataFrame, columns: Sequence[str]) -> list[str]:

@@ -17,8 +17,10 @@ from strongroom.functions.money import exact, whole_units
 from strongroom.model import Table
 from strongroom.operators.frames import union_all
 from strongroom.operators.joins import few_matching, lookup
+from strongroom.operators.versions import current
 from strongroom.plans.loads.runs import REPAIR, RETRACTION, Run, finished_runs
 from strongroom.sources.scratch import Scratch
+from strongroom.sources.tables import TableStore
 from strongroom.vault import Vault
 from strongroom.wholesale import (
     HUB_ORDER,
@@ -33,6 +35,9 @@ from strongroom.wholesale import (
 
 MART = "mart_orders_by_geo_customer"
 MART_CHANGES = f"{MART}_changes"
+# All groups that have changed since the mart's files were written, up to this share of their size.
+MART_PATCH = f"{MART}_patch"
+MAX_PATCH_SHARE = 0.1
 GROUP = ("region", "customer_country", "customer_name")
 MEASURES = ("orders_cnt", "orders_amount")
 MART_INPUTS = (
@@ -47,71 +52,130 @@ MART_INPUTS = (
 )
 
 
-def orders_by_geo_customer(vault: Vault, customers: DataFrame | None = None) -> DataFrame:
-    """The mart's rows, for all current customers or only for the current versions of some.
+def orders_by_geo_customer(vault: Vault) -> DataFrame:
+    """The mart's rows, computed from the vault as it is now."""
+    buyers = vault.read_by_key(LNK_ORDER_CUSTOMER).select("hk_order", "hk_customer")
+    sales = _sales_per_customer(buyers, vault.read_by_key(HUB_ORDER), vault.read_by_key(SAT_ORDER))
+    return _group_totals(vault, vault.current(SAT_CUSTOMER), sales, buyers)
 
-    Orders cannot be summed per customer first, since one order can reach a group through two
-    namesakes and must count once. So the joins salt hot customers and nations instead.
-    """
-    homes = vault.read(LNK_CUSTOMER_NATION).select("hk_customer", "hk_nation")
-    buyers = vault.read(LNK_ORDER_CUSTOMER).select("hk_order", "hk_customer")
-    if customers is None:
-        customers, wanted_buyers = vault.current(SAT_CUSTOMER), buyers
-    else:
-        wanted_buyers = few_matching(buyers, customers.select("hk_customer"))
 
-    nations = vault.current(SAT_NATION).selectExpr("hk_nation", "n_name AS customer_country")
-    memberships = vault.read(LNK_NATION_REGION).select("hk_nation", "hk_region")
-    regions = vault.current(SAT_REGION).selectExpr("hk_region", "r_name AS region")
-    places = lookup(memberships, regions, ["hk_region"]).join(nations, "hk_nation").drop("hk_region")
-    named = homes.join(customers.selectExpr("hk_customer", "c_name AS customer_name"), "hk_customer")
-    groups = lookup(named, places, ["hk_nation"], skew_from=homes)
-
-    orders = vault.current(SAT_ORDER).join(vault.read_by_key(HUB_ORDER), "hk_order", "left_semi")
-    sales = lookup(wanted_buyers, orders.select("hk_order", "o_totalprice"), ["hk_order"], skew_from=buyers)
-    return (
-        lookup(sales, groups.select("hk_customer", *GROUP), ["hk_customer"], skew_from=buyers)
-        .groupBy(*GROUP)
-        .agg(
-            F.count_distinct("hk_order").alias("orders_cnt"),
-            whole_units(F.sum(exact("o_totalprice"))).alias("orders_amount"),
-        )
-    )
+def read_mart(vault: Vault) -> DataFrame:
+    """The stored mart after its last rebuild or refresh, just as SQL finds it under its name."""
+    return vault.spark.sql(vault.store.sql.statement(MART))
 
 
 def rebuild_mart(vault: Vault) -> DataFrame:
     """Replace the stored mart with one computed from scratch, and return it."""
     seen = _notes(finished_runs(vault.store))
-    return vault.store.replace(MART, orders_by_geo_customer(vault), notes=seen)
+    return _write_whole(vault.store, orders_by_geo_customer(vault), seen)
 
 
 def refresh_mart(vault: Vault) -> DataFrame:
     """Bring the stored mart up to date after more loads, recomputing only the groups that they can affect.
 
-    Returns the changed groups, each with its ``action``, which are also stored as the mart's latest
-    changes. If there are none, the mart is not written.
+    Returns the changed groups, each with its ``action``, which are also stored as the mart's latest changes.
+    Few changes are merged into a patch, which `read_mart` and the mart's SQL name lay over its files. Those
+    are rewritten only once the patch has grown large, so writing stays in proportion to the changes.
     Late rows that a stream fitted in are not traced: rebuild the mart of a streamed vault.
     """
     store = vault.store
-    runs, old = finished_runs(store), store.read(MART)
+    runs, old = finished_runs(store), read_mart(vault)
     with Scratch(vault.spark, "refresh") as scratch:
-        since = _first_unseen_time(store.version(MART).notes, runs)
+        since = _first_unseen_time(store.notes(MART_PATCH) or store.notes(MART), runs)
         if since is None:
             before, after = old, orders_by_geo_customer(vault)
         else:
             names = scratch.keep(_affected_names(vault, since))
-            customers = _named(vault.current(SAT_CUSTOMER).select("hk_customer", "c_name"), "c_name", names)
-            before, after = _named(old, "customer_name", names), orders_by_geo_customer(vault, scratch.keep(customers))
+            before, after = _named(old, "customer_name", names), _groups_of_names(vault, names, scratch)
         changes = store.replace(MART_CHANGES, _differences(before, after))
 
     if changes.isEmpty():
         return changes
-    same_group = [old[column].eqNullSafe(changes[column]) for column in GROUP]
-    merged = old.join(changes, same_group, "left_anti").unionByName(changes.where("action != 'delete'").drop("action"))
-    store.replace(MART, merged, notes=_notes(runs))
+    patch_bytes = sum(store.size(name) for name in (MART_PATCH, MART_CHANGES) if store.exists(name))
+    if patch_bytes <= MAX_PATCH_SHARE * store.size(MART):
+        _write_patch(store, changes, _notes(runs))
+    else:
+        merged = _overlaid(old, changes).where("action IS DISTINCT FROM 'delete'").drop("action")
+        _write_whole(store, merged, _notes(runs))
     return changes
 
 
+def _sales_per_customer(buyers: DataFrame, hub: DataFrame, versions: DataFrame) -> DataFrame:
+    """Each customer's ``n_orders`` and their ``amount``. All steps before the last work in the orders' buckets.
+
+    An order with several buyers can reach one group through two namesakes, and must count once there. So it
+    keeps rows of its own, with its key as ``shared_order``.
+    """
+    amounts = current(versions, "hk_order").groupBy("hk_order").agg(F.sum(exact("o_totalprice")).alias("amount"))
+    fanouts = buyers.groupBy("hk_order").agg(F.count("*").alias("n_buyers"))
+    orders = amounts.join(hub, "hk_order", "left_semi").join(fanouts, "hk_order")
+    return (
+        lookup(buyers, orders, ["hk_order"])
+        .groupBy("hk_customer", F.expr("if(n_buyers > 1, hk_order, NULL)").alias("shared_order"))
+        .agg(F.count("*").alias("n_orders"), F.sum("amount").alias("amount"))
+    )
+
+
+def _group_totals(vault: Vault, customers: DataFrame, sales: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Sales that reach a group by several ways add their amount for each, but their orders only once."""
+    nations = vault.current(SAT_NATION).selectExpr("hk_nation", "n_name AS customer_country")
+    memberships = vault.read(LNK_NATION_REGION).select("hk_nation", "hk_region")
+    regions = vault.current(SAT_REGION).selectExpr("hk_region", "r_name AS region")
+    places = lookup(memberships, regions, ["hk_region"]).join(nations, "hk_nation").drop("hk_region")
+    homes = vault.read_by_key(LNK_CUSTOMER_NATION).select("hk_customer", "hk_nation")
+    named = homes.join(customers.selectExpr("hk_customer", "c_name AS customer_name"), "hk_customer")
+    groups = lookup(named, places, ["hk_nation"], skew_from=homes).select("hk_customer", *GROUP)
+    return (
+        lookup(sales, groups, ["hk_customer"], skew_from=buyers)
+        .groupBy(*GROUP, "shared_order", F.expr("if(shared_order IS NULL, hk_customer, NULL)").alias("sole_buyer"))
+        .agg(F.max("n_orders").alias("n_orders"), F.sum("amount").alias("amount"))
+        .groupBy(*GROUP)
+        .agg(
+            F.expr("sum(if(shared_order IS NULL, n_orders, 1))").alias("orders_cnt"),
+            whole_units(F.sum("amount")).alias("orders_amount"),
+        )
+    )
+
+
+def _groups_of_names(vault: Vault, names: DataFrame, scratch: Scratch) -> DataFrame:
+    """The mart's rows for some customer names. The versions of other orders are dropped before they are sorted."""
+    customers = scratch.keep(_named(vault.current(SAT_CUSTOMER).select("hk_customer", "c_name"), "c_name", names))
+    links = vault.read(LNK_ORDER_CUSTOMER).select("hk_order", "hk_customer")
+    buyers = scratch.keep(few_matching(links, customers.select("hk_customer")))
+    orders = scratch.keep(buyers.select("hk_order").distinct())
+    hub, versions = (few_matching(vault.read_by_key(table), orders) for table in (HUB_ORDER, SAT_ORDER))
+    return _group_totals(vault, customers, _sales_per_customer(buyers, hub, versions), buyers)
+
+
+def _write_whole(store: TableStore, rows: DataFrame, notes: Mapping[str, int]) -> DataFrame:
+    """The patch goes just before the new files are published.
+
+    A stop in between leaves the mart as it was before the patch, with notes that say so, and the next refresh
+    goes on from there. An old patch never lies over new files.
+    """
+
+    def drop_patch(written: DataFrame) -> None:
+        if store.exists(MART_PATCH) and store.has_files(MART_PATCH):
+            store.clear(MART_PATCH, store.version(MART_PATCH).columns)
+
+    return store.replace(MART, rows, notes=notes, verify=drop_patch)
+
+
+def _write_patch(store: TableStore, changes: DataFrame, notes: Mapping[str, int]) -> None:
+    columns = ", ".join([*GROUP, *MEASURES])
+    same_group = " AND ".join(f"m.{column} <=> p.{column}" for column in GROUP)
+    unchanged = f"SELECT {columns} FROM ${MART} m LEFT ANTI JOIN ${MART_PATCH} p ON {same_group}"
+    store.create(MART_PATCH, dict(changes.dtypes))
+    store.sql.define({MART: f"{unchanged} UNION ALL SELECT {columns} FROM ${MART_PATCH} WHERE action != 'delete'"})
+    store.replace(MART_PATCH, _overlaid(store.read(MART_PATCH), changes).hint("rebalance"), notes=notes)
+
+
+def _overlaid(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The changes, and the rows of all other groups."""
+    same_group = [rows[column].eqNullSafe(changes[column]) for column in GROUP]
+    return union_all([rows.join(changes, same_group, "left_anti"), changes])
+
+
 def _notes(runs: Sequence[Run]) -> dict[str, int]:
     """What a mart records about the loads that it includes."""
     return {"runs": len(runs), "load_micros": max(to_micros(run.load_ts) for run in runs)} if runs else {}

@@ -1,6 +1,7 @@
 """Bucket counts, cheap small appends, and what buckets cannot take."""
 
 import logging
+import re
 from dataclasses import replace
 from datetime import date
 
@@ -8,8 +9,10 @@ import pytest
 
 from strongroom import layout
 from strongroom.model import Model
+from strongroom.operators import deltas
 from strongroom.plans.loads.loader import load_by_date, load_full, load_pending
 from strongroom.plans.maintenance.compaction import compact
+from strongroom.plans.marts.orders_by_geo import MART_INPUTS, orders_by_geo_customer
 from strongroom.sources.landing import Extracts
 from strongroom.streaming.runner import Landing
 from strongroom.streaming.vault_streams import start_vault_stream
@@ -17,15 +20,17 @@ from strongroom.vault import Vault
 from strongroom.wholesale import (
     HUB_ORDER,
     LINES,
+    LNK_ORDER_CUSTOMER,
     ORDER_FEED,
     ORDERS,
     SAT_LINEITEM,
     SAT_LINEITEM_STATUS,
     SAT_ORDER,
+    SAT_ORDER_STATUS,
     WHOLESALE,
 )
-from tests.building import dumped, extracts_of, new_vault, order_vault
-from tests.comparing import assert_same_rows, unshuffled_scans
+from tests.building import dumped, extracts_of, frame, new_vault, order_vault
+from tests.comparing import assert_same_rows, physical_plan, unshuffled_scans
 
 
 def test_a_huge_source_gets_buckets_per_table_that_spark_accepts(spark, tmp_path):
@@ -70,6 +75,47 @@ def test_a_repaired_history_is_still_not_shuffled(spark_at_scale, tmp_path, samp
     assert_same_rows(vault.current(SAT_ORDER), in_order.current(SAT_ORDER))
 
 
+def test_the_order_hub_and_link_get_the_buckets_of_the_widest_order_satellite(spark):
+    counts = layout.buckets_for_size(spark, ORDERS, 20 << 40)
+    assert counts[HUB_ORDER] == counts[LNK_ORDER_CUSTOMER] == counts[SAT_ORDER] > counts[SAT_ORDER_STATUS]
+
+
+def test_the_automatic_layout_leaves_a_link_with_a_hot_driving_key_plain(spark_at_scale):
+    calm = [dumped(1, o_orderkey=key, o_custkey=1) for key in range(200)]
+    crowd = [dumped(1, o_orderkey=7, o_custkey=key) for key in range(100)]
+
+    def bucketed_tables(rows):
+        return set(layout.buckets_for({ORDERS: frame(spark_at_scale, ORDERS, rows)}, "auto"))
+
+    assert bucketed_tables(calm) - bucketed_tables(calm + crowd) == {LNK_ORDER_CUSTOMER}
+
+
+def test_the_mart_shuffles_nothing_by_order(spark_at_scale, tmp_path, sample_dir):
+    vault = new_vault(spark_at_scale, tmp_path, *MART_INPUTS, buckets=3)
+    load_pending(vault, Extracts.read(spark_at_scale, sample_dir, vault.model.sources))
+    shuffle_keys = re.findall(r"Exchange hashpartitioning\((.*)\)", physical_plan(orders_by_geo_customer(vault)))
+    assert shuffle_keys and not [keys for keys in shuffle_keys if "hk_order" in keys]
+
+
+def test_a_repaired_link_beside_its_driving_hub_is_compared_without_being_shuffled(spark_at_scale, tmp_path):
+    link = LNK_ORDER_CUSTOMER
+    sightings = [(1, 10, 1), (2, 10, 2), (2, 20, 1), (3, 10, 2), (3, 10, 3)]
+    rows = [dumped(number, o_orderkey=order, o_custkey=customer) for number, order, customer in sightings]
+    extracts = extracts_of(spark_at_scale, {ORDERS: rows})
+    vault, plain = (new_vault(spark_at_scale, tmp_path, link, buckets=count) for count in (3, None))
+    load_pending(vault, extracts.when(lambda moment: moment != extracts.all_times[1]))
+    load_pending(vault, extracts, late="repair")
+    load_pending(plain, extracts)
+    assert vault.buckets(link).column == "hk_order" and vault.withdrawn(link).count() == 1
+    assert_same_rows(vault.read_by_key(link), plain.read(link))
+
+    further = frame(spark_at_scale, ORDERS, [dumped(4, o_orderkey=10, o_custkey=key) for key in (1, 2, 3, 4)])
+    keys = vault.arrange(link, deltas.delivered_keys(deltas.Delivery(ORDERS, further, "erp"), link))
+    unseen = deltas.unseen_keys(keys, link, vault.read_by_key(link), "hk_order")
+    (history,) = unshuffled_scans(vault.arrange(link, unseen))
+    assert "Bucketed: true" in history and unseen.count() == 1
+
+
 def test_a_feed_is_refused_by_a_bucketed_satellite_until_that_is_unbucketed(spark, tmp_path, sample_dir):
     feed = replace(ORDER_FEED, tables=(SAT_ORDER,))
     vault = Vault.create(spark, str(tmp_path), Model((feed,)), buckets={SAT_ORDER: 4})

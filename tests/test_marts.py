@@ -5,9 +5,9 @@ from datetime import date
 import pytest
 
 from strongroom.plans.loads.day_by_day import backfill_keys
-from strongroom.plans.loads.loader import load_full
+from strongroom.plans.loads.loader import load_full, load_pending
 from strongroom.plans.marts import queries
-from strongroom.plans.marts.orders_by_geo import MART, orders_by_geo_customer, rebuild_mart, refresh_mart
+from strongroom.plans.marts.orders_by_geo import MART, MART_INPUTS, orders_by_geo_customer, rebuild_mart, refresh_mart
 from strongroom.plans.serving.queries import fact_order_lines
 from strongroom.wholesale import CUSTOMER_FEED, CUSTOMERS, LINES, NATIONS, OFFERS, ORDERS, PARTS, REGIONS, SUPPLIERS
 from tests.building import dumped, extracts_of, land, message, new_vault
@@ -107,6 +107,18 @@ def test_mart_equals_the_result_by_hand(spark, source_dir, query):
     assert sorted_rows(query(spark, source_dir)) == EXPECTED[query]
 
 
+def test_an_order_that_reaches_a_group_by_several_ways_counts_once_and_adds_its_amount_for_each(spark, tmp_path):
+    twin_nations = [dumped(1, n_nationkey=key, n_name="Norway", n_regionkey=1) for key in (1, 2)]
+    homes = [(1, "Ada", 1), (2, "Ada", 1), (3, "Bo", 1), (3, "Bo", 2)]
+    customers = [dumped(1, c_custkey=key, c_name=name, c_nationkey=nation) for key, name, nation in homes]
+    bought = [(10, 1, 100), (10, 2, 100), (10, 3, 100), (20, 1, 10), (30, 2, 20), (40, 3, 1), (50, 3, None)]
+    orders = [dumped(1, o_orderkey=key, o_custkey=buyer, o_totalprice=price) for key, buyer, price in bought]
+    vault = new_vault(spark, tmp_path, *MART_INPUTS)
+    load_pending(vault, extracts_of(spark, {**TABLES, NATIONS: twin_nations, CUSTOMERS: customers, ORDERS: orders}))
+    totals = sorted_rows(orders_by_geo_customer(vault), "customer_name", "orders_cnt", "orders_amount")
+    assert totals == [("Ada", 3, 230), ("Bo", 3, 202)]
+
+
 def test_a_refresh_equals_a_rebuild_after_dumps_at_different_times_and_after_a_backfill(spark, tmp_path):
     vault = new_vault(spark, tmp_path)
 
