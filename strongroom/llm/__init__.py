@@ -1,6 +1,8 @@
 """Operators that prepare a text corpus for training language models.
 
-Each takes a frame of documents with a ``doc_id`` and a ``text``. Other columns may have any name.
+Each takes a frame of documents with a ``doc_id`` and a ``text``. Other columns may have any name, also one
+that an operator uses itself: filters and rewrites hand them on, and reports leave them out. A very long text
+is treated like any other, whole and never cut to a prefix; it only has to fit into the memory of one task.
 """
 
 import sys
