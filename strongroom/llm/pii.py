@@ -32,7 +32,7 @@ from strongroom.llm.columns import (
     whole_text,
 )
 from strongroom.llm.storage import Workspace, stored
-from strongroom.operators.joins import lookup
+from strongroom.operators.joins import few_matching, lookup
 
 STEM_LENGTH = 3
 
@@ -128,7 +128,9 @@ class Sanitiser:
 
         treated = scanned if self.everywhere else personal
         located = treated.select(*KEY, F.inline(located_matches(F.col("rest"), TERM)))
-        terms = located.withColumn("term", F.lower("value"))
+        terms = located.select(*KEY, "start", "end", F.lower("value").alias("term"))
+        # Few terms reveal anything, so nearly all are dropped during the scan instead of being shuffled.
+        terms = stored(few_matching(terms, revealing.select("term"), exactly=False), "candidates")
         span = F.struct(F.lit("term").alias("kind"), "start", "end", "replacement")
         added = lookup(terms, revealing, ["term"]).groupBy(KEY).agg(F.sort_array(F.collect_set(span)).alias("added"))
         marked = treated.drop("rest").join(added, KEY, "left")

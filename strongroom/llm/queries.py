@@ -79,7 +79,7 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
 
 def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's personal data: counts and a digest of the entities, and all spans with revealing terms."""
-    sanitised = Sanitiser().sanitise(read_documents(spark, source_dir))
+    sanitised = Sanitiser(everywhere=True).sanitise(read_documents(spark, source_dir))
     return _span_report(sanitised, [detector.kind for detector in DETECTORS])
 
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 from strongroom.llm.pii import Sanitiser
+from strongroom.llm.queries import personal_data_spans
 from tests.llm.corpora import frame, odd_documents, prose, runs_python
 
 
@@ -89,5 +90,13 @@ def test_a_lower_threshold_reaches_documents_without_an_entity_only_if_asked(spa
     assert text_of_five(max_disclosure=0.9) == "Zyxwel was here"
 
 
+def test_the_report_marks_revealing_terms_in_documents_without_an_entity(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 160)
+    frame(session, [*revealing_corpus(), (5, "Zyxwel was here")]).write.parquet(str(tmp_path / "documents.parquet"))
+    spans = dict(personal_data_spans(session, str(tmp_path)).select("doc_id", "spans").collect())
+    assert (spans[1], spans[5], spans[10]) == ("email:16:31,term:6:12,term:35:46", "term:0:6", "")
+
+
 def test_no_documents(spark):
     assert Sanitiser().sanitise(frame(spark, [])).count() == 0
