@@ -64,7 +64,9 @@ def replay_history(
     """Make the tables of some sources, each from its time on, what these extracts give."""
 
     def replay(source: Source) -> None:
-        snapshots = replayed.times[source] if detect_deletes else ()
-        replay_delivery(vault, Delivery(source, replayed[source], src_name, snapshots=snapshots), since[source])
+        moments = replayed.times[source]
+        load_ts, snapshots = moments[0] if len(moments) == 1 else None, moments if detect_deletes else ()
+        delivery = Delivery(source, replayed[source], src_name, load_ts, snapshots=snapshots)
+        replay_delivery(vault, delivery, since[source])
 
     side_by_side(vault.spark, replay, [source for source in vault.model.sources if source in since])

@@ -95,11 +95,12 @@ def vault_retract_load(spark: SparkSession, source_dir: str) -> DataFrame:
     before = stored_rows(vault, since)
     for load_ts in faulty:
         retract_load(vault, extracts, load_ts)
-    sides = {"withdrawn": before, "inserted": stored_rows(vault, since)}
+    sides = {False: before, True: stored_rows(vault, since)}
+    action = F.when(F.bool_or("is_after"), "inserted").otherwise("withdrawn")
     return (
-        union_all(rows.withColumn("action", F.lit(action)) for action, rows in sides.items())
+        union_all(rows.withColumn("is_after", F.lit(is_after)) for is_after, rows in sides.items())
         .groupBy("table_name", "hash_key", "load_dts", "hashdiff")
-        .agg(F.when(F.count("*") == 1, F.min("action")).alias("action"))
+        .agg(F.when(F.count("*") == 1, action).alias("action"))
         .where("action IS NOT NULL")
     )
 

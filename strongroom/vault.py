@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strongroom.model import Model, Satellite, Source, Table, bucket_key
 from strongroom.operators import versions
-from strongroom.operators.frames import estimated_bytes
+from strongroom.operators.frames import estimated_bytes, union_all
 from strongroom.operators.joins import blank_where_listed, lookup
 from strongroom.operators.staging import key_hash, stage_columns
 from strongroom.session import side_by_side
@@ -170,10 +170,20 @@ class Vault:
             self.append(table, wanted, input_bytes)
             return
         columns = list(self.store.version(table.name).columns)
-        both = stored.withColumn("is_wanted", F.lit(False)).unionByName(
-            wanted.select(*columns, F.lit(True).alias("is_wanted")), allowMissingColumns=True
+        key = bucket_key(table)
+        others = [column for column in columns if column != key]
+        sides = {False: stored, True: wanted.withColumn("stored_in", F.lit(None).cast("string"))}
+        # Only under a name of its own does Spark see that a union of equally bucketed rows is still bucketed.
+        both = union_all(
+            rows.select(F.col(key).alias("_bucket_key"), *others, "stored_in", F.lit(is_wanted).alias("is_wanted"))
+            for is_wanted, rows in sides.items()
+        )
+        compared = (
+            both.groupBy("_bucket_key", *others)
+            .agg(*(F.max(side).alias(side) for side in ("stored_in", "is_wanted")))
+            .withColumnRenamed("_bucket_key", key)
+            .select(*columns, "stored_in", "is_wanted")
         )
-        compared = both.groupBy(*columns).agg(*(F.max(side).alias(side) for side in ("stored_in", "is_wanted")))
         with Scratch(self.spark, "correction") as scratch:
             difference = scratch.keep(compared.where("stored_in IS NULL OR NOT is_wanted"))
             wrong, missing = difference.where("NOT is_wanted").drop("is_wanted"), difference.where("is_wanted")

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from strongroom.plans.loads.loader import load_pending
+from strongroom.plans.maintenance.history_changes import retract_load
+from strongroom.sources.scratch import Scratch
 from strongroom.sources.tables import TableStore
 from strongroom.wholesale import LINES
-from tests.building import dumped, extracts_of, new_vault
+from tests.building import dumped, extracts_of, new_vault, week
 from tests.comparing import assert_same_rows
 
 
@@ -73,3 +75,12 @@ def test_a_link_and_its_satellites_share_one_pass_and_release_it(spark, tmp_path
     assert len(appends) == 3 and not re.search("Exchange", "".join(appends.values()))
     assert set(spark._jsc.getPersistentRDDs()) <= cached_before
     assert_like_a_plain_load(vault, tmp_path, extracts)
+
+
+def test_a_retraction_compares_rows_inside_their_buckets(spark_at_scale, tmp_path, monkeypatch):
+    extracts = extracts_of(spark_at_scale, {LINES: changing_lines()})
+    vault, plans, keep = loaded(spark_at_scale, tmp_path, extracts, 3), [], Scratch.keep
+    monkeypatch.setattr(Scratch, "keep", lambda scratch, rows: plans.append(own_plan(rows)) or keep(scratch, rows))
+    retract_load(vault, extracts, week(3))
+    assert len(plans) == 3 and "Exchange" not in "".join(plans)
+    assert_like_a_plain_load(vault, tmp_path, extracts.when(lambda moment: moment != week(3)))
