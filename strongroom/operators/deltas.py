@@ -18,7 +18,15 @@ from strongroom.functions.hashing import hashdiff
 from strongroom.functions.instants import OPEN_END, first_after, instant, instants
 from strongroom.model import KeyTable, Satellite, Source, Table
 from strongroom.operators.frames import UP_TO_CURRENT, first_per, over, union_all
-from strongroom.operators.records import all_present, deciding_rows, keyed, sightings, thinned, with_previous
+from strongroom.operators.records import (
+    all_present,
+    deciding_rows,
+    keyed,
+    possible_changes,
+    sightings,
+    thinned,
+    with_previous,
+)
 from strongroom.operators.staging import key_hash, key_payload, key_rows
 from strongroom.operators.timelines import state_changes
 
@@ -36,6 +44,7 @@ class Delivery:
         snapshots: load times at which the rows are the whole table, so that a missing key has been
             deleted. By default absence means nothing.
         load_dts: the load time to store instead of ``load_ts``, which then only orders the versions.
+        extract_count: how many extracts the rows are from, if that is known.
         shared: its `entity_sightings`, where the tables of the source's entity are loaded from one pass.
     """
 
@@ -47,25 +56,38 @@ class Delivery:
     snapshots: Sequence[datetime] = ()
     load_dts: datetime | None = None
     is_thinned: bool = False
+    extract_count: int | None = None
     shared: DataFrame | None = None
 
     @property
     def load_time(self) -> Column:
         return F.col(self.source.envelope.time) if self.load_ts is None else instant(self.load_ts)
 
+    @property
+    def mostly_repeats(self) -> bool:
+        """Whether most sightings may only repeat the one before. In snapshots, even those tell something."""
+        return self.load_ts is None and not self.snapshots and (self.extract_count is None or self.extract_count > 2)
+
     def thinned(self) -> Delivery:
         """The delivery with its hot keys cut down to their sightings, so that it can be shuffled by key."""
         return self if self.is_thinned else replace(self, rows=thinned(self.rows, self.source), is_thinned=True)
 
 
-def entity_sightings(delivery: Delivery, buckets: int) -> DataFrame:
+def entity_sightings(delivery: Delivery, buckets: int, *, changes_only: bool = False) -> DataFrame:
     """The `versioned` sightings in extracts, lying in the buckets of their entity's hash key and sorted there.
 
     The entity's hub or link and all its satellites can be loaded from them without another shuffle.
+    ``changes_only`` spends one more shuffle to drop most unchanged sightings before their keys are hashed.
     """
     source, key, rows = delivery.source, delivery.source.entity.key, delivery.thinned().rows
-    rows = versioned(rows, source, source.entity, delivery.load_time).repartition(buckets, key)
-    rows = deciding_rows(rows, source, [key], "valid_from")
+
+    def in_buckets(seen: DataFrame) -> DataFrame:
+        return versioned(seen, source, source.entity, delivery.load_time).repartition(buckets, key)
+
+    if changes_only:
+        rows = in_buckets(possible_changes(rows, source, source.attributes)).sortWithinPartitions(key, "valid_from")
+    else:
+        rows = deciding_rows(in_buckets(rows), source, [key], "valid_from")
     return rows.select(key, "valid_from", *dict.fromkeys(source.key + source.attributes))
 
 

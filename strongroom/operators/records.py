@@ -57,6 +57,22 @@ def deciding_rows(rows: DataFrame, source: Source, key: Sequence[str], time: str
     return rows.withColumn("_earlier", earlier).where(f"{time} IS DISTINCT FROM _earlier").drop("_earlier")
 
 
+def possible_changes(rows: DataFrame, source: Source, columns: Sequence[str]) -> DataFrame:
+    """The key, ``extract_ts`` and columns of the sightings among ``thinned`` rows that may start or change them.
+
+    One window finds the sightings and compares them. It cannot see past a superseded row, so the sighting
+    after one is kept whether it changes anything or not.
+    """
+    timeline = (source.key, ["extract_ts", *source.precedence])
+    earlier = {"_earlier": "lag(extract_ts)", "_second_earlier": "lag(extract_ts, 2)", "before": "lag(now)"}
+    return (
+        rows.withColumn("now", F.struct(*columns))
+        .withColumns({name: over(function, *timeline) for name, function in earlier.items()})
+        .where("extract_ts IS DISTINCT FROM _earlier AND (_earlier = _second_earlier OR now IS DISTINCT FROM before)")
+        .select(*source.key, "extract_ts", *(f"now.{column}" for column in columns if column not in source.key))
+    )
+
+
 def key_histories(rows: DataFrame, source: Source) -> DataFrame:
     """The sightings in an extract table, grouped by key and in order of time, after one shuffle."""
     return deciding_rows(thinned(rows, source), source, source.key, "extract_ts")

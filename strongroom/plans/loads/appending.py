@@ -63,7 +63,7 @@ def replay_delivery(vault: Vault, delivery: Delivery, since: datetime) -> None:
 
     if delivery.source.is_feed:
         vault.check_can_take_feed(delivery.source.satellites)
-    _for_each_table(vault, delivery, replay)
+    _for_each_table(vault, delivery, replay, is_replay=True)
 
 
 def _slice_bytes(delivery: Delivery) -> int | None:
@@ -71,7 +71,9 @@ def _slice_bytes(delivery: Delivery) -> int | None:
     return estimated_bytes(delivery.rows) if delivery.is_slice else None
 
 
-def _for_each_table(vault: Vault, delivery: Delivery, write: Callable[[Delivery, Table], None]) -> None:
+def _for_each_table(
+    vault: Vault, delivery: Delivery, write: Callable[[Delivery, Table], None], *, is_replay: bool = False
+) -> None:
     source, sharing = delivery.source, _sharing_tables(vault, delivery)
     with ExitStack() as held, concurrent_jobs(delivery.rows.sparkSession) as submit:
         for table in source.tables:
@@ -84,7 +86,9 @@ def _for_each_table(vault: Vault, delivery: Delivery, write: Callable[[Delivery,
             if satellite not in sharing:
                 submit(write, delivery, satellite)
         if sharing:
-            seen = deltas.entity_sightings(delivery, max(map(vault.bucket_count, sharing)))
+            # An unchanged sighting can start a version only if a stored one lies between it and the one before.
+            changes_only = delivery.mostly_repeats and (is_replay or not any(map(vault.has_files, sharing)))
+            seen = deltas.entity_sightings(delivery, max(map(vault.bucket_count, sharing)), changes_only=changes_only)
             delivery = replace(delivery, shared=held.enter_context(_cached(seen)))
             for table in sharing:
                 submit(write, delivery, table)

@@ -8,6 +8,7 @@ in order under the extracts' own times, whatever kind of load had filled them.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from strongroom.model import Source
@@ -67,6 +68,6 @@ def replay_history(
         moments = replayed.times[source]
         load_ts, snapshots = moments[0] if len(moments) == 1 else None, moments if detect_deletes else ()
         delivery = Delivery(source, replayed[source], src_name, load_ts, snapshots=snapshots)
-        replay_delivery(vault, delivery, since[source])
+        replay_delivery(vault, replace(delivery, extract_count=len(moments)), since[source])
 
     side_by_side(vault.spark, replay, [source for source in vault.model.sources if source in since])

@@ -109,10 +109,12 @@ def vault_sql_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
     """What another session finds in a published vault and its mart, before and after a late extract is fitted in."""
     vault, extracts = empty_vault(spark, source_dir)
     schema, scratch = published(vault), Scratch(spark, "catalog")
+    # Beside a distinct count, the least and greatest key would have all rows sorted before and after their shuffle.
     summaries = [
-        f"SELECT '{table.name}' AS table_name, count(*) AS row_count, count(DISTINCT {table.key}) AS key_count, "
+        f"SELECT '{table.name}' AS table_name, nvl(sum(n_rows), 0) AS row_count, count({table.key}) AS key_count, "
         f"hex(min({table.key})) AS min_hash_key, hex(max({table.key})) AS max_hash_key, "
-        f"max(load_dts) AS last_load_dts FROM {schema}.{table.name}"
+        f"max(load_dts) AS last_load_dts FROM (SELECT {table.key}, count(*) AS n_rows, max(load_dts) AS load_dts "
+        f"FROM {schema}.{table.name} GROUP BY {table.key})"
         for table in vault.model.tables
     ]
     summaries.append(f"SELECT '{MART}', count(*), NULL, NULL, NULL, NULL FROM {schema}.{MART}")

@@ -7,9 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strongroom.functions.instants import to_micros
 from strongroom.model import Model, Satellite, Source, Table, bucket_key
 from strongroom.operators import versions
-from strongroom.operators.frames import estimated_bytes, union_all
+from strongroom.operators.frames import estimated_bytes, time_range, union_all
 from strongroom.operators.joins import blank_where_listed, lookup
 from strongroom.operators.staging import key_hash, stage_columns
 from strongroom.session import side_by_side
@@ -196,7 +197,14 @@ class Vault:
         name = _withdrawn_name(table)
         self.store.create(name, dict(rows.dtypes))
         same = f"r.{table.key} = w.{table.key} AND r.{table.time} = w.{table.time} AND r._file = w.stored_in"
-        standing = f"SELECT * EXCEPT (_file) FROM ${table.name} r LEFT ANTI JOIN ${name} w ON {same}"
+        # Rows older than all withdrawn ones, which are most of a history, need not be shuffled for the join.
+        times = time_range(rows.unionByName(self.store.read(name)), table.time)
+        in_doubt = f"{table.time} >= timestamp_micros({to_micros(times[0])})" if times else "false"
+        standing = (
+            f"SELECT * EXCEPT (_file) FROM ${table.name} WHERE ({in_doubt}) IS NOT TRUE UNION ALL "
+            f"SELECT * EXCEPT (_file) FROM (SELECT * FROM ${table.name} WHERE {in_doubt}) r "
+            f"LEFT ANTI JOIN ${name} w ON {same}"
+        )
         self.store.sql.define({table.name: standing})
         self.store.append(name, rows)
 

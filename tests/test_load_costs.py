@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from strongroom.operators import deltas
 from strongroom.plans.loads.loader import load_pending
 from strongroom.plans.maintenance.history_changes import retract_load
+from strongroom.plans.workbench import published
 from strongroom.sources.scratch import Scratch
 from strongroom.sources.tables import TableStore
 from strongroom.wholesale import LINES
@@ -84,3 +86,17 @@ def test_a_retraction_compares_rows_inside_their_buckets(spark_at_scale, tmp_pat
     retract_load(vault, extracts, week(3))
     assert len(plans) == 3 and "Exchange" not in "".join(plans)
     assert_like_a_plain_load(vault, tmp_path, extracts.when(lambda moment: moment != week(3)))
+
+
+def test_a_long_replay_hashes_only_possible_changes_and_sql_names_follow_it(spark, tmp_path, monkeypatch):
+    extracts = extracts_of(spark, {LINES: changing_lines()})
+    vault = loaded(spark, tmp_path, extracts.when(lambda moment: moment != week(2)), 3)
+    schema, hashed, versioned = published(vault), [], deltas.versioned
+    with monkeypatch.context() as patch:
+        patch.setattr(deltas, "versioned", lambda rows, *rest: hashed.append(rows.count()) or versioned(rows, *rest))
+        load_pending(vault, extracts, late="repair")
+    assert hashed == [8]
+    assert_like_a_plain_load(vault, tmp_path, extracts)
+    for table in LINES.tables:
+        assert not vault.withdrawn(table).isEmpty()
+        assert_same_rows(spark.table(f"{schema}.{table.name}"), vault.read(table))
