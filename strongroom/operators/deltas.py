@@ -195,20 +195,25 @@ def as_versions(
     )
 
 
-def changed_versions(observed: DataFrame, satellite: Satellite, stored: DataFrame | None) -> DataFrame:
+def changed_versions(
+    observed: DataFrame, satellite: Satellite, stored: DataFrame | None, *, once_per_key: bool = False
+) -> DataFrame:
     """The observations from extracts that differ from their key's version before.
 
     Only that one version is compared, so values A, B, A give three. A key whose newest version is a
     tombstone is revived even if unchanged. Observations no later than that version are ignored: run
-    control gives every load but a retry a later time.
+    control gives every load but a retry a later time. Those that come ``once_per_key``, as in a single
+    extract, need not be compared with each other.
     """
+    if once_per_key and stored is None:
+        return observed
     candidates, previous = observed, over("lag(hashdiff)", [satellite.key], ["valid_from"])
     if stored is not None:
         newest = _newest(stored, satellite).selectExpr(
             satellite.key, "valid_from AS stored_from", "if(is_deleted, NULL, hashdiff) AS stored_hashdiff"
         )
         candidates = observed.join(newest, satellite.key, "left").where(_IS_LATER)
-        previous = F.coalesce(previous, "stored_hashdiff")
+        previous = F.col("stored_hashdiff") if once_per_key else F.coalesce(previous, "stored_hashdiff")
     changed = candidates.withColumn("previous", previous).where("hashdiff IS DISTINCT FROM previous")
     return changed.drop("previous", "stored_from", "stored_hashdiff")
 

@@ -135,7 +135,7 @@ def _delta(vault: Vault, delivery: Delivery, table: Table, stored: DataFrame | N
     observed = deltas.observations(delivery, table, buckets)
     if delivery.snapshots:
         return deltas.snapshot_versions(observed, table, stored, delivery.snapshots)
-    return deltas.changed_versions(observed, table, stored)
+    return deltas.changed_versions(observed, table, stored, once_per_key=delivery.load_ts is not None)
 
 
 def _of_delivered_keys(vault: Vault, stored: DataFrame, delivery: Delivery, table: Table) -> DataFrame:

@@ -100,3 +100,12 @@ def test_a_long_replay_hashes_only_possible_changes_and_sql_names_follow_it(spar
     for table in LINES.tables:
         assert not vault.withdrawn(table).isEmpty()
         assert_same_rows(spark.table(f"{schema}.{table.name}"), vault.read(table))
+
+
+def test_a_further_extract_is_compared_only_with_the_stored_versions(spark_at_scale, tmp_path, appends):
+    extracts = extracts_of(spark_at_scale, {LINES: changing_lines()})
+    vault = loaded(spark_at_scale, tmp_path, extracts.when(lambda moment: moment < week(4)), 3)
+    for is_repeat in (False, True):
+        load_pending(vault, extracts, repeat_newest=is_repeat)
+        assert not re.search(r"Exchange|lag\(", "".join(appends.values()))
+    assert_like_a_plain_load(vault, tmp_path, extracts)
