@@ -43,13 +43,15 @@ def vault_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
     files = literal_rows(
         spark, {"table_name": "string", "files_before": "bigint", "files_after": "bigint"}, map(astuple, compactions)
     )
+    # Counted apart from the loads, the keys stay in their buckets.
     contents = union_all(
-        vault.read_by_key(table).select(
+        vault.read_by_key(table)
+        .select(
             F.lit(table.name).alias("table_name"),
             F.count("*").alias("row_count"),
             F.count_distinct(table.key).alias("key_count"),
-            F.count_distinct("load_dts").alias("load_count"),
         )
+        .crossJoin(vault.read(table).select(F.count_distinct("load_dts").alias("load_count")))
         for table in LINES.tables
     )
     return contents.join(files, "table_name")

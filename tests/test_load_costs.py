@@ -7,11 +7,12 @@ import pytest
 from strongroom.operators import deltas
 from strongroom.plans.loads.loader import load_pending
 from strongroom.plans.maintenance.history_changes import retract_load
+from strongroom.plans.maintenance.queries import vault_compaction
 from strongroom.plans.workbench import published
 from strongroom.sources.scratch import Scratch
 from strongroom.sources.tables import TableStore
 from strongroom.wholesale import LINES
-from tests.building import dumped, extracts_of, new_vault, week
+from tests.building import dumped, extracts_of, land, new_vault, week
 from tests.comparing import assert_same_rows
 
 
@@ -109,3 +110,11 @@ def test_a_further_extract_is_compared_only_with_the_stored_versions(spark_at_sc
         load_pending(vault, extracts, repeat_newest=is_repeat)
         assert not re.search(r"Exchange|lag\(", "".join(appends.values()))
     assert_like_a_plain_load(vault, tmp_path, extracts)
+
+
+def test_the_compaction_report_counts_keys_inside_their_buckets(spark_at_scale, tmp_path):
+    land(tmp_path, LINES, [line(1, 1), line(2, 1, "SHIPPED"), line(1, 2)])
+    report = vault_compaction(spark_at_scale, str(tmp_path))
+    assert not re.search("Exchange.*hlk_lineitem", own_plan(report))
+    counted = {row.table_name: row[1:4] for row in report.collect()}
+    assert counted == {"lnk_lineitem": (2, 2, 1), "sat_lineitem": (2, 2, 1), "sat_lineitem_status": (3, 2, 2)}
