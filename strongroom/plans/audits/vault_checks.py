@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +11,9 @@ from strongroom.functions.hashing import hashdiff, row_checksum
 from strongroom.functions.instants import instants
 from strongroom.functions.money import exact
 from strongroom.model import Hub, Link, Satellite, Source
-from strongroom.operators.frames import literal_rows, union_all
+from strongroom.operators.frames import UP_TO_CURRENT, literal_rows, over, union_all
 from strongroom.operators.joins import lookup
-from strongroom.operators.records import keyed, sightings
+from strongroom.operators.records import keyed, thinned
 from strongroom.operators.staging import key_hash, own_hash
 from strongroom.operators.versions import at_snapshots, merged_history
 from strongroom.plans.audits.source_checks import PER_EXTRACT, extract_list, source_table
@@ -135,7 +135,7 @@ def reconcile(vault: Vault, extracts: Extracts, control_totals: Mapping[Source,
 
     ``stale_keys`` had left the source but have no tombstone. ``differing_keys`` changed in a way that
     the fingerprint cannot see. ``control_totals`` names, per source, an amount to sum on both sides.
-    Both sides are condensed to a checksum per satellite and that amount before they are shuffled.
+    Both sides are condensed to one checksum and that amount before they are shuffled.
     """
 
     def compared(source: Source) -> DataFrame:
@@ -151,31 +151,26 @@ def reconcile(vault: Vault, extracts: Extracts, control_totals: Mapping[Source,
             for sat in source.satellites
         }
         registered = merged_history(versions, key).join(vault.read_by_key(source.entity).select(key, "load_dts"), key)
+        live = registered.where(" AND ".join(f"{name}.is_deleted IS NOT TRUE" for name in versions))
+        in_vault = _flattened([F.col(f"{name}.content") for name in versions], "vault")
         rebuilt = (
-            at_snapshots(registered, instants(extracts.times[source]))
+            at_snapshots(live.withColumns(in_vault), instants(extracts.times[source]))
             .where("snapshot_ts >= load_dts")
-            .where(" AND ".join(f"{name}.is_deleted IS NOT TRUE" for name in versions))
-            .select(key, "snapshot_ts", F.array(*(f"{name}.content" for name in versions)))
-            .toDF(key, "extract_ts", "in_vault")
+            .selectExpr(key, "snapshot_ts AS extract_ts", *in_vault)
         )
-        in_source = F.array(*map(condensed, source.satellites))
-        landed = sightings(extracts[source].withColumn("in_source", in_source), source).select(
-            key_hash(source, source.entity).alias(key), "extract_ts", "in_source"
-        )
-
-        def total(side: str) -> Column:
-            return F.sum(F.coalesce(*(F.col(side)[place]["amount"] for place in range(len(versions))))).cast("double")
-
+        in_source = _flattened([condensed(satellite) for satellite in source.satellites], "source")
+        landed = _hashed_histories(extracts[source].withColumns(in_source), source)
         return (
-            landed.join(rebuilt, [key, "extract_ts"], "full")
+            landed.select(key, "extract_ts", *in_source)
+            .join(rebuilt, [key, "extract_ts"], "full")
             .groupBy(source_table(source), "extract_ts")
             .agg(
                 F.count("in_source").alias("source_keys"),
                 F.count("in_vault").alias("vault_keys"),
                 F.expr("count_if(in_source IS NULL) AS stale_keys"),
                 F.expr("count_if(in_source != in_vault) AS differing_keys"),
-                total("in_source").alias("source_amount"),
-                total("in_vault").alias("vault_amount"),
+                F.sum("_source_amount").cast("double").alias("source_amount"),
+                F.sum("_vault_amount").cast("double").alias("vault_amount"),
             )
         )
 
@@ -185,3 +180,22 @@ def reconcile(vault: Vault, extracts: Extracts, control_totals: Mapping[Source,
         .fillna(0, ["source_keys", "vault_keys", "stale_keys", "differing_keys"])
     )
     return vault.store.replace(RECONCILIATION, report)
+
+
+def _flattened(contents: Sequence[Column], side: str) -> dict[str, Column]:
+    """One checksum and one amount for the contents of sibling satellites, of which some may be missing."""
+    checksums = [F.coalesce(content["checksum"], F.lit(0)) for content in contents]
+    amounts = [content["amount"] for content in contents]
+    return {f"in_{side}": F.xxhash64(*checksums), f"_{side}_amount": F.coalesce(*amounts)}
+
+
+def _hashed_histories(rows: DataFrame, source: Source) -> DataFrame:
+    """The sightings with their entity's hash key, which is computed at a key's first and passed on to the others."""
+    key, timeline = source.entity.key, (source.key, ["extract_ts", *source.precedence])
+    return (
+        thinned(rows, source)
+        .withColumn("_earlier", over("lag(extract_ts)", *timeline))
+        .where("extract_ts IS DISTINCT FROM _earlier")
+        .withColumn(key, F.when(F.isnull("_earlier"), key_hash(source, source.entity)))
+        .withColumn(key, over(f"first({key})", *timeline, UP_TO_CURRENT))
+    )

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from strongroom.operators import deltas
+from strongroom.plans.audits import vault_checks
 from strongroom.plans.loads.loader import load_pending
 from strongroom.plans.maintenance.history_changes import retract_load
 from strongroom.plans.maintenance.queries import vault_compaction
@@ -118,3 +120,15 @@ def test_the_compaction_report_counts_keys_inside_their_buckets(spark_at_scale,
     assert not re.search("Exchange.*hlk_lineitem", own_plan(report))
     counted = {row.table_name: row[1:4] for row in report.collect()}
     assert counted == {"lnk_lineitem": (2, 2, 1), "sat_lineitem": (2, 2, 1), "sat_lineitem_status": (3, 2, 2)}
+
+
+def test_the_reconciliation_hashes_a_key_only_at_its_first_sighting(spark, tmp_path, monkeypatch):
+    rows = [line(1, 1, None), line(2, 1, "OPEN"), line(2, 1, ""), line(1, 2), line(1, 3), line(2, 3, quantity=2.5)]
+    extracts, key_hash = extracts_of(spark, {LINES: rows}), vault_checks.key_hash
+
+    def only_at_first(source, table):
+        return F.when(F.col("extract_ts") == week(1), key_hash(source, table)).otherwise(F.raise_error("hashed again"))
+
+    monkeypatch.setattr(vault_checks, "key_hash", only_at_first)
+    report = vault_checks.reconcile(loaded(spark, tmp_path, extracts, 3), extracts, {LINES: "l_quantity"})
+    assert [row[2:] for row in report.sort("extract_ts").collect()] == [(3, 3, 0, 0, 3.0, 3.0), (2, 3, 1, 1, 3.5, 4.5)]
