@@ -7,10 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strongroom.functions.instants import to_micros
+from strongroom.functions.instants import instant, to_micros
 from strongroom.model import Model, Satellite, Source, Table, bucket_key
 from strongroom.operators import versions
-from strongroom.operators.frames import estimated_bytes, time_range, union_all
+from strongroom.operators.frames import estimated_bytes, fits_broadcast, time_range, union_all
 from strongroom.operators.joins import blank_where_listed, lookup
 from strongroom.operators.staging import key_hash, stage_columns
 from strongroom.session import side_by_side
@@ -217,7 +217,7 @@ class Vault:
         shown = rows.columns if file_column else rows.columns[:-1]
         buckets = by_key and self.buckets(table)
         if not buckets:
-            return rows.join(withdrawn, [table.key, table.time, "stored_in"], "left_anti").select(*shown)
+            return _without(rows, withdrawn, table).select(*shown)
         # Joining on their column alone brings the withdrawn rows to the buckets, which then stay where they are.
         place = f"struct({table.key}, {table.time}, stored_in)"
         gone = withdrawn.selectExpr(f"{buckets.column} AS _key", f"array({place}) AS _place")
@@ -233,6 +233,18 @@ class Vault:
             raise MissingTableError(f"there is no vault in {self.store.root}")
 
 
+def _without(rows: DataFrame, withdrawn: DataFrame, table: Table) -> DataFrame:
+    """The rows that are not withdrawn. Those older than all withdrawn ones are never shuffled to find that out."""
+    place = [table.key, table.time, "stored_in"]
+    if fits_broadcast(withdrawn.select(*place)):
+        return rows.join(withdrawn, place, "left_anti")
+    times = time_range(withdrawn, table.time)
+    if times is None:
+        return rows
+    in_doubt = F.col(table.time) >= instant(times[0])
+    return rows.where(~in_doubt.eqNullSafe(True)).unionByName(rows.where(in_doubt).join(withdrawn, place, "left_anti"))
+
+
 def _withdrawn_name(table: Table) -> str:
     return f"{table.name}_withdrawn"
 

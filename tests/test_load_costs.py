@@ -15,7 +15,7 @@ from strongroom.sources.scratch import Scratch
 from strongroom.sources.tables import TableStore
 from strongroom.wholesale import LINES
 from tests.building import dumped, extracts_of, land, new_vault, week
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, unshuffled_scans
 
 
 def line(number, order, status="OPEN", quantity=1.0):
@@ -132,3 +132,12 @@ def test_the_reconciliation_hashes_a_key_only_at_its_first_sighting(spark, tmp_p
     monkeypatch.setattr(vault_checks, "key_hash", only_at_first)
     report = vault_checks.reconcile(loaded(spark, tmp_path, extracts, 3), extracts, {LINES: "l_quantity"})
     assert [row[2:] for row in report.sort("extract_ts").collect()] == [(3, 3, 0, 0, 3.0, 3.0), (2, 3, 1, 1, 3.5, 4.5)]
+
+
+def test_reading_a_repaired_table_does_not_shuffle_its_older_rows(spark_at_scale, tmp_path):
+    extracts = extracts_of(spark_at_scale, {LINES: changing_lines()})
+    vault = loaded(spark_at_scale, tmp_path, extracts.when(lambda moment: moment != week(3)), 3)
+    load_pending(vault, extracts, late="repair")
+    for table in LINES.tables:
+        assert not vault.withdrawn(table).isEmpty() and unshuffled_scans(vault.read(table))
+    assert_like_a_plain_load(vault, tmp_path, extracts)
