@@ -18,15 +18,7 @@ from strongroom.functions.hashing import hashdiff
 from strongroom.functions.instants import OPEN_END, first_after, instant, instants
 from strongroom.model import KeyTable, Satellite, Source, Table
 from strongroom.operators.frames import UP_TO_CURRENT, first_per, over, union_all
-from strongroom.operators.records import (
-    all_present,
-    deciding_rows,
-    keyed,
-    possible_changes,
-    sightings,
-    thinned,
-    with_previous,
-)
+from strongroom.operators.records import all_present, deciding_rows, keyed, possible_changes, sightings, thinned
 from strongroom.operators.staging import key_hash, key_payload, key_rows
 from strongroom.operators.timelines import state_changes
 
@@ -157,13 +149,12 @@ def first_versions(delivery: Delivery, satellite: Satellite) -> DataFrame:
     Nothing stored has to be matched by hash key, so repeats and unchanged sightings, which are most
     rows, are dropped by their plain values before anything is hashed.
     """
-    source = delivery.source
-    seen = deciding_rows(delivery.thinned().rows, source, source.key, "extract_ts")
-    if delivery.load_ts is None:
+    source, landed = delivery.source, delivery.thinned().rows
+    if delivery.load_ts is not None:
+        seen = deciding_rows(landed, source, source.key, "extract_ts")
+    else:
         seen = (
-            with_previous(seen, source, satellite.attributes)
-            .where("now IS DISTINCT FROM before")
-            .select(*source.key, "extract_ts", "now.*")
+            possible_changes(landed, source, satellite.attributes)
             .withColumn("hashdiff", hashdiff(source.types_of(satellite.attributes)))
             .withColumn("previous", over("lag(hashdiff)", source.key, ["extract_ts"]))
             .where("hashdiff IS DISTINCT FROM previous")

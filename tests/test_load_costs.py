@@ -13,7 +13,7 @@ from strongroom.plans.maintenance.queries import vault_compaction
 from strongroom.plans.workbench import published
 from strongroom.sources.scratch import Scratch
 from strongroom.sources.tables import TableStore
-from strongroom.wholesale import LINES
+from strongroom.wholesale import LINES, SAT_LINEITEM
 from tests.building import dumped, extracts_of, land, new_vault, week
 from tests.comparing import assert_same_rows, unshuffled_scans
 
@@ -141,3 +141,10 @@ def test_reading_a_repaired_table_does_not_shuffle_its_older_rows(spark_at_scale
     for table in LINES.tables:
         assert not vault.withdrawn(table).isEmpty() and unshuffled_scans(vault.read(table))
     assert_like_a_plain_load(vault, tmp_path, extracts)
+
+
+def test_a_first_load_passes_unchanged_rows_through_one_window_only(spark):
+    delivery = deltas.Delivery(LINES, extracts_of(spark, {LINES: changing_lines()})[LINES], "erp")
+    versions = deltas.first_versions(delivery, SAT_LINEITEM)
+    assert len(re.findall(r"Window \[(?!lag\(hashdiff)", own_plan(versions))) == 1
+    assert sorted(quantity for (quantity,) in versions.select("l_quantity").collect()) == [1, 1, 1, 1, 5, 6]
