@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from strongroom.operators import deltas
 from strongroom.plans.audits import vault_checks
-from strongroom.plans.loads.loader import load_pending
+from strongroom.plans.loads.loader import load_by_date, load_pending
 from strongroom.plans.maintenance.history_changes import retract_load
 from strongroom.plans.maintenance.queries import vault_compaction
 from strongroom.plans.workbench import published
 from strongroom.sources.scratch import Scratch
 from strongroom.sources.tables import TableStore
-from strongroom.wholesale import LINES, SAT_LINEITEM
-from tests.building import dumped, extracts_of, land, new_vault, week
+from strongroom.wholesale import LINES, ORDERS, SAT_LINEITEM
+from tests.building import dumped, extracts_of, land, new_vault, order_vault, week
 from tests.comparing import assert_same_rows, unshuffled_scans
 
 
@@ -148,3 +148,10 @@ def test_a_first_load_passes_unchanged_rows_through_one_window_only(spark):
     versions = deltas.first_versions(delivery, SAT_LINEITEM)
     assert len(re.findall(r"Window \[(?!lag\(hashdiff)", own_plan(versions))) == 1
     assert sorted(quantity for (quantity,) in versions.select("l_quantity").collect()) == [1, 1, 1, 1, 5, 6]
+
+
+def test_a_load_of_all_dates_shares_its_pass_too(spark, tmp_path, appends):
+    vault = order_vault(spark, tmp_path, buckets=3)
+    load_by_date(vault, extracts_of(spark, {ORDERS: [dumped(1, o_orderkey=key) for key in (1, 2, 2)]}), None)
+    assert len(appends) == 2 and "Exchange" not in "".join(appends.values())
+    assert [vault.read(table).count() for table in vault.model.tables] == [2, 2]
