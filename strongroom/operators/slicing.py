@@ -6,17 +6,20 @@ orders stay out. Each row is tested on its own, superseded ones too, and nulls l
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from datetime import date
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
+from datetime import date, datetime
 from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strongroom.model import Model, Source
+from strongroom.functions.instants import instant
+from strongroom.model import Model, Source, Step
 from strongroom.operators.frames import fits_broadcast, union_all
-from strongroom.operators.joins import few_matching, lookup
-from strongroom.operators.records import keyed
+from strongroom.operators.joins import few_matching, lookup, most_matching, possible_matches
+from strongroom.operators.records import all_present, keyed
 from strongroom.session import side_by_side
 
 Frames = Mapping[Source, DataFrame]
@@ -24,16 +27,25 @@ Frames = Mapping[Source, DataFrame]
 Keep = Callable[[Source, DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class PlannedSlice:
+    """A day, and the time of the extract that it is to be cut from in each source that has one."""
+
+    day: date
+    extract_times: Mapping[Source, datetime]
+
+
 def slice_sources(frames: Frames, model: Model, day: date | None, keep: Keep) -> dict[Source, DataFrame]:
     """The keyed rows of each source that the transactions of one day lead to, copies included.
 
     Without a day every transaction is kept, but rows that none of them leads to still stay out.
     """
+    held = ExitStack()
 
     def follow(rows: DataFrame, named: DataFrame, on: list[str]) -> DataFrame:
         if day is not None:
             return few_matching(rows, named.distinct())
-        return lookup(rows, named.distinct(), on, "left_semi").select(*rows.columns)
+        return held.enter_context(most_matching(rows, named.distinct()))
 
     def keep_gathered(source: Source, rows: DataFrame) -> DataFrame:
         # Otherwise each of the many tasks that scan a large source would write a tiny file.
@@ -41,11 +53,64 @@ def slice_sources(frames: Frames, model: Model, day: date | None, keep: Keep) ->
 
     candidates = {source: keyed(rows, source) for source, rows in frames.items()}
     if day is None:
-        return _spread(candidates, model, follow, (), keep)
+        with held:
+            return _spread(candidates, model, follow, (), keep)
     candidates[model.slice_root] = candidates[model.slice_root].where(F.col(model.slice_column) == F.lit(day))
     return _spread(candidates, model, follow, (), keep_gathered)
 
 
+def shortlist_sources(
+    frames: Frames, model: Model, planned: Sequence[PlannedSlice], keep: Keep
+) -> dict[Source, DataFrame]:
+    """Sources cut down, in one scan each, to their keyless rows, the rows of the planned slices and a few others.
+
+    Each planned slice is the same whether `slice_sources` cuts it from these rows or from all. A source comes
+    back whole if it is small, or if the slices name too many of its keys.
+    """
+    large = {source for source in model.sources if not fits_broadcast(frames[source])}
+    listed, reached = dict(frames), {}
+    if not large:
+        return listed
+
+    def on_a_planned_day(root: Source) -> Column:
+        is_planned = F.lit(False)
+        for plan in planned:
+            if moment := plan.extract_times.get(root):
+                is_planned |= (F.col("extract_ts") == instant(moment)) & (F.col(model.slice_column) == F.lit(plan.day))
+        return is_planned
+
+    def named_by(step: Step) -> DataFrame:
+        """The keys that a step leads to, each with the extracts in which a slice will look for it."""
+        pairs = {(plan.extract_times.get(step.origin), plan.extract_times.get(step.target)) for plan in planned}
+        beside = [F.when(F.col("extract_ts") == instant(own), instant(other)) for own, other in filter(all, pairs)]
+        return (
+            keyed(reached[step.origin], step.origin)
+            .select(F.explode(F.array(*beside).cast("array<timestamp>")), *step.origin.key_of(step.via))
+            .toDF("extract_ts", *step.target.key_of(step.via))
+            .dropna()
+        )
+
+    def cut_down(source: Source) -> None:
+        rows, is_keyless = frames[source], ~all_present(source.key)
+        if source == model.slice_root:
+            few = rows.where(on_a_planned_day(source) | is_keyless)
+        elif source in large:
+            named = union_all(named_by(step) for step in model.steps if step.target == source)
+            few = possible_matches(rows, named, also=is_keyless)
+        else:
+            few = None
+        if few is not None and source in large:
+            few = listed[source] = keep(source, few)
+        reached[source] = rows if few is None else few
+
+    (root,) = (source for source in model.sources if source == model.slice_root)
+    cut_down(root)
+    for wave in _waves(model):
+        targets = [source for source in model.sources if source in wave and source != root]
+        side_by_side(frames[root].sparkSession, cut_down, targets)
+    return listed
+
+
 def earliest_reach(
     frames: Frames, model: Model, mark: Column, keep: Keep, *, with_attributes: bool = False
 ) -> dict[Source, DataFrame]:

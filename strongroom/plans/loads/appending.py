@@ -7,11 +7,10 @@ other table scans just its own columns of the source.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import replace
 from datetime import datetime
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,9 +19,10 @@ from strongroom.functions.instants import instant
 from strongroom.model import Satellite, Table
 from strongroom.operators import deltas
 from strongroom.operators.deltas import Delivery
-from strongroom.operators.frames import broadcast_limit, estimated_bytes, fits_broadcast
+from strongroom.operators.frames import broadcast_limit, cached, estimated_bytes, fits_broadcast
 from strongroom.operators.joins import few_matching
 from strongroom.session import concurrent_jobs, side_by_side
+from strongroom.sources.tables import Buckets
 from strongroom.vault import Vault
 
 
@@ -32,10 +32,13 @@ def append_deliveries(vault: Vault, deliveries: Sequence[Delivery]) -> None:
         raise ValueError("change messages can come late or twice; load them with replay_delivery")
 
     def append(delivery: Delivery, table: Table) -> None:
-        stored = vault.read_by_key(table) if vault.has_files(table) else None
+        # Rows that neither come from buckets nor go there are not worth a task for each bucket.
+        layout = vault.store.buckets_in_use(table.name, _slice_bytes(delivery))
+        read = vault.read_by_key if layout else vault.read
+        stored = read(table) if vault.has_files(table) else None
         if stored is not None and delivery.is_slice and not fits_broadcast(stored):
-            stored = _of_delivered_keys(vault, stored, delivery, table)
-        delta = _delta(vault, delivery, table, stored)
+            stored = _of_delivered_keys(stored, delivery, table, layout)
+        delta = _delta(vault, delivery, table, stored, layout)
         if delivery.load_dts is not None:
             delta = delta.withColumn("load_dts", instant(delivery.load_dts))
         vault.append(table, delta, _slice_bytes(delivery))
@@ -51,14 +54,15 @@ def replay_delivery(vault: Vault, delivery: Delivery, since: datetime) -> None:
     """
 
     def replay(delivery: Delivery, table: Table) -> None:
+        layout = vault.buckets(table)
         if not vault.has_files(table):
-            vault.append(table, _delta(vault, delivery, table, None), _slice_bytes(delivery))
+            vault.append(table, _delta(vault, delivery, table, None, layout), _slice_bytes(delivery))
             return
         stored = vault.read_for_correction(table)
         if delivery.is_slice:
-            stored = _of_delivered_keys(vault, stored, delivery, table)
+            stored = _of_delivered_keys(stored, delivery, table, layout)
         is_earlier = F.col(table.time) < instant(since)
-        wanted = _delta(vault, delivery, table, stored.where(is_earlier))
+        wanted = _delta(vault, delivery, table, stored.where(is_earlier), layout)
         vault.correct(table, stored.where(~is_earlier), wanted, _slice_bytes(delivery))
 
     if delivery.source.is_feed:
@@ -89,7 +93,7 @@ def _for_each_table(
             # An unchanged sighting can start a version only if a stored one lies between it and the one before.
             changes_only = delivery.mostly_repeats and (is_replay or not any(map(vault.has_files, sharing)))
             seen = deltas.entity_sightings(delivery, max(map(vault.bucket_count, sharing)), changes_only=changes_only)
-            delivery = replace(delivery, shared=held.enter_context(_cached(seen)))
+            delivery = replace(delivery, shared=held.enter_context(cached(seen)))
             for table in sharing:
                 submit(write, delivery, table)
 
@@ -109,25 +113,17 @@ def _is_bucketed_by_key(vault: Vault, table: Table) -> bool:
     return buckets is not None and buckets.column == table.key
 
 
-@contextmanager
-def _cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Rows computed once and kept, partitioned as they are, until the block ends."""
-    # Spark finds cached rows by their plan, which another load that has listed other files must not match.
-    rows = rows.where(F.lit(uuid4().hex).isNotNull()).persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def _delta(vault: Vault, delivery: Delivery, table: Table, stored: DataFrame | None) -> DataFrame:
+def _delta(
+    vault: Vault, delivery: Delivery, table: Table, stored: DataFrame | None, layout: Buckets | None
+) -> DataFrame:
     if not isinstance(table, Satellite):
-        keys, layout = vault.arrange(table, deltas.delivered_keys(delivery, table)), vault.buckets(table)
-        return deltas.unseen_keys(keys, table, stored, layout and layout.column)
+        keys = deltas.delivered_keys(delivery, table)
+        if layout is None:
+            return deltas.unseen_keys(keys, table, stored)
+        return deltas.unseen_keys(vault.arrange(table, keys), table, stored, layout.column)
     if delivery.source.is_feed:
         return deltas.message_versions(deltas.observations(delivery, table), table, stored, delivery)
-    buckets = vault.bucket_count(table)
+    buckets = layout and layout.count
     # Nearly all rows of a single extract are kept, so they are best sent straight to their buckets.
     goes_to_buckets = delivery.shared is not None or (buckets and delivery.load_ts)
     if stored is None and not delivery.snapshots and not goes_to_buckets:
@@ -138,14 +134,14 @@ def _delta(vault: Vault, delivery: Delivery, table: Table, stored: DataFrame | N
     return deltas.changed_versions(observed, table, stored, once_per_key=delivery.load_ts is not None)
 
 
-def _of_delivered_keys(vault: Vault, stored: DataFrame, delivery: Delivery, table: Table) -> DataFrame:
+def _of_delivered_keys(stored: DataFrame, delivery: Delivery, table: Table, buckets: Buckets | None) -> DataFrame:
     """The stored rows of the keys in a small delivery.
 
     The history is scanned and probed, but not sorted, as long as the keys fit into memory: either all
     of them, and Spark broadcasts them, or at least those of each bucket.
     """
     delivered = deltas.delivered_keys(delivery, table.parent if isinstance(table, Satellite) else table)
-    keys, buckets, limit = delivered.select(table.key), vault.buckets(table), broadcast_limit(vault.spark)
+    keys, limit = delivered.select(table.key), broadcast_limit(stored.sparkSession)
     if not buckets:
         return few_matching(stored, keys)
     probes = delivered.select(buckets.column)

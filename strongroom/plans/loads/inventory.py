@@ -59,8 +59,10 @@ def table_summary(vault: Vault) -> DataFrame:
 
 def row_counts(vault: Vault) -> dict[Table, int]:
     """How many rows each table has at this moment."""
-    counted = dict(stored_rows(vault).groupBy("table_name").count().collect())
-    return {table: counted.get(table.name, 0) for table in vault.model.tables}
+    tables = vault.model.tables
+    # A plain count needs little more than the files' footers. Grouping by table would handle every row.
+    counts = side_by_side(vault.spark, lambda table: vault.read(table).count() if vault.has_files(table) else 0, tables)
+    return dict(zip(tables, counts, strict=True))
 
 
 def column_catalog(vault: Vault) -> DataFrame:

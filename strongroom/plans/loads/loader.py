@@ -78,12 +78,21 @@ def load_full(vault: Vault, extracts: Extracts, options: LoadOptions = DEFAULTS)
 
 
 def load_by_date(
-    vault: Vault, extracts: Extracts, load_date: date | str | None = None, options: LoadOptions = DEFAULTS
+    vault: Vault,
+    extracts: Extracts,
+    load_date: date | str | None = None,
+    options: LoadOptions = DEFAULTS,
+    *,
+    shortlist: Extracts | None = None,
 ) -> list[Run]:
     """Load one day's transactions from the newest extracts, with everything that they refer to.
 
     Without a date all transactions are loaded. That is still less than ``load_full``, which also
     takes the entities that no transaction leads to. The slices stay stored as ``src_*``.
+
+    Args:
+        shortlist: a part of the extracts that holds all their keyless rows and all of the day's slice.
+            Those are then looked for there.
     """
     day = parse_load_date(load_date)
     check_can_slice(vault, options)
@@ -97,10 +106,12 @@ def load_by_date(
         if not rows.isEmpty():
             append_deliveries(vault, [replace(_delivery(runs[0], source, rows), is_slice=day is not None)])
 
+    listed = newest if shortlist is None else shortlist.choose(lambda source, _: newest.times[source])
+    sliced = newest if day is None else listed
     book.begin(runs)
     with concurrent_jobs(vault.spark) as submit:
-        submit(quarantine_unread, vault, book, newest)
-        store_slices(vault, newest, day, then=lambda source, rows: submit(load_slice, source, rows))
+        submit(quarantine_unread, vault, book, listed)
+        store_slices(vault, sliced, day, then=lambda source, rows: submit(load_slice, source, rows))
     finish(vault, book, runs)
     return runs
 

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strongroom.functions.instants import from_micros
+from strongroom.model import Source
 from strongroom.operators.frames import literal_rows
+from strongroom.operators.slicing import PlannedSlice, shortlist_sources
 from strongroom.plans.loads.inventory import row_counts
-from strongroom.plans.loads.loader import LoadOptions, load_by_date
-from strongroom.plans.loads.runs import Run
+from strongroom.plans.loads.loader import DEFAULTS, LoadOptions, check_can_slice, load_by_date
+from strongroom.plans.loads.runs import Run, RunBook, parse_load_date
 from strongroom.sources.landing import Extracts, landing_path
+from strongroom.sources.scratch import Scratch
 from strongroom.vault import Vault
 
 SCHEDULE_TABLE = "load_runs"
@@ -21,6 +24,8 @@ RUN_GROWTH = "dv_run_growth"
 GROWTH_COLUMNS = {"run_id": "bigint", "table_name": "string", "rows_added": "bigint", "rows_total": "bigint"}
 # The size of each table before the scheduled run that began last.
 RUN_START = "dv_run_start"
+# So many runs share one scan of the extracts. With more, what they need together would no longer be small.
+RUNS_PER_SCAN = 16
 
 
 def read_schedule(spark: SparkSession, folder: str) -> list[Run]:
@@ -36,18 +41,26 @@ def run_schedule(vault: Vault, extracts: Extracts, schedule: Sequence[Run]) -> l
 
     Runs that share a load time are separate runs. What each adds to each table is counted and stored, and
     a run that stops and is started again is credited with the rows of both tries.
+
+    A day's rows and the keyless ones lie all over an extract, so finding either means reading all of it.
+    Large sources are therefore scanned once for several runs, which then work on what that scan kept.
     """
     store, sizes = vault.store, None
     store.create(RUN_GROWTH, GROWTH_COLUMNS)
     counted = {run_id for (run_id,) in store.read(RUN_GROWTH).select("run_id").distinct().collect()}
     due = [run for run in schedule if run.run_id not in counted]
-    for run in due:
-        if store.notes(RUN_START).get("run_id") != run.run_id:
-            store.set_notes(RUN_START, {"run_id": run.run_id, "sizes": sizes or _sizes(vault)})
-        load_by_date(vault, extracts, run.load_date, LoadOptions(run.src_name, run.load_ts, run.run_id))
-        before, sizes = store.notes(RUN_START)["sizes"], _sizes(vault)
-        growth = [(run.run_id, name, size - before[name], size) for name, size in sizes.items()]
-        store.append(RUN_GROWTH, literal_rows(vault.spark, GROWTH_COLUMNS, growth))
+    for start in range(0, len(due), RUNS_PER_SCAN):
+        runs = due[start : start + RUNS_PER_SCAN]
+        with Scratch(vault.spark, "shortlist", below=store.root) as scratch:
+            shortlist = _shortlist(vault, extracts, runs, scratch)
+            for run in runs:
+                if store.notes(RUN_START).get("run_id") != run.run_id:
+                    store.set_notes(RUN_START, {"run_id": run.run_id, "sizes": sizes or _sizes(vault)})
+                options = LoadOptions(run.src_name, run.load_ts, run.run_id)
+                load_by_date(vault, extracts, run.load_date, options, shortlist=shortlist)
+                before, sizes = store.notes(RUN_START)["sizes"], _sizes(vault)
+                growth = [(run.run_id, name, size - before[name], size) for name, size in sizes.items()]
+                store.append(RUN_GROWTH, literal_rows(vault.spark, GROWTH_COLUMNS, growth))
     return due
 
 
@@ -56,5 +69,23 @@ def growth_per_run(vault: Vault) -> DataFrame:
     return vault.store.read(RUN_GROWTH)
 
 
+def _shortlist(vault: Vault, extracts: Extracts, runs: Sequence[Run], scratch: Scratch) -> Extracts:
+    """The extracts that some runs read, cut down to about the rows that they quarantine or take for a day."""
+
+    def keep(source: Source, rows: DataFrame) -> DataFrame:
+        return scratch.keep_by_time(vault.masked(source, rows), "extract_ts")
+
+    check_can_slice(vault, DEFAULTS)
+    standing = RunBook(vault.store).standing(extracts)
+    read = [standing.newest(at=run.load_ts).times for run in runs]
+    planned = [
+        PlannedSlice(day, {source: moments[0] for source, moments in times.items() if moments})
+        for run, times in zip(runs, read, strict=True)
+        if (day := parse_load_date(run.load_date))
+    ]
+    needed = standing.choose(lambda source, _: sorted({moment for times in read for moment in times[source]}))
+    return Extracts(shortlist_sources(needed, vault.model, planned, keep), needed.row_counts)
+
+
 def _sizes(vault: Vault) -> dict[str, int]:
     return {table.name: count for table, count in row_counts(vault).items()}

@@ -157,11 +157,14 @@ class Extracts(Mapping[Source, DataFrame]):
     def row_counts(self) -> RowCounts:
         """The size of each extract: one value per dump, however large the dumps are."""
         if self._row_counts is None:
-            stamps = union_all(
-                rows.selectExpr(f"'{source.name}' AS source_table", "extract_ts", "1 AS row_count")
+            # Counting before the union keeps it within the scan, so that no row is copied.
+            counted = union_all(
+                rows.groupBy("extract_ts")
+                .count()
+                .selectExpr(f"'{source.name}' AS source_table", "extract_ts", "count AS row_count")
                 for source, rows in self.items()
             )
-            self._row_counts = _row_counts(stamps, self)
+            self._row_counts = _row_counts(counted, self)
         return self._row_counts
 
     @property
